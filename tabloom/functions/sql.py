@@ -49,6 +49,15 @@ def number(column: str) -> str:
     return f"nanvl(try_cast({quoted(column)} AS DOUBLE), NULL)"
 
 
+def once(value: str) -> str:
+    """Wrap a whole projected expression so that it is computed once per row.
+
+    Spark copies a projected expression into every later filter and use. For a parser that repeats the parsing, and
+    for an expression over many columns it can make planning take exponential time. A generator is never copied.
+    """
+    return f"explode(array({value}))"
+
+
 def expressions(texts: Iterable[str]) -> list[Column]:
     """Turn SQL texts into columns."""
     return [F.expr(text) for text in texts]

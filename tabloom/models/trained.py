@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.functions.sql import array, number, quoted
+from tabloom.functions.sql import array, number, once, quoted
 from tabloom.models.catalogue import LEAST_SQUARES_PENALTIES, ModelSpec
 from tabloom.models.predictor import Examples, Predictor
 from tabloom.operators.columns import feature_values, require_columns
@@ -36,7 +36,7 @@ class TrainedModel:
         The table is aligned with the training columns first: absent ones count as 0 and further ones are ignored.
         """
         features = array(feature_values(df, list(self.fills), self.fills))
-        rows = df.selectExpr("struct(*) AS _row", f"{quoted(self.key)} AS key", f"{features} AS features")
+        rows = df.selectExpr("struct(*) AS _row", f"{quoted(self.key)} AS key", f"{once(features)} AS features")
         if self.spec.task == REGRESSION:
             scored = self.predictor.predict(rows, "prediction")
         else:

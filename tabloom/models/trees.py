@@ -30,7 +30,7 @@ class TreePredictor(Predictor):
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         scored = self.model.transform(rows.withColumn("_vector", array_to_vector("features")))
         value = class_score(vector_to_array("_probabilities")) if self.classifying else F.col("_value")
-        return scored.withColumn(output, value).drop("_vector", "_value", "_votes", "_probabilities")
+        return scored.withColumn(output, F.explode(F.array(value))).drop("_vector", "_value", "_votes", "_probabilities")
 
     def _save_state(self, folder: str) -> dict[str, Any]:
         self.model.save(f"{folder}/trees")

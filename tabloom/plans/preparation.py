@@ -84,9 +84,9 @@ def impute_bfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_rules(spark: SparkSession, data_dir: str, rules: Sequence[Mapping[str, Any]] = FILL_RULES) -> DataFrame:
-    """Fill gaps by an ordered list of rules, and return the columns that they name."""
-    filled = impute_by_rules(read_observations(spark, data_dir).select(KEY, PROBLEM, *_named(rules)), rules, [PROBLEM], KEY)
-    return filled.select(KEY, PROBLEM, *_named(rules))
+    """Fill gaps by an ordered list of rules, and return ``holiday`` and the measures that they name."""
+    named = dict.fromkeys(["holiday", *(rule["col"] for rule in rules if rule.get("col") in MEASURES)])
+    return impute_by_rules(read_observations(spark, data_dir).select(KEY, PROBLEM, *named), rules, [PROBLEM], KEY)
 
 
 def approx_median_fill(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
@@ -155,7 +155,3 @@ def _imputed(
 ) -> DataFrame:
     rows = read_observations(spark, data_dir)
     return impute(rows, columns, strategy, value, [PROBLEM], KEY).select(KEY, PROBLEM, *columns)
-
-
-def _named(rules: Sequence[Mapping[str, Any]]) -> list[str]:
-    return [column for column in FEATURES if any(rule.get("col") == column for rule in rules)]
