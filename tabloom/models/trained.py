@@ -84,7 +84,7 @@ def train_all(
     rows = labelled.selectExpr(f"{quoted(key)} AS key", f"{number(label)} AS label", f"{values} AS features")
     one_pass = len(specs) == 1 and specs[0].family in (*LEAST_SQUARES_PENALTIES, "KNN")
     # Bootstrap samples depend on the order within a partition, which only a sort makes repeatable after a shuffle.
-    with nullcontext(rows) if one_pass else cached(spread(rows, "key").sortWithinPartitions("key")) as prepared:
+    with nullcontext(rows) if one_pass else cached(spread(rows, "key", n_rows).sortWithinPartitions("key")) as prepared:
         examples = Examples(prepared, specs[0].task, len(fills))
         predictors = concurrently(df.sparkSession, lambda spec: spec.fit(examples), specs)
     return [TrainedModel(spec, fills, key, n_rows, predictor) for spec, predictor in zip(specs, predictors)]

@@ -19,6 +19,7 @@ from tabloom.session import shared_folder
 
 SMALL_TABLE_ROWS = 200_000
 SMALL_TABLE_BYTES = 32 << 20
+MIN_TASK_ROWS = 12_000
 CONCURRENT_JOBS = 6
 
 Item = TypeVar("Item")
@@ -83,10 +84,15 @@ def attach(df: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
     return df.withColumns({column: values[column] for column in per_group.columns})
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share a scan with fewer splits than cores among all of them. A large table passes through unshuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, quoted(key))
+def spread(scan: DataFrame, key: str, n_rows: int | None = None) -> DataFrame:
+    """Share a scan with fewer splits than cores among them. A large table passes through unshuffled.
+
+    Where ``n_rows`` is known, no more cores are used than are worth a task.
+    """
+    tasks = scan.sparkSession.sparkContext.defaultParallelism
+    if n_rows is not None:
+        tasks = min(tasks, max(2, n_rows // MIN_TASK_ROWS))
+    return scan if scan.rdd.getNumPartitions() > tasks else scan.repartition(tasks, quoted(key))
 
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -3,3 +3,18 @@
 Each takes a session and the folder of the input tables, and returns a DataFrame. A job that stores something also
 takes a ``workspace`` folder; without one it uses a new folder under ``spark.checkpoint.dir``.
 """
+
+from collections.abc import Callable
+from typing import TypeVar
+
+from pyspark.sql import DataFrame
+
+Job = TypeVar("Job", bound=Callable[..., DataFrame])
+
+JOBS: dict[str, Callable[..., DataFrame]] = {}
+
+
+def job(function: Job) -> Job:
+    """Offer a function on the command line, under its own name and with its parameters as options."""
+    JOBS[function.__name__] = function
+    return function

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.operators import cards
 from tabloom.operators.execution import checkpoint, spread
+from tabloom.plans import job
 from tabloom.sources.tables import PROBLEM, only_problems, read_table
 from tabloom.sources.workspace import Workspace
 
 
+@job
 def load_run_cards(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Append the logged cards of all shapes to the run table, and list each problem's cards newest first.
 
@@ -30,11 +32,13 @@ def load_run_cards(spark: SparkSession, data_dir: str, workspace: str | None = N
     return cards.number_newest_first(listed).drop("digest")
 
 
+@job
 def show_card(spark: SparkSession, data_dir: str, problem: str, card_id: str, workspace: str | None = None) -> DataFrame:
     """Return one card with its parameters, features, recipe and extras."""
     return cards.find_card(all_cards(spark, data_dir, Workspace(spark, workspace)), problem, card_id)
 
 
+@job
 def compare_run_cards(
     spark: SparkSession,
     data_dir: str,
@@ -47,6 +51,7 @@ def compare_run_cards(
     return cards.compare_cards(chosen, keys, keep=["entry_id"])
 
 
+@job
 def export_run_cards(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Export every readable log entry as flat CSV, one folder per problem, with nested values as JSON text."""
     flat = checkpoint(
@@ -61,6 +66,7 @@ def export_run_cards(spark: SparkSession, data_dir: str, workspace: str | None =
     return flat
 
 
+@job
 def cards_leaderboard(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Rank each problem's models, per metric, by their best recorded score."""
     return cards.leaderboard(all_cards(spark, data_dir, Workspace(spark, workspace)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabloom.functions import calendar
 from tabloom.operators.columns import coerce_numeric
 from tabloom.operators.indexes import DEFAULT_PRESET, clipped, first_preset, label_by_quantile, preset_index, tagged_sum, weighted_sum
+from tabloom.plans import job
 from tabloom.sources.tables import KEY, MEASURES, PROBLEM, read_observations, read_problems, read_table
 
 # The inputs of the indexes, each brought to a scale of about 0 to 1.
@@ -49,6 +50,7 @@ TAG_TERMS = {
 }
 
 
+@job
 def task_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach region, level, task and metric to each tutorial request, however its problem was cased or padded."""
     typed = read_table(spark, data_dir, "tutorial_events").select("event_id", PROBLEM).distinct()
@@ -57,6 +59,7 @@ def task_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.selectExpr("event_id", "problem_key", f"{PROBLEM} IS NOT NULL AS is_known", "region", "level", "task", "metric")
 
 
+@job
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive holiday and season features and a yearly temperature wave from each row's date and climate zone."""
     zones = read_table(spark, data_dir, "climate_zones")
@@ -79,6 +82,7 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def weighted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute a demand or risk index per row, with the weights of the first group that its problem belongs to."""
     presets = read_problems(spark, data_dir).select(PROBLEM, first_preset("target_groups", list(INDEX_PRESETS)).alias("preset"))
@@ -91,6 +95,7 @@ def weighted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def tag_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a local index per row that adds one term for each trait of its problem."""
     rows = _without_gaps(spark, data_dir).join(read_problems(spark, data_dir).select(PROBLEM, "tags"), PROBLEM, "left")
@@ -99,6 +104,7 @@ def tag_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def quantile_label(spark: SparkSession, data_dir: str, score: str = "wind_speed_mps") -> DataFrame:
     """Turn a score into 0/1 labels by cutting it at its problem's exact median and 0.6 quantile."""
     labelled = label_by_quantile(read_observations(spark, data_dir), score, {"50": 0.5, "60": 0.6}, [PROBLEM])

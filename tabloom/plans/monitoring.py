@@ -10,42 +10,50 @@ from pyspark.sql import functions as F
 from tabloom.functions.scores import METRIC_ALIASES, PASS_MARKS, count_metric
 from tabloom.functions.sql import literal_map
 from tabloom.operators import metrics, roc, voting
+from tabloom.plans import job
 from tabloom.sources.tables import CLASSIFICATION, LABEL, PROBLEM, REGRESSION, classifier_outputs, read_table, regressor_outputs
 
 MODEL = [PROBLEM, "model"]
 
 
+@job
 def positive_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every classifier's answers on one 0 to 1 scale, whether it logs a probability, a margin or only a class."""
     return _classified(spark, data_dir)
 
 
+@job
 def combine_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the classifiers' answers for each case by soft and by hard voting."""
     outputs = classifier_outputs(read_table(spark, data_dir, "model_outputs"), "score", "prediction")
     return voting.vote(outputs, "case_id", "score", "prediction")
 
 
+@job
 def ensemble_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the regressors' predictions for each case."""
     return voting.average(regressor_outputs(read_table(spark, data_dir, "model_outputs"), "prediction"), "case_id", "prediction")
 
 
+@job
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the R², mean absolute error and root mean squared error of every regression model."""
     return metrics.regression_scores(_regressed(spark, data_dir), LABEL, "prediction", MODEL).drop("constant_label")
 
 
+@job
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the points and the common axis range of each regression model's actual-against-predicted chart."""
     return metrics.with_axis_range(_regressed(spark, data_dir), LABEL, "prediction", MODEL)
 
 
+@job
 def confusion_matrix(spark: SparkSession, data_dir: str, threshold: float = metrics.DEFAULT_CUT) -> DataFrame:
     """Return the four cells of every classifier's confusion matrix at a chosen cut, ready for a heat map."""
     return metrics.confusion_cells(metrics.confusion_counts(_classified(spark, data_dir), LABEL, "score", MODEL, threshold), MODEL)
 
 
+@job
 def classification_metrics(spark: SparkSession, data_dir: str, threshold: float = metrics.DEFAULT_CUT) -> DataFrame:
     """Return the confusion counts, accuracy and F-scores of every classifier."""
     scores = {"accuracy": "accuracy", "f1": "f1", "f_half": "f0.5", "f2": "f2"}
@@ -53,11 +61,13 @@ def classification_metrics(spark: SparkSession, data_dir: str, threshold: float
     return counts.withColumns({column: count_metric(metric) for column, metric in scores.items()})
 
 
+@job
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the exact ROC curve of every classifier, without redundant points."""
     return roc.roc_points(_classified(spark, data_dir), LABEL, "score", MODEL)
 
 
+@job
 def roc_auc_youden(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every classifier's exact ROC area and the threshold that best separates its classes, if it has both."""
     rates = (f"IF(auc IS NULL, NULL, {name}) AS {name}" for name in ("tpr", "fpr", "accuracy"))
@@ -65,6 +75,7 @@ def roc_auc_youden(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.selectExpr(*MODEL, "n_positive", "n_negative", "auc", "best_threshold", *rates)
 
 
+@job
 def threshold_search(
     spark: SparkSession, data_dir: str, objectives: Sequence[str] = ("accuracy", "f1", "f0.5", "f2"), steps: int = 101
 ) -> DataFrame:
@@ -72,6 +83,7 @@ def threshold_search(
     return metrics.best_grid_thresholds(_classified(spark, data_dir), LABEL, "score", objectives, MODEL, steps)
 
 
+@job
 def evaluate_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every model by its problem's metric and that metric's pass mark.
 

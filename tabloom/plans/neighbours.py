@@ -14,6 +14,7 @@ from tabloom.operators.execution import attach
 from tabloom.operators.metrics import DEFAULT_CUT
 from tabloom.operators.neighbours import APPROXIMATE_REACH, nearest_neighbours
 from tabloom.operators.splits import mark_holdout
+from tabloom.plans import job
 from tabloom.plans.pooled import MODEL_FEATURES
 from tabloom.sources.tables import CLASSIFICATION, KEY, LABEL, PROBLEM, REGRESSION, read_task_rows, usable_label
 
@@ -25,6 +26,7 @@ WEATHER_DECIMALS = 6
 DEMAND_DECIMALS = 10
 
 
+@job
 def knn_classifier(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Classify each problem's held-out rows by the training rows with exactly the most similar weather."""
     unseen, training = _split_points(spark, data_dir, CLASSIFICATION, WEATHER, [PROBLEM])
@@ -32,6 +34,7 @@ def knn_classifier(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return found.selectExpr(f"key AS {KEY}", PROBLEM, f"label AS {LABEL}", "score", f"int(score >= {DEFAULT_CUT}) AS prediction")
 
 
+@job
 def knn_regressor(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Predict each problem's held-out rows as the mean label of the training rows with exactly the most similar demand."""
     unseen, training = _split_points(spark, data_dir, REGRESSION, DEMAND, [PROBLEM])
@@ -39,6 +42,7 @@ def knn_regressor(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return found.selectExpr(f"key AS {KEY}", PROBLEM, f"label AS {LABEL}", f"{MEAN_LABEL} AS prediction")
 
 
+@job
 def approx_neighbours(spark: SparkSession, data_dir: str, k: int = 5, reach: float = APPROXIMATE_REACH) -> DataFrame:
     """Predict the pooled regression holdout from nearly the nearest training rows over all standardised features."""
     unseen, training = _split_points(spark, data_dir, REGRESSION, MODEL_FEATURES, [], standardise=True)

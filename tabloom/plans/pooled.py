@@ -21,9 +21,12 @@ from tabloom.operators.cards import new_cards
 from tabloom.operators.execution import checkpoint, concurrently, local_table, spread
 from tabloom.operators.roc import fixed_cut_summary
 from tabloom.operators.splits import DEFAULT_SEED, split_holdout
+from tabloom.plans import job
 from tabloom.sources.tables import CLASSIFICATION, FEATURES, KEY, LABEL, MEASURES, REGRESSION, read_task_rows, usable_label
 from tabloom.sources.workspace import Workspace
 
+Params = Mapping[str, Any] | None
+
 MODEL_FEATURES = (*MEASURES, "holiday_holiday")
 # The recipe that yields those features, as it is recorded on run cards.
 MODEL_RECIPE = ({"type": "missing", "strategy": "mean", "columns": MEASURES}, {"type": "onehot", "columns": ["holiday"]})
@@ -35,86 +38,102 @@ POOLED_PROBLEM = "pooled_classification"
 _MEMBER_PREFIXES = {"LinearRegression": "linear", "LogisticRegression": "logistic", "DecisionTree": "tree", "RandomForest": "forest"}
 
 
+@job
 def fit_linear(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Train least squares and predict the held-out rows."""
     return _holdout_outputs(spark, data_dir, workspace, resolve("LinearRegression", REGRESSION))
 
 
+@job
 def fit_linear_nonnegative(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Train least squares without negative weights, so that raising a feature never lowers a prediction."""
     return _holdout_outputs(spark, data_dir, workspace, resolve("LinearRegression", REGRESSION, {"positive": True}))
 
 
+@job
 def fit_ridge(spark: SparkSession, data_dir: str, workspace: str | None = None, alpha: float = 1.0) -> DataFrame:
     """Train a ridge regression and predict the held-out rows."""
     return _holdout_outputs(spark, data_dir, workspace, resolve("Ridge", REGRESSION, {"alpha": alpha}))
 
 
+@job
 def fit_lasso(spark: SparkSession, data_dir: str, workspace: str | None = None, alpha: float = 0.001) -> DataFrame:
     """Train a lasso regression, which drops weak features, and predict the held-out rows."""
     return _holdout_outputs(spark, data_dir, workspace, resolve("Lasso", REGRESSION, {"alpha": alpha}))
 
 
+@job
 def fit_logistic(spark: SparkSession, data_dir: str, workspace: str | None = None, c: float = 1.0) -> DataFrame:
     """Train an L2-penalised logistic regression and score the held-out rows."""
     return _holdout_outputs(spark, data_dir, workspace, resolve("LogisticRegression", CLASSIFICATION, {"C": c})).drop("prediction")
 
 
+@job
 def fit_svm_classifier(spark: SparkSession, data_dir: str, workspace: str | None = None, kernel: str = "rbf") -> DataFrame:
     """Train a support-vector classifier with the rbf, linear, poly or sigmoid kernel and score the held-out rows."""
     scored = _holdout_outputs(spark, data_dir, workspace, resolve("SVM", CLASSIFICATION, {"kernel": kernel}))
     return scored.withColumnRenamed("score_margin", "margin")
 
 
+@job
 def fit_svm_regressor(spark: SparkSession, data_dir: str, workspace: str | None = None, kernel: str = "rbf") -> DataFrame:
     """Train a support-vector regressor with the rbf, linear, poly or sigmoid kernel and predict the held-out rows."""
     return _holdout_outputs(spark, data_dir, workspace, resolve("SVM", REGRESSION, {"kernel": kernel}))
 
 
-def fit_tree_classifier(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+@job
+def fit_tree_classifier(spark: SparkSession, data_dir: str, workspace: str | None = None, params: Params = None) -> DataFrame:
     """Train a decision tree and score the held-out rows."""
-    return _holdout_outputs(spark, data_dir, workspace, resolve("DecisionTree", CLASSIFICATION))
+    return _holdout_outputs(spark, data_dir, workspace, resolve("DecisionTree", CLASSIFICATION, params))
 
 
-def fit_tree_regressor(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+@job
+def fit_tree_regressor(spark: SparkSession, data_dir: str, workspace: str | None = None, params: Params = None) -> DataFrame:
     """Train a regression tree and predict the held-out rows."""
-    return _holdout_outputs(spark, data_dir, workspace, resolve("DecisionTree", REGRESSION))
+    return _holdout_outputs(spark, data_dir, workspace, resolve("DecisionTree", REGRESSION, params))
 
 
-def fit_forest_classifier(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+@job
+def fit_forest_classifier(spark: SparkSession, data_dir: str, workspace: str | None = None, params: Params = None) -> DataFrame:
     """Train a random forest and score the held-out rows."""
-    return _holdout_outputs(spark, data_dir, workspace, resolve("RandomForest", CLASSIFICATION))
+    return _holdout_outputs(spark, data_dir, workspace, resolve("RandomForest", CLASSIFICATION, params))
 
 
-def fit_forest_regressor(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+@job
+def fit_forest_regressor(spark: SparkSession, data_dir: str, workspace: str | None = None, params: Params = None) -> DataFrame:
     """Train a random forest and predict the held-out rows."""
-    return _holdout_outputs(spark, data_dir, workspace, resolve("RandomForest", REGRESSION))
+    return _holdout_outputs(spark, data_dir, workspace, resolve("RandomForest", REGRESSION, params))
 
 
-def fit_gbt_classifier(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+@job
+def fit_gbt_classifier(spark: SparkSession, data_dir: str, workspace: str | None = None, params: Params = None) -> DataFrame:
     """Train gradient-boosted trees on log loss and score the held-out rows."""
-    return _holdout_outputs(spark, data_dir, workspace, resolve("GradientBoosting", CLASSIFICATION))
+    return _holdout_outputs(spark, data_dir, workspace, resolve("GradientBoosting", CLASSIFICATION, params))
 
 
-def fit_gbt_regressor(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+@job
+def fit_gbt_regressor(spark: SparkSession, data_dir: str, workspace: str | None = None, params: Params = None) -> DataFrame:
     """Train gradient-boosted trees on squared loss and predict the held-out rows."""
-    return _holdout_outputs(spark, data_dir, workspace, resolve("GradientBoosting", REGRESSION))
+    return _holdout_outputs(spark, data_dir, workspace, resolve("GradientBoosting", REGRESSION, params))
 
 
+@job
 def fit_boosting_presets(
     spark: SparkSession,
     data_dir: str,
     workspace: str | None = None,
     presets: Sequence[str] = tuple(BOOSTING_PRESETS),
     task: str = REGRESSION,
+    params: Params = None,
 ) -> DataFrame:
     """Train the larger boosted-tree presets side by side, for either task, and apply each to the held-out rows."""
-    specs = [resolve(BOOSTING_PRESETS.get(preset, preset), task) for preset in presets]
+    specs = [resolve(BOOSTING_PRESETS.get(preset, preset), task, params) for preset in presets]
     models, holdout = _train_and_reload(spark, data_dir, Workspace(spark, workspace), specs)
     outputs = (_outputs(model, holdout).select(F.lit(preset).alias("preset"), "*") for preset, model in zip(presets, models))
     return reduce(DataFrame.unionByName, outputs)
 
 
+@job
 def train_voting_classifier(
     spark: SparkSession,
     data_dir: str,
@@ -126,6 +145,7 @@ def train_voting_classifier(
     return _ensemble_outputs(spark, data_dir, workspace, resolve("Voting", CLASSIFICATION, {"members": members, "voting": voting}))
 
 
+@job
 def train_voting_regressor(
     spark: SparkSession, data_dir: str, workspace: str | None = None, members: Sequence[str] = ("LinearRegression", "RandomForest")
 ) -> DataFrame:
@@ -133,6 +153,7 @@ def train_voting_regressor(
     return _ensemble_outputs(spark, data_dir, workspace, resolve("Voting", REGRESSION, {"members": members}))
 
 
+@job
 def train_stacking_classifier(
     spark: SparkSession,
     data_dir: str,
@@ -144,6 +165,7 @@ def train_stacking_classifier(
     return _ensemble_outputs(spark, data_dir, workspace, resolve("Stacking", CLASSIFICATION, {"members": members, "final": final}))
 
 
+@job
 def train_stacking_regressor(
     spark: SparkSession,
     data_dir: str,
@@ -155,6 +177,7 @@ def train_stacking_regressor(
     return _ensemble_outputs(spark, data_dir, workspace, resolve("Stacking", REGRESSION, {"members": members, "final": final}))
 
 
+@job
 def cross_validate_regression(
     spark: SparkSession, data_dir: str, model: str = "LinearRegression", folds: int = 5, shuffle: bool = True, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -164,6 +187,7 @@ def cross_validate_regression(
     return scores.selectExpr("fold", "n_train", "n_test", "score AS r2", "mean_score AS mean_r2", "sd_score AS sd_r2")
 
 
+@job
 def cross_validate_classification(
     spark: SparkSession,
     data_dir: str,
@@ -179,6 +203,7 @@ def cross_validate_classification(
     return scores.select("fold", "metric", "n_test", "n_positive", "score", "mean_score", "sd_score")
 
 
+@job
 def compare_classifiers(
     spark: SparkSession, data_dir: str, workspace: str | None = None, models: Mapping[str, Mapping[str, Any]] | None = None
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from tabloom.operators.impute import blank_to_null, imputation_errors, impute, i
 from tabloom.operators.scale import scale
 from tabloom.operators.splits import DEFAULT_SEED, choose_cells, mark_holdout
 from tabloom.operators.transforms import Chain, Operation, apply_fitted, fit_chains
+from tabloom.plans import job
 from tabloom.sources.tables import FEATURES, KEY, MEASURES, PROBLEM, read_observations, read_table
 from tabloom.sources.workspace import Workspace
 
@@ -48,47 +49,56 @@ MASK_RATES = {
 }
 
 
+@job
 def impute_auto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill gaps the default way: the mean for measures, and the most frequent value for null or empty text."""
     return _imputed(spark, data_dir, FEATURES, "auto")
 
 
+@job
 def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the gaps in each measure with its mean."""
     return _imputed(spark, data_dir, MEASURES, "mean")
 
 
+@job
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the gaps in each measure with its exact median."""
     return _imputed(spark, data_dir, MEASURES, "median")
 
 
+@job
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the gaps in measures and text with the column's most frequent value."""
     return _imputed(spark, data_dir, ("site", *FEATURES), "mode")
 
 
+@job
 def impute_constant(spark: SparkSession, data_dir: str, value: float = 0.0) -> DataFrame:
     """Fill the gaps in each measure with a fixed number."""
     return _imputed(spark, data_dir, MEASURES, "constant", value)
 
 
+@job
 def impute_ffill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill gaps by carrying the last known value forward in row order."""
     return _imputed(spark, data_dir, FEATURES, "ffill")
 
 
+@job
 def impute_bfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill gaps by carrying the next known value backward in row order."""
     return _imputed(spark, data_dir, FEATURES, "bfill")
 
 
+@job
 def impute_rules(spark: SparkSession, data_dir: str, rules: Sequence[Mapping[str, Any]] = FILL_RULES) -> DataFrame:
     """Fill gaps by an ordered list of rules, and return ``holiday`` and the measures that they name."""
     named = dict.fromkeys(["holiday", *(rule["col"] for rule in rules if rule.get("col") in MEASURES)])
     return impute_by_rules(read_observations(spark, data_dir).select(KEY, PROBLEM, *named), rules, [PROBLEM], KEY)
 
 
+@job
 def approx_median_fill(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Fill the measures with sketched medians, store the filled table and report the values used."""
     filled, report = impute_approx_median(read_observations(spark, data_dir), MEASURES, [PROBLEM])
@@ -96,11 +106,13 @@ def approx_median_fill(spark: SparkSession, data_dir: str, workspace: str | None
     return report
 
 
+@job
 def compare_imputers(spark: SparkSession, data_dir: str, every: int = 20) -> DataFrame:
     """Hide known values and report, per problem and measure, how close each filling strategy comes to them."""
     return imputation_errors(read_observations(spark, data_dir), MEASURES, KEY, [PROBLEM], every)
 
 
+@job
 def mask_values(spark: SparkSession, data_dir: str, workspace: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """Blank an exact share of random cells per problem and column, store that table and list the cells."""
     mask = choose_cells(read_table(spark, data_dir, "observations"), KEY, MASK_RATES, [PROBLEM], seed)
@@ -108,12 +120,14 @@ def mask_values(spark: SparkSession, data_dir: str, workspace: str | None = None
     return mask.cells().select(PROBLEM, "column_name", "pick_no", KEY)
 
 
+@job
 def one_hot_holiday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn ``holiday`` into one indicator per value, with each problem's own vocabulary."""
     encoded = one_hot_arrays(read_observations(spark, data_dir), "holiday", [PROBLEM])
     return encoded.select(KEY, PROBLEM, "indicator_names", "indicators")
 
 
+@job
 def one_hot_sites(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Encode ``site`` sparsely, by a vocabulary that is frozen on the training rows and stored for later tables."""
     rows, name = mark_holdout(read_observations(spark, data_dir), KEY), indicator_name("site")
@@ -124,16 +138,19 @@ def one_hot_sites(spark: SparkSession, data_dir: str, workspace: str | None = No
     return encoded.selectExpr(KEY, "is_holdout", f"{vocabulary.count()}L AS n_indicators", "hot_index")
 
 
+@job
 def scale_standard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise each measure to mean 0 and standard deviation 1."""
     return scale(read_observations(spark, data_dir), MEASURES, "standard", [PROBLEM]).select(KEY, PROBLEM, *MEASURES)
 
 
+@job
 def scale_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescale each measure to the range 0 to 1."""
     return scale(read_observations(spark, data_dir), MEASURES, "minmax", [PROBLEM]).select(KEY, PROBLEM, *MEASURES)
 
 
+@job
 def prepare_holdout_features(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Learn filling, scaling and encoding on each problem's training rows only, store them, and apply them to all.
 

@@ -14,6 +14,7 @@ from tabloom.operators.impute import blank_to_null
 from tabloom.operators.profile import column_summary
 from tabloom.operators.recipe_edits import list_steps, merge_edits, rejected_edits
 from tabloom.operators.recipes import Step, apply_recipes, parse_steps
+from tabloom.plans import job
 from tabloom.sources.tables import FEATURES, KEY, LABEL, MEASURES, NUMBERS, PROBLEM, only_problems, read_observations, read_table
 from tabloom.sources.workspace import Workspace
 
@@ -22,6 +23,7 @@ log = logging.getLogger(__name__)
 PROCESSED_COLUMNS = (KEY, PROBLEM, "holiday", "holiday_indicator", *NUMBERS)
 
 
+@job
 def revise_recipes(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Merge the log of save and reset requests into the stored recipes, and list the resulting steps.
 
@@ -37,6 +39,7 @@ def revise_recipes(spark: SparkSession, data_dir: str, workspace: str | None = N
     return list_steps(merged)
 
 
+@job
 def save_feature_selection(
     spark: SparkSession, data_dir: str, workspace: str, problem: str, numbers: Sequence[str] = (), categories: Sequence[str] = ()
 ) -> DataFrame:
@@ -48,6 +51,7 @@ def save_feature_selection(
     return only_problems(store.table("recipes").read(), [problem])
 
 
+@job
 def rebuild_processed(
     spark: SparkSession, data_dir: str, workspace: str | None = None, problems: Sequence[str] | None = None
 ) -> DataFrame:
@@ -57,11 +61,13 @@ def rebuild_processed(
     return only_problems(store.table("processed").read(), problems)
 
 
+@job
 def profile_processed(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Profile the processed table, building it if need be, to show which gaps each recipe has left."""
     return column_summary(read_processed(spark, data_dir, Workspace(spark, workspace)).drop(KEY), by=[PROBLEM])
 
 
+@job
 def select_features(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Cut each problem's rows down to its saved feature selection, and split them into features and label."""
     everything = F.array(*map(F.lit, FEATURES))

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.operators.ordering import in_order
 from tabloom.operators.splits import DEFAULT_SEED, HOLDOUT_SHARE, assign_folds, share_size
+from tabloom.plans import job
 from tabloom.sources.tables import CLASSIFICATION, KEY, LABEL, PROBLEM, read_observations, read_task_rows, usable_label
 
 
+@job
 def tail_holdout(spark: SparkSession, data_dir: str, share: float = HOLDOUT_SHARE) -> DataFrame:
     """Number every problem's rows and mark the last fifth of them as its holdout."""
     numbered = in_order(read_observations(spark, data_dir).select(KEY, PROBLEM), KEY, [PROBLEM]).numbered()
     return numbered.selectExpr(KEY, PROBLEM, "row_no", f"row_no > n_rows - {share_size(share, 'n_rows')} AS is_holdout")
 
 
+@job
 def kfold_assign(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """Assign every problem's rows to folds of exact sizes, once in row order and once shuffled."""
     rows = read_observations(spark, data_dir).select(KEY, PROBLEM)
@@ -22,6 +25,7 @@ def kfold_assign(spark: SparkSession, data_dir: str, folds: int = 5, seed: int =
     return assign_folds(ordered, KEY, [PROBLEM], folds, seed=seed, output="shuffled_fold")
 
 
+@job
 def stratified_kfold_assign(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """Assign every classification problem's labelled rows to shuffled folds that keep its class proportions."""
     rows = read_task_rows(spark, data_dir, CLASSIFICATION).where(usable_label(CLASSIFICATION))

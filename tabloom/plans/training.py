@@ -16,10 +16,11 @@ from tabloom.models.catalogue import DEFAULT_MODELS, resolve, resolve_recorded
 from tabloom.models.registry import ModelRegistry, Request
 from tabloom.models.validation import evaluate, ridge_path
 from tabloom.operators.cards import find_card, new_cards, newest_cards
-from tabloom.operators.columns import hot_indicators, require_columns, selected_features
+from tabloom.operators.columns import hot_indicators, selected_features
 from tabloom.operators.execution import checkpoint, collect_small, local_table
 from tabloom.operators.recipes import Step, parse_steps
 from tabloom.operators.splits import split_holdout
+from tabloom.plans import job
 from tabloom.plans.cards import all_cards
 from tabloom.plans.pooled import MODEL_FEATURES, MODEL_RECIPE
 from tabloom.plans.recipes import current_recipes, read_processed, recipe_steps, write_processed
@@ -34,6 +35,7 @@ from tabloom.sources.tables import (
     read_observations,
     read_problems,
     read_task_rows,
+    require_label,
     usable_label,
 )
 from tabloom.sources.workspace import Workspace
@@ -43,6 +45,7 @@ log = logging.getLogger(__name__)
 RIDGE_ALPHAS = (0.01, 0.1, 1.0, 10.0, 100.0)
 
 
+@job
 def train_evaluate_regression(
     spark: SparkSession,
     data_dir: str,
@@ -56,11 +59,10 @@ def train_evaluate_regression(
     how well it generalises. R² is null where the label is constant there.
     """
     results = _baseline(spark, data_dir, Workspace(spark, workspace), REGRESSION, problems, params)
-    return results.selectExpr(
-        PROBLEM, "n_rows", "n_cases AS n_tail", "IF(constant_label, NULL, r2) AS r2", "mae", "rmse", "passed AND NOT constant_label AS passed"
-    )
+    return results.selectExpr(PROBLEM, "n_rows", "n_cases AS n_tail", "score AS r2", "mae", "rmse", "passed")
 
 
+@job
 def train_evaluate_classification(
     spark: SparkSession,
     data_dir: str,
@@ -77,6 +79,7 @@ def train_evaluate_classification(
     return results.selectExpr(PROBLEM, "n_rows", "n_cases AS n_tail", "auc", "best_threshold", "accuracy", "passed")
 
 
+@job
 def train_requested_model(
     spark: SparkSession, data_dir: str, workspace: str | None = None, requests: Sequence[Mapping[str, Any]] | None = None
 ) -> DataFrame:
@@ -110,6 +113,7 @@ def train_requested_model(
     return reduce(DataFrame.unionByName, map(run, (REGRESSION, CLASSIFICATION)))
 
 
+@job
 def retrain_from_card(
     spark: SparkSession, data_dir: str, workspace: str | None = None, problem: str | None = None, card_id: str | None = None
 ) -> DataFrame:
@@ -151,6 +155,7 @@ def retrain_from_card(
     return fitted.join(restored, PROBLEM).select(KEY, PROBLEM, "entry_id", LABEL, "prediction")
 
 
+@job
 def evaluate_model(spark: SparkSession, data_dir: str, workspace: str, problem: str, model: str) -> DataFrame:
     """Measure a model saved in the workspace on the last fifth of its problem's processed rows, and test the pass mark."""
     store = Workspace(spark, workspace)
@@ -159,6 +164,7 @@ def evaluate_model(spark: SparkSession, data_dir: str, workspace: str, problem:
     return _evaluate_tails(registry, read_processed(spark, data_dir, store, [problem]), task, [(problem, model)])
 
 
+@job
 def select_ridge_by_cv(spark: SparkSession, data_dir: str, alphas: Sequence[float] = RIDGE_ALPHAS, folds: int = 5) -> DataFrame:
     """Choose each regression problem's ridge penalty by cross-validation on consecutive folds."""
     return ridge_path(read_task_rows(spark, data_dir, REGRESSION), MODEL_FEATURES, alphas, folds)
@@ -168,8 +174,8 @@ def _baseline(
     spark: SparkSession, data_dir: str, store: Workspace, task: str, problems: Sequence[str] | None, params: Mapping[str, Any] | None
 ) -> DataFrame:
     spec = resolve(DEFAULT_MODELS[task], task, params)
+    require_label(spark, data_dir)
     rows = read_task_rows(spark, data_dir, task, problems)
-    require_columns(rows, LABEL)
     counts = expressions(["count(*) AS n_rows", f"count_if(NOT ({usable_label(task)})) AS n_left_out"])
     report = checkpoint(rows.groupBy(PROBLEM).agg(*counts))
     store.table("label_report").upsert(report)
@@ -208,7 +214,11 @@ def _train_and_record(
 def _evaluate_tails(registry: ModelRegistry, rows: DataFrame, task: str, models: Sequence[tuple[str, str]]) -> DataFrame:
     labelled = only_problems(rows, sorted({problem for problem, _ in models})).where(usable_label(task))
     _, tails = split_holdout(labelled, KEY, [PROBLEM])
-    return evaluate(registry.predict(tails, models), task, [PROBLEM, "model"])
+    results = evaluate(registry.predict(tails, models), task, [PROBLEM, "model"])
+    if task != REGRESSION:
+        return results
+    # A constant label cannot show whether a model has learned anything.
+    return results.withColumns({"score": F.expr("IF(constant_label, NULL, score)"), "passed": F.expr("passed AND NOT constant_label")})
 
 
 def _training_features(processed: DataFrame, recipes: DataFrame) -> dict[str, list[str]]:

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tabloom.operators import funnel
 from tabloom.operators.execution import lookup
+from tabloom.plans import job
 from tabloom.sources.tables import PROBLEM, read_problems, read_table
 from tabloom.sources.workspace import Workspace
 
 
+@job
 def tutorial_progress(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Work out how far each user has come in each tutorial and upsert that state.
 
@@ -25,12 +27,14 @@ def tutorial_progress(spark: SparkSession, data_dir: str, workspace: str | None
     return state.read()
 
 
+@job
 def tutorial_step_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark every tutorial step as done, current or pending for each user."""
     flows = problem_flows(spark, data_dir)
     return funnel.step_status(funnel.trails(read_table(spark, data_dir, "tutorial_events"), flows), flows)
 
 
+@job
 def tutorial_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per tutorial step how many users reached it since their last reset, and what they did there."""
     flows = problem_flows(spark, data_dir)

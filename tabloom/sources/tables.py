@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.scores import positive_score
 from tabloom.functions.sql import literal, number
-from tabloom.operators.columns import coerce_numeric
+from tabloom.operators.columns import coerce_numeric, require_columns
 from tabloom.operators.execution import collect_small
 from tabloom.sources.files import Files
 
@@ -47,24 +47,44 @@ FEATURES = ("holiday", *MEASURES)
 NUMBERS = (*MEASURES, LABEL)
 
 _MEASURE_TYPES = ", ".join(f"{name} {'BIGINT' if name == 'typhoon_alert_flag' else 'DOUBLE'}" for name in MEASURES)
-STREAM_SCHEMAS = {
-    "observations": f"row_id BIGINT, problem STRING, site STRING, obs_date DATE, holiday STRING, {_MEASURE_TYPES}, y DOUBLE",
+SCHEMAS = {
+    "observations": f"""row_id BIGINT, problem STRING, site STRING, obs_date DATE, holiday STRING, {_MEASURE_TYPES},
+        y DOUBLE""",
+    "csv_files": "path STRING, region STRING, problem STRING, stage STRING, content STRING",
+    "problems": """problem STRING, region STRING, level INT, target STRUCT<name: STRING, type: STRING>, metric STRING,
+        greater_is_better BOOLEAN, allowed_features ARRAY<STRING>, allowed_models ARRAY<STRING>, tags ARRAY<STRING>,
+        target_groups ARRAY<STRING>, preferred_features ARRAY<STRING>""",
+    "climate_zones": """region STRING, temp_bias DOUBLE, temp_amp DOUBLE, temp_phase DOUBLE, rainy_from_month INT,
+        rainy_from_day INT, rainy_to_month INT, rainy_to_day INT, storm_weight DOUBLE""",
+    "recipes": "problem STRING, steps_json STRING, num_cols ARRAY<STRING>, cat_cols ARRAY<STRING>",
+    "recipe_edits": """edit_id BIGINT, sent_at TIMESTAMP_NTZ, problem STRING, request STRING, kind STRING,
+        strategy STRING, column_list STRING, fill_value DOUBLE,
+        rules ARRAY<STRUCT<col: STRING, strategy: STRING, value: STRING>>""",
+    "saved_models": """model_path STRING, problem STRING, model STRING, task STRING, intercept DOUBLE,
+        terms ARRAY<STRUCT<feature: STRING, weight: DOUBLE, fill: DOUBLE>>""",
     "model_outputs": """case_id BIGINT, model STRING, problem STRING, task STRING, scored_at TIMESTAMP_NTZ, y DOUBLE,
-                        probability DOUBLE, margin DOUBLE, prediction DOUBLE""",
+        probability DOUBLE, margin DOUBLE, prediction DOUBLE""",
     "run_cards": "entry_id BIGINT, problem STRING, card STRING",
-    "tutorial_events": "event_id BIGINT, sent_at TIMESTAMP_NTZ, uid STRING, problem STRING, request STRING, event_name STRING",
+    "tutorial_flows": "flow_id STRING, level INT, task STRING, steps ARRAY<STRUCT<step_id: STRING, expects: STRING>>",
+    "tutorial_events": """event_id BIGINT, sent_at TIMESTAMP_NTZ, uid STRING, problem STRING, request STRING,
+        event_name STRING""",
 }
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table as it is stored."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """Read an input table by its declared schema. A column that its files lack is all null."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def require_label(spark: SparkSession, data_dir: str) -> None:
+    """Fail by name, rather than with an empty result, if the stored observations have no label column."""
+    require_columns(spark.read.parquet(f"{data_dir}/observations.parquet"), LABEL)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read an input table as a stream of the files that arrive in it."""
     path = f"{data_dir}/{name}.parquet"
-    reader = spark.readStream.schema(STREAM_SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source wants a folder or a pattern, so a single file is named by a pattern that matches only itself.
@@ -73,8 +93,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 def read_observations(spark: SparkSession, data_dir: str, problems: Sequence[str] | None = None) -> DataFrame:
     """Read the observations of some or all problems, with every number a double and NaN as null."""
-    table = only_problems(read_table(spark, data_dir, "observations"), problems)
-    return coerce_numeric(table, [column for column in NUMBERS if column in table.columns])
+    return coerce_numeric(only_problems(read_table(spark, data_dir, "observations"), problems), NUMBERS)
 
 
 def only_problems(df: DataFrame, problems: Sequence[str] | None) -> DataFrame:
@@ -116,7 +135,7 @@ def classifier_outputs(log: DataFrame, *columns: str) -> DataFrame:
 
     Repeats are exact copies, so the log is narrowed to the wanted ``columns`` before it is shuffled.
     """
-    entries = log.where(f"task = '{CLASSIFICATION}'").withColumn("score", positive_score())
+    entries = coerce_numeric(log.where(f"task = '{CLASSIFICATION}'"), [LABEL]).withColumn("score", positive_score())
     return entries.select("case_id", "model", *columns).distinct()
 
 

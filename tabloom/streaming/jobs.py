@@ -15,6 +15,7 @@ from tabloom.operators.cards import newest_cards, parse_cards
 from tabloom.operators.execution import checkpoint
 from tabloom.operators.metrics import confusion_counts
 from tabloom.operators.profile import missing_rates
+from tabloom.plans import job
 from tabloom.plans.scoring import predictions
 from tabloom.plans.tutorials import problem_flows
 from tabloom.sources.tables import FEATURES, LABEL, PROBLEM, classifier_outputs, read_table, stream_table
@@ -22,6 +23,7 @@ from tabloom.sources.workspace import Workspace
 from tabloom.streaming.sinks import append_stream, upsert_stream
 
 
+@job
 def stream_tutorial_progress(
     spark: SparkSession, data_dir: str, workspace: str | None = None, interval: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -46,6 +48,7 @@ def stream_tutorial_progress(
     return upsert_stream(funnel.event_spans(events, flows), store, "live_progress", interval, positions)
 
 
+@job
 def stream_predict(
     spark: SparkSession, data_dir: str, workspace: str | None = None, interval: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -54,6 +57,7 @@ def stream_predict(
     return append_stream(scored, Workspace(spark, workspace), "live_predictions", interval)
 
 
+@job
 def stream_missing_rates(
     spark: SparkSession, data_dir: str, workspace: str | None = None, interval: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -63,6 +67,7 @@ def stream_missing_rates(
     return upsert_stream(rates, Workspace(spark, workspace), "live_missing_rates", interval)
 
 
+@job
 def stream_daily_confusion(
     spark: SparkSession, data_dir: str, workspace: str | None = None, interval: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -73,6 +78,7 @@ def stream_daily_confusion(
     return upsert_stream(counts.withColumn("accuracy", count_metric("accuracy")), Workspace(spark, workspace), "live_confusion", interval)
 
 
+@job
 def stream_latest_cards(
     spark: SparkSession, data_dir: str, workspace: str | None = None, interval: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import suppress
 from pathlib import Path
 
 import duckdb
@@ -54,6 +56,15 @@ def records(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def readable_cards(data_dir: str) -> list[tuple[int, str, dict]]:
+    """Return the entry id, problem and content of each card that is one JSON object."""
+    cards = []
+    for entry in records(data_dir, "run_cards"):
+        with suppress(ValueError):
+            cards.append((entry["entry_id"], entry["problem"], json.loads(entry["card"])))
+    return [card for card in cards if isinstance(card[2], dict)]
+
+
 def observations(data_dir: str) -> pd.DataFrame:
     """Read the observations in row order, with a ``task`` column."""
     frame = pd.read_parquet(f"{data_dir}/observations.parquet").sort_values("row_id", ignore_index=True)
