@@ -9,7 +9,7 @@ import json
 import logging
 import pkgutil
 import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import UnionType
 from typing import Any, get_args, get_origin
 
@@ -26,7 +26,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tabloom").setLevel(logging.INFO)
     try:
-        result = plans.JOBS[name](SparkSession.getActiveSession() or build_session(master), **options)
+        result = all_jobs()[name](SparkSession.getActiveSession() or build_session(master), **options)
     except (ValueError, LookupError, FileNotFoundError) as error:
         print(f"{name}: {error}", file=sys.stderr)
         return 1
@@ -39,14 +39,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """Return the parser for all jobs."""
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Return every batch and streaming job by name."""
     for package in (plans, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             importlib.import_module(module.name)
+    return plans.JOBS
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """Return the parser for all jobs."""
     parser = argparse.ArgumentParser(prog="tabloom", description="Supervised learning on large tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, function in sorted(plans.JOBS.items()):
+    for name, function in sorted(all_jobs().items()):
         description = inspect.getdoc(function)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder of the input tables")

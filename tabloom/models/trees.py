@@ -65,8 +65,6 @@ def fit_boosting(examples: Examples, params: Mapping[str, Any]) -> TreePredictor
 
 
 def _fit(kind: type[Estimator], examples: Examples, params: Mapping[str, Any], **settings: Any) -> TreePredictor:
-    if examples.classifying:
-        settings.update(probabilityCol="_probabilities")
     estimator = kind(
         featuresCol="_vector",
         predictionCol="_value",
@@ -76,7 +74,7 @@ def _fit(kind: type[Estimator], examples: Examples, params: Mapping[str, Any], *
         **settings,
     )
     if examples.classifying:
-        estimator.setRawPredictionCol("_votes")
+        estimator.setProbabilityCol("_probabilities").setRawPredictionCol("_votes")
     # Declaring the sizes saves MLlib a pass, and keeps both classes where the training rows have only one.
     classes = {"ml_attr": {"type": "nominal", "num_vals": 2}} if examples.classifying else {}
     training = examples.rows.select(

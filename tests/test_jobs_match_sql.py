@@ -4,12 +4,11 @@ from importlib.resources import files
 
 import pytest
 
-from tabloom.cli import build_parser
-from tabloom.plans import JOBS
+from tabloom.cli import all_jobs
 from tabloom.plans.sql import plain_sql
 from tests.support import assert_same_rows, rows_of, run_sql
 
-build_parser()
+JOBS = all_jobs()
 STATED = sorted(
     name for name in JOBS if files("tabloom.plans.sql").joinpath(f"{name}.sql").is_file() and not name.startswith("stream_")
 )
