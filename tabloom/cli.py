@@ -9,7 +9,7 @@ import json
 import logging
 import pkgutil
 import sys
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from types import UnionType
 from typing import Any, get_args, get_origin
 
@@ -39,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs() -> dict[str, plans.Job]:
     """Return every batch and streaming job by name."""
     for package in (plans, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
 
@@ -18,8 +18,10 @@ def names(columns: Iterable[str]) -> list[str]:
     return [quoted(column) for column in columns]
 
 
-def literal(value: str | float | bool | None) -> str:
-    """Return a Python scalar as a SQL literal. Floats stay doubles and keep every bit."""
+def literal(value: str | float | bool | list | Row | None) -> str:
+    """Return a Python value as a SQL literal. Floats stay doubles and keep every bit."""
+    if isinstance(value, (list, Row)):
+        return f"{'array' if isinstance(value, list) else 'struct'}({', '.join(map(literal, value))})"
     if value is None:
         return "NULL"
     if isinstance(value, str):

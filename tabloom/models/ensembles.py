@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.sql import array, names
 from tabloom.models.predictor import Examples, Predictor
-from tabloom.operators.execution import checkpoint, concurrently
+from tabloom.operators.execution import checkpoint, concurrently, union_all
 from tabloom.operators.metrics import DEFAULT_CUT
 from tabloom.operators.splits import assign_folds
 
@@ -72,7 +71,7 @@ def fit_stacking(examples: Examples, members: Sequence[Learner], final: Learner,
         scored, outputs = _member_outputs(per_fold[fold], folded.rows.where(f"fold = {fold}"), "member")
         return scored.selectExpr("key", "label", f"{array(outputs)} AS features")
 
-    outputs = checkpoint(reduce(DataFrame.unionByName, map(unseen_outputs, range(folds))))
+    outputs = checkpoint(union_all(map(unseen_outputs, range(folds))))
     return EnsemblePredictor(refitted, final(Examples(outputs, examples.task, len(members))))
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tabloom.models.linear_table import MODEL_SCHEMA, Request, apply_linear_models, fit_linear_models
 from tabloom.models.trained import TrainedModel, train
-from tabloom.operators.execution import concurrently, local_table, lookup
+from tabloom.operators.execution import concurrently, local_table, lookup, union_all
 from tabloom.sources.stored import Versions
 from tabloom.sources.tables import PROBLEM, only_problems
 from tabloom.sources.workspace import Workspace
@@ -56,7 +55,7 @@ class ModelRegistry:
         for problem, name in sorted(set(models) - set(map(tuple, table.select(PROBLEM, "model").collect()))):
             model = TrainedModel.load(self.spark, self.store.model_path(name, problem))
             outputs.append(model.transform(only_problems(rows, [problem])).withColumn("model", F.lit(name)))
-        combined = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), outputs)
+        combined = union_all(outputs)
         return combined.select(*outputs[0].columns)
 
     def task_of(self, problem: str, name: str) -> str:

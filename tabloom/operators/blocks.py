@@ -64,7 +64,7 @@ def collect_summaries(
     partials = _partials(df, values, by, summarise, merge)
     if task_count(df.sparkSession) > FAN_IN:
         partials = _merge_partials(partials, by, merge)
-    rows = collect_small(partials, "model summaries")
+    rows = collect_small(partials, "model summaries") if by else partials.collect()
     return _merged(((tuple(row[key] for key in by), unpack(row["summary"])) for row in rows), merge)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import reduce
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tabloom.functions.sql import quoted
+from tabloom.functions.sql import literal, quoted
 from tabloom.session import shared_folder
 
 SMALL_TABLE_ROWS = 200_000
@@ -68,6 +69,11 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """Stack tables by column name. A column that one of them lacks is null in its rows."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
 def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join on columns of the same name, where null is a key like any other."""
     renamed = {column: f"_key_{index}" for index, column in enumerate(on)}
@@ -79,9 +85,8 @@ def attach(df: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give every row the columns of its group's row in ``per_group``. Without groups they become literals."""
     if by:
         return join_groups(df, lookup(per_group), by)
-    row = next(iter(collect_small(per_group.selectExpr("to_json(struct(*)) AS json"), "summary rows")), {})
-    values = F.from_json(F.lit(row.get("json", "{}")), per_group.schema)
-    return df.withColumns({column: values[column] for column in per_group.columns})
+    row = per_group.first() or dict.fromkeys(per_group.columns)
+    return df.withColumns({field.name: F.expr(literal(row[field.name])).cast(field.dataType) for field in per_group.schema.toNullable()})
 
 
 def spread(scan: DataFrame, key: str, n_rows: int | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.functions.sql import array, expressions, literal, names, number, quoted
+from tabloom.functions.sql import array, expressions, literal, literal_array, names, number, quoted
 from tabloom.operators.columns import CATEGORY, NUMBER, columns_of_kind
 from tabloom.operators.execution import attach, checkpoint, join_groups, lookup
 from tabloom.operators.ordering import in_order
@@ -59,22 +59,28 @@ def blank_to_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def impute_approx_median(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), accuracy: int = 10_000
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), sketch_size: int = 8_192
 ) -> tuple[DataFrame, DataFrame]:
-    """Fill with medians whose rank is off by at most ``1 / accuracy``. Return the table and the values used.
+    """Fill with medians whose rank is off by about ``3 / sketch_size`` at most. Return the table and the values used.
 
-    Only one sketch per task and column is shuffled, however many distinct values there are. The values depend on
-    the order in which sketches merge, so they are checkpointed: the table and the report always agree.
+    Only one KLL sketch per task and column is shuffled, however many distinct values there are. Sketches are
+    randomised, so the values are checkpointed: the table and the report always agree.
     """
     aggregates = {
         column: {
+            "n_rows": "count(*)",
             "n_values": f"count({number(column)})",
-            "fill_value": f"percentile_approx({number(column)}, 0.5, {int(accuracy)})",
-            "n_filled": f"IF(count({number(column)}) = 0, 0, count(*) - count({number(column)}))",
+            "sketch": f"kll_sketch_agg_double({number(column)}, {int(sketch_size)})",
         }
         for column in columns
     }
-    report = checkpoint(column_aggregates(df, aggregates, by))
+    report = checkpoint(
+        column_aggregates(df, aggregates, by).selectExpr(
+            "* EXCEPT (n_rows, sketch)",
+            "IF(n_values = 0, NULL, kll_sketch_get_quantile_double(sketch, 0.5)) AS fill_value",
+            "IF(n_values = 0, 0, n_rows - n_values) AS n_filled",
+        )
+    )
     medians = array(f"max(IF(column_name = {literal(column)}, fill_value, NULL))" for column in columns)
     filled = attach(df, report.groupBy(*names(by)).agg(F.expr(f"{medians} AS _medians")), by).withColumns(
         {column: F.expr(f"coalesce({number(column)}, _medians[{index}])") for index, column in enumerate(columns)}
@@ -86,31 +92,32 @@ def imputation_errors(
     df: DataFrame, columns: Sequence[str], order_by: str, by: Sequence[str] = (), every: int = 20
 ) -> DataFrame:
     """Hide every ``every``-th known value of each column and report each strategy's error in restoring them."""
-    if every < 2:
-        raise ValueError("some values have to stay visible")
-    values = [number(column) for column in columns]
-
-    def each(prefix: str, template: str = "{}") -> dict[str, str]:
-        return {f"{prefix}{index}": template.format(value) for index, value in enumerate(values)}
-
-    # Hidden values are never adjacent, so a hidden value's neighbours are visible ones.
-    ordered = in_order(df.select(*names([*by, order_by, *columns])), order_by, by)
-    scanned = ordered.scan(each("_seen", "bigint({} IS NOT NULL)"), previous=each("_before"), following=each("_after"))
-    hidden = [f"{value} IS NOT NULL AND _seen{index} % {every} = 0" for index, value in enumerate(values)]
-    cases = array(
-        f"IF({test}, struct({literal(column)} AS column_name, {value} AS truth, _before{index} AS ffill, "
-        f"_after{index} AS bfill), NULL)"
-        for index, (column, value, test) in enumerate(zip(columns, values, hidden))
+    if every < 3:
+        raise ValueError("at most every third value can be hidden")
+    seen = {f"_seen{index}": f"bigint({number(column)} IS NOT NULL)" for index, column in enumerate(columns)}
+    numbered = in_order(df.select(*names([*by, order_by, *columns])), order_by, by).scan(running=seen).table()
+    trial = (
+        checkpoint(numbered.selectExpr(*names(by), f"{array(map(number, columns))} AS _values", f"{array(seen)} AS _seen"))
+        .selectExpr(*names(by), "_seen", "posexplode(_values) AS (_column, value)")
+        .where("value IS NOT NULL")
+        .withColumn("_place", F.expr("_seen[_column]"))
     )
-    visible = array(f"IF({test}, NULL, {value})" for value, test in zip(values, hidden))
-    trial = checkpoint(scanned.table().selectExpr(*names(by), f"{visible} AS _visible", f"{cases} AS _cases"))
-
-    counts = checkpoint(value_counts(trial, {column: f"_visible[{index}]" for index, column in enumerate(columns)}, by))
+    name = f"{literal_array(columns)}[_column] AS column_name"
+    visible = trial.where(f"_place % {every} != 0").groupBy(*names(by), "_column", "value").count()
+    counts = checkpoint(visible.selectExpr(*names(by), name, "value", "count AS n_rows"))
     keys = [*by, "column_name"]
     means = counts.groupBy(*names(keys)).agg(F.expr("sum(value * n_rows) / sum(n_rows) AS mean"))
     learned = join_groups(join_groups(means, modes(counts, by), keys), quantiles(counts, {"median": 0.5}, by), keys)
 
-    cells = trial.selectExpr(*names(by), "inline(_cases)").where("truth IS NOT NULL")
+    # The forward and backward fills of a hidden value are simply the values at the places next to it.
+    places = {"ffill": every - 1, "truth": 0, "bfill": 1}
+    cells = (
+        trial.where(f"(_place + 1) % {every} <= 2")
+        .groupBy(*names(by), "_column", F.expr(f"(_place + 1) DIV {every}"))
+        .agg(*expressions(f"max(IF(_place % {every} = {place}, value, NULL)) AS {role}" for role, place in places.items()))
+        .where("truth IS NOT NULL")
+        .selectExpr(*names(by), name, *places)
+    )
     errors = ", ".join(f"'{strategy}', {strategy} - truth" for strategy in ("mean", "median", "mode", *CARRIES))
     scores = [
         "count(*) AS n_hidden",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -69,11 +69,11 @@ def cells_within(spark: SparkSession, walls: Walls, reach: Column) -> Column:
     """Return the array of cells within a squared distance of each row's ``features``, under its ``root``."""
     if not walls:
         return F.array("root")
-    shared = spark.sparkContext.broadcast(walls)
+    shared = spark.sparkContext.broadcast(astuple(walls))
 
     @F.arrow_udf("array<bigint>")
     def route(roots: pa.Array, features: pa.Array, squared_reach: pa.Array) -> pa.Array:
-        return shared.value.within(roots.to_numpy(), matrix(features), squared_reach.to_numpy(zero_copy_only=False))
+        return Walls(*shared.value).within(roots.to_numpy(), matrix(features), squared_reach.to_numpy(zero_copy_only=False))
 
     return route("root", "features", reach)
 

@@ -50,8 +50,10 @@ def nearest_neighbours(
     search = Search(int(k), decimals, reach)
     root = f"xxhash64(to_json(struct({', '.join(names(by))}))) AS root"
     # Of any number of rows at one point only the first k can be neighbours, so a hot point never crowds a cell.
+    # A point is told by 128 bits of hash, which sort many times faster than its array.
     points = known.selectExpr(root, "key", "double(label) AS label", "features")
-    points = checkpoint(top_rows(points, "key", k, ["root", "features"], "copy").drop("copy"))
+    identity = {f"_hash_{seed}": F.expr(f"xxhash64({seed}, root, features)") for seed in range(2)}
+    points = checkpoint(top_rows(points.withColumns(identity), "key", k, list(identity), "_copy").select(*points.columns))
     walls = build_walls(points, cell_rows)
     points = with_home_cell(points, walls)
     asking = with_home_cell(queries.selectExpr(root, "key", "features", "double('inf') AS radius"), walls)

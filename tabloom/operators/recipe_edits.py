@@ -90,7 +90,7 @@ def _last_edits(edits: DataFrame, numeric_columns: Sequence[str]) -> DataFrame:
             concat('{{"type":"missing","rules":[', array_join(transform(rules, rule -> {rule}), ','), ']}}')
         WHEN request = 'missing' THEN to_json(struct(
             request AS type, coalesce(nullif(strategy, ''), 'auto') AS strategy, columns,
-            IF(lower(strategy) = 'constant', nanvl(fill_value, NULL), NULL) AS value))
+            IF(strategy RLIKE '(?i)^constant$', nanvl(fill_value, NULL), NULL) AS value))
         WHEN request != 'reset' AND size(columns) > 0 THEN
             to_json(struct(request AS type, IF(request = 'scale', kind, NULL) AS kind, columns))
     END"""

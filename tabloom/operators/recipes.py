@@ -82,7 +82,8 @@ def _replay(
             if len(chain.operations) < len(operations):
                 encoded.append(chain)
 
-    df = coerce_numeric(df, numeric)
+    learned_first = {chain.column for chain in chains if chain.operations} - {chain.column for chain in chains if chain.uses(*CARRIES)}
+    df = coerce_numeric(df, [column for column in numeric if column not in learned_first])
     while any(chain.operations for chain in chains):
         carries, chains = _take_leading(chains, carries=True)
         learned, chains = _take_leading(chains, carries=False)

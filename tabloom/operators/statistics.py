@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.functions.sql import array, literal_array, names, quoted
+from tabloom.functions.sql import array, expressions, literal_array, names, quoted
 from tabloom.operators.ordering import in_order
 
 
@@ -23,15 +23,23 @@ def exact_share(share: float) -> Fraction:
     return Fraction(share).limit_denominator(1_000_000)
 
 
-def value_counts(df: DataFrame, values: Mapping[str, str], by: Sequence[str] = (), nulls: bool = False) -> DataFrame:
-    """Count rows per group, ``column_name`` and ``value`` into ``n_rows``, in one pass over all columns.
+def aggregate_cells(
+    df: DataFrame, values: Mapping[str, str], aggregates: Sequence[str], by: Sequence[str] = (), where: str = "true"
+) -> DataFrame:
+    """Aggregate ``_value`` per group and ``column_name``, in one pass over all columns.
 
-    ``values`` maps each column name to a SQL expression; all of them have the same type.
+    ``values`` maps each column name to a SQL expression; all of them have the same type. Stacking the columns keeps
+    the generated code small however wide the table is, and the stacked rows never leave their task.
     """
-    cells = df.selectExpr(*names(by), f"posexplode({array(values.values())}) AS (_column, value)")
-    present = cells if nulls else cells.where("value IS NOT NULL")
-    counts = present.groupBy(*names(by), "_column", "value").agg(F.expr("count(*) AS n_rows"))
-    return counts.selectExpr(*names(by), f"{literal_array(values)}[_column] AS column_name", "value", "n_rows")
+    cells = df.selectExpr("*", f"posexplode({array(values.values())}) AS (_column, _value)").where(where)
+    totals = cells.groupBy(*names(by), "_column").agg(*expressions(aggregates))
+    return totals.selectExpr(f"{literal_array(values)}[_column] AS column_name", "* EXCEPT (_column)")
+
+
+def value_counts(df: DataFrame, values: Mapping[str, str], by: Sequence[str] = (), nulls: bool = False) -> DataFrame:
+    """Count rows per group, ``column_name`` and ``value`` into ``n_rows``."""
+    counts = aggregate_cells(df, values, ["count(*) AS n_rows"], [*by, "_value"], f"{nulls} OR _value IS NOT NULL")
+    return counts.selectExpr(*names(by), "column_name", "_value AS value", "n_rows")
 
 
 def modes(counts: DataFrame, by: Sequence[str] = (), output: str = "mode") -> DataFrame:

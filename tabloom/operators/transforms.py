@@ -14,15 +14,26 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.functions.sql import literal, names, number, quoted
+from tabloom.functions.sql import expressions, literal, literal_array, names, number, quoted
 from tabloom.operators.columns import CATEGORY, columns_of_kind
-from tabloom.operators.execution import attach, checkpoint, join_groups, local_table
-from tabloom.operators.statistics import column_aggregates, modes, quantiles, value_counts
+from tabloom.operators.execution import attach, checkpoint, local_table, union_all
+from tabloom.operators.statistics import aggregate_cells, modes, quantiles, value_counts
 
 FILLS = ("mean", "median", "mode", "constant")
 CARRIES = ("ffill", "bfill")
 SCALINGS = ("standard", "minmax")
 
+_MOMENTS = {
+    "_count": "double(count(_value))",
+    "_gaps": "double(count(*) - count(_value))",
+    # Clamping keeps the mean of a constant column exact, so that the column stays constant once filled.
+    "_mean": "least(greatest(avg(_value), min(_value)), max(_value))",
+    "_squares": "var_pop(_value) * count(_value)",
+    "_low": "min(_value)",
+    "_high": "max(_value)",
+}
+_STATISTICS = (*_MOMENTS, "_median", "_mode", "_text_mode")
+
 
 class Operation(NamedTuple):
     """One fill, carry or scaling. Only ``constant`` has a value."""
@@ -55,38 +66,46 @@ def rows_of(chains: Sequence[Chain], by: Sequence[str]) -> str:
 def fit_chains(df: DataFrame, chains: Sequence[Chain], by: Sequence[str] = (), where: str = "true") -> DataFrame:
     """Learn the chains on the rows that meet ``where``, each operation on the result of the one before.
 
-    The result has a row per dataset, which can be stored and later passed to :func:`apply_fitted`.
+    The result has a row per dataset with the columns ``fill:<column>``, ``shift:<column>`` and ``scale:<column>``
+    that the chains call for. It can be stored, and passed to :func:`apply_fitted` later.
     """
-    summary = _summarise(df, chains, by, where)
+    text = set(columns_of_kind(df, CATEGORY))
     rows = [(chain.dataset, chain.column, [_as_record(step) for step in chain.operations]) for chain in chains]
-    schema = "_dataset STRING, column_name STRING, _steps ARRAY<STRUCT<name: STRING, number: DOUBLE, text: STRING>>"
-    state = summary.join(local_table(df.sparkSession, rows, schema), "column_name")
-    if by:
-        state = state.where(f"_dataset IS NULL OR _dataset = string({quoted(by[0])})")
+    schema = "_dataset STRING, _column STRING, _steps ARRAY<STRUCT<name: STRING, number: DOUBLE, text: STRING>>"
+    own_dataset = f"_dataset = string({quoted(by[0])})" if chains[0].dataset is not None else "true"
+    state = _summarise(df, chains, by, where).join(
+        local_table(df.sparkSession, rows, schema), F.expr(f"_column = column_name AND {own_dataset}"), "left"
+    )
     state = state.selectExpr("*", "0D AS _shift", "1D AS _scale", "double(NULL) AS _fill", "string(NULL) AS _text")
     for position in range(max(len(chain.operations) for chain in chains)):
         state = _fold_operation(state, f"get(_steps, {position})")
     learned = "struct(_shift AS shift, _scale AS scale, _fill AS fill, _text AS text)"
     entries = f"map_from_entries(collect_list(struct(column_name, {learned}))) AS _learned"
-    columns = dict.fromkeys(chain.column for chain in chains)
-    fields = ", ".join(f"try_element_at(_learned, {literal(column)}) AS {quoted(column)}" for column in columns)
-    return state.groupBy(*names(by)).agg(F.expr(entries)).selectExpr(*names(by), f"struct({fields}) AS _fitted")
+    parameters = {}
+    for chain in chains:
+        own = f"_learned[{literal(chain.column)}]"
+        if chain.uses(*FILLS):
+            parameters[f"fill:{chain.column}"] = f"{own}.{'text' if chain.column in text else 'fill'}"
+        if chain.uses(*SCALINGS):
+            parameters.update({f"{name}:{chain.column}": f"{own}.{name}" for name in ("shift", "scale")})
+    fitted = state.groupBy(*names(by)).agg(F.expr(entries))
+    return fitted.selectExpr(*names(by), *(f"{value} AS {quoted(name)}" for name, value in parameters.items()))
 
 
 def apply_fitted(df: DataFrame, fitted: DataFrame) -> DataFrame:
-    """Fill and scale a table with what :func:`fit_chains` learned. Datasets that it has not seen stay as they are."""
-    by = [column for column in fitted.columns if column != "_fitted"]
+    """Fill and scale a table with what :func:`fit_chains` learned. Scaling without any learned value gives null."""
+    by = [name for name in fitted.columns if name in df.columns]
+    parameters = [name for name in fitted.columns if name not in by]
     text = set(columns_of_kind(df, CATEGORY))
 
-    def value(column: str) -> str:
-        learned = f"_fitted.{quoted(column)}"
-        if column in text:
-            return f"coalesce({quoted(column)}, {learned}.text)"
-        changed = f"coalesce(({number(column)} - {learned}.shift) / {learned}.scale, {learned}.fill)"
-        return f"IF({learned} IS NULL, {number(column)}, {changed})"
+    def changed(column: str) -> str:
+        value = quoted(column) if column in text else number(column)
+        if f"scale:{column}" in parameters:
+            value = f"try_divide({value} - {quoted(f'shift:{column}')}, {quoted(f'scale:{column}')})"
+        return f"coalesce({value}, {quoted(f'fill:{column}')})" if f"fill:{column}" in parameters else value
 
-    values = {column: F.expr(value(column)) for column in fitted.schema["_fitted"].dataType.names}
-    return attach(df, fitted, by).withColumns(values).drop("_fitted")
+    columns = dict.fromkeys(name.partition(":")[2] for name in parameters)
+    return attach(df, fitted, by).withColumns({column: F.expr(changed(column)) for column in columns}).drop(*parameters)
 
 
 def _as_record(operation: Operation) -> dict:
@@ -97,44 +116,28 @@ def _as_record(operation: Operation) -> dict:
 
 def _summarise(df: DataFrame, chains: Sequence[Chain], by: Sequence[str], where: str) -> DataFrame:
     """Return a row per dataset and column with those statistics that some chain asks for; the others are null."""
-    text = set(columns_of_kind(df, CATEGORY))
     columns = list(dict.fromkeys(chain.column for chain in chains))
-
-    def values(candidates: Sequence[str], *operations: str) -> dict[str, str]:
-        wanted = {}
-        for column in candidates:
-            if users := [chain for chain in chains if chain.column == column and chain.uses(*operations)]:
-                value = quoted(column) if column in text else number(column)
-                wanted[column] = f"IF(({where}) AND {rows_of(users, by)}, {value}, NULL)"
-        return wanted
-
-    numeric = [column for column in columns if column not in text]
-    measured, scaled = values(numeric, "mean", *SCALINGS), values(numeric, *SCALINGS)
-    moments = {}
-    for column in columns:
-        fields = dict.fromkeys(("_mean", "_low", "_high", "_count", "_gaps", "_squares"), "double(NULL)")
-        if value := measured.get(column):
-            # Clamping keeps the mean of a constant column exact, so that the column stays constant once filled.
-            mean = f"least(greatest(avg({value}), min({value})), max({value}))"
-            fields.update(_mean=mean, _low=f"min({value})", _high=f"max({value})")
-        if column in scaled:
-            count = f"double(count({value}))"
-            fields.update(_count=count, _gaps=f"count_if({where}) - {count}", _squares=f"var_pop({value}) * {count}")
-        moments[column] = fields
-    summary, keys = column_aggregates(df, moments, by), [*by, "column_name"]
-
-    counted = df.where(rows_of([chain for chain in chains if chain.uses("median", "mode")], by)).where(where)
-    if numbers := values(numeric, "median", "mode"):
-        counts = value_counts(counted, numbers, by)
-        if values(numeric, "median"):
-            counts = checkpoint(counts)
-            summary = join_groups(summary, quantiles(counts, {"_median": 0.5}, by), keys)
-        if values(numeric, "mode"):
-            summary = join_groups(summary, modes(counts, by, "_mode"), keys)
-    if texts := values([column for column in columns if column in text], "mode"):
-        summary = join_groups(summary, modes(value_counts(counted, texts, by), by, "_text_mode"), keys)
-    unasked = {"_median": "double(NULL)", "_mode": "double(NULL)", "_text_mode": "string(NULL)"}
-    return summary.selectExpr("*", *(f"{null} AS {name}" for name, null in unasked.items() if name not in summary.columns))
+    text = columns_of_kind(df, CATEGORY, columns)
+
+    def needed(operations: Sequence[str], of_text: bool = False) -> tuple[DataFrame, dict[str, str]] | None:
+        """Return the rows and the column values that these operations are learned from, if any chain has them."""
+        users = [chain for chain in chains if chain.uses(*operations) and (chain.column in text) == of_text]
+        values = {chain.column: quoted(chain.column) if of_text else number(chain.column) for chain in users}
+        return (df.where(f"({where}) AND {rows_of(users, by)}"), values) if users else None
+
+    datasets = df.groupBy(*names(by)).count()
+    blank = [f"{'string' if name == '_text_mode' else 'double'}(NULL) AS {name}" for name in _STATISTICS]
+    parts = [datasets.selectExpr(*names(by), f"explode({literal_array(columns)}) AS column_name", *blank)]
+    if source := needed(["mean", *SCALINGS]):
+        parts.append(aggregate_cells(*source, [f"{value} AS {name}" for name, value in _MOMENTS.items()], by))
+    if source := needed(["median"]):
+        parts.append(quantiles(checkpoint(value_counts(*source, by)), {"_median": 0.5}, by))
+    if source := needed(["mode"]):
+        parts.append(modes(value_counts(*source, by), by, "_mode"))
+    if source := needed(["mode"], of_text=True):
+        parts.append(modes(value_counts(*source, by), by, "_text_mode"))
+    statistics = expressions(f"max({name}) AS {name}" for name in _STATISTICS)
+    return union_all(parts).groupBy(*names(by), "column_name").agg(*statistics)
 
 
 def _fold_operation(state: DataFrame, step: str) -> DataFrame:

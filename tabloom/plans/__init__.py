@@ -5,16 +5,24 @@ takes a ``workspace`` folder; without one it uses a new folder under ``spark.che
 """
 
 from collections.abc import Callable
-from typing import TypeVar
+from functools import wraps
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-Job = TypeVar("Job", bound=Callable[..., DataFrame])
+from tabloom.session import tuned
 
-JOBS: dict[str, Callable[..., DataFrame]] = {}
+Job = Callable[..., DataFrame]
+
+JOBS: dict[str, Job] = {}
 
 
 def job(function: Job) -> Job:
-    """Offer a function on the command line, under its own name and with its parameters as options."""
-    JOBS[function.__name__] = function
-    return function
+    """Run a function on a tuned session, and offer it on the command line with its parameters as options."""
+
+    @wraps(function)
+    def run(spark: SparkSession, data_dir: str, *arguments: Any, **options: Any) -> DataFrame:
+        return function(tuned(spark), data_dir, *arguments, **options)
+
+    JOBS[function.__name__] = run
+    return run

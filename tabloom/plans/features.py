@@ -112,4 +112,4 @@ def quantile_label(spark: SparkSession, data_dir: str, score: str = "wind_speed_
 
 
 def _without_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return coerce_numeric(read_table(spark, data_dir, "observations"), MEASURES, default=0.0)
+    return coerce_numeric(read_observations(spark, data_dir), MEASURES, default=0.0)

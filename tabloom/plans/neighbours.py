@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabloom.functions.sql import array, expressions
 from tabloom.models.knn import MEAN_LABEL
 from tabloom.operators.columns import feature_values
-from tabloom.operators.execution import attach
+from tabloom.operators.execution import attach, spread
 from tabloom.operators.metrics import DEFAULT_CUT
 from tabloom.operators.neighbours import APPROXIMATE_REACH, nearest_neighbours
 from tabloom.operators.splits import mark_holdout
@@ -54,7 +54,7 @@ def _split_points(
     spark: SparkSession, data_dir: str, task: str, features: Sequence[str], by: Sequence[str], standardise: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Return the held-out and the training rows as points, filled and scaled by the training rows alone."""
-    rows = mark_holdout(read_task_rows(spark, data_dir, task).where(usable_label(task)), KEY, by)
+    rows = spread(mark_holdout(read_task_rows(spark, data_dir, task).where(usable_label(task)), KEY, by), KEY)
     values = feature_values(rows, features)
     means = array(f"coalesce(avg({value}), 0D)" for value in values)
     units = array(

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from tabloom.functions.scores import PASS_MARKS
 from tabloom.models import ModelSpec, TrainedModel, resolve, train_all
 from tabloom.models.validation import CLASSIFICATION_METRICS, cross_validate
 from tabloom.operators.cards import new_cards
-from tabloom.operators.execution import checkpoint, concurrently, local_table, spread
+from tabloom.operators.execution import checkpoint, concurrently, local_table, spread, union_all
 from tabloom.operators.roc import fixed_cut_summary
 from tabloom.operators.splits import DEFAULT_SEED, split_holdout
 from tabloom.plans import job
@@ -130,7 +129,7 @@ def fit_boosting_presets(
     specs = [resolve(BOOSTING_PRESETS.get(preset, preset), task, params) for preset in presets]
     models, holdout = _train_and_reload(spark, data_dir, Workspace(spark, workspace), specs)
     outputs = (_outputs(model, holdout).select(F.lit(preset).alias("preset"), "*") for preset, model in zip(presets, models))
-    return reduce(DataFrame.unionByName, outputs)
+    return union_all(outputs)
 
 
 @job
@@ -211,7 +210,7 @@ def compare_classifiers(
     store = Workspace(spark, workspace)
     specs = [resolve(name, CLASSIFICATION, params) for name, params in (models or COMPARED_CLASSIFIERS).items()]
     trained, holdout = _train_and_reload(spark, data_dir, store, specs)
-    scored = reduce(DataFrame.unionByName, (model.transform(holdout).select(F.lit(model.spec.name).alias("model"), LABEL, "score") for model in trained))
+    scored = union_all((model.transform(holdout).select(F.lit(model.spec.name).alias("model"), LABEL, "score") for model in trained))
     lineage = [
         (POOLED_PROBLEM, "any", model.spec.name, CLASSIFICATION, model.n_rows, *map(json.dumps, (model.spec.params, MODEL_FEATURES, MODEL_RECIPE)))
         for model in trained

@@ -14,7 +14,7 @@ from tabloom.operators.scale import scale
 from tabloom.operators.splits import DEFAULT_SEED, choose_cells, mark_holdout
 from tabloom.operators.transforms import Chain, Operation, apply_fitted, fit_chains
 from tabloom.plans import job
-from tabloom.sources.tables import FEATURES, KEY, MEASURES, PROBLEM, read_observations, read_table
+from tabloom.sources.tables import FEATURES, KEY, MEASURES, PROBLEM, read_observations, spread_observations
 from tabloom.sources.workspace import Workspace
 
 # The house rules for filling gaps. Not every table has every column that they name.
@@ -115,7 +115,7 @@ def compare_imputers(spark: SparkSession, data_dir: str, every: int = 20) -> Dat
 @job
 def mask_values(spark: SparkSession, data_dir: str, workspace: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """Blank an exact share of random cells per problem and column, store that table and list the cells."""
-    mask = choose_cells(read_table(spark, data_dir, "observations"), KEY, MASK_RATES, [PROBLEM], seed)
+    mask = choose_cells(spread_observations(spark, data_dir), KEY, MASK_RATES, [PROBLEM], seed)
     Workspace(spark, workspace).table("masked").replace(mask.blanked())
     return mask.cells().select(PROBLEM, "column_name", "pick_no", KEY)
 
@@ -158,7 +158,7 @@ def prepare_holdout_features(spark: SparkSession, data_dir: str, workspace: str
     """
     store = Workspace(spark, workspace)
     statistics, vocabulary = store.table("holdout_statistics"), store.table("holdout_vocabulary")
-    rows = mark_holdout(blank_to_null(read_observations(spark, data_dir), ["holiday"]), KEY, [PROBLEM])
+    rows = mark_holdout(blank_to_null(spread_observations(spark, data_dir), ["holiday"]), KEY, [PROBLEM])
     standardise = (Operation("median"), Operation("standard"), Operation("constant", 0.0))
     chains = [Chain("holiday", (Operation("mode"),)), *(Chain(column, standardise) for column in MEASURES)]
     statistics.replace(fit_chains(rows, chains, [PROBLEM], where="NOT is_holdout"))
@@ -170,5 +170,5 @@ def prepare_holdout_features(spark: SparkSession, data_dir: str, workspace: str
 def _imputed(
     spark: SparkSession, data_dir: str, columns: Sequence[str], strategy: str, value: float | None = None
 ) -> DataFrame:
-    rows = read_observations(spark, data_dir)
+    rows = (spread_observations if strategy in ("median", "mode") else read_observations)(spark, data_dir)
     return impute(rows, columns, strategy, value, [PROBLEM], KEY).select(KEY, PROBLEM, *columns)

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.operators.columns import pick, positions_in, selected_features
+from tabloom.operators.columns import coerce_numeric, pick, positions_in, selected_features
 from tabloom.operators.execution import checkpoint, collect_small, local_table
 from tabloom.operators.impute import blank_to_null
 from tabloom.operators.profile import column_summary
@@ -76,7 +76,7 @@ def select_features(spark: SparkSession, data_dir: str, workspace: str | None =
         .select(PROBLEM, selected_features(FEATURES).alias("selected"))
         .withColumn("positions", positions_in("selected", MEASURES))
     )
-    rows = read_observations(spark, data_dir).join(selections, PROBLEM, "left").withColumns(
+    rows = coerce_numeric(read_observations(spark, data_dir), NUMBERS).join(selections, PROBLEM, "left").withColumns(
         {
             "feature_names": F.coalesce("selected", everything),
             "positions": F.expr(f"coalesce(positions, sequence(0, {len(MEASURES) - 1}))"),
@@ -105,7 +105,7 @@ def write_processed(raw: DataFrame, recipes: Mapping[str, Sequence[Step]], store
     processed = apply_recipes(blank_to_null(raw.select(KEY, PROBLEM, *FEATURES, LABEL), ["holiday"]), recipes, FEATURES, PROBLEM, KEY)
     if "holiday_indicator" not in processed.columns:
         processed = processed.withColumn("holiday_indicator", F.expr("string(NULL)"))
-    store.table("processed").replace_partitions(processed.select(*PROCESSED_COLUMNS))
+    store.table("processed").replace_partitions(coerce_numeric(processed, [LABEL]).select(*PROCESSED_COLUMNS))
 
 
 def read_processed(spark: SparkSession, data_dir: str, store: Workspace, problems: Sequence[str] | None = None) -> DataFrame:

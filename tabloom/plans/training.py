@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from tabloom.models.registry import ModelRegistry, Request
 from tabloom.models.validation import evaluate, ridge_path
 from tabloom.operators.cards import find_card, new_cards, newest_cards
 from tabloom.operators.columns import hot_indicators, selected_features
-from tabloom.operators.execution import checkpoint, collect_small, local_table
+from tabloom.operators.execution import checkpoint, collect_small, local_table, union_all
 from tabloom.operators.recipes import Step, parse_steps
 from tabloom.operators.splits import split_holdout
 from tabloom.plans import job
@@ -110,7 +109,7 @@ def train_requested_model(
             PROBLEM, "model", "task", "params", "from_json(features, 'ARRAY<STRING>') AS features", "n_rows", "metric", "score", "passed"
         )
 
-    return reduce(DataFrame.unionByName, map(run, (REGRESSION, CLASSIFICATION)))
+    return union_all(map(run, (REGRESSION, CLASSIFICATION)))
 
 
 @job

@@ -7,24 +7,40 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that can only be given when a session starts.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Settings that change no result, and that jobs give to any session that has no value of its own for them.
+TUNING = {
+    # The JVM interprets longer methods instead of compiling them; wide tables are better off with split-up code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams have no watermark, so their state belongs on disk and only its changes in the checkpoint.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings. Every job also runs on a session built elsewhere."""
-    builder = SparkSession.builder.appName("tabloom").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tabloom").config(map={**START_SETTINGS, **(settings or {})})
+    return tuned((builder.master(master) if master else builder).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Apply those of the ``TUNING`` settings that the session leaves unset."""
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Sequence
-from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.parsing import parse_date, parse_number, parse_text
 from tabloom.functions.sql import literal, names, quoted
-from tabloom.operators.execution import checkpoint, collect_small, join_groups, lookup
+from tabloom.operators.execution import checkpoint, collect_small, join_groups, lookup, union_all
 from tabloom.operators.ordering import in_order
 from tabloom.session import task_count
 from tabloom.sources.files import literal_path
@@ -59,7 +58,7 @@ def read_csv_collection(spark: SparkSession, paths: str | Sequence[str]) -> Data
         return reader.csv(files).selectExpr("_metadata.file_path AS path", "*")
 
     scans = [scan(header, files) for header, files in sorted(alike.items())]
-    return infer_types(reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans))
+    return infer_types(union_all(scans))
 
 
 def infer_types(text: DataFrame) -> DataFrame:

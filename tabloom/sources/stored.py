@@ -10,7 +10,6 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabloom.functions.sql import names, quoted
-from tabloom.operators.execution import join_groups
+from tabloom.operators.execution import join_groups, union_all
 from tabloom.operators.ordering import top_rows
 from tabloom.sources.files import Files, literal_path
 
@@ -112,7 +111,7 @@ class StoredTable:
         if not live:
             raise FileNotFoundError(f"nothing has been written to {self.versions.path}")
         parts = [self._read_version(*version).withColumn("_age", F.lit(age)) for age, version in enumerate(live)]
-        table = reduce(lambda newer, older: newer.unionByName(older, allowMissingColumns=True), parts)
+        table = union_all(parts)
         if any(facts["mode"] == "upsert" for _, facts, _ in live[:-1]):
             table = top_rows(table, "_age", 1, self.key, "_age")
         return table.drop("_age")

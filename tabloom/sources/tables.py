@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tabloom.functions.scores import positive_score
 from tabloom.functions.sql import literal, number
 from tabloom.operators.columns import coerce_numeric, require_columns
-from tabloom.operators.execution import collect_small
+from tabloom.operators.execution import collect_small, spread
 from tabloom.sources.files import Files
 
 REGRESSION = "regression"
@@ -92,8 +92,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def read_observations(spark: SparkSession, data_dir: str, problems: Sequence[str] | None = None) -> DataFrame:
-    """Read the observations of some or all problems, with every number a double and NaN as null."""
-    return coerce_numeric(only_problems(read_table(spark, data_dir, "observations"), problems), NUMBERS)
+    """Read the observations of some or all problems. Numbers may be NaN, which all operators take for null."""
+    return only_problems(read_table(spark, data_dir, "observations"), problems)
+
+
+def spread_observations(spark: SparkSession, data_dir: str, problems: Sequence[str] | None = None) -> DataFrame:
+    """Read the observations for a job that does much work per row, and so gains from all cores even on one file."""
+    return spread(read_observations(spark, data_dir, problems), KEY)
 
 
 def only_problems(df: DataFrame, problems: Sequence[str] | None) -> DataFrame:

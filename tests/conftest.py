@@ -1,4 +1,5 @@
 from collections.abc import Iterator
+from contextlib import chdir
 
 import pytest
 from pyspark.sql import SparkSession
@@ -7,10 +8,18 @@ from tabloom.session import build_session
 from tests.awkward import write_awkward_tables
 from tests.support import sample_dir
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.driver.memory": "6g",
+}
+
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    """A session started in an empty folder, so that its workers cannot import the package, as on a cluster."""
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
