@@ -40,6 +40,16 @@ class Factor:
         """The number of rows."""
         return round(self.triangle[0, 0] ** 2)
 
+    @property
+    def means(self) -> np.ndarray:
+        """The means of the features and the label."""
+        return self.triangle[0, 1:] / self.triangle[0, 0]
+
+    @property
+    def deviations(self) -> np.ndarray:
+        """The population standard deviations of the features and the label."""
+        return np.linalg.norm(self._centred(), axis=0) / abs(self.triangle[0, 0])
+
     def solve(
         self, l2: float = 0.0, l1: float = 0.0, positive: bool = False, fit_intercept: bool = True, max_iter: int = 100_000
     ) -> np.ndarray:
@@ -56,8 +66,7 @@ class Factor:
         else:
             padded = np.concatenate([label, np.zeros(len(penalty))])
             weights = np.linalg.lstsq(np.vstack([features, np.sqrt(penalty)]), padded, rcond=NOISE)[0]
-        means = self.triangle[0, 1:] / self.triangle[0, 0]
-        return np.concatenate([[means[-1] - means[:-1] @ weights if fit_intercept else 0.0], weights])
+        return np.concatenate([[self.means[-1] - self.means[:-1] @ weights if fit_intercept else 0.0], weights])
 
     def r2(self, coefficients: np.ndarray) -> float:
         """Return the R² of an intercept and weights on these rows, or 0 if their label is constant."""

@@ -18,17 +18,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.scores import sigmoid
-from tabloom.functions.sql import array
+from tabloom.models.least_squares import factors
 from tabloom.models.newton import Objective, minimise, soft_ramp
 from tabloom.models.predictor import EXAMPLE_VALUES, Examples, Predictor
 from tabloom.operators.blocks import Key, matrix
+from tabloom.operators.execution import cached
 from tabloom.operators.ordering import random_key
 
 KERNELS = ("rbf", "linear", "poly", "sigmoid")
 
-# The widths over which the loss is smoothed in turn, in units of the margin or of the label's standard deviation.
-SMOOTHING = (0.5, 0.1, 0.02)
-TOLERANCE = 1e-3
+# The widths over which the loss is smoothed, in units of the margin or of the label's standard deviation. The wide
+# ones only find a starting point, for which a sample will do; the model itself is then fitted to every row.
+WARM_UP_WIDTHS = (1.0, 0.35, 0.12)
+WARM_UP_ROWS = 30_000
+FINAL_WIDTH = 0.05
 
 
 @dataclass(frozen=True)
@@ -63,12 +66,12 @@ def fit_svm(examples: Examples, params: Mapping[str, Any]) -> KernelPredictor:
     """Minimise ``C`` times the hinge loss, or the absolute error beyond ``epsilon``, plus half the squared norm."""
     if params["kernel"] not in KERNELS:
         raise ValueError(f"unknown kernel {params['kernel']!r}: expected one of {', '.join(KERNELS)}")
-    columns = [*(f"features[{index}]" for index in range(examples.width)), "label"]
-    moments = (array(f"{aggregate}({column})" for column in columns) for aggregate in ("avg", "stddev_pop"))
-    (*centre, label_mean), deviations = examples.rows.selectExpr(*moments).first()
-    *spread, label_spread = (deviation or 1.0 for deviation in deviations)
+    factor = factors(examples.rows, EXAMPLE_VALUES)[()]
+    *centre, label_mean = factor.means.tolist()
+    *spread, label_spread = (deviation or 1.0 for deviation in factor.deviations.tolist())
 
-    drawn = examples.rows.orderBy(F.expr(random_key("key", params["random_state"]))).limit(params["n_landmarks"])
+    draw = random_key("key", params["random_state"])
+    drawn = examples.rows.orderBy(F.expr(draw)).limit(params["n_landmarks"])
     landmarks = [] if params["kernel"] == "linear" else [row.features for row in drawn.select("features").collect()]
     gamma = 1 / examples.width if params["gamma"] in ("scale", "auto") else params["gamma"]
     kernel = {"name": params["kernel"], "gamma": gamma, "degree": params["degree"], "coef0": params["coef0"]}
@@ -79,14 +82,19 @@ def fit_svm(examples: Examples, params: Mapping[str, Any]) -> KernelPredictor:
     def prepare(_: Key, rows: np.ndarray) -> np.ndarray:
         return np.column_stack([expand(rows[:, :-1]) @ basis, rows[:, -1]])
 
-    point = np.concatenate([[0.0 if examples.classifying else label_mean], np.zeros(basis.shape[1])])
-    for width in SMOOTHING:
+    def descend(rows: DataFrame, start: np.ndarray, width: float, tolerance: float) -> np.ndarray:
         if examples.classifying:
             loss = partial(_hinge, width=width)
         else:
             loss = partial(_beyond_tube, epsilon=params["epsilon"], width=width * label_spread)
-        objectives = {(): Objective(point, params["C"])}
-        point = minimise(examples.rows, EXAMPLE_VALUES, objectives, loss, prepare=prepare, tolerance=TOLERANCE)[()]
+        objectives = {(): Objective(start, params["C"])}
+        return minimise(rows, EXAMPLE_VALUES, objectives, loss, prepare=prepare, tolerance=tolerance)[()]
+
+    point = np.concatenate([[0.0 if examples.classifying else label_mean], np.zeros(basis.shape[1])])
+    with cached(examples.rows.where(f"pmod({draw}, {factor.n_rows}) < {WARM_UP_ROWS}").repartition(2, "key")) as sample:
+        for width in WARM_UP_WIDTHS:
+            point = descend(sample, point, width, tolerance=0.03)
+    point = descend(examples.rows, point, FINAL_WIDTH, tolerance=0.001)
     return replace(unfitted, coefficients=[float(point[0]), *(basis @ point[1:]).tolist()])
 
 

@@ -4,7 +4,8 @@ Every method returns ``column_a``, ``column_b``, ``n_pairs`` and ``coefficient``
 included. The coefficient is null where either column is constant on the pair's rows.
 """
 
-from tabloom.operators.correlation.kendall import approx_kendall_matrix, kendall_matrix
+from tabloom.operators.correlation.kendall import kendall_matrix
+from tabloom.operators.correlation.kendall_estimate import approx_kendall_matrix
 from tabloom.operators.correlation.pearson import pearson_matrix
 from tabloom.operators.correlation.spearman import spearman_matrix
 

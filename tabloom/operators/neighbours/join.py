@@ -27,7 +27,7 @@ QUERIES_PER_TASK = 4_096
 
 # With many features, a neighbour is offset along any one of them by a small part of its distance. Looking only this
 # share of the radius beyond a wall finds most neighbours for a small part of the work.
-APPROXIMATE_REACH = 0.5
+APPROXIMATE_REACH = 0.45
 
 _NEIGHBOURS = "neighbours ARRAY<STRUCT<distance: DOUBLE, key: BIGINT, label: DOUBLE>>"
 

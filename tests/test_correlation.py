@@ -65,7 +65,9 @@ def test_spearman_is_exact_when_a_dataset_is_split(spark, frame):
     assert_same_rows(rows_of(result), matrices(frame, "g", COLUMNS, spearman))
 
 
-def test_kendall_is_exact_when_a_dataset_is_split_and_ranks_have_several_digits(spark, frame, exact_kendall):
+@pytest.mark.parametrize("lane_chunks", [32, 3], ids=["one lane", "tiles of several digits"])
+def test_kendall_is_exact_when_a_dataset_is_split(spark, frame, exact_kendall, monkeypatch, lane_chunks):
+    monkeypatch.setattr("tabloom.operators.correlation.kendall.LANE_CHUNKS", lane_chunks)
     assert_same_rows(rows_of(kendall_matrix(spark.createDataFrame(frame), COLUMNS, "id", ["g"], chunk_rows=300)), exact_kendall)
 
 
