@@ -51,6 +51,11 @@ def number(column: str) -> str:
     return f"nanvl(try_cast({quoted(column)} AS DOUBLE), NULL)"
 
 
+def mean(value: str) -> str:
+    """Return the mean of an expression, exactly so for a constant column, which then stays constant once filled."""
+    return f"IF(min({value}) = max({value}), min({value}), avg({value}))"
+
+
 def once(value: str) -> str:
     """Wrap a whole projected expression so that it is computed once per row.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tabloom.functions.sql import array, number, once, quoted
 from tabloom.models.catalogue import LEAST_SQUARES_PENALTIES, ModelSpec
 from tabloom.models.predictor import Examples, Predictor
-from tabloom.operators.columns import feature_values, require_columns
+from tabloom.operators.columns import feature_means, feature_values, require_columns
 from tabloom.operators.execution import cached, concurrently, spread
 from tabloom.operators.metrics import DEFAULT_CUT
 from tabloom.sources.stored import Versions
@@ -77,21 +77,14 @@ def train_all(
     if not features or len({spec.task for spec in specs}) != 1:
         raise ValueError("training needs at least one feature, and models of exactly one task")
     labelled = df.where(usable_label(specs[0].task, label))
-    n_rows, fills = feature_means(labelled, features)
+    n_rows, means = labelled.selectExpr("count(*)", feature_means(df, features)).first()
     if not n_rows:
         raise ValueError(f"no row has a {specs[0].task} label in {label!r}")
+    fills = dict(zip(features, means))
     values = array(feature_values(df, list(fills), fills))
     rows = labelled.selectExpr(f"{quoted(key)} AS key", f"{number(label)} AS label", f"{values} AS features")
     one_pass = len(specs) == 1 and specs[0].family in (*LEAST_SQUARES_PENALTIES, "KNN")
-    # Bootstrap samples depend on the order within a partition, which only a sort makes repeatable after a shuffle.
-    with nullcontext(rows) if one_pass else cached(spread(rows, "key", n_rows).sortWithinPartitions("key")) as prepared:
+    with nullcontext(rows) if one_pass else cached(spread(rows, "key", n_rows)) as prepared:
         examples = Examples(prepared, specs[0].task, len(fills))
         predictors = concurrently(df.sparkSession, lambda spec: spec.fit(examples), specs)
     return [TrainedModel(spec, fills, key, n_rows, predictor) for spec, predictor in zip(specs, predictors)]
-
-
-def feature_means(df: DataFrame, features: Sequence[str]) -> tuple[int, dict[str, float]]:
-    """Return the number of rows and each feature's mean, which is 0 for a feature without values."""
-    means = array(f"coalesce(avg({value}), 0D)" for value in feature_values(df, features))
-    n_rows, values = df.selectExpr("count(*)", means).first()
-    return n_rows, dict(zip(features, values))

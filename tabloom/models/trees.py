@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any, Self
 
 from pyspark.ml import Estimator, Model, classification, regression
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.scores import class_score
 from tabloom.models.predictor import Examples, Predictor
+from tabloom.operators.execution import spread
 from tabloom.session import shared_folder
 
 # MLlib grows no deeper than this.
@@ -52,7 +53,9 @@ def fit_forest(examples: Examples, params: Mapping[str, Any]) -> TreePredictor:
     """Grow trees on bootstrap samples. Classifiers try the square root of the features per split, regressors all."""
     kind = classification.RandomForestClassifier if examples.classifying else regression.RandomForestRegressor
     tried = "sqrt" if examples.classifying else "all"
-    return _fit(kind, examples, params, numTrees=params["n_estimators"], featureSubsetStrategy=tried)
+    # Bootstrap draws follow the order within a partition, which only a sort keeps the same when a task is retried.
+    rows = spread(examples.rows, "key").sortWithinPartitions("key")
+    return _fit(kind, replace(examples, rows=rows), params, numTrees=params["n_estimators"], featureSubsetStrategy=tried)
 
 
 def fit_boosting(examples: Examples, params: Mapping[str, Any]) -> TreePredictor:

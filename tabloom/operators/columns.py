@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
 
-from tabloom.functions.sql import array, literal, literal_array, names, number, quoted
+from tabloom.functions.sql import array, literal, literal_array, mean, names, number, quoted
 
 NUMBER = "number"
 CATEGORY = "category"
@@ -82,6 +82,11 @@ def feature_values(df: DataFrame, features: Sequence[str], fills: Mapping[str, f
     return [value(feature) for feature in features]
 
 
+def feature_means(df: DataFrame, features: Sequence[str]) -> str:
+    """Return the SQL aggregate for the array of the features' means, which are 0 where there are no values."""
+    return array(f"coalesce({mean(value)}, 0D)" for value in feature_values(df, features))
+
+
 def align_columns(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Return ``keep`` and then exactly the training features, in training order."""
     values = zip(features, feature_values(df, features))

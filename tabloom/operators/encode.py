@@ -46,16 +46,21 @@ def one_hot(df: DataFrame, columns: Sequence[str], vocabulary: Mapping[str, Sequ
     return df.selectExpr(*names(kept), *tests)
 
 
+def dense_vocabularies(df: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Gather each dataset's distinct results of the SQL expression ``name`` into sorted ``indicator_names``.
+
+    The lists are counted before they are built, and one too long to give every row a place per name is an error.
+    """
+    per_group = checkpoint(df.selectExpr(*names(by), f"{name} AS _name").distinct()).groupBy(*names(by))
+    _require_dense(per_group.count().agg(F.max("count")).first()[0] or 0)
+    return per_group.agg(F.expr("sort_array(collect_list(_name)) AS indicator_names"))
+
+
 def one_hot_arrays(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Add each dataset's own sorted ``indicator_names`` and the row's matching boolean ``indicators``."""
-    distinct = checkpoint(df.selectExpr(*names(by), f"{indicator_name(column)} AS _name").distinct())
-    per_group = distinct.groupBy(*names(by))
-    _require_dense(per_group.count().agg(F.max("count")).first()[0] or 0)
-    vocabulary = per_group.agg(F.expr("sort_array(collect_list(_name)) AS indicator_names"))
-    return (
-        attach(df, vocabulary, by)
-        .withColumn("indicators", F.expr(f"transform(indicator_names, _name -> _name = {indicator_name(column)})"))
-    )
+    named = df.withColumn("_own", F.expr(indicator_name(column)))
+    with_names = attach(named, dense_vocabularies(named, "_own", by), by)
+    return with_names.withColumn("indicators", F.expr("transform(indicator_names, _name -> _name = _own)")).drop("_own")
 
 
 def fit_vocabulary(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:

@@ -9,9 +9,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabloom.operators.blocks import matrix
-from tabloom.operators.execution import collect_small, local_table, lookup
+from tabloom.operators.execution import lookup
 
 # A cell is split with the help of a sample, into at most this many parts per pass. The sample only places the walls.
 MAX_PARTS = 512
@@ -29,10 +30,9 @@ class Walls:
     values: np.ndarray
 
     @classmethod
-    def of(cls, splits: list[dict]) -> Walls:
+    def of(cls, splits: pa.Table) -> Walls:
         """Build the arrays from rows of ``cell``, ``axis`` and ``wall``."""
-        table = pa.Table.from_pylist(splits, _SPLIT_SCHEMA).sort_by("cell")
-        return cls(*(table[name].to_numpy() for name in ("cell", "axis", "wall")))
+        return cls(*(column.to_numpy() for column in splits.sort_by("cell").select(["cell", "axis", "wall"]).columns))
 
     def __len__(self) -> int:
         return len(self.cells)
@@ -85,22 +85,17 @@ def with_home_cell(df: DataFrame, walls: Walls) -> DataFrame:
 
 def build_walls(known: DataFrame, cell_rows: int) -> Walls:
     """Split cells, pass by pass and each in a task of its own, until none holds much more than ``cell_rows`` rows."""
-    splits: list[dict] = []
+    splits = _SPLIT_SCHEMA.empty_table()
     while True:
-        walls = Walls.of(splits)
-        placed = with_home_cell(known, walls)
-        crowded = collect_small(placed.groupBy("cell").count().where(f"count > {int(cell_rows)}"), "crowded cells")
-        if not crowded:
-            return walls
-        sizes = local_table(known.sparkSession, (row.values() for row in crowded), "cell BIGINT, size BIGINT")
-        wanted = f"{SAMPLE_ROWS_PER_PART} * least(2 * size / {int(cell_rows)}, {MAX_PARTS})"
-        sample = placed.join(lookup(sizes), "cell").where(f"pmod(xxhash64(key, cell), size) < {wanted}")
-        grown = sample.groupBy("cell").applyInArrow(
-            lambda rows: _split_cell(rows, cell_rows), "cell BIGINT, axis BIGINT, wall DOUBLE, larger_side DOUBLE"
-        )
-        added = collect_small(grown, "cell walls")
-        splits += added
-        if all(split["larger_side"] <= cell_rows for split in added):
+        placed = with_home_cell(known, Walls.of(splits))
+        crowded = lookup(placed.groupBy("cell").agg(F.expr("count(*) AS size")).where(f"size > {cell_rows}"))
+        if crowded.isEmpty():
+            return Walls.of(splits)
+        wanted = f"{SAMPLE_ROWS_PER_PART} * least(2 * size / {cell_rows}, {MAX_PARTS})"
+        sample = placed.join(crowded, "cell").where(f"pmod(xxhash64(key, cell), size) < {wanted}")
+        added = sample.groupBy("cell").applyInArrow(lambda rows: _split_cell(rows, cell_rows), from_arrow_schema(_SPLIT_SCHEMA)).toArrow()
+        splits = pa.concat_tables([splits, added])
+        if (added["larger_side"].to_numpy() <= cell_rows).all():
             return Walls.of(splits)
 
 

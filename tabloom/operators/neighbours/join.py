@@ -2,12 +2,13 @@
 
 Both tables are shuffled to the cells of a k-d partition. Every query is first answered from its own cell, which
 bounds how far away its neighbours can be. Only queries whose ball crosses a wall are then sent to the cells that it
-touches. Neither table is broadcast, and no query meets rows that cannot be among its neighbours' cells.
+touches. Neither table is broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,9 @@ from tabloom.operators.ordering import top_rows
 from tabloom.session import task_count
 
 CELL_ROWS = 32_768
-QUERIES_PER_TASK = 4_096
+# Beyond this many full cells they grow instead, which keeps the broadcast of their walls to some tens of megabytes.
+MAX_CELLS = 1_000_000
+ROWS_PER_QUERY = 8
 
 # With many features, a neighbour is offset along any one of them by a small part of its distance. Looking only this
 # share of the radius beyond a wall finds most neighbours for a small part of the work.
@@ -54,15 +57,17 @@ def nearest_neighbours(
     points = known.selectExpr(root, "key", "double(label) AS label", "features")
     identity = {f"_hash_{seed}": F.expr(f"xxhash64({seed}, root, features)") for seed in range(2)}
     points = checkpoint(top_rows(points.withColumns(identity), "key", k, list(identity), "_copy").select(*points.columns))
+    cell_rows = max(int(cell_rows), points.count() // MAX_CELLS)
     walls = build_walls(points, cell_rows)
+    search_cells = partial(_search_cells, search=search, lane_size=max(1, cell_rows // ROWS_PER_QUERY))
     points = with_home_cell(points, walls)
     asking = with_home_cell(queries.selectExpr(root, "key", "features", "double('inf') AS radius"), walls)
 
     if not walls:
-        answers = _search_cells(asking, points, search, ["key"])
+        answers = search_cells(asking, points, ["key"])
     else:
         points = checkpoint(points)
-        at_home = checkpoint(_search_cells(asking, points, search, ["key", "root", "cell", "features"]))
+        at_home = checkpoint(search_cells(asking, points, ["key", "root", "cell", "features"]))
         radius = f"coalesce(get(neighbours, {k - 1}).distance, double('inf'))"
         ball = F.expr(f"(radius * (1 + 1e-12) + {literal(search.slack)}) * {literal(reach**2)}")
         crossing = (
@@ -70,14 +75,14 @@ def nearest_neighbours(
             .withColumn("cell", F.explode_outer(cells_within(queries.sparkSession, walls, ball)))
             .where("cell != home")
         )
-        found = at_home.select("key", "neighbours").unionByName(_search_cells(crossing, points, search, ["key"]))
+        found = at_home.select("key", "neighbours").unionByName(search_cells(crossing, points, ["key"]))
         best = top_rows(found.selectExpr("key", "explode(neighbours) AS near"), "near.distance, near.key", k, ["key"], "place")
         answers = best.groupBy("key").agg(F.expr("sort_array(collect_list(near)) AS neighbours"))
     return queries.join(answers, "key", "left").withColumn("neighbours", F.expr("coalesce(neighbours, array())"))
 
 
-def _search_cells(queries: DataFrame, points: DataFrame, search: Search, keep: Sequence[str]) -> DataFrame:
-    """Answer queries from the ``cell`` that they name. A cell with many queries is copied to several lanes."""
+def _search_cells(queries: DataFrame, points: DataFrame, keep: Sequence[str], search: Search, lane_size: int) -> DataFrame:
+    """Answer queries from the ``cell`` that they name. A cell is copied to one task per ``lane_size`` queries."""
 
     def task(asked: pa.Table, held: pa.Table) -> pa.Table:
         query, point, distance = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
@@ -89,7 +94,7 @@ def _search_cells(queries: DataFrame, points: DataFrame, search: Search, keep: S
         return asked.select(keep).append_column("neighbours", pa.ListArray.from_arrays(starts, entries))
 
     queries = checkpoint(queries)
-    lanes = lookup(queries.groupBy("cell").agg(F.expr(f"ceil(count(*) / {QUERIES_PER_TASK}) AS lanes")))
+    lanes = lookup(queries.groupBy("cell").agg(F.expr(f"ceil(count(*) / {lane_size}) AS lanes")))
     asked = queries.join(lanes, "cell").withColumn("lane", F.expr("pmod(xxhash64(key), lanes)"))
     held = points.join(lanes, "cell").selectExpr(
         "cell AS known_cell", "explode(sequence(0L, lanes - 1)) AS known_lane", "key AS known_key", "label", "features AS point"

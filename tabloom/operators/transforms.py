@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.functions.sql import expressions, literal, literal_array, names, number, quoted
+from tabloom.functions.sql import expressions, literal, literal_array, mean, names, number, quoted
 from tabloom.operators.columns import CATEGORY, columns_of_kind
 from tabloom.operators.execution import attach, checkpoint, local_table, union_all
 from tabloom.operators.statistics import aggregate_cells, modes, quantiles, value_counts
@@ -26,8 +26,7 @@ SCALINGS = ("standard", "minmax")
 _MOMENTS = {
     "_count": "double(count(_value))",
     "_gaps": "double(count(*) - count(_value))",
-    # Clamping keeps the mean of a constant column exact, so that the column stays constant once filled.
-    "_mean": "least(greatest(avg(_value), min(_value)), max(_value))",
+    "_mean": mean("_value"),
     "_squares": "var_pop(_value) * count(_value)",
     "_low": "min(_value)",
     "_high": "max(_value)",

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.functions.sql import array, expressions
+from tabloom.functions.sql import array
 from tabloom.models.knn import MEAN_LABEL
-from tabloom.operators.columns import feature_values
-from tabloom.operators.execution import attach, spread
+from tabloom.operators.columns import align_columns
 from tabloom.operators.metrics import DEFAULT_CUT
 from tabloom.operators.neighbours import APPROXIMATE_REACH, nearest_neighbours
 from tabloom.operators.splits import mark_holdout
+from tabloom.operators.transforms import Chain, Operation, apply_fitted, fit_chains
 from tabloom.plans import job
 from tabloom.plans.pooled import MODEL_FEATURES
 from tabloom.sources.tables import CLASSIFICATION, KEY, LABEL, PROBLEM, REGRESSION, read_task_rows, usable_label
@@ -54,14 +54,9 @@ def _split_points(
     spark: SparkSession, data_dir: str, task: str, features: Sequence[str], by: Sequence[str], standardise: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Return the held-out and the training rows as points, filled and scaled by the training rows alone."""
-    rows = spread(mark_holdout(read_task_rows(spark, data_dir, task).where(usable_label(task)), KEY, by), KEY)
-    values = feature_values(rows, features)
-    means = array(f"coalesce(avg({value}), 0D)" for value in values)
-    units = array(
-        f"coalesce(nullif(sqrt(var_pop({value}) * try_divide(count({value}), count(*))), 0), 1D)" if standardise else "1D"
-        for value in values
-    )
-    learned = rows.where("NOT is_holdout").groupBy(*by).agg(*expressions([f"{means} AS means", f"{units} AS units"]))
-    point = array(f"coalesce({value}, means[{i}], 0D) / coalesce(units[{i}], 1D)" for i, value in enumerate(values))
-    points = attach(rows, learned, by).selectExpr(f"{KEY} AS key", PROBLEM, f"{LABEL} AS label", f"{point} AS features", "is_holdout")
+    labelled = read_task_rows(spark, data_dir, task).where(usable_label(task))
+    rows = mark_holdout(align_columns(labelled, features, keep=[KEY, PROBLEM, LABEL]), KEY, by)
+    operations = (Operation("mean"), Operation("constant", 0.0), *([Operation("standard")] if standardise else []))
+    filled = apply_fitted(rows, fit_chains(rows, [Chain(name, operations) for name in features], by, "NOT is_holdout"))
+    points = filled.selectExpr(f"{KEY} AS key", PROBLEM, f"{LABEL} AS label", f"{array(features)} AS features", "is_holdout")
     return points.where("is_holdout"), points.where("NOT is_holdout")

@@ -1,4 +1,7 @@
-WITH fields AS (SELECT problem, unnest(header) AS column_name, unnest(fields) AS field FROM upload_records)
+WITH fields AS (
+    SELECT problem, unnest(header) AS column_name, unnest(fields) AS field FROM upload_records
+    UNION ALL SELECT problem, unnest(string_split(lines[1], ',')), NULL FROM upload_lines WHERE stage = 'raw'
+)
 SELECT problem, column_name, n_rows,
        n_rows - count(*) FILTER (field NOT IN ('', 'NA', 'N/A', 'NaN', 'nan', 'null', 'NULL', 'None')) AS n_missing,
        count(*) FILTER (regexp_full_match(field, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')) AS n_numeric,

@@ -16,6 +16,7 @@ from tabloom.models.registry import ModelRegistry, Request
 from tabloom.models.validation import evaluate, ridge_path
 from tabloom.operators.cards import find_card, new_cards, newest_cards
 from tabloom.operators.columns import hot_indicators, selected_features
+from tabloom.operators.encode import dense_vocabularies
 from tabloom.operators.execution import checkpoint, collect_small, local_table, union_all
 from tabloom.operators.recipes import Step, parse_steps
 from tabloom.operators.splits import split_holdout
@@ -222,10 +223,10 @@ def _evaluate_tails(registry: ModelRegistry, rows: DataFrame, task: str, models:
 
 def _training_features(processed: DataFrame, recipes: DataFrame) -> dict[str, list[str]]:
     """Return each problem's selected features, with ``holiday`` spelled out as the indicators that occur in it."""
-    indicators = F.expr(f"sort_array(collect_set({hot_indicators(processed, ['holiday'])}[0])) AS indicators")
+    indicators = dense_vocabularies(processed, f"{hot_indicators(processed, ['holiday'])}[0]", [PROBLEM])
     selections = recipes.select(PROBLEM, selected_features(FEATURES).alias("selected"))
     features = {}
-    for row in collect_small(processed.groupBy(PROBLEM).agg(indicators).join(selections, PROBLEM, "left"), "problems"):
+    for row in collect_small(indicators.join(selections, PROBLEM, "left"), "problems"):
         selected = dict.fromkeys(FEATURES if row["selected"] is None else row["selected"])
-        features[row[PROBLEM]] = [name for column in selected for name in (row["indicators"] if column == "holiday" else [column])]
+        features[row[PROBLEM]] = [name for column in selected for name in (row["indicator_names"] if column == "holiday" else [column])]
     return features

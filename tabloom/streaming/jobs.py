@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tabloom.functions.scores import count_metric
 from tabloom.operators import funnel
 from tabloom.operators.cards import newest_cards, parse_cards
-from tabloom.operators.execution import checkpoint
+from tabloom.operators.execution import checkpoint, lookup
 from tabloom.operators.metrics import confusion_counts
 from tabloom.operators.profile import missing_rates
 from tabloom.plans import job
@@ -39,9 +39,8 @@ def stream_tutorial_progress(
     def positions(changed_spans: DataFrame) -> DataFrame:
         changed = checkpoint(funnel.span_runs(changed_spans, flows))
         stored_runs.upsert(changed)
-        runs = stored_runs.read()
-        first, last = runs.agg(F.min("span"), F.max("span")).first()
-        touched = runs.join(changed.select(*funnel.USER).distinct(), list(funnel.USER), "semi")
+        touched = checkpoint(stored_runs.read().join(lookup(changed.select(*funnel.USER).distinct()), list(funnel.USER), "semi"))
+        first, last = touched.agg(F.min("span"), F.max("span")).first()
         return funnel.progress(funnel.fold_runs(touched, first or 0, last or 0), flows).drop("done_ids")
 
     events = stream_table(spark, data_dir, "tutorial_events", files_per_batch)

@@ -59,7 +59,7 @@ def _uploads() -> list[dict]:
     contents = [
         "",
         "\n\r\n",
-        "date,y",
+        "date,only_named,y",
         '﻿\r\ny,holiday,date,rainfall_mm\r\n1,"a,""b""",2024/02/29 10:00,"1e2"\r\n\r\n0, NA,2023-02-29,7d\r\n1\r\n1\r\n',
         "date,rainfall_mm,y\n2024-01/02,.5,Infinity\n2024-1-2, +1. ,0x10\n,,\n1,2,3,4\n2024-03-01,１２,1",
     ]

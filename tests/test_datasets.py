@@ -6,9 +6,10 @@ from urllib.parse import unquote
 from tabloom.operators.execution import local_table
 from tabloom.plans import datasets
 from tabloom.sources.csv_files import arrange_files, read_csv, read_csv_collection, write_csv
+from tabloom.sources.tables import read_table
 from tabloom.sources.workspace import Workspace
 from tests.awkward import ODD_NAME
-from tests.support import assert_same_rows, frame_rows, observations, records, rows_of
+from tests.support import assert_same_rows, frame_rows, observations, readable_cards, records, rows_of
 
 
 def csv_files(folder):
@@ -82,3 +83,14 @@ def test_a_collection_is_lined_up_by_name_and_not_by_position(spark, tmp_path):
     (tmp_path / "empty.csv").write_text("")
     table = read_csv_collection(spark, str(tmp_path)).selectExpr("right(path, 5)", "date", "x", "y", "memo")
     assert_same_rows(rows_of(table), [("a.csv", date(2024, 1, 2), 1.0, None, None), ("b.csv", None, None, 2.0, "7d")])
+
+
+def test_loose_files_become_input_tables(spark, tmp_path):
+    (tmp_path / "loose" / "far north" / "a+b").mkdir(parents=True)
+    (tmp_path / "loose" / "far north" / "a+b.csv").write_text("date,typhoon_alert_flag,y\n2024-01-02,1,0.5\n2024-01-01,,0.7\n")
+    (tmp_path / "loose" / "far north" / "a+b" / "cards.json").write_text('[{"model": "KNN"},\n {"model": "SVM"}]')
+    folder, loose = str(tmp_path / "tables"), str(tmp_path / "loose")
+    assert rows_of(datasets.import_folder(spark, folder, loose, loose)) == [("csv_files", 1), ("observations", 2), ("run_cards", 2)]
+    imported = read_table(spark, folder, "observations").select("row_id", "problem", "typhoon_alert_flag", "y")
+    assert_same_rows(rows_of(imported), [(1, "a+b", 1, 0.5), (2, "a+b", None, 0.7)])
+    assert sorted(readable_cards(folder)) == [(1, "a+b", {"model": "KNN"}), (2, "a+b", {"model": "SVM"})]

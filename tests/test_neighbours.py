@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tabloom.operators.execution import local_table
-from tabloom.operators.neighbours import cells, join, nearest_neighbours
+from tabloom.operators.neighbours import cells, nearest_neighbours
 from tabloom.operators.neighbours.search import Search
 from tabloom.plans.neighbours import approx_neighbours
 from tests.support import design, labelled, rows_of, sample_dir, split_tail
@@ -28,7 +28,6 @@ def test_search_in_a_cell_is_exact_and_breaks_ties_by_key(seed, n, width, k):
 
 def test_join_is_exact_across_cells_with_hot_points_outliers_and_tiny_datasets(spark, monkeypatch):
     monkeypatch.setattr(cells, "MAX_PARTS", 4)
-    monkeypatch.setattr(join, "QUERIES_PER_TASK", 50)
     random = np.random.default_rng(4)
     points = random.normal(size=(3500, 3)).round(1)
     points[::3] = 0.5
