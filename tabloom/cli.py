@@ -75,7 +75,11 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
         return {**option, "action": argparse.BooleanOptionalAction}
     if Mapping in map(get_origin, (kind, *get_args(kind))):
         return {**option, "type": json.loads, "metavar": "JSON"}
-    return {**option, "type": get_args(kind)[0], "nargs": "*"} if get_origin(kind) is Sequence else {**option, "type": kind}
+    return (
+        {**option, "type": get_args(kind)[0], "nargs": "*"}
+        if get_origin(kind) is Sequence
+        else {**option, "type": kind}
+    )
 
 
 def _copy_summary(report: DataFrame) -> str:

@@ -68,3 +68,8 @@ def once(value: str) -> str:
 def expressions(texts: Iterable[str]) -> list[Column]:
     """Turn SQL texts into columns."""
     return [F.expr(text) for text in texts]
+
+
+def named_expressions(texts: Mapping[str, str]) -> dict[str, Column]:
+    """Turn SQL texts by column name into the argument of ``withColumns``."""
+    return dict(zip(texts, expressions(texts.values())))

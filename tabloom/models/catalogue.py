@@ -49,17 +49,25 @@ class Family(NamedTuple):
     tasks: tuple[str, ...] = (REGRESSION, CLASSIFICATION)
 
 
+def family_of(name: str, task: str) -> str | None:
+    """Return the catalogue entry that a name stands for, or ``None`` if none of them serves the task."""
+    short = name.removesuffix("Regressor" if task == REGRESSION else "Classifier")
+    family = MODEL_ALIASES.get(short, short)
+    return family if family in CATALOGUE and task in CATALOGUE[family].tasks else None
+
+
 def resolve(name: str, task: str, params: Mapping[str, Any] | None = None) -> ModelSpec:
     """Look a model up by any of its names, for one task. Unknown models and parameters are errors.
 
     The ``members`` and the ``final`` model of an ensemble are names, or ``{"model": name, "params": {...}}``.
     """
-    short = name.removesuffix("Regressor" if task == REGRESSION else "Classifier")
-    family = MODEL_ALIASES.get(short, short)
-    offered = [known for known, entry in CATALOGUE.items() if task in entry.tasks]
-    if family not in offered:
+    family = family_of(name, task)
+    if family is None:
+        offered = [known for known, entry in CATALOGUE.items() if task in entry.tasks]
         raise ValueError(f"no {task} model is called {name!r}: expected one of {', '.join(offered)}")
-    given = {PARAMETER_ALIASES.get(key, key): value for key, value in (params or {}).items() if key not in IGNORED_PARAMETERS}
+    given = {
+        PARAMETER_ALIASES.get(key, key): value for key, value in (params or {}).items() if key not in IGNORED_PARAMETERS
+    }
     defaults = CATALOGUE[family].defaults
     if unknown := sorted(set(given) - set(defaults)):
         raise ValueError(f"{family} has no parameter {', '.join(unknown)}: expected some of {', '.join(defaults)}")
@@ -70,15 +78,21 @@ def resolve(name: str, task: str, params: Mapping[str, Any] | None = None) -> Mo
 
 
 def resolve_recorded(name: str, task: str, params: Mapping[str, Any]) -> ModelSpec:
-    """Resolve what a run card recorded. Parameters that mean nothing here are dropped, and null ones take their default."""
+    """Resolve what a run card recorded, dropping unknown parameters. Null means the default, or no limit on depth."""
     family = name.partition("(")[0]
     accepted = resolve(family, task, {"members": params["members"]} if "members" in params else None).params
     given = {PARAMETER_ALIASES.get(key, key): value for key, value in params.items()}
-    return resolve(family, task, {key: given[key] for key in accepted.keys() & given if given[key] is not None or key == "max_depth"})
+    return resolve(
+        family,
+        task,
+        {key: given[key] for key in accepted.keys() & given if given[key] is not None or key == "max_depth"},
+    )
 
 
 def _requested(request: str | Mapping[str, Any], task: str) -> ModelSpec:
-    return resolve(request, task) if isinstance(request, str) else resolve(request["model"], task, request.get("params"))
+    return (
+        resolve(request, task) if isinstance(request, str) else resolve(request["model"], task, request.get("params"))
+    )
 
 
 def _members(params: Mapping[str, Any], task: str) -> list[ModelSpec]:
@@ -103,7 +117,14 @@ def _least_squares(family: str, **defaults: Any) -> Family:
 
 
 _TREE = {"min_samples_split": 2, "random_state": DEFAULT_SEED}
-_KERNEL = {"kernel": "rbf", "gamma": "scale", "degree": 3, "coef0": 0.0, "n_landmarks": 256, "random_state": DEFAULT_SEED}
+_KERNEL = {
+    "kernel": "rbf",
+    "gamma": "scale",
+    "degree": 3,
+    "coef0": 0.0,
+    "n_landmarks": 256,
+    "random_state": DEFAULT_SEED,
+}
 _LOGISTIC = {"C": 1.0, "penalty": "l2", "max_iter": 1000, "fit_intercept": True}
 
 CATALOGUE = {
@@ -115,7 +136,9 @@ CATALOGUE = {
     "KNN": Family(knn.fit_neighbours, {"n_neighbors": 5, "reach": 1.0}),
     "SVM": Family(svm.fit_svm, {"C": 1.0, "epsilon": 0.1, **_KERNEL}),
     "RandomForest": Family(trees.fit_forest, {"n_estimators": 200, "max_depth": 8, **_TREE}),
-    "GradientBoosting": Family(trees.fit_boosting, {"n_estimators": 150, "learning_rate": 0.1, "max_depth": 3, **_TREE}),
+    "GradientBoosting": Family(
+        trees.fit_boosting, {"n_estimators": 150, "learning_rate": 0.1, "max_depth": 3, **_TREE}
+    ),
     # Presets of the same boosted trees, sized like the libraries whose names they bear.
     "XGBoost": Family(trees.fit_boosting, {"n_estimators": 300, "learning_rate": 0.05, "max_depth": 6, **_TREE}),
     "LightGBM": Family(trees.fit_boosting, {"n_estimators": 300, "learning_rate": 0.05, "num_leaves": 31, **_TREE}),

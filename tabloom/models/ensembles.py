@@ -43,7 +43,9 @@ class EnsemblePredictor(Predictor):
 
     @classmethod
     def _load_state(cls, spark: SparkSession, folder: str, state: Mapping[str, Any]) -> Self:
-        members = [Predictor.load(spark, f"{folder}/member-{index}", saved) for index, saved in enumerate(state["members"])]
+        members = [
+            Predictor.load(spark, f"{folder}/member-{index}", saved) for index, saved in enumerate(state["members"])
+        ]
         return cls(members, state["final"] and Predictor.load(spark, f"{folder}/final", state["final"]), state["hard"])
 
 

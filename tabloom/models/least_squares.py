@@ -51,7 +51,12 @@ class Factor:
         return np.linalg.norm(self._centred(), axis=0) / abs(self.triangle[0, 0])
 
     def solve(
-        self, l2: float = 0.0, l1: float = 0.0, positive: bool = False, fit_intercept: bool = True, max_iter: int = 100_000
+        self,
+        l2: float = 0.0,
+        l1: float = 0.0,
+        positive: bool = False,
+        fit_intercept: bool = True,
+        max_iter: int = 100_000,
     ) -> np.ndarray:
         """Return the intercept and weights that minimise ``SSE + l2 * sum(w^2) + 2 * l1 * sum(|w|)``.
 
@@ -92,7 +97,9 @@ def _stacked(upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
     return np.linalg.qr(np.vstack([upper, lower]), mode="r")
 
 
-def _descend(gram: np.ndarray, target: np.ndarray, l1: float, positive: bool, tolerance: float, max_iter: int) -> np.ndarray:
+def _descend(
+    gram: np.ndarray, target: np.ndarray, l1: float, positive: bool, tolerance: float, max_iter: int
+) -> np.ndarray:
     """Minimise one weight at a time, soft-thresholding it, until no prediction moves any more."""
     weights = np.zeros(len(target))
     for _ in range(max_iter):

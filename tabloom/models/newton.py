@@ -87,7 +87,9 @@ def minimise(
     for _ in range(max_iter):
         if not active:
             break
-        sums = _sums_at(df, values, {key: objective.coefficients for key, objective in active.items()}, loss, by, prepare)
+        sums = _sums_at(
+            df, values, {key: objective.coefficients for key, objective in active.items()}, loss, by, prepare
+        )
         active = {key: objective for key, objective in active.items() if not objective.advance(sums[key], tolerance)}
     if active:
         log.warning("%d of %d models had not converged after %d passes", len(active), len(objectives), max_iter)

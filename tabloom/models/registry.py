@@ -8,64 +8,82 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.models.linear_table import MODEL_SCHEMA, Request, apply_linear_models, fit_linear_models
+from tabloom.functions.sql import named_expressions
+from tabloom.models.linear_table import MODEL_SCHEMA, apply_linear_models, fit_linear_models
+from tabloom.models.runs import Request, Run
 from tabloom.models.trained import TrainedModel, train
-from tabloom.operators.execution import concurrently, local_table, lookup, union_all
+from tabloom.models.validation import evaluate
+from tabloom.operators.execution import collect_small, concurrently, local_table, lookup, union_all
+from tabloom.operators.splits import split_holdout
 from tabloom.sources.stored import Versions
-from tabloom.sources.tables import PROBLEM, only_problems
+from tabloom.sources.tables import FEATURES, KEY, PROBLEM, REGRESSION, only_problems, usable_label
 from tabloom.sources.workspace import Workspace
 
 Name = tuple[str, str]
 
 
 class ModelRegistry:
-    """Linear models are rows of one table and are handled together; every other model has a folder of its own.
+    """Linear models are rows of one table and are handled together; every other model has a folder of its own."""
 
-    ``columns`` are those of a table that models may use as features.
-    """
-
-    def __init__(self, store: Workspace, columns: Sequence[str]) -> None:
-        self.spark, self.store, self.columns = store.spark, store, columns
+    def __init__(self, store: Workspace) -> None:
+        self.spark, self.store = store.spark, store
         self.linear = store.table("linear_models")
 
-    def train(self, rows: DataFrame, requests: Sequence[Request], mean_fill: bool = True) -> dict[Name, int]:
-        """Train and save the models, replacing any of the same name. Return how many rows each one learned from."""
-        sizes: dict[Name, int] = {}
+    def train(self, rows: DataFrame, requests: Sequence[Request], mean_fill: bool = True) -> list[Run]:
+        """Train and save the models, replacing any of the same name.
+
+        Without ``mean_fill``, linear models take a gap in a feature for 0.
+        """
         queues: dict[str, list[Request]] = {}
         for request in requests:
             if request.spec.is_linear:
                 queues.setdefault(request.problem, []).append(request)
-        for together in zip_longest(*queues.values()):
-            models = fit_linear_models(rows, [request for request in together if request], mean_fill)
-            self.linear.upsert(models.coalesce(1))
-            sizes.update({(row.problem, row.model): row.n_rows for row in models.select(PROBLEM, "model", "n_rows").collect()})
-
-        def train_alone(request: Request) -> tuple[Name, int]:
-            model = train(only_problems(rows, [request.problem]), request.spec, request.features)
-            model.save(self.spark, self.store.model_path(request.spec.name, request.problem))
-            return (request.problem, request.spec.name), model.n_rows
-
-        sizes.update(concurrently(self.spark, train_alone, [request for request in requests if not request.spec.is_linear]))
-        return sizes
+        runs = []
+        for turn in zip_longest(*queues.values()):
+            runs += self._train_together(rows, [request for request in turn if request], mean_fill)
+        others = [request for request in requests if not request.spec.is_linear]
+        return runs + concurrently(self.spark, lambda request: self._train_alone(rows, request), others)
 
     def predict(self, rows: DataFrame, models: Sequence[Name]) -> DataFrame:
-        """Reload the named models and apply each to its problem's rows, adding ``model``, ``score`` and ``prediction``."""
+        """Apply each saved model to its problem's rows, adding ``model``, ``score`` and ``prediction``."""
         table = lookup(self._linear_models(models))
-        outputs = [apply_linear_models(rows, table, self.columns)]
-        for problem, name in sorted(set(models) - set(map(tuple, table.select(PROBLEM, "model").collect()))):
+        linear = {(row[PROBLEM], row["model"]) for row in collect_small(table.select(PROBLEM, "model"), "models")}
+        outputs = [apply_linear_models(rows, table, FEATURES)]
+        for problem, name in sorted(set(models) - linear):
             model = TrainedModel.load(self.spark, self.store.model_path(name, problem))
             outputs.append(model.transform(only_problems(rows, [problem])).withColumn("model", F.lit(name)))
-        combined = union_all(outputs)
-        return combined.select(*outputs[0].columns)
+        return union_all(outputs).select(*outputs[0].columns)
+
+    def evaluate(self, rows: DataFrame, task: str, models: Sequence[Name]) -> DataFrame:
+        """Measure saved models of one task on the last fifth of their problems' labelled rows."""
+        labelled = only_problems(rows, sorted({problem for problem, _ in models})).where(usable_label(task))
+        _, tails = split_holdout(labelled, KEY, [PROBLEM])
+        results = evaluate(self.predict(tails, models), task, [PROBLEM, "model"])
+        if task != REGRESSION:
+            return results
+        # A constant label cannot show whether a model has learned anything.
+        unproven = {"score": "IF(constant_label, NULL, score)", "passed": "passed AND NOT constant_label"}
+        return results.withColumns(named_expressions(unproven))
 
     def task_of(self, problem: str, name: str) -> str:
         """Return the task that a saved model was trained for."""
-        for row in self._linear_models([(problem, name)]).select("task").collect():
+        if row := self._linear_models([(problem, name)]).select("task").first():
             return row.task
         for _, facts in Versions(self.spark, self.store.model_path(name, problem)).newest_first():
             return facts["spec"]["task"]
         raise LookupError(f"problem {problem!r} has no saved model {name!r}")
 
+    def _train_together(self, rows: DataFrame, requests: Sequence[Request], mean_fill: bool) -> list[Run]:
+        models = fit_linear_models(rows, requests, mean_fill)
+        self.linear.upsert(models.hint("rebalance"))
+        sizes = {row[PROBLEM]: row["n_rows"] for row in collect_small(models.select(PROBLEM, "n_rows"), "models")}
+        return [Run(request, sizes[request.problem]) for request in requests if request.problem in sizes]
+
+    def _train_alone(self, rows: DataFrame, request: Request) -> Run:
+        model = train(only_problems(rows, [request.problem]), request.spec, request.features)
+        model.save(self.spark, self.store.model_path(request.spec.name, request.problem))
+        return Run(request, model.n_rows)
+
     def _linear_models(self, models: Sequence[Name]) -> DataFrame:
         stored = self.linear.read() if self.linear.exists() else local_table(self.spark, [], MODEL_SCHEMA)
         return stored.join(local_table(self.spark, models, "problem STRING, model STRING"), [PROBLEM, "model"], "semi")

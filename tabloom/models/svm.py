@@ -119,7 +119,7 @@ def _kernel_values(
 
 
 def _whitening(gram: np.ndarray) -> np.ndarray:
-    """Return the inverse root of the landmarks' kernel. The sigmoid kernel is indefinite; its negative part is dropped."""
+    """Return the inverse root of the landmarks' kernel, without the negative part that the sigmoid kernel has."""
     values, vectors = np.linalg.eigh(gram)
     kept = values > max(1e-8 * values[-1], 0.0)
     return vectors[:, kept] / np.sqrt(values[kept])

@@ -22,7 +22,7 @@ from tabloom.sources.tables import KEY, LABEL, REGRESSION, usable_label
 
 @dataclass(frozen=True)
 class TrainedModel:
-    """``fills`` maps each training feature, in order, to the value that stands in for a gap. ``key`` identifies rows."""
+    """``fills`` maps each training feature, in order, to its stand-in for a gap. ``key`` identifies rows."""
 
     spec: ModelSpec
     fills: Mapping[str, float]
@@ -40,7 +40,9 @@ class TrainedModel:
         if self.spec.task == REGRESSION:
             scored = self.predictor.predict(rows, "prediction")
         else:
-            scored = self.predictor.predict(rows, "score").withColumn("prediction", F.expr(f"int(score >= {DEFAULT_CUT})"))
+            scored = self.predictor.predict(rows, "score").withColumn(
+                "prediction", F.expr(f"int(score >= {DEFAULT_CUT})")
+            )
         return scored.selectExpr("_row.*", "* EXCEPT (_row, key, features)")
 
     def save(self, spark: SparkSession, path: str) -> None:

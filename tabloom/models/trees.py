@@ -31,7 +31,9 @@ class TreePredictor(Predictor):
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         scored = self.model.transform(rows.withColumn("_vector", array_to_vector("features")))
         value = class_score(vector_to_array("_probabilities")) if self.classifying else F.col("_value")
-        return scored.withColumn(output, F.explode(F.array(value))).drop("_vector", "_value", "_votes", "_probabilities")
+        return scored.withColumn(output, F.explode(F.array(value))).drop(
+            "_vector", "_value", "_votes", "_probabilities"
+        )
 
     def _save_state(self, folder: str) -> dict[str, Any]:
         self.model.save(f"{folder}/trees")
@@ -55,7 +57,9 @@ def fit_forest(examples: Examples, params: Mapping[str, Any]) -> TreePredictor:
     tried = "sqrt" if examples.classifying else "all"
     # Bootstrap draws follow the order within a partition, which only a sort keeps the same when a task is retried.
     rows = spread(examples.rows, "key").sortWithinPartitions("key")
-    return _fit(kind, replace(examples, rows=rows), params, numTrees=params["n_estimators"], featureSubsetStrategy=tried)
+    return _fit(
+        kind, replace(examples, rows=rows), params, numTrees=params["n_estimators"], featureSubsetStrategy=tried
+    )
 
 
 def fit_boosting(examples: Examples, params: Mapping[str, Any]) -> TreePredictor:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
 
-from tabloom.functions.sql import array, literal, literal_array, mean, names, number, quoted
+from tabloom.functions.sql import array, literal, literal_array, mean, named_expressions, names, number, quoted
 
 NUMBER = "number"
 CATEGORY = "category"
@@ -48,8 +48,10 @@ def require_columns(df: DataFrame, *columns: str) -> None:
 def coerce_numeric(df: DataFrame, columns: Iterable[str], default: float | None = None) -> DataFrame:
     """Make columns doubles. NaN, text that is no number and whole absent columns become ``default``."""
     fallback = f"double({literal(default)})"
-    values = {column: f"coalesce({number(column)}, {fallback})" if column in df.columns else fallback for column in columns}
-    return df.withColumns({column: F.expr(value) for column, value in values.items()})
+    values = {
+        column: f"coalesce({number(column)}, {fallback})" if column in df.columns else fallback for column in columns
+    }
+    return df.withColumns(named_expressions(values))
 
 
 def hot_indicators(df: DataFrame, categories: Iterable[str]) -> str:

@@ -33,7 +33,9 @@ def approx_kendall_matrix(
     each chunk are counted instead. If even those are too few, that coefficient is computed exactly.
     """
     chunks = Chunks.of(df, columns, key, by, chunk_rows)
-    parts = chunks.apply(_estimate, f"{PAIR_SUMS}, evidence DOUBLE, low_a DOUBLE, high_a DOUBLE, low_b DOUBLE, high_b DOUBLE")
+    parts = chunks.apply(
+        _estimate, f"{PAIR_SUMS}, evidence DOUBLE, low_a DOUBLE, high_a DOUBLE, low_b DOUBLE, high_b DOUBLE"
+    )
     if chunks.most_chunks <= 1:
         return chunks.matrix_of(parts)
 
@@ -71,7 +73,10 @@ def _estimate(chunk: pa.Table) -> Columns:
     low, high = pair_minima(rows), -pair_minima(-rows)
     checks = {"evidence": evidence, "low_a": low, "high_a": high, "low_b": low.T, "high_b": high.T}
     upper = np.triu_indices(len(codes))
-    return {**pair_sums(known.T.astype(float) @ known, shared, spread), **{name: values[upper] for name, values in checks.items()}}
+    return {
+        **pair_sums(known.T.astype(float) @ known, shared, spread),
+        **{name: values[upper] for name, values in checks.items()},
+    }
 
 
 def _compare_neighbours(rows: np.ndarray, known: np.ndarray, partners: int) -> np.ndarray:

@@ -86,7 +86,9 @@ def attach(df: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
     if by:
         return join_groups(df, lookup(per_group), by)
     row = per_group.first() or dict.fromkeys(per_group.columns)
-    return df.withColumns({field.name: F.expr(literal(row[field.name])).cast(field.dataType) for field in per_group.schema.toNullable()})
+    return df.withColumns(
+        {field.name: F.expr(literal(row[field.name])).cast(field.dataType) for field in per_group.schema.toNullable()}
+    )
 
 
 def spread(scan: DataFrame, key: str, n_rows: int | None = None) -> DataFrame:

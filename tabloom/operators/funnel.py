@@ -25,9 +25,9 @@ USER = ("uid", "problem")
 
 def compile_flows(flows: DataFrame) -> DataFrame:
     """Add the ``signals`` that can move a user in each flow and, beside each, the run that it makes on its own."""
+    choices = f"split(substr(step.expects, {len(CHOICE_PREFIX) + 1}), '[|]')"
     accepted = f"""transform(steps, step -> IF(startswith(step.expects, '{CHOICE_PREFIX}'),
-        transform(split(substr(step.expects, {len(CHOICE_PREFIX) + 1}), '[|]'), name -> 'progress:{CHOICE_PREFIX}' || name),
-        array('progress:' || step.expects)))"""
+        transform({choices}, name -> 'progress:{CHOICE_PREFIX}' || name), array('progress:' || step.expects)))"""
     letter = "CASE WHEN signal = 'skip' THEN 's' WHEN array_contains(names, signal) THEN 'd' ELSE '' END"
     run = f"struct(signal = 'reset' AS clears, concat(transform(accepted, names -> {letter}), array('')) AS appends)"
     return (
@@ -43,7 +43,7 @@ def event_spans(events: DataFrame, flows: DataFrame) -> DataFrame:
 
     ``flows`` are compiled; events of a problem without a flow are dropped.
     """
-    signal = "CASE WHEN request = 'progress' THEN 'progress:' || event_name WHEN request IN ('skip', 'reset') THEN request END"
+    signal = "IF(request = 'progress', 'progress:' || event_name, IF(request IN ('skip', 'reset'), request, NULL))"
     return (
         events.join(flows.select("problem", "signals"), "problem")
         .selectExpr(
@@ -99,7 +99,7 @@ def progress(user_trails: DataFrame, flows: DataFrame) -> DataFrame:
 
 def step_status(user_trails: DataFrame, flows: DataFrame) -> DataFrame:
     """Return one row per user and step, marked ``done``, ``current`` or ``pending``."""
-    status = "CASE WHEN step_index < length(trail) THEN 'done' WHEN step_index = length(trail) THEN 'current' ELSE 'pending' END"
+    status = "IF(step_index < length(trail), 'done', IF(step_index = length(trail), 'current', 'pending'))"
     return _per_step(user_trails, flows).selectExpr(
         *USER, "step_index", "step_id", f"{status} AS status", "length(trail) = size(steps) AS completed"
     )

@@ -13,7 +13,7 @@ from tabloom.operators.columns import CATEGORY, NUMBER, columns_of_kind
 from tabloom.operators.execution import attach, checkpoint, join_groups, lookup
 from tabloom.operators.ordering import in_order
 from tabloom.operators.recipes import apply_recipe
-from tabloom.operators.statistics import column_aggregates, modes, quantiles, value_counts
+from tabloom.operators.statistics import column_aggregates, modes, quantiles
 from tabloom.operators.transforms import CARRIES, FILLS, Chain, Operation, apply_fitted, fit_chains
 
 STRATEGIES = ("auto", "zero", *FILLS, *CARRIES)
@@ -97,7 +97,9 @@ def imputation_errors(
     seen = {f"_seen{index}": f"bigint({number(column)} IS NOT NULL)" for index, column in enumerate(columns)}
     numbered = in_order(df.select(*names([*by, order_by, *columns])), order_by, by).scan(running=seen).table()
     trial = (
-        checkpoint(numbered.selectExpr(*names(by), f"{array(map(number, columns))} AS _values", f"{array(seen)} AS _seen"))
+        checkpoint(
+            numbered.selectExpr(*names(by), f"{array(map(number, columns))} AS _values", f"{array(seen)} AS _seen")
+        )
         .selectExpr(*names(by), "_seen", "posexplode(_values) AS (_column, value)")
         .where("value IS NOT NULL")
         .withColumn("_place", F.expr("_seen[_column]"))
@@ -114,7 +116,11 @@ def imputation_errors(
     cells = (
         trial.where(f"(_place + 1) % {every} <= 2")
         .groupBy(*names(by), "_column", F.expr(f"(_place + 1) DIV {every}"))
-        .agg(*expressions(f"max(IF(_place % {every} = {place}, value, NULL)) AS {role}" for role, place in places.items()))
+        .agg(
+            *expressions(
+                f"max(IF(_place % {every} = {place}, value, NULL)) AS {role}" for role, place in places.items()
+            )
+        )
         .where("truth IS NOT NULL")
         .selectExpr(*names(by), name, *places)
     )

@@ -43,7 +43,7 @@ def tagged_sum(tags: str, terms: Mapping[str, str]) -> Column:
 
 
 def label_by_quantile(df: DataFrame, score: str, shares: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
-    """Cut a score at exact quantiles of its dataset, adding ``threshold_<name>`` and a 0/1 ``label_<name>`` for each."""
+    """Cut a score at its dataset's exact quantiles, adding ``threshold_<name>`` and a 0/1 ``label_<name>``."""
     thresholds = {f"threshold_{name}": share for name, share in shares.items()}
     counts = checkpoint(value_counts(df, {score: number(score)}, by))
     cuts = quantiles(counts, thresholds, by).drop("column_name")

@@ -19,7 +19,9 @@ def regression_scores(df: DataFrame, label: str, prediction: str, by: Sequence[s
 
     Where the label is constant, ``constant_label`` is true and R² is 1 for perfect predictions and 0 otherwise.
     """
-    errors = df.selectExpr(*names(by), f"{number(label)} AS _label", f"{number(prediction)} - {number(label)} AS _error")
+    errors = df.selectExpr(
+        *names(by), f"{number(label)} AS _label", f"{number(prediction)} - {number(label)} AS _error"
+    )
     scores = [
         "count(*) AS n_cases",
         """IF(min(_label) = max(_label), double(max(abs(_error)) = 0),

@@ -18,7 +18,9 @@ from tabloom.operators.execution import lookup
 MAX_PARTS = 512
 SAMPLE_ROWS_PER_PART = 256
 
-_SPLIT_SCHEMA = pa.schema([("cell", pa.int64()), ("axis", pa.int64()), ("wall", pa.float64()), ("larger_side", pa.float64())])
+_SPLIT_SCHEMA = pa.schema(
+    [("cell", pa.int64()), ("axis", pa.int64()), ("wall", pa.float64()), ("larger_side", pa.float64())]
+)
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,9 @@ def cells_within(spark: SparkSession, walls: Walls, reach: Column) -> Column:
 
     @F.arrow_udf("array<bigint>")
     def route(roots: pa.Array, features: pa.Array, squared_reach: pa.Array) -> pa.Array:
-        return Walls(*shared.value).within(roots.to_numpy(), matrix(features), squared_reach.to_numpy(zero_copy_only=False))
+        return Walls(*shared.value).within(
+            roots.to_numpy(), matrix(features), squared_reach.to_numpy(zero_copy_only=False)
+        )
 
     return route("root", "features", reach)
 
@@ -93,7 +97,9 @@ def build_walls(known: DataFrame, cell_rows: int) -> Walls:
             return Walls.of(splits)
         wanted = f"{SAMPLE_ROWS_PER_PART} * least(2 * size / {cell_rows}, {MAX_PARTS})"
         sample = placed.join(crowded, "cell").where(f"pmod(xxhash64(key, cell), size) < {wanted}")
-        added = sample.groupBy("cell").applyInArrow(lambda rows: _split_cell(rows, cell_rows), from_arrow_schema(_SPLIT_SCHEMA)).toArrow()
+        added = sample.groupBy("cell").applyInArrow(
+            lambda rows: _split_cell(rows, cell_rows), from_arrow_schema(_SPLIT_SCHEMA)
+        ).toArrow()
         splits = pa.concat_tables([splits, added])
         if (added["larger_side"].to_numpy() <= cell_rows).all():
             return Walls.of(splits)

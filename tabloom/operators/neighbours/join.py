@@ -56,7 +56,9 @@ def nearest_neighbours(
     # A point is told by 128 bits of hash, which sort many times faster than its array.
     points = known.selectExpr(root, "key", "double(label) AS label", "features")
     identity = {f"_hash_{seed}": F.expr(f"xxhash64({seed}, root, features)") for seed in range(2)}
-    points = checkpoint(top_rows(points.withColumns(identity), "key", k, list(identity), "_copy").select(*points.columns))
+    points = checkpoint(
+        top_rows(points.withColumns(identity), "key", k, list(identity), "_copy").select(*points.columns)
+    )
     cell_rows = max(int(cell_rows), points.count() // MAX_CELLS)
     walls = build_walls(points, cell_rows)
     search_cells = partial(_search_cells, search=search, lane_size=max(1, cell_rows // ROWS_PER_QUERY))
@@ -76,19 +78,25 @@ def nearest_neighbours(
             .where("cell != home")
         )
         found = at_home.select("key", "neighbours").unionByName(search_cells(crossing, points, ["key"]))
-        best = top_rows(found.selectExpr("key", "explode(neighbours) AS near"), "near.distance, near.key", k, ["key"], "place")
+        best = top_rows(
+            found.selectExpr("key", "explode(neighbours) AS near"), "near.distance, near.key", k, ["key"], "place"
+        )
         answers = best.groupBy("key").agg(F.expr("sort_array(collect_list(near)) AS neighbours"))
     return queries.join(answers, "key", "left").withColumn("neighbours", F.expr("coalesce(neighbours, array())"))
 
 
-def _search_cells(queries: DataFrame, points: DataFrame, keep: Sequence[str], search: Search, lane_size: int) -> DataFrame:
+def _search_cells(
+    queries: DataFrame, points: DataFrame, keep: Sequence[str], search: Search, lane_size: int
+) -> DataFrame:
     """Answer queries from the ``cell`` that they name. A cell is copied to one task per ``lane_size`` queries."""
 
     def task(asked: pa.Table, held: pa.Table) -> pa.Table:
         query, point, distance = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
         keys, labels = held["known_key"].to_numpy(), held["label"].to_numpy()
         if len(asked) and len(held):
-            query, point, distance = search.run(matrix(asked["features"]), asked["radius"].to_numpy(), matrix(held["point"]), keys)
+            query, point, distance = search.run(
+                matrix(asked["features"]), asked["radius"].to_numpy(), matrix(held["point"]), keys
+            )
         entries = pa.StructArray.from_arrays([distance, keys[point], labels[point]], ["distance", "key", "label"])
         starts = np.searchsorted(query, np.arange(len(asked) + 1)).astype(np.int32)
         return asked.select(keep).append_column("neighbours", pa.ListArray.from_arrays(starts, entries))
@@ -97,7 +105,11 @@ def _search_cells(queries: DataFrame, points: DataFrame, keep: Sequence[str], se
     lanes = lookup(queries.groupBy("cell").agg(F.expr(f"ceil(count(*) / {lane_size}) AS lanes")))
     asked = queries.join(lanes, "cell").withColumn("lane", F.expr("pmod(xxhash64(key), lanes)"))
     held = points.join(lanes, "cell").selectExpr(
-        "cell AS known_cell", "explode(sequence(0L, lanes - 1)) AS known_lane", "key AS known_key", "label", "features AS point"
+        "cell AS known_cell",
+        "explode(sequence(0L, lanes - 1)) AS known_lane",
+        "key AS known_key",
+        "label",
+        "features AS point",
     )
     tasks = task_count(queries.sparkSession)
     return (

@@ -53,7 +53,9 @@ class Search:
             visitors = np.flatnonzero(nearest == number)
             if len(box) >= self.k:
                 distances, error = _distances(queries[visitors], points[box])
-                radii[visitors] = np.minimum(radii[visitors], np.partition(distances, self.k - 1)[:, self.k - 1] + error)
+                radii[visitors] = np.minimum(
+                    radii[visitors], np.partition(distances, self.k - 1)[:, self.k - 1] + error
+                )
         radii = radii * (1 + 1e-12) + self.slack
         pairs = []
         for number, (gap, box) in enumerate(zip(gaps, boxes)):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tabloom.functions.sql import array, expressions, literal, names, quoted
+from tabloom.functions.sql import array, expressions, literal, named_expressions, names, quoted
 from tabloom.operators.execution import checkpoint, lookup
 from tabloom.session import task_count
 
@@ -82,9 +82,9 @@ class Ordered:
         carries = self._ranges(per_range).selectExpr(f"{self._cell} AS _cell", *carried)
         rows = (
             self.rows.withColumn("_cell", F.expr(self._cell))
-            .withColumns({name: F.expr(text) for name, text in local.items()})
+            .withColumns(named_expressions(local))
             .join(carries, "_cell")
-            .withColumns({name: F.expr(text) for name, text in combined.items()})
+            .withColumns(named_expressions(combined))
             .drop(*carries.columns)
         )
         return replace(self, rows=rows)

@@ -22,7 +22,7 @@ _STEP = "type STRING, kind STRING, strategy STRING, columns ARRAY<STRING>, rules
 _FAULT = f"""CASE
     WHEN problem IS NULL THEN 'no problem named'
     WHEN array_contains({literal_array(REQUESTS)}, request) IS NOT TRUE THEN 'unknown request'
-    WHEN request = 'scale' AND array_contains({literal_array(SCALINGS)}, kind) IS NOT TRUE THEN 'unknown kind of scaling'
+    WHEN request = 'scale' AND array_contains({literal_array(SCALINGS)}, kind) IS NOT TRUE THEN 'unknown scaling'
 END"""
 
 
@@ -38,14 +38,16 @@ def merge_edits(recipes: DataFrame, edits: DataFrame, numeric_columns: Sequence[
     ``edit_ids`` tells which request made each step (null for a stored one) and ``edited`` whether any request
     touched the problem. Rule values arrive as text and are stored as numbers for ``numeric_columns``.
     """
-    stored = recipes.select("problem", "num_cols", "cat_cols", parse_whole("steps_json", "ARRAY<STRING>").alias("stored"))
-    slot_of_stored = f"transform(array(from_json(text, '{_STEP}')), step -> {_slot('step.type', 'step.kind')})[0]"
+    stored = recipes.select(
+        "problem", "num_cols", "cat_cols", parse_whole("steps_json", "ARRAY<STRING>").alias("stored")
+    )
+    own_slot = f"transform(array(from_json(text, '{_STEP}')), step -> {_slot('step.type', 'step.kind')})[0]"
     return (
         stored.join(_last_edits(edits, numeric_columns), "problem", "full")
         .selectExpr(
             "*",
             f"""filter(coalesce(stored, array()),
-                       text -> reset_id IS NULL AND array_contains(saves.slot, {slot_of_stored}) IS NOT TRUE) AS kept""",
+                       text -> reset_id IS NULL AND array_contains(saves.slot, {own_slot}) IS NOT TRUE) AS kept""",
             """filter(coalesce(saves, array()),
                       save -> save.step IS NOT NULL AND (reset_id IS NULL OR save.edit_id > reset_id)) AS added""",
         )
@@ -82,8 +84,9 @@ def _slot(step_type: str, kind: str) -> str:
 
 def _last_edits(edits: DataFrame, numeric_columns: Sequence[str]) -> DataFrame:
     """Return per problem its last reset and, in order, the last request of each slot with the JSON step it saves."""
-    rule = f"""IF(array_contains({literal_array(numeric_columns)}, rule.col) AND try_cast(rule.value AS DOUBLE) IS NOT NULL,
-        to_json(struct(rule.col AS col, rule.strategy AS strategy, try_cast(rule.value AS DOUBLE) AS value)),
+    as_number = "try_cast(rule.value AS DOUBLE)"
+    rule = f"""IF(array_contains({literal_array(numeric_columns)}, rule.col) AND {as_number} IS NOT NULL,
+        to_json(struct(rule.col AS col, rule.strategy AS strategy, {as_number} AS value)),
         coalesce(to_json(rule), '{{}}'))"""
     step = f"""CASE
         WHEN request = 'missing' AND array_size(rules) > 0 THEN

@@ -58,7 +58,11 @@ def apply_recipe(
 
 
 def apply_recipes(
-    df: DataFrame, recipes: Mapping[str, Sequence[Step]], columns: Sequence[str], dataset: str, order_by: str | None = None
+    df: DataFrame,
+    recipes: Mapping[str, Sequence[Step]],
+    columns: Sequence[str],
+    dataset: str,
+    order_by: str | None = None,
 ) -> DataFrame:
     """Like :func:`apply_recipe`, with a recipe of its own for each value of the column ``dataset``."""
     return _replay(df, recipes, columns, [dataset], order_by, "true")
@@ -82,7 +86,9 @@ def _replay(
             if len(chain.operations) < len(operations):
                 encoded.append(chain)
 
-    learned_first = {chain.column for chain in chains if chain.operations} - {chain.column for chain in chains if chain.uses(*CARRIES)}
+    learned_first = {chain.column for chain in chains if chain.operations} - {
+        chain.column for chain in chains if chain.uses(*CARRIES)
+    }
     df = coerce_numeric(df, [column for column in numeric if column not in learned_first])
     while any(chain.operations for chain in chains):
         carries, chains = _take_leading(chains, carries=True)

@@ -19,4 +19,6 @@ def scale(df: DataFrame, columns: Sequence[str], kind: str = "standard", by: Seq
     if kind not in SCALINGS:
         raise ValueError(f"unknown scaling {kind!r}: expected one of {', '.join(SCALINGS)}")
     known = [column for column in columns if column in df.columns]
-    return apply_recipe(coerce_numeric(df, columns_of_kind(df, CATEGORY, known)), [{"type": "scale", "kind": kind}], known, by)
+    return apply_recipe(
+        coerce_numeric(df, columns_of_kind(df, CATEGORY, known)), [{"type": "scale", "kind": kind}], known, by
+    )

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.functions.sql import expressions, literal, literal_array, mean, names, number, quoted
+from tabloom.functions.sql import expressions, literal, literal_array, mean, named_expressions, names, number, quoted
 from tabloom.operators.columns import CATEGORY, columns_of_kind
 from tabloom.operators.execution import attach, checkpoint, local_table, union_all
 from tabloom.operators.statistics import aggregate_cells, modes, quantiles, value_counts
@@ -146,7 +146,8 @@ def _fold_operation(state: DataFrame, step: str) -> DataFrame:
                       WHEN 'mode' THEN coalesce(_mode, 0D) WHEN 'constant' THEN {step}.number END""",
         "_text": f"coalesce(_text, CASE {step}.name WHEN 'mode' THEN _text_mode WHEN 'constant' THEN {step}.text END)",
         "_centre": f"CASE {step}.name WHEN 'standard' THEN _mean WHEN 'minmax' THEN _low ELSE 0D END",
-        "_unit": f"""CASE WHEN _low = _high THEN 1D WHEN {step}.name = 'standard' THEN sqrt(try_divide(_squares, _count))
+        "_unit": f"""CASE WHEN _low = _high THEN 1D
+                     WHEN {step}.name = 'standard' THEN sqrt(try_divide(_squares, _count))
                      WHEN {step}.name = 'minmax' THEN _high - _low ELSE 1D END""",
     }
     added = "IF(_value IS NULL, 0D, _gaps)"
@@ -167,5 +168,5 @@ def _fold_operation(state: DataFrame, step: str) -> DataFrame:
         "_scale": "_scale * _unit",
     }
     for update in (choices, filled, scaled):
-        state = state.withColumns({name: F.expr(text) for name, text in update.items()})
+        state = state.withColumns(named_expressions(update))
     return state

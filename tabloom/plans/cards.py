@@ -33,7 +33,9 @@ def load_run_cards(spark: SparkSession, data_dir: str, workspace: str | None = N
 
 
 @job
-def show_card(spark: SparkSession, data_dir: str, problem: str, card_id: str, workspace: str | None = None) -> DataFrame:
+def show_card(
+    spark: SparkSession, data_dir: str, problem: str, card_id: str, workspace: str | None = None
+) -> DataFrame:
     """Return one card with its parameters, features, recipe and extras."""
     return cards.find_card(all_cards(spark, data_dir, Workspace(spark, workspace)), problem, card_id)
 
@@ -62,7 +64,9 @@ def export_run_cards(spark: SparkSession, data_dir: str, workspace: str | None =
             "coalesce(features, '[]') AS features",
         )
     )
-    Workspace(spark, workspace).table("card_export").replace(flat.selectExpr("* EXCEPT (entry_id)", f"{PROBLEM} AS dataset"))
+    Workspace(spark, workspace).table("card_export").replace(
+        flat.selectExpr("* EXCEPT (entry_id)", f"{PROBLEM} AS dataset")
+    )
     return flat
 
 

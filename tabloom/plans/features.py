@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from tabloom.functions import calendar
 from tabloom.operators.columns import coerce_numeric
-from tabloom.operators.indexes import DEFAULT_PRESET, clipped, first_preset, label_by_quantile, preset_index, tagged_sum, weighted_sum
+from tabloom.operators.indexes import (
+    DEFAULT_PRESET,
+    clipped,
+    first_preset,
+    label_by_quantile,
+    preset_index,
+    tagged_sum,
+    weighted_sum,
+)
 from tabloom.plans import job
 from tabloom.sources.tables import KEY, MEASURES, PROBLEM, read_observations, read_problems, read_table
 
@@ -54,9 +62,13 @@ TAG_TERMS = {
 def task_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach region, level, task and metric to each tutorial request, however its problem was cased or padded."""
     typed = read_table(spark, data_dir, "tutorial_events").select("event_id", PROBLEM).distinct()
-    requests = typed.select("event_id", F.lower(F.regexp_replace(PROBLEM, r"(?U)\A\s+|(?<!\s)\s++\z", "")).alias("problem_key"))
+    requests = typed.select(
+        "event_id", F.lower(F.regexp_replace(PROBLEM, r"(?U)\A\s+|(?<!\s)\s++\z", "")).alias("problem_key")
+    )
     matched = requests.join(read_problems(spark, data_dir), F.expr(f"problem_key = {PROBLEM}"), "left")
-    return matched.selectExpr("event_id", "problem_key", f"{PROBLEM} IS NOT NULL AS is_known", "region", "level", "task", "metric")
+    return matched.selectExpr(
+        "event_id", "problem_key", f"{PROBLEM} IS NOT NULL AS is_known", "region", "level", "task", "metric"
+    )
 
 
 @job
@@ -85,7 +97,9 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def weighted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute a demand or risk index per row, with the weights of the first group that its problem belongs to."""
-    presets = read_problems(spark, data_dir).select(PROBLEM, first_preset("target_groups", list(INDEX_PRESETS)).alias("preset"))
+    presets = read_problems(spark, data_dir).select(
+        PROBLEM, first_preset("target_groups", list(INDEX_PRESETS)).alias("preset")
+    )
     return (
         _without_gaps(spark, data_dir)
         .join(presets, PROBLEM, "left")
@@ -100,7 +114,9 @@ def tag_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a local index per row that adds one term for each trait of its problem."""
     rows = _without_gaps(spark, data_dir).join(read_problems(spark, data_dir).select(PROBLEM, "tags"), PROBLEM, "left")
     return rows.select(
-        KEY, tagged_sum("tags", dict.fromkeys(TAG_TERMS, "1")).alias("n_terms"), tagged_sum("tags", TAG_TERMS).alias("local_index")
+        KEY,
+        tagged_sum("tags", dict.fromkeys(TAG_TERMS, "1")).alias("n_terms"),
+        tagged_sum("tags", TAG_TERMS).alias("local_index"),
     )
 
 

@@ -11,7 +11,15 @@ from tabloom.functions.scores import METRIC_ALIASES, PASS_MARKS, count_metric
 from tabloom.functions.sql import literal_map
 from tabloom.operators import metrics, roc, voting
 from tabloom.plans import job
-from tabloom.sources.tables import CLASSIFICATION, LABEL, PROBLEM, REGRESSION, classifier_outputs, read_table, regressor_outputs
+from tabloom.sources.tables import (
+    CLASSIFICATION,
+    LABEL,
+    PROBLEM,
+    REGRESSION,
+    classifier_outputs,
+    read_table,
+    regressor_outputs,
+)
 
 MODEL = [PROBLEM, "model"]
 
@@ -32,7 +40,9 @@ def combine_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def ensemble_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the regressors' predictions for each case."""
-    return voting.average(regressor_outputs(read_table(spark, data_dir, "model_outputs"), "prediction"), "case_id", "prediction")
+    return voting.average(
+        regressor_outputs(read_table(spark, data_dir, "model_outputs"), "prediction"), "case_id", "prediction"
+    )
 
 
 @job
@@ -50,7 +60,9 @@ def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def confusion_matrix(spark: SparkSession, data_dir: str, threshold: float = metrics.DEFAULT_CUT) -> DataFrame:
     """Return the four cells of every classifier's confusion matrix at a chosen cut, ready for a heat map."""
-    return metrics.confusion_cells(metrics.confusion_counts(_classified(spark, data_dir), LABEL, "score", MODEL, threshold), MODEL)
+    return metrics.confusion_cells(
+        metrics.confusion_counts(_classified(spark, data_dir), LABEL, "score", MODEL, threshold), MODEL
+    )
 
 
 @job
@@ -104,8 +116,12 @@ def evaluate_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
             "CASE metric WHEN 'f1' THEN f1 WHEN 'roc_auc' THEN auc ELSE accuracy END AS score",
         )
     )
-    regressors = regression_metrics(spark, data_dir).selectExpr(*MODEL, f"'{REGRESSION}' AS task", "'r2' AS metric", "n_cases", "r2 AS score")
-    return classifiers.unionByName(regressors).withColumn("passed", F.expr(f"score >= {literal_map(PASS_MARKS)}[metric]"))
+    regressors = regression_metrics(spark, data_dir).selectExpr(
+        *MODEL, f"'{REGRESSION}' AS task", "'r2' AS metric", "n_cases", "r2 AS score"
+    )
+    return classifiers.unionByName(regressors).withColumn(
+        "passed", F.expr(f"score >= {literal_map(PASS_MARKS)}[metric]")
+    )
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,12 +31,14 @@ def knn_classifier(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Classify each problem's held-out rows by the training rows with exactly the most similar weather."""
     unseen, training = _split_points(spark, data_dir, CLASSIFICATION, WEATHER, [PROBLEM])
     found = nearest_neighbours(unseen, training, k, [PROBLEM], WEATHER_DECIMALS).withColumn("score", F.expr(MEAN_LABEL))
-    return found.selectExpr(f"key AS {KEY}", PROBLEM, f"label AS {LABEL}", "score", f"int(score >= {DEFAULT_CUT}) AS prediction")
+    return found.selectExpr(
+        f"key AS {KEY}", PROBLEM, f"label AS {LABEL}", "score", f"int(score >= {DEFAULT_CUT}) AS prediction"
+    )
 
 
 @job
 def knn_regressor(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Predict each problem's held-out rows as the mean label of the training rows with exactly the most similar demand."""
+    """Predict each problem's held-out rows from the training rows with exactly the most similar demand."""
     unseen, training = _split_points(spark, data_dir, REGRESSION, DEMAND, [PROBLEM])
     found = nearest_neighbours(unseen, training, k, [PROBLEM], DEMAND_DECIMALS)
     return found.selectExpr(f"key AS {KEY}", PROBLEM, f"label AS {LABEL}", f"{MEAN_LABEL} AS prediction")
@@ -47,7 +49,9 @@ def approx_neighbours(spark: SparkSession, data_dir: str, k: int = 5, reach: flo
     """Predict the pooled regression holdout from nearly the nearest training rows over all standardised features."""
     unseen, training = _split_points(spark, data_dir, REGRESSION, MODEL_FEATURES, [], standardise=True)
     found = nearest_neighbours(unseen, training, k, reach=reach)
-    return found.selectExpr(f"key AS {KEY}", f"label AS {LABEL}", "neighbours.key AS neighbour_ids", f"{MEAN_LABEL} AS prediction")
+    return found.selectExpr(
+        f"key AS {KEY}", f"label AS {LABEL}", "neighbours.key AS neighbour_ids", f"{MEAN_LABEL} AS prediction"
+    )
 
 
 def _split_points(
@@ -58,5 +62,7 @@ def _split_points(
     rows = mark_holdout(align_columns(labelled, features, keep=[KEY, PROBLEM, LABEL]), KEY, by)
     operations = (Operation("mean"), Operation("constant", 0.0), *([Operation("standard")] if standardise else []))
     filled = apply_fitted(rows, fit_chains(rows, [Chain(name, operations) for name in features], by, "NOT is_holdout"))
-    points = filled.selectExpr(f"{KEY} AS key", PROBLEM, f"{LABEL} AS label", f"{array(features)} AS features", "is_holdout")
+    points = filled.selectExpr(
+        f"{KEY} AS key", PROBLEM, f"{LABEL} AS label", f"{array(features)} AS features", "is_holdout"
+    )
     return points.where("is_holdout"), points.where("NOT is_holdout")

@@ -15,26 +15,44 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.scores import PASS_MARKS
 from tabloom.models import ModelSpec, TrainedModel, resolve, train_all
+from tabloom.models.runs import Request, Run, record_runs
 from tabloom.models.validation import CLASSIFICATION_METRICS, cross_validate
-from tabloom.operators.cards import new_cards
-from tabloom.operators.execution import checkpoint, concurrently, local_table, spread, union_all
+from tabloom.operators.execution import concurrently, spread, union_all
 from tabloom.operators.roc import fixed_cut_summary
 from tabloom.operators.splits import DEFAULT_SEED, split_holdout
 from tabloom.plans import job
-from tabloom.sources.tables import CLASSIFICATION, FEATURES, KEY, LABEL, MEASURES, REGRESSION, read_task_rows, usable_label
+from tabloom.sources.tables import (
+    CLASSIFICATION,
+    FEATURES,
+    KEY,
+    LABEL,
+    MEASURES,
+    REGRESSION,
+    read_problems,
+    read_task_rows,
+    usable_label,
+)
 from tabloom.sources.workspace import Workspace
 
 Params = Mapping[str, Any] | None
 
 MODEL_FEATURES = (*MEASURES, "holiday_holiday")
 # The recipe that yields those features, as it is recorded on run cards.
-MODEL_RECIPE = ({"type": "missing", "strategy": "mean", "columns": MEASURES}, {"type": "onehot", "columns": ["holiday"]})
+MODEL_RECIPE = (
+    {"type": "missing", "strategy": "mean", "columns": MEASURES},
+    {"type": "onehot", "columns": ["holiday"]},
+)
 
 BOOSTING_PRESETS = {"depth6": "XGBoost", "leaves31": "LightGBM"}
 COMPARED_CLASSIFIERS = {"LogisticRegression": {}, "DecisionTree": {}, "RandomForest": {"n_estimators": 120}}
 POOLED_PROBLEM = "pooled_classification"
 
-_MEMBER_PREFIXES = {"LinearRegression": "linear", "LogisticRegression": "logistic", "DecisionTree": "tree", "RandomForest": "forest"}
+_MEMBER_PREFIXES = {
+    "LinearRegression": "linear",
+    "LogisticRegression": "logistic",
+    "DecisionTree": "tree",
+    "RandomForest": "forest",
+}
 
 
 @job
@@ -64,54 +82,72 @@ def fit_lasso(spark: SparkSession, data_dir: str, workspace: str | None = None,
 @job
 def fit_logistic(spark: SparkSession, data_dir: str, workspace: str | None = None, c: float = 1.0) -> DataFrame:
     """Train an L2-penalised logistic regression and score the held-out rows."""
-    return _holdout_outputs(spark, data_dir, workspace, resolve("LogisticRegression", CLASSIFICATION, {"C": c})).drop("prediction")
+    return _holdout_outputs(
+        spark, data_dir, workspace, resolve("LogisticRegression", CLASSIFICATION, {"C": c})
+    ).drop("prediction")
 
 
 @job
-def fit_svm_classifier(spark: SparkSession, data_dir: str, workspace: str | None = None, kernel: str = "rbf") -> DataFrame:
+def fit_svm_classifier(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, kernel: str = "rbf"
+) -> DataFrame:
     """Train a support-vector classifier with the rbf, linear, poly or sigmoid kernel and score the held-out rows."""
     scored = _holdout_outputs(spark, data_dir, workspace, resolve("SVM", CLASSIFICATION, {"kernel": kernel}))
     return scored.withColumnRenamed("score_margin", "margin")
 
 
 @job
-def fit_svm_regressor(spark: SparkSession, data_dir: str, workspace: str | None = None, kernel: str = "rbf") -> DataFrame:
+def fit_svm_regressor(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, kernel: str = "rbf"
+) -> DataFrame:
     """Train a support-vector regressor with the rbf, linear, poly or sigmoid kernel and predict the held-out rows."""
     return _holdout_outputs(spark, data_dir, workspace, resolve("SVM", REGRESSION, {"kernel": kernel}))
 
 
 @job
-def fit_tree_classifier(spark: SparkSession, data_dir: str, workspace: str | None = None, params: Params = None) -> DataFrame:
+def fit_tree_classifier(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, params: Params = None
+) -> DataFrame:
     """Train a decision tree and score the held-out rows."""
     return _holdout_outputs(spark, data_dir, workspace, resolve("DecisionTree", CLASSIFICATION, params))
 
 
 @job
-def fit_tree_regressor(spark: SparkSession, data_dir: str, workspace: str | None = None, params: Params = None) -> DataFrame:
+def fit_tree_regressor(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, params: Params = None
+) -> DataFrame:
     """Train a regression tree and predict the held-out rows."""
     return _holdout_outputs(spark, data_dir, workspace, resolve("DecisionTree", REGRESSION, params))
 
 
 @job
-def fit_forest_classifier(spark: SparkSession, data_dir: str, workspace: str | None = None, params: Params = None) -> DataFrame:
+def fit_forest_classifier(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, params: Params = None
+) -> DataFrame:
     """Train a random forest and score the held-out rows."""
     return _holdout_outputs(spark, data_dir, workspace, resolve("RandomForest", CLASSIFICATION, params))
 
 
 @job
-def fit_forest_regressor(spark: SparkSession, data_dir: str, workspace: str | None = None, params: Params = None) -> DataFrame:
+def fit_forest_regressor(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, params: Params = None
+) -> DataFrame:
     """Train a random forest and predict the held-out rows."""
     return _holdout_outputs(spark, data_dir, workspace, resolve("RandomForest", REGRESSION, params))
 
 
 @job
-def fit_gbt_classifier(spark: SparkSession, data_dir: str, workspace: str | None = None, params: Params = None) -> DataFrame:
+def fit_gbt_classifier(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, params: Params = None
+) -> DataFrame:
     """Train gradient-boosted trees on log loss and score the held-out rows."""
     return _holdout_outputs(spark, data_dir, workspace, resolve("GradientBoosting", CLASSIFICATION, params))
 
 
 @job
-def fit_gbt_regressor(spark: SparkSession, data_dir: str, workspace: str | None = None, params: Params = None) -> DataFrame:
+def fit_gbt_regressor(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, params: Params = None
+) -> DataFrame:
     """Train gradient-boosted trees on squared loss and predict the held-out rows."""
     return _holdout_outputs(spark, data_dir, workspace, resolve("GradientBoosting", REGRESSION, params))
 
@@ -128,7 +164,9 @@ def fit_boosting_presets(
     """Train the larger boosted-tree presets side by side, for either task, and apply each to the held-out rows."""
     specs = [resolve(BOOSTING_PRESETS.get(preset, preset), task, params) for preset in presets]
     models, holdout = _train_and_reload(spark, data_dir, Workspace(spark, workspace), specs)
-    outputs = (_outputs(model, holdout).select(F.lit(preset).alias("preset"), "*") for preset, model in zip(presets, models))
+    outputs = (
+        _outputs(model, holdout).select(F.lit(preset).alias("preset"), "*") for preset, model in zip(presets, models)
+    )
     return union_all(outputs)
 
 
@@ -141,14 +179,19 @@ def train_voting_classifier(
     voting: str = "soft",
 ) -> DataFrame:
     """Train a voting ensemble of classifiers, and return its score beside each member's on the held-out rows."""
-    return _ensemble_outputs(spark, data_dir, workspace, resolve("Voting", CLASSIFICATION, {"members": members, "voting": voting}))
+    return _ensemble_outputs(
+        spark, data_dir, workspace, resolve("Voting", CLASSIFICATION, {"members": members, "voting": voting})
+    )
 
 
 @job
 def train_voting_regressor(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, members: Sequence[str] = ("LinearRegression", "RandomForest")
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    members: Sequence[str] = ("LinearRegression", "RandomForest"),
 ) -> DataFrame:
-    """Train an averaging ensemble of regressors, and return its prediction beside each member's on the held-out rows."""
+    """Train an averaging ensemble of regressors, and return its held-out predictions beside each member's."""
     return _ensemble_outputs(spark, data_dir, workspace, resolve("Voting", REGRESSION, {"members": members}))
 
 
@@ -161,7 +204,9 @@ def train_stacking_classifier(
     final: str = "LogisticRegression",
 ) -> DataFrame:
     """Train a classifier on its members' out-of-fold scores, and return all their scores on the held-out rows."""
-    return _ensemble_outputs(spark, data_dir, workspace, resolve("Stacking", CLASSIFICATION, {"members": members, "final": final}))
+    return _ensemble_outputs(
+        spark, data_dir, workspace, resolve("Stacking", CLASSIFICATION, {"members": members, "final": final})
+    )
 
 
 @job
@@ -172,13 +217,20 @@ def train_stacking_regressor(
     members: Sequence[str] = ("LinearRegression", "DecisionTree"),
     final: str = "LinearRegression",
 ) -> DataFrame:
-    """Train a regressor on its members' out-of-fold predictions, and return all their predictions on the held-out rows."""
-    return _ensemble_outputs(spark, data_dir, workspace, resolve("Stacking", REGRESSION, {"members": members, "final": final}))
+    """Train a regressor on its members' out-of-fold predictions, and return its held-out ones beside theirs."""
+    return _ensemble_outputs(
+        spark, data_dir, workspace, resolve("Stacking", REGRESSION, {"members": members, "final": final})
+    )
 
 
 @job
 def cross_validate_regression(
-    spark: SparkSession, data_dir: str, model: str = "LinearRegression", folds: int = 5, shuffle: bool = True, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    model: str = "LinearRegression",
+    folds: int = 5,
+    shuffle: bool = True,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Estimate a regression model's R² by cross-validation on the pooled rows."""
     rows = pooled_rows(spark, data_dir, REGRESSION)
@@ -204,31 +256,31 @@ def cross_validate_classification(
 
 @job
 def compare_classifiers(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, models: Mapping[str, Mapping[str, Any]] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    models: Mapping[str, Mapping[str, Any]] | None = None,
 ) -> DataFrame:
     """Train several classifiers on one split, rank them by held-out accuracy and record a card for each."""
     store = Workspace(spark, workspace)
     specs = [resolve(name, CLASSIFICATION, params) for name, params in (models or COMPARED_CLASSIFIERS).items()]
     trained, holdout = _train_and_reload(spark, data_dir, store, specs)
-    scored = union_all((model.transform(holdout).select(F.lit(model.spec.name).alias("model"), LABEL, "score") for model in trained))
-    lineage = [
-        (POOLED_PROBLEM, "any", model.spec.name, CLASSIFICATION, model.n_rows, *map(json.dumps, (model.spec.params, MODEL_FEATURES, MODEL_RECIPE)))
-        for model in trained
-    ]
-    schema = "problem STRING, region STRING, model STRING, task STRING, n_train BIGINT, params STRING, features STRING, recipe STRING"
-    results = checkpoint(
-        fixed_cut_summary(scored, LABEL, "score", ["model"])
-        .join(local_table(spark, lineage, schema), "model")
-        .selectExpr(
-            "*",
-            "n_positive + n_negative AS n_holdout",
-            f"accuracy >= {PASS_MARKS['accuracy']}D AS passed",
-            "row_number() OVER (PARTITION BY problem ORDER BY accuracy DESC, model) AS model_rank",
-        )
+    scored = union_all(
+        model.transform(holdout).select(F.lit(model.spec.name).alias("model"), LABEL, "score") for model in trained
+    )
+    results = fixed_cut_summary(scored, LABEL, "score", ["model"]).selectExpr(
+        "*",
+        f"'{POOLED_PROBLEM}' AS problem",
+        "'accuracy' AS metric",
+        "accuracy AS score",
+        f"accuracy >= {PASS_MARKS['accuracy']}D AS passed",
+        "to_json(struct(f1, auc, n_positive + n_negative AS public_rows)) AS extras",
     )
-    recorded = ["'accuracy' AS metric", "accuracy AS score", "to_json(struct(f1, auc, n_holdout AS public_rows)) AS extras"]
-    store.table("runs").append_new(new_cards(results.selectExpr("*", *recorded), run_id="struct(n_train, score)"))
-    return results.select("model", "n_train", "n_holdout", "accuracy", "f1", "auc", "passed", "model_rank")
+    runs = [Run(Request(POOLED_PROBLEM, model.spec, MODEL_FEATURES, MODEL_RECIPE), model.n_rows) for model in trained]
+    sizes = ["n_rows AS n_train", "n_positive + n_negative AS n_holdout"]
+    rank = "row_number() OVER (PARTITION BY problem ORDER BY accuracy DESC, model) AS model_rank"
+    recorded = record_runs(store, runs, results, read_problems(spark, data_dir))
+    return recorded.selectExpr("model", *sizes, "accuracy", "f1", "auc", "passed", rank)
 
 
 def pooled_rows(spark: SparkSession, data_dir: str, task: str) -> DataFrame:

@@ -113,7 +113,9 @@ def compare_imputers(spark: SparkSession, data_dir: str, every: int = 20) -> Dat
 
 
 @job
-def mask_values(spark: SparkSession, data_dir: str, workspace: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def mask_values(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Blank an exact share of random cells per problem and column, store that table and list the cells."""
     mask = choose_cells(spread_observations(spark, data_dir), KEY, MASK_RATES, [PROBLEM], seed)
     Workspace(spark, workspace).table("masked").replace(mask.blanked())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Mapping, Sequence
 
@@ -15,7 +16,17 @@ from tabloom.operators.profile import column_summary
 from tabloom.operators.recipe_edits import list_steps, merge_edits, rejected_edits
 from tabloom.operators.recipes import Step, apply_recipes, parse_steps
 from tabloom.plans import job
-from tabloom.sources.tables import FEATURES, KEY, LABEL, MEASURES, NUMBERS, PROBLEM, only_problems, read_observations, read_table
+from tabloom.sources.tables import (
+    FEATURES,
+    KEY,
+    LABEL,
+    MEASURES,
+    NUMBERS,
+    PROBLEM,
+    only_problems,
+    read_observations,
+    read_table,
+)
 from tabloom.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -41,13 +52,20 @@ def revise_recipes(spark: SparkSession, data_dir: str, workspace: str | None = N
 
 @job
 def save_feature_selection(
-    spark: SparkSession, data_dir: str, workspace: str, problem: str, numbers: Sequence[str] = (), categories: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str,
+    problem: str,
+    numbers: Sequence[str] = (),
+    categories: Sequence[str] = (),
 ) -> DataFrame:
     """Store which columns a problem's models are trained on, keeping its recipe. An empty selection means all."""
     store = Workspace(spark, workspace)
     schema = "problem STRING, num_cols ARRAY<STRING>, cat_cols ARRAY<STRING>"
     selection = local_table(spark, [(problem, list(numbers), list(categories))], schema)
-    store.table("recipes").upsert(selection.join(current_recipes(spark, data_dir, store).select(PROBLEM, "steps_json"), PROBLEM, "left"))
+    store.table("recipes").upsert(
+        selection.join(current_recipes(spark, data_dir, store).select(PROBLEM, "steps_json"), PROBLEM, "left")
+    )
     return only_problems(store.table("recipes").read(), [problem])
 
 
@@ -83,7 +101,9 @@ def select_features(spark: SparkSession, data_dir: str, workspace: str | None =
         }
     )
     holiday = "IF(array_contains(feature_names, 'holiday'), holiday, NULL) AS holiday"
-    return pick(rows, MEASURES, "positions", "numbers").selectExpr(KEY, PROBLEM, "feature_names", "numbers", holiday, LABEL)
+    return pick(rows, MEASURES, "positions", "numbers").selectExpr(
+        KEY, PROBLEM, "feature_names", "numbers", holiday, LABEL
+    )
 
 
 def current_recipes(spark: SparkSession, data_dir: str, store: Workspace) -> DataFrame:
@@ -100,15 +120,27 @@ def recipe_steps(
     return {row[PROBLEM]: parse_steps(row["steps_json"]) for row in collect_small(recipes, "recipes")}
 
 
+def save_recipes(spark: SparkSession, data_dir: str, store: Workspace, recipes: Mapping[str, Sequence[Step]]) -> None:
+    """Make these the current recipes of their problems, keeping the feature selections."""
+    rows = ((problem, json.dumps(steps)) for problem, steps in recipes.items())
+    selections = current_recipes(spark, data_dir, store).drop("steps_json")
+    changed = local_table(spark, rows, "problem STRING, steps_json STRING")
+    store.table("recipes").upsert(changed.join(selections, PROBLEM, "left"))
+
+
 def write_processed(raw: DataFrame, recipes: Mapping[str, Sequence[Step]], store: Workspace) -> None:
     """Replay recipes on some observations and replace those problems in the processed table."""
-    processed = apply_recipes(blank_to_null(raw.select(KEY, PROBLEM, *FEATURES, LABEL), ["holiday"]), recipes, FEATURES, PROBLEM, KEY)
+    processed = apply_recipes(
+        blank_to_null(raw.select(KEY, PROBLEM, *FEATURES, LABEL), ["holiday"]), recipes, FEATURES, PROBLEM, KEY
+    )
     if "holiday_indicator" not in processed.columns:
         processed = processed.withColumn("holiday_indicator", F.expr("string(NULL)"))
     store.table("processed").replace_partitions(coerce_numeric(processed, [LABEL]).select(*PROCESSED_COLUMNS))
 
 
-def read_processed(spark: SparkSession, data_dir: str, store: Workspace, problems: Sequence[str] | None = None) -> DataFrame:
+def read_processed(
+    spark: SparkSession, data_dir: str, store: Workspace, problems: Sequence[str] | None = None
+) -> DataFrame:
     """Return the processed rows of some or all problems, first building those that have none."""
     table, unbuilt = store.table("processed"), problems
     if table.exists():
@@ -116,5 +148,7 @@ def read_processed(spark: SparkSession, data_dir: str, store: Workspace, problem
         absent = wanted.join(only_problems(table.read(), problems).select(PROBLEM).distinct(), PROBLEM, "anti")
         unbuilt = [row[PROBLEM] for row in collect_small(absent, "problems")]
     if unbuilt or not table.exists():
-        write_processed(read_observations(spark, data_dir, unbuilt), recipe_steps(spark, data_dir, store, unbuilt), store)
+        write_processed(
+            read_observations(spark, data_dir, unbuilt), recipe_steps(spark, data_dir, store, unbuilt), store
+        )
     return only_problems(table.read(), problems)

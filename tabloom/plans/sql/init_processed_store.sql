@@ -4,6 +4,7 @@ SELECT region, problem,
        coalesce(raw.n, 0) AS n_raw_files, coalesce(old.n, raw.n, 0) AS n_files,
        coalesce(old.bytes, raw.bytes, 0)::BIGINT AS n_bytes,
        raw.n IS NOT NULL AND problem NOT IN (SELECT problem FROM recipes) AS recipe_created
-FROM (SELECT region, problem FROM problems WHERE region != '' UNION SELECT region, problem FROM files WHERE stage = 'raw')
+FROM (SELECT region, problem FROM problems WHERE region != ''
+    UNION SELECT region, problem FROM files WHERE stage = 'raw')
 LEFT JOIN (FROM files WHERE stage = 'raw') raw USING (region, problem)
 LEFT JOIN (FROM files WHERE stage = 'processed') old USING (region, problem)

@@ -10,7 +10,8 @@ WITH stored AS (
     UNION
     SELECT problem, edit_id, NULL, request, if(request = 'scale', kind, NULL),
            if(request = 'missing' AND n_rules = 0, coalesce(nullif(strategy, ''), 'auto'), NULL),
-           if(n_rules = 0, list_filter(string_split(coalesce(column_list, ''), ','), lambda name: name != ''), []), n_rules
+           if(n_rules = 0, list_filter(string_split(coalesce(column_list, ''), ','), lambda name: name != ''), []),
+           n_rules
     FROM (SELECT *, if(request = 'missing', coalesce(len(rules), 0), 0) AS n_rules FROM recipe_edits)
     WHERE problem IS NOT NULL
       AND (request IN ('missing', 'onehot', 'reset') OR request = 'scale' AND kind IN ('standard', 'minmax'))

@@ -60,7 +60,8 @@ saved_outputs AS (
 ),
 outputs AS (
     SELECT DISTINCT case_id, model, problem, task, scored_at,
-           if(isnan(COLUMNS('^(y|probability|margin|prediction)$')), NULL, COLUMNS('^(y|probability|margin|prediction)$'))
+           if(isnan(COLUMNS('^(y|probability|margin|prediction)$')), NULL,
+              COLUMNS('^(y|probability|margin|prediction)$'))
     FROM model_outputs
 ),
 regressed AS (SELECT * FROM outputs WHERE task = 'regression' AND y IS NOT NULL AND prediction IS NOT NULL),
@@ -83,13 +84,15 @@ daily_confusion AS (
 ),
 confusion AS (SELECT problem, model, sum(COLUMNS('^[tf][pn]$'))::BIGINT FROM daily_confusion GROUP BY ALL),
 roc_steps AS (
-    SELECT *, sum(pos) OVER falling AS tp, sum(neg) OVER falling AS fp, sum(pos) OVER whole AS p, sum(neg) OVER whole AS n
+    SELECT *, sum(pos) OVER falling AS tp, sum(neg) OVER falling AS fp, sum(pos) OVER whole
+        AS p, sum(neg) OVER whole AS n
     FROM (SELECT problem, model, score, count_if(y = 1) AS pos, count_if(y = 0) AS neg FROM classified GROUP BY ALL)
     WINDOW whole AS (PARTITION BY problem, model), falling AS (PARTITION BY problem, model ORDER BY score DESC)
 ),
 upload_lines AS (
     SELECT * EXCLUDE (content),
-           list_filter(regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n'), lambda l: l != '') AS lines
+           list_filter(regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n'),
+                       lambda line: line != '') AS lines
     FROM csv_files
 ),
 upload_records AS (
@@ -129,9 +132,11 @@ moves AS (
     SELECT m.uid, m.problem, m.position + 1, min(r.event_id), arg_min(r.request, r.event_id)
     FROM (SELECT *, steps[position + 1].expects AS expects FROM moves JOIN flows USING (problem)) m
     JOIN requests r USING (uid, problem)
-    WHERE position < len(steps) AND (since IS NULL OR event_id > since) AND (r.request = 'skip' OR r.request = 'progress'
+    WHERE position < len(steps) AND (since IS NULL OR event_id > since)
+        AND (r.request = 'skip' OR r.request = 'progress'
         AND if(starts_with(expects, 'select_model:'),
-               starts_with(event_name, 'select_model:') AND list_contains(string_split(expects[14:], '|'), event_name[14:]),
+               starts_with(event_name, 'select_model:')
+                   AND list_contains(string_split(expects[14:], '|'), event_name[14:]),
                event_name = expects))
     GROUP BY m.uid, m.problem, m.position
 ),

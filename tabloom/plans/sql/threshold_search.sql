@@ -5,7 +5,8 @@ WITH grid AS (
 ), candidates AS (
     SELECT problem, model, cut, unnest(['accuracy', 'f1', 'f0.5', 'f2']) AS metric,
            unnest([(tp + tn) / (tp + fp + fn + tn), if(tp = 0, 0, 2 * tp / (2 * tp + fn + fp)),
-                   if(tp = 0, 0, 5 * tp / (5 * tp + fn + 4 * fp)), if(tp = 0, 0, 5 * tp / (5 * tp + 4 * fn + fp))]) AS value
+                   if(tp = 0, 0, 5 * tp / (5 * tp + fn + 4 * fp)),
+                   if(tp = 0, 0, 5 * tp / (5 * tp + 4 * fn + fp))]) AS value
     FROM grid
 )
 SELECT problem, model, metric, first(cut ORDER BY value DESC, cut) AS best_threshold, max(value) AS best_score

@@ -9,7 +9,8 @@ WITH inputs AS (
     ) LEFT JOIN problems USING (problem)
 )
 SELECT row_id, preset, least(1, greatest(0, CASE preset
-    WHEN 'urban' THEN .45 * rail_ridership + .25 * mobility_inflow_index + .15 * hol + .05 * event_local_flag - .1 * rain
+    WHEN 'urban' THEN .45 * rail_ridership + .25 * mobility_inflow_index + .15 * hol + .05 * event_local_flag
+        - .1 * rain
     WHEN 'snow' THEN .45 * (snowfall_cm / 35) + .25 * wind + .15 * least(1, greatest(0, 1 - t))
         + .05 * typhoon_alert_flag - .05 * rain
     WHEN 'beach_risk' THEN .45 * wind + .25 * typhoon_alert_flag + .2 * rain - .1 * t

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Mapping, Sequence
 from typing import Any
@@ -11,19 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.sql import expressions
-from tabloom.models.catalogue import DEFAULT_MODELS, resolve, resolve_recorded
-from tabloom.models.registry import ModelRegistry, Request
-from tabloom.models.validation import evaluate, ridge_path
-from tabloom.operators.cards import find_card, new_cards, newest_cards
+from tabloom.models.catalogue import DEFAULT_MODELS, ModelSpec, family_of, resolve
+from tabloom.models.registry import ModelRegistry
+from tabloom.models.runs import Request, record_runs
+from tabloom.models.validation import ridge_path
+from tabloom.operators.cards import find_card, newest_cards
 from tabloom.operators.columns import hot_indicators, selected_features
 from tabloom.operators.encode import dense_vocabularies
-from tabloom.operators.execution import checkpoint, collect_small, local_table, union_all
-from tabloom.operators.recipes import Step, parse_steps
-from tabloom.operators.splits import split_holdout
+from tabloom.operators.execution import checkpoint, collect_small, concurrently, local_table, union_all
 from tabloom.plans import job
 from tabloom.plans.cards import all_cards
 from tabloom.plans.pooled import MODEL_FEATURES, MODEL_RECIPE
-from tabloom.plans.recipes import current_recipes, read_processed, recipe_steps, write_processed
+from tabloom.plans.recipes import current_recipes, read_processed, recipe_steps, save_recipes, write_processed
 from tabloom.sources.tables import (
     CLASSIFICATION,
     FEATURES,
@@ -81,41 +79,40 @@ def train_evaluate_classification(
 
 @job
 def train_requested_model(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, requests: Sequence[Mapping[str, Any]] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    requests: Sequence[Mapping[str, Any]] | None = None,
 ) -> DataFrame:
-    """Train the catalogue models that requests name on their problems' processed tables; save, evaluate and record each.
+    """Train the requested catalogue models on their problems' processed tables; save, evaluate and record each.
 
     A request is ``{"problem": ..., "model": ..., "params": {...}}`` and may force a ``"task"``. The name is resolved by
     the problem's task, and the problem's saved feature selection applies. Without requests, every listed problem gets
-    the first model on its menu.
+    the first model on its menu that suits its task.
     """
     store = Workspace(spark, workspace)
-    menus = read_problems(spark, data_dir).selectExpr(PROBLEM, "task", "get(array_compact(allowed_models), 0) AS model")
-    listed = {row[PROBLEM]: row for row in collect_small(menus, "problems")}
-    wanted = []
-    for request in listed.values() if requests is None else requests:
-        task = request.get("task") or listed.get(request[PROBLEM], {}).get("task")
-        task = REGRESSION if task == REGRESSION else CLASSIFICATION
-        wanted.append((request[PROBLEM], resolve(request.get("model") or DEFAULT_MODELS[task], task, request.get("params"))))
-
+    listed = read_problems(spark, data_dir)
+    wanted = _resolve_requests(listed, requests)
     problems = sorted({problem for problem, _ in wanted})
     rows = read_processed(spark, data_dir, store, problems)
     features = _training_features(rows, current_recipes(spark, data_dir, store))
-    recipes = recipe_steps(spark, data_dir, store, problems)
-
-    def run(task: str) -> DataFrame:
-        of_task = [Request(problem, spec, features[problem]) for problem, spec in wanted if spec.task == task and problem in features]
-        results = _train_and_record(spark, data_dir, store, rows, task, of_task, recipes)
-        return results.selectExpr(
-            PROBLEM, "model", "task", "params", "from_json(features, 'ARRAY<STRING>') AS features", "n_rows", "metric", "score", "passed"
-        )
+    if requests is not None and (absent := set(problems) - set(features)):
+        raise LookupError(f"there are no observations of {', '.join(sorted(absent))}")
 
-    return union_all(map(run, (REGRESSION, CLASSIFICATION)))
+    recipes = recipe_steps(spark, data_dir, store, problems)
+    possible = [Request(name, spec, features[name], recipes.get(name, ())) for name, spec in wanted if name in features]
+    features_list = "from_json(features, 'ARRAY<STRING>') AS features"
+    results = _train_and_record(store, rows, possible, listed, (REGRESSION, CLASSIFICATION))
+    return results.selectExpr(PROBLEM, "model", "task", "params", features_list, "n_rows", "metric", "score", "passed")
 
 
 @job
 def retrain_from_card(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, problem: str | None = None, card_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    problem: str | None = None,
+    card_id: str | None = None,
 ) -> DataFrame:
     """Restore a card's recipe, features and parameters, rebuild the processed table, and refit and replace the model.
 
@@ -123,55 +120,46 @@ def retrain_from_card(
     the refitted model's prediction for each row that it was fitted on.
     """
     store = Workspace(spark, workspace)
-    cards = only_problems(all_cards(spark, data_dir, store), None if problem is None else [problem])
-    if card_id is None:
-        cards = cards.where("model = 'LinearRegression' AND recipe IS NOT NULL").withColumn("task", F.lit(REGRESSION))
-    else:
-        cards = find_card(cards, problem, card_id)
-    lineage = cards.select(PROBLEM, "entry_id", "saved_ts", "model", "task", "params", "features", "recipe")
-    chosen = collect_small(newest_cards(lineage, [PROBLEM]), "cards")
-    if not chosen and (problem or card_id):
-        raise LookupError(f"problem {problem!r} has no card {card_id or 'to retrain from'}")
-
-    restored = local_table(spark, [(card[PROBLEM], card["entry_id"], card["recipe"] or "[]") for card in chosen], "problem STRING, entry_id BIGINT, steps_json STRING")
-    selections = current_recipes(spark, data_dir, store).drop("steps_json")
-    store.table("recipes").upsert(restored.drop("entry_id").join(selections, PROBLEM, "left"))
-    recipes = {card[PROBLEM]: parse_steps(card["recipe"]) for card in chosen}
+    cards = _cards_to_restore(all_cards(spark, data_dir, store), problem, card_id)
+    requests = [Request.from_card(card) for card in cards]
+    recipes = {request.problem: request.recipe for request in requests}
+    save_recipes(spark, data_dir, store, recipes)
     write_processed(read_observations(spark, data_dir, list(recipes)), recipes, store)
 
     # Text that the card's recipe leaves unencoded was never among its features, so it must not yield indicators.
     rows = store.table("processed").read().withColumn("holiday", F.expr("string(NULL)"))
-    requests = [
-        Request(
-            card[PROBLEM],
-            resolve_recorded(card["model"], card["task"] or CLASSIFICATION, json.loads(card["params"] or "{}")),
-            [name for name in json.loads(card["features"] or "[]") if isinstance(name, str)],
-        )
-        for card in chosen
-    ]
-    registry = ModelRegistry(store, FEATURES)
-    trained = registry.train(rows, requests, mean_fill=False)
-    fitted = registry.predict(rows.where(usable_label(requests[0].spec.task if requests else REGRESSION)), list(trained))
-    return fitted.join(restored, PROBLEM).select(KEY, PROBLEM, "entry_id", LABEL, "prediction")
+    labelled = rows.where(usable_label(REGRESSION if card_id is None else requests[0].spec.task))
+    registry = ModelRegistry(store)
+    runs = registry.train(labelled, requests, mean_fill=False)
+    fitted = registry.predict(labelled, [run.request.name for run in runs])
+    entries = local_table(spark, ((card[PROBLEM], card["entry_id"]) for card in cards), "problem STRING, entry_id LONG")
+    return fitted.join(entries, PROBLEM).select(KEY, PROBLEM, "entry_id", LABEL, "prediction")
 
 
 @job
 def evaluate_model(spark: SparkSession, data_dir: str, workspace: str, problem: str, model: str) -> DataFrame:
-    """Measure a model saved in the workspace on the last fifth of its problem's processed rows, and test the pass mark."""
+    """Test a model saved in the workspace against the pass mark, on the last fifth of its problem's processed rows."""
     store = Workspace(spark, workspace)
-    registry = ModelRegistry(store, FEATURES)
+    registry = ModelRegistry(store)
     task = registry.task_of(problem, model)
-    return _evaluate_tails(registry, read_processed(spark, data_dir, store, [problem]), task, [(problem, model)])
+    return registry.evaluate(read_processed(spark, data_dir, store, [problem]), task, [(problem, model)])
 
 
 @job
-def select_ridge_by_cv(spark: SparkSession, data_dir: str, alphas: Sequence[float] = RIDGE_ALPHAS, folds: int = 5) -> DataFrame:
+def select_ridge_by_cv(
+    spark: SparkSession, data_dir: str, alphas: Sequence[float] = RIDGE_ALPHAS, folds: int = 5
+) -> DataFrame:
     """Choose each regression problem's ridge penalty by cross-validation on consecutive folds."""
     return ridge_path(read_task_rows(spark, data_dir, REGRESSION), MODEL_FEATURES, alphas, folds)
 
 
 def _baseline(
-    spark: SparkSession, data_dir: str, store: Workspace, task: str, problems: Sequence[str] | None, params: Mapping[str, Any] | None
+    spark: SparkSession,
+    data_dir: str,
+    store: Workspace,
+    task: str,
+    problems: Sequence[str] | None,
+    params: Mapping[str, Any] | None,
 ) -> DataFrame:
     spec = resolve(DEFAULT_MODELS[task], task, params)
     require_label(spark, data_dir)
@@ -181,44 +169,48 @@ def _baseline(
     store.table("label_report").upsert(report)
     found = collect_small(report, "problems")
     log.info("%d rows have no usable label and are left out", sum(row["n_left_out"] for row in found))
-    requests = [Request(row[PROBLEM], spec, MODEL_FEATURES) for row in found]
-    return _train_and_record(spark, data_dir, store, rows, task, requests, {row[PROBLEM]: MODEL_RECIPE for row in found})
+    requests = [Request(row[PROBLEM], spec, MODEL_FEATURES, MODEL_RECIPE) for row in found]
+    return _train_and_record(store, rows, requests, read_problems(spark, data_dir), [task])
 
 
 def _train_and_record(
-    spark: SparkSession,
-    data_dir: str,
-    store: Workspace,
-    rows: DataFrame,
-    task: str,
-    requests: Sequence[Request],
-    recipes: Mapping[str, Sequence[Step]],
+    store: Workspace, rows: DataFrame, requests: Sequence[Request], problems: DataFrame, tasks: Sequence[str]
 ) -> DataFrame:
-    """Train and save models of one task, evaluate their reloaded copies and append a card for each."""
-    registry = ModelRegistry(store, FEATURES)
-    sizes = registry.train(rows, requests)
-    lineage = {
-        (problem, spec.name): (task, *map(json.dumps, (spec.params, features, recipes.get(problem, []))))
-        for problem, spec, features in requests
-    }
-    schema = "problem STRING, model STRING, n_rows BIGINT, task STRING, params STRING, features STRING, recipe STRING"
-    results = checkpoint(
-        _evaluate_tails(registry, rows, task, list(sizes))
-        .join(local_table(spark, [(*name, size, *lineage[name]) for name, size in sizes.items()], schema), [PROBLEM, "model"])
-        .join(read_problems(spark, data_dir).select(PROBLEM, "region"), PROBLEM, "left")
-    )
-    store.table("runs").append_new(new_cards(results, run_id="struct(n_rows, round(score, 6))"))
-    return results
-
-
-def _evaluate_tails(registry: ModelRegistry, rows: DataFrame, task: str, models: Sequence[tuple[str, str]]) -> DataFrame:
-    labelled = only_problems(rows, sorted({problem for problem, _ in models})).where(usable_label(task))
-    _, tails = split_holdout(labelled, KEY, [PROBLEM])
-    results = evaluate(registry.predict(tails, models), task, [PROBLEM, "model"])
-    if task != REGRESSION:
-        return results
-    # A constant label cannot show whether a model has learned anything.
-    return results.withColumns({"score": F.expr("IF(constant_label, NULL, score)"), "passed": F.expr("passed AND NOT constant_label")})
+    """Train and save models, evaluate their reloaded copies and append a card for each."""
+    registry = ModelRegistry(store)
+    runs = registry.train(rows, requests)
+
+    def results(task: str) -> DataFrame:
+        return registry.evaluate(rows, task, [run.request.name for run in runs if run.request.spec.task == task])
+
+    return record_runs(store, runs, union_all(concurrently(store.spark, results, tasks)), problems)
+
+
+def _resolve_requests(problems: DataFrame, requests: Sequence[Mapping[str, Any]] | None) -> list[tuple[str, ModelSpec]]:
+    """Settle each request's task and model. What a request leaves open follows from the list of problems."""
+    menus = problems.selectExpr(PROBLEM, "task", "array_compact(allowed_models) AS menu")
+    listed = {row[PROBLEM]: row for row in collect_small(menus, "problems")}
+    resolved = []
+    for given in listed.values() if requests is None else requests:
+        request = {**listed.get(given[PROBLEM], {}), **given}
+        task = REGRESSION if request.get("task") == REGRESSION else CLASSIFICATION
+        suitable = (name for name in request.get("menu") or () if family_of(name, task))
+        model = request.get("model") or next(suitable, DEFAULT_MODELS[task])
+        resolved.append((request[PROBLEM], resolve(model, task, request.get("params"))))
+    return resolved
+
+
+def _cards_to_restore(cards: DataFrame, problem: str | None, card_id: str | None) -> list[dict[str, Any]]:
+    if card_id is None:
+        linear = cards.where("model = 'LinearRegression' AND recipe IS NOT NULL").withColumn("task", F.lit(REGRESSION))
+        candidates = only_problems(linear, None if problem is None else [problem])
+    else:
+        candidates = find_card(cards, problem, card_id)
+    lineage = candidates.select(PROBLEM, "entry_id", "saved_ts", "model", "task", "params", "features", "recipe")
+    chosen = collect_small(newest_cards(lineage, [PROBLEM]), "cards")
+    if not chosen and (problem or card_id):
+        raise LookupError(f"problem {problem!r} has no card {card_id or 'to retrain from'}")
+    return chosen
 
 
 def _training_features(processed: DataFrame, recipes: DataFrame) -> dict[str, list[str]]:
@@ -228,5 +220,7 @@ def _training_features(processed: DataFrame, recipes: DataFrame) -> dict[str, li
     features = {}
     for row in collect_small(indicators.join(selections, PROBLEM, "left"), "problems"):
         selected = dict.fromkeys(FEATURES if row["selected"] is None else row["selected"])
-        features[row[PROBLEM]] = [name for column in selected for name in (row["indicator_names"] if column == "holiday" else [column])]
+        features[row[PROBLEM]] = [
+            name for column in selected for name in (row["indicator_names"] if column == "holiday" else [column])
+        ]
     return features

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.parsing import parse_date, parse_number, parse_text
-from tabloom.functions.sql import literal, names, quoted
+from tabloom.functions.sql import literal, names
 from tabloom.operators.execution import checkpoint, collect_small, join_groups, lookup, union_all
 from tabloom.operators.ordering import in_order
 from tabloom.session import task_count
@@ -53,7 +53,7 @@ def read_csv_collection(spark: SparkSession, paths: str | Sequence[str]) -> Data
         raise FileNotFoundError(f"no CSV file with a header under {paths}")
 
     def scan(header: str, files: list[str]) -> DataFrame:
-        columns = next(csv.reader([header.removeprefix("﻿")]))
+        columns = next(csv.reader([header.removeprefix("\ufeff")]))
         reader = spark.read.options(**CSV_OPTIONS).schema(", ".join(f"{name} STRING" for name in names(columns)))
         return reader.csv(files).selectExpr("_metadata.file_path AS path", "*")
 
@@ -92,7 +92,9 @@ def arrange_files(
     """
     ordered, keys = in_order(lines, order_by, by).rows, ", ".join(names(by))
     before = f"sum(count) OVER (PARTITION BY {keys} ORDER BY _range) - count"
-    files = checkpoint(ordered.groupBy(*by, "_range").count().selectExpr(*by, "_range", f"({before}) DIV {rows_per_file} AS file"))
+    files = checkpoint(
+        ordered.groupBy(*by, "_range").count().selectExpr(*by, "_range", f"({before}) DIV {rows_per_file} AS file")
+    )
     body = join_groups(ordered, lookup(files), [*by, "_range"]).select(*by, "file", "_order", "line")
     heads = files.select(*by, "file").distinct().join(headers, list(by)).select(*by, "file", "line")
     tasks, last_file = task_count(lines.sparkSession), files.agg(F.max("file")).first()[0] or 0

@@ -27,7 +27,9 @@ def read_card_folder(spark: SparkSession, root: str) -> DataFrame:
     A file that is no such list becomes one entry, which loading then quarantines.
     """
     listed = F.coalesce(parse_whole("content", "ARRAY<STRING>"), F.array("content"))
-    cards = _whole_files(spark, root, "*/*/cards.json").select("uri", "folder", F.posexplode(listed).alias("place", "card"))
+    cards = _whole_files(spark, root, "*/*/cards.json").select(
+        "uri", "folder", F.posexplode(listed).alias("place", "card")
+    )
     numbered = in_order(cards.withColumn("origin", F.struct("uri", "place")), "origin").numbered("entry_id")
     return numbered.selectExpr("entry_id", "folder AS problem", "coalesce(card, 'null') AS card")
 

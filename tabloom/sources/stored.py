@@ -43,7 +43,9 @@ class Versions:
     def newest_first(self) -> Iterator[tuple[str, dict[str, Any]]]:
         """Yield the folder and the facts of each completed write."""
         for marker in reversed(self._markers()):
-            yield f"{self.path}/{marker.removesuffix('.json')}", json.loads(self.files.read_text(f"{self.path}/{marker}"))
+            yield f"{self.path}/{marker.removesuffix('.json')}", json.loads(
+                self.files.read_text(f"{self.path}/{marker}")
+            )
 
     def __bool__(self) -> bool:
         return bool(self._markers())
@@ -103,7 +105,9 @@ class StoredTable:
 
     def unseen(self, df: DataFrame) -> DataFrame:
         """Keep the rows of ``df`` whose key is not stored."""
-        return join_groups(df, self.read().select(*names(self.key)).distinct(), self.key, "anti") if self.exists() else df
+        return (
+            join_groups(df, self.read().select(*names(self.key)).distinct(), self.key, "anti") if self.exists() else df
+        )
 
     def read(self) -> DataFrame:
         """Return the table as it is now."""

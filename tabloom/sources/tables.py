@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.scores import positive_score
-from tabloom.functions.sql import literal, number
+from tabloom.functions.sql import literal, named_expressions, number
 from tabloom.operators.columns import coerce_numeric, require_columns
 from tabloom.operators.execution import collect_small, spread
 from tabloom.sources.files import Files
@@ -120,14 +120,16 @@ def read_problems(spark: SparkSession, data_dir: str) -> DataFrame:
         "task": task,
         "metric": f"coalesce(metric, IF({task} = '{CLASSIFICATION}', 'accuracy', 'r2'))",
     }
-    return read_table(spark, data_dir, "problems").withColumns({name: F.expr(text) for name, text in defaults.items()})
+    return read_table(spark, data_dir, "problems").withColumns(named_expressions(defaults))
 
 
 def read_task_rows(spark: SparkSession, data_dir: str, task: str, problems: Sequence[str] | None = None) -> DataFrame:
     """Read the observations of one task. A problem that is not listed as a regression is a classification."""
     listed = read_problems(spark, data_dir).where(f"task = '{REGRESSION}'").select(PROBLEM)
     regressions = is_one_of([row[PROBLEM] for row in collect_small(listed, "problems")])
-    return read_observations(spark, data_dir, problems).where(regressions if task == REGRESSION else f"NOT ({regressions})")
+    return read_observations(spark, data_dir, problems).where(
+        regressions if task == REGRESSION else f"NOT ({regressions})"
+    )
 
 
 def usable_label(task: str, label: str = LABEL) -> str:

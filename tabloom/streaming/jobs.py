@@ -25,7 +25,11 @@ from tabloom.streaming.sinks import append_stream, upsert_stream
 
 @job
 def stream_tutorial_progress(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, interval: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each user's tutorial position up to date, even when requests arrive out of order.
 
@@ -39,7 +43,9 @@ def stream_tutorial_progress(
     def positions(changed_spans: DataFrame) -> DataFrame:
         changed = checkpoint(funnel.span_runs(changed_spans, flows))
         stored_runs.upsert(changed)
-        touched = checkpoint(stored_runs.read().join(lookup(changed.select(*funnel.USER).distinct()), list(funnel.USER), "semi"))
+        touched = checkpoint(
+            stored_runs.read().join(lookup(changed.select(*funnel.USER).distinct()), list(funnel.USER), "semi")
+        )
         first, last = touched.agg(F.min("span"), F.max("span")).first()
         return funnel.progress(funnel.fold_runs(touched, first or 0, last or 0), flows).drop("done_ids")
 
@@ -49,39 +55,67 @@ def stream_tutorial_progress(
 
 @job
 def stream_predict(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, interval: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Score arriving observations with their problem's saved models and append the predictions to a table."""
-    scored = predictions(stream_table(spark, data_dir, "observations", files_per_batch), read_table(spark, data_dir, "saved_models"))
+    scored = predictions(
+        stream_table(spark, data_dir, "observations", files_per_batch), read_table(spark, data_dir, "saved_models")
+    )
     return append_stream(scored, Workspace(spark, workspace), "live_predictions", interval)
 
 
 @job
 def stream_missing_rates(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, interval: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Watch each problem's missing rate per column and month. A late row counts in its own month."""
     dated = stream_table(spark, data_dir, "observations", files_per_batch).where("obs_date IS NOT NULL")
-    rates = missing_rates(dated.withColumn("month_start", F.trunc("obs_date", "month")), [*FEATURES, LABEL], [PROBLEM, "month_start"])
+    rates = missing_rates(
+        dated.withColumn("month_start", F.trunc("obs_date", "month")), [*FEATURES, LABEL], [PROBLEM, "month_start"]
+    )
     return upsert_stream(rates, Workspace(spark, workspace), "live_missing_rates", interval)
 
 
 @job
 def stream_daily_confusion(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, interval: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Track each deployed classifier's confusion counts and accuracy per UTC day. A repeat is ignored however late."""
-    log = stream_table(spark, data_dir, "model_outputs", files_per_batch).withColumn("scored_on", F.to_date("scored_at"))
+    log = stream_table(spark, data_dir, "model_outputs", files_per_batch).withColumn(
+        "scored_on", F.to_date("scored_at")
+    )
     outputs = classifier_outputs(log, PROBLEM, "scored_on", LABEL, "score")
     counts = confusion_counts(outputs, LABEL, "score", [PROBLEM, "model", "scored_on"])
-    return upsert_stream(counts.withColumn("accuracy", count_metric("accuracy")), Workspace(spark, workspace), "live_confusion", interval)
+    return upsert_stream(
+        counts.withColumn("accuracy", count_metric("accuracy")), Workspace(spark, workspace), "live_confusion", interval
+    )
 
 
 @job
 def stream_latest_cards(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, interval: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the newest card per problem and model. An older card that arrives late never replaces a newer one."""
-    cards = parse_cards(stream_table(spark, data_dir, "run_cards", files_per_batch)).where("model IS NOT NULL AND saved_ts IS NOT NULL")
-    newest = newest_cards(cards.select(PROBLEM, "model", "entry_id", "saved_ts", "metric", "score", "passed"), [PROBLEM, "model"])
+    cards = parse_cards(stream_table(spark, data_dir, "run_cards", files_per_batch)).where(
+        "model IS NOT NULL AND saved_ts IS NOT NULL"
+    )
+    newest = newest_cards(
+        cards.select(PROBLEM, "model", "entry_id", "saved_ts", "metric", "score", "passed"), [PROBLEM, "model"]
+    )
     return upsert_stream(newest, Workspace(spark, workspace), "live_cards", interval)

@@ -30,7 +30,12 @@ def upsert_stream(
     ``finish`` turns a batch into the table's rows.
     """
     table = store.table(name)
-    _run(updates.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.upsert(finish(batch))), store, name, interval)
+    _run(
+        updates.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.upsert(finish(batch))),
+        store,
+        name,
+        interval,
+    )
     return table.read() if table.exists() else finish(local_table(store.spark, [], updates.schema.toDDL()))
 
 

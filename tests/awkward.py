@@ -1,4 +1,4 @@
-"""Build input tables that are harder than the samples. All added rows, the corrupt ones too, are made up for the tests."""
+"""Input tables that are harder than the samples. All added rows, corrupt ones too, are made up for the tests."""
 
 from __future__ import annotations
 
@@ -30,7 +30,9 @@ def write_awkward_tables(sample_dir: str, folder: Path) -> None:
             row.update(problem=hot, uid=None)
     added = {
         "observations": _observations(),
-        "problems": [{"problem": ODD_NAME, "level": 12, "target": {"type": "regression"}, "preferred_features": [None, "y"]}],
+        "problems": [
+            {"problem": ODD_NAME, "level": 12, "target": {"type": "regression"}, "preferred_features": [None, "y"]}
+        ],
         "csv_files": _uploads(),
         "recipe_edits": _edits(),
         "saved_models": _models(),
@@ -42,7 +44,9 @@ def write_awkward_tables(sample_dir: str, folder: Path) -> None:
         random.Random(name).shuffle(shuffled)
         (folder / f"{name}.parquet").mkdir()
         for part in range(3):
-            pq.write_table(pa.Table.from_pylist(shuffled[part::3], table.schema), folder / f"{name}.parquet" / f"{part}.parquet")
+            pq.write_table(
+                pa.Table.from_pylist(shuffled[part::3], table.schema), folder / f"{name}.parquet" / f"{part}.parquet"
+            )
 
 
 def _observations() -> list[dict]:
@@ -60,7 +64,8 @@ def _uploads() -> list[dict]:
         "",
         "\n\r\n",
         "date,only_named,y",
-        '﻿\r\ny,holiday,date,rainfall_mm\r\n1,"a,""b""",2024/02/29 10:00,"1e2"\r\n\r\n0, NA,2023-02-29,7d\r\n1\r\n1\r\n',
+        '\ufeff\r\ny,holiday,date,rainfall_mm\r\n1,"a,""b""",2024/02/29 10:00,"1e2"\r\n'
+        '\r\n0, NA,2023-02-29,7d\r\n1\r\n1\r\n',
         "date,rainfall_mm,y\n2024-01/02,.5,Infinity\n2024-1-2, +1. ,0x10\n,,\n1,2,3,4\n2024-03-01,１２,1",
     ]
     return [
@@ -82,9 +87,30 @@ def _edits() -> list[dict]:
 def _models() -> list[dict]:
     terms = [{"feature": "rainfall_mm", "weight": 0.5, "fill": 2.0}, {"feature": "rainfall_mm", "weight": 0.25}]
     return [
-        {"model_path": "odd/1", "problem": ODD_NAME, "model": "twice", "task": "regression", "intercept": 0.1, "terms": terms},
-        {"model_path": "odd/2", "problem": ODD_NAME, "model": "flat", "task": "regression", "intercept": 0.3, "terms": []},
-        {"model_path": "odd/3", "problem": "lonely", "model": "sure", "task": "classification", "intercept": 900.0, "terms": terms},
+        {
+            "model_path": "odd/1",
+            "problem": ODD_NAME,
+            "model": "twice",
+            "task": "regression",
+            "intercept": 0.1,
+            "terms": terms,
+        },
+        {
+            "model_path": "odd/2",
+            "problem": ODD_NAME,
+            "model": "flat",
+            "task": "regression",
+            "intercept": 0.3,
+            "terms": [],
+        },
+        {
+            "model_path": "odd/3",
+            "problem": "lonely",
+            "model": "sure",
+            "task": "classification",
+            "intercept": 900.0,
+            "terms": terms,
+        },
     ]
 
 
@@ -98,14 +124,35 @@ def _outputs() -> list[dict]:
         {"y": math.nan, "prediction": math.nan},
     ]
     return [
-        {"case_id": 2 * case + (task == "regression"), "model": "odd", "problem": "lonely", "task": task, "scored_at": NOON, **answer}
+        {
+            "case_id": 2 * case + (task == "regression"),
+            "model": "odd",
+            "problem": "lonely",
+            "task": task,
+            "scored_at": NOON,
+            **answer,
+        }
         for task in ("classification", "regression")
         for case, answer in enumerate(answers)
     ] * 2
 
 
 def _cards() -> list[dict]:
-    whole = json.dumps({"id": "odd-1", "model": "KNN", "metric": "rmse", "score": 1, "params": {"note": 'a,"b"\n', "C": 1.0}})
+    whole = json.dumps(
+        {"id": "odd-1", "model": "KNN", "metric": "rmse", "score": 1, "params": {"note": 'a,"b"\n', "C": 1.0}}
+    )
     undated = json.dumps({"model": "LinearRegression", "pipeline": [], "extras": None, "extra": {"public_rows": 3}})
-    texts = [whole, whole, undated, "{}", whole + " x", whole[:-1], f"[{whole}]", f"{whole},{whole}", "{'model': 'KNN'}", "null", ""]
+    texts = [
+        whole,
+        whole,
+        undated,
+        "{}",
+        whole + " x",
+        whole[:-1],
+        f"[{whole}]",
+        f"{whole},{whole}",
+        "{'model': 'KNN'}",
+        "null",
+        "",
+    ]
     return [{"entry_id": number, "problem": ODD_NAME, "card": text} for number, text in enumerate(texts)]

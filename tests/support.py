@@ -68,7 +68,9 @@ def readable_cards(data_dir: str) -> list[tuple[int, str, dict]]:
 def observations(data_dir: str) -> pd.DataFrame:
     """Read the observations in row order, with a ``task`` column."""
     frame = pd.read_parquet(f"{data_dir}/observations.parquet").sort_values("row_id", ignore_index=True)
-    regressions = [row["problem"] for row in records(data_dir, "problems") if (row["target"] or {}).get("type") == "regression"]
+    regressions = [
+        row["problem"] for row in records(data_dir, "problems") if (row["target"] or {}).get("type") == "regression"
+    ]
     task = np.where(frame.problem.isin(regressions), "regression", "classification")
     return frame.astype(dict.fromkeys(NUMBERS, float)).assign(task=task)
 

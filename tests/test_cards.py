@@ -12,7 +12,9 @@ def test_loading_twice_stores_each_card_once_and_quarantines_the_rest(spark, dat
     first = rows_of(cards.load_run_cards(spark, data_dir, workspace))
     assert_same_rows(rows_of(cards.load_run_cards(spark, data_dir, workspace)), first)
     readable = {entry_id for entry_id, _, _ in readable_cards(data_dir)}
-    unreadable = [tuple(entry.values()) for entry in records(data_dir, "run_cards") if entry["entry_id"] not in readable]
+    unreadable = [
+        tuple(entry.values()) for entry in records(data_dir, "run_cards") if entry["entry_id"] not in readable
+    ]
     assert_same_rows(rows_of(Workspace(spark, workspace).table("quarantined_cards").read()), unreadable)
     (found,) = cards.show_card(spark, data_dir, ODD_NAME, "odd-1", workspace).collect()
     assert json.loads(found.params) == {"note": 'a,"b"\n', "C": 1.0}
@@ -31,7 +33,10 @@ def test_the_export_keeps_nested_values_and_replaces_the_earlier_one(spark, data
             *map(card.get, ("model", "task", "metric")),
             None if card.get("score") is None else float(card["score"]),
             card.get("passed"),
-            *map(canonical, (card.get("extras") or card.get("extra", {}), card.get("params", {}), card.get("features", []))),
+            *map(
+                canonical,
+                (card.get("extras") or card.get("extra", {}), card.get("params", {}), card.get("features", [])),
+            ),
         )
         for entry_id, problem, card in readable_cards(data_dir)
     ]

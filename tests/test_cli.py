@@ -5,8 +5,16 @@ from tabloom.cli import build_parser, main
 
 def test_options_follow_the_jobs_parameters():
     parse = build_parser().parse_args
-    options = parse(["cross_validate_classification", "tables", "--metrics", "f1", "auc", "--folds", "3", "--no-shuffle"])
-    assert (options.model, options.metrics, options.folds, options.shuffle, options.seed) == ("LogisticRegression", ["f1", "auc"], 3, False, 42)
+    options = parse(
+        ["cross_validate_classification", "tables", "--metrics", "f1", "auc", "--folds", "3", "--no-shuffle"]
+    )
+    assert (options.model, options.metrics, options.folds, options.shuffle, options.seed) == (
+        "LogisticRegression",
+        ["f1", "auc"],
+        3,
+        False,
+        42,
+    )
     options = parse(["train_evaluate_regression", "tables", "--problems", "a", "--params", '{"positive": true}'])
     assert (options.problems, options.params) == (["a"], {"positive": True})
     assert parse(["train_requested_model", "tables", "--requests", '[{"problem": "a"}]']).requests == [{"problem": "a"}]

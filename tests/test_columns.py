@@ -13,7 +13,9 @@ from tests.support import assert_same_rows, rows_of
 
 
 def mixed(spark):
-    return local_table(spark, [(1, "1.5", True, math.nan), (2, "x", None, 3.0)], "id INT, text STRING, flag BOOLEAN, `a.b` DOUBLE")
+    return local_table(
+        spark, [(1, "1.5", True, math.nan), (2, "x", None, 3.0)], "id INT, text STRING, flag BOOLEAN, `a.b` DOUBLE"
+    )
 
 
 def test_columns_are_chosen_by_name_or_by_kind(spark):
@@ -36,13 +38,23 @@ def test_literals_survive_any_text_and_any_double(spark):
 
 
 def test_class_score_takes_the_top_probability_beyond_two_classes(spark):
-    assert tuple(spark.range(1).select(class_score(F.lit([0.9, 0.1])), class_score(F.lit([0.5, 0.2, 0.3]))).first()) == (0.1, 0.5)
+    assert tuple(
+        spark.range(1).select(class_score(F.lit([0.9, 0.1])), class_score(F.lit([0.5, 0.2, 0.3]))).first()
+    ) == (0.1, 0.5)
 
 
 def test_a_table_without_groups_can_be_profiled(spark):
     table = mixed(spark)
     summary = column_summary(table).select("column_name", "dtype", "na_count", "n_unique", "missing_rank")
-    assert_same_rows(rows_of(summary), [("a.b", "number", 1, 1, 1), ("flag", "number", 1, 1, 2), ("id", "number", 0, 2, 3), ("text", "category", 0, 2, 4)])
+    assert_same_rows(
+        rows_of(summary),
+        [
+            ("a.b", "number", 1, 1, 1),
+            ("flag", "number", 1, 1, 2),
+            ("id", "number", 0, 2, 3),
+            ("text", "category", 0, 2, 4),
+        ],
+    )
     assert rows_of(missing_rates(table.limit(0), ["id"])) == [("id", 0, 0, 0.0)]
     assert sorted(rows_of(histogram(table, ["a.b"], bins=2))) == [("a.b", 0, 2.5, 3.0, 0), ("a.b", 1, 3.0, 3.5, 1)]
     assert rows_of(preview(table, "id", rows=1).select("id", "row_no", "n_rows")) == [(1, 1, 2)]

@@ -46,7 +46,9 @@ def matrices(frame, by, columns, coefficient):
         values = {column: rows[column].to_numpy() for column in columns}
         for a, b in product(columns, columns):
             both = ~np.isnan(values[a] + values[b])
-            yield None if pd.isna(group) else group, a, b, int(both.sum()), coefficient(values[a][both], values[b][both])
+            yield None if pd.isna(group) else group, a, b, int(both.sum()), coefficient(
+                values[a][both], values[b][both]
+            )
 
 
 @pytest.fixture(scope="module")
@@ -68,7 +70,9 @@ def test_spearman_is_exact_when_a_dataset_is_split(spark, frame):
 @pytest.mark.parametrize("lane_chunks", [32, 3], ids=["one lane", "tiles of several digits"])
 def test_kendall_is_exact_when_a_dataset_is_split(spark, frame, exact_kendall, monkeypatch, lane_chunks):
     monkeypatch.setattr("tabloom.operators.correlation.kendall.LANE_CHUNKS", lane_chunks)
-    assert_same_rows(rows_of(kendall_matrix(spark.createDataFrame(frame), COLUMNS, "id", ["g"], chunk_rows=300)), exact_kendall)
+    assert_same_rows(
+        rows_of(kendall_matrix(spark.createDataFrame(frame), COLUMNS, "id", ["g"], chunk_rows=300)), exact_kendall
+    )
 
 
 def test_estimated_kendall_is_close_even_for_sparse_pairs(spark, frame, exact_kendall):

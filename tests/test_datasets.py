@@ -31,7 +31,9 @@ def test_processed_copies_are_kept_unless_forced(spark, data_dir, workspace):
     first = datasets.init_processed_store(spark, data_dir, workspace).toPandas()
     again = datasets.init_processed_store(spark, data_dir, workspace)
     assert first.recipe_created.any()
-    assert_same_rows(rows_of(again), frame_rows(first.replace({"status": {"copied": "kept"}}).assign(recipe_created=False)))
+    assert_same_rows(
+        rows_of(again), frame_rows(first.replace({"status": {"copied": "kept"}}).assign(recipe_created=False))
+    )
     forced = datasets.init_processed_store(spark, data_dir, workspace, force=True).toPandas()
     assert set(forced.status) == {"copied", "no_raw"}
     copies = Workspace(spark, workspace).table("processed_files").read().select("path", "content")
@@ -62,9 +64,13 @@ def test_published_files_read_back_as_the_observations_in_row_order(spark, data_
 
 
 def test_a_large_dataset_is_cut_into_ordered_files_that_each_have_the_header(spark, tmp_path):
-    lines = spark.range(1000).selectExpr("IF(id % 10 = 0, 'small', 'large') AS name", "id", "string(id) AS line").repartition(3)
+    lines = spark.range(1000).selectExpr(
+        "IF(id % 10 = 0, 'small', 'large') AS name", "id", "string(id) AS line"
+    ).repartition(3)
     headers = local_table(spark, [("small", "s"), ("large", "l")], "name STRING, line STRING")
-    arrange_files(lines, headers, ["name"], "id", rows_per_file=200).write.partitionBy("name").text(str(tmp_path / "out"))
+    arrange_files(
+        lines, headers, ["name"], "id", rows_per_file=200
+    ).write.partitionBy("name").text(str(tmp_path / "out"))
     files = list(csv_files(tmp_path / "out" / "name=large"))
     assert len(files) == 5 and all(file[0] == ["l"] for file in files)
     assert [int(line[0]) for file in files for line in file[1:]] == [number for number in range(1000) if number % 10]
@@ -78,7 +84,7 @@ def test_csv_round_trip_keeps_values_and_infers_types(spark, tmp_path):
 
 def test_a_collection_is_lined_up_by_name_and_not_by_position(spark, tmp_path):
     (tmp_path / "north 1").mkdir()
-    (tmp_path / "north 1" / "a.csv").write_text("﻿date,x,y\n2024/01/02,1,NA\n", "utf-8")
+    (tmp_path / "north 1" / "a.csv").write_text("\ufeffdate,x,y\n2024/01/02,1,NA\n", "utf-8")
     (tmp_path / "b.csv").write_text("y,memo,x\r\n2,7d,null\r\n")
     (tmp_path / "empty.csv").write_text("")
     table = read_csv_collection(spark, str(tmp_path)).selectExpr("right(path, 5)", "date", "x", "y", "memo")
@@ -87,10 +93,16 @@ def test_a_collection_is_lined_up_by_name_and_not_by_position(spark, tmp_path):
 
 def test_loose_files_become_input_tables(spark, tmp_path):
     (tmp_path / "loose" / "far north" / "a+b").mkdir(parents=True)
-    (tmp_path / "loose" / "far north" / "a+b.csv").write_text("date,typhoon_alert_flag,y\n2024-01-02,1,0.5\n2024-01-01,,0.7\n")
+    (tmp_path / "loose" / "far north" / "a+b.csv").write_text(
+        "date,typhoon_alert_flag,y\n2024-01-02,1,0.5\n2024-01-01,,0.7\n"
+    )
     (tmp_path / "loose" / "far north" / "a+b" / "cards.json").write_text('[{"model": "KNN"},\n {"model": "SVM"}]')
     folder, loose = str(tmp_path / "tables"), str(tmp_path / "loose")
-    assert rows_of(datasets.import_folder(spark, folder, loose, loose)) == [("csv_files", 1), ("observations", 2), ("run_cards", 2)]
+    assert rows_of(datasets.import_folder(spark, folder, loose, loose)) == [
+        ("csv_files", 1),
+        ("observations", 2),
+        ("run_cards", 2),
+    ]
     imported = read_table(spark, folder, "observations").select("row_id", "problem", "typhoon_alert_flag", "y")
     assert_same_rows(rows_of(imported), [(1, "a+b", 1, 0.5), (2, "a+b", None, 0.7)])
     assert sorted(readable_cards(folder)) == [(1, "a+b", {"model": "KNN"}), (2, "a+b", {"model": "SVM"})]

@@ -12,7 +12,9 @@ EVENT_NAMES = ["a", "b", "c", "select_model:X", "select_model:Y", "select_model:
 
 def test_the_tree_of_runs_equals_applying_events_one_by_one(spark):
     pick = random.Random(6)
-    ids = sorted({(pick.randrange(-3, 3) << 50) + (pick.randrange(3) << 30) + pick.randrange(1 << 18) for _ in range(4000)})
+    ids = sorted(
+        {(pick.randrange(-3, 3) << 50) + (pick.randrange(3) << 30) + pick.randrange(1 << 18) for _ in range(4000)}
+    )
     users = [None, "", "anonymous", *map(str, range(80))]
     events, expected = [], {}
     for event_id in ids:
@@ -32,7 +34,9 @@ def test_the_tree_of_runs_equals_applying_events_one_by_one(spark):
 
     log = local_table(spark, events, "event_id BIGINT, uid STRING, problem STRING, request STRING, event_name STRING")
     steps = [(str(number), expects) for number, expects in enumerate(STEPS)]
-    flows = local_table(spark, [("known", steps)], "problem STRING, steps ARRAY<STRUCT<step_id: STRING, expects: STRING>>")
+    flows = local_table(
+        spark, [("known", steps)], "problem STRING, steps ARRAY<STRUCT<step_id: STRING, expects: STRING>>"
+    )
     assert dict(rows_of(funnel.trails(log, flows).select("uid", "trail"))) == expected
     assert {len(trail) for trail in expected.values()} == set(range(7))
 

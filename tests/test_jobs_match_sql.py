@@ -10,7 +10,9 @@ from tests.support import assert_same_rows, rows_of, run_sql
 
 JOBS = all_jobs()
 STATED = sorted(
-    name for name in JOBS if files("tabloom.plans.sql").joinpath(f"{name}.sql").is_file() and not name.startswith("stream_")
+    name
+    for name in JOBS
+    if files("tabloom.plans.sql").joinpath(f"{name}.sql").is_file() and not name.startswith("stream_")
 )
 HAZARDS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "Exchange SinglePartition")
 

@@ -17,7 +17,9 @@ def frame():
     random, n = np.random.default_rng(5), 900
     a, b = random.normal(size=(2, n))
     rows = pd.DataFrame({"row_id": range(n), "a": a, "b": 50 + 10 * b, "kind": random.choice(["x", "y", None], n)})
-    return rows.assign(ring=(a**2 + b**2 > 1.4) * 1.0, side=(a + b > random.normal(0, 0.3, n)) * 1.0, wave=np.sin(2 * a) + b)
+    return rows.assign(
+        ring=(a**2 + b**2 > 1.4) * 1.0, side=(a + b > random.normal(0, 0.3, n)) * 1.0, wave=np.sin(2 * a) + b
+    )
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +64,9 @@ def test_names_resolve_by_task_and_mistakes_are_errors():
     assert resolve("KNeighborsClassifier", "classification", {"n_jobs": 4}).params["n_neighbors"] == 5
     assert resolve("CatBoost", "regression", {"iterations": 50, "depth": 2}).params["n_estimators"] == 50
     assert resolve("Voting", "regression", {"members": ["Ridge", {"model": "SVR"}]}).name == "Voting(Ridge-SVR)"
-    assert resolve_recorded("DecisionTree", "regression", {"max_depth": None, "ccp_alpha": 0}).params["max_depth"] is None
+    assert resolve_recorded(
+        "DecisionTree", "regression", {"max_depth": None, "ccp_alpha": 0}
+    ).params["max_depth"] is None
     mistakes = [("Ridge", "classification", {}), ("SVMClassifier", "regression", {}), ("Lasso", "regression", {"C": 1})]
     for request in [*mistakes, ("Voting", "regression", {}), ("Stacking", "classification", {"members": []})]:
         with pytest.raises(ValueError):
@@ -80,11 +84,16 @@ def test_scoring_aligns_a_table_with_the_training_columns(spark, table, frame):
     model = train(table, resolve("LinearRegression", "regression"), FEATURES, "wave")
     intercept, _, weight_b, weight_x = model.predictor.coefficients
     other = spark.createDataFrame([("x", 7, None, "kept")], "kind STRING, row_id INT, b DOUBLE, features STRING")
-    assert_same_rows(rows_of(model.transform(other)), [("x", 7, None, "kept", intercept + weight_b * frame.b.mean() + weight_x)])
+    assert_same_rows(
+        rows_of(model.transform(other)), [("x", 7, None, "kept", intercept + weight_b * frame.b.mean() + weight_x)]
+    )
 
 
 def test_kernels_learn_what_they_can_express(table):
-    for label, kernels in (("ring", [{"kernel": "rbf"}, {"kernel": "poly", "degree": 2}]), ("side", [{"kernel": "sigmoid"}])):
+    for label, kernels in (
+        ("ring", [{"kernel": "rbf"}, {"kernel": "poly", "degree": 2}]),
+        ("side", [{"kernel": "sigmoid"}]),
+    ):
         specs = [resolve("SVM", "classification", {**kernel, "n_landmarks": 64}) for kernel in kernels]
         for model in train_all(table.where("row_id < 700"), specs, FEATURES, label):
             scored = model.transform(table.where("row_id >= 700")).toPandas()
@@ -96,7 +105,9 @@ def test_the_linear_svm_reaches_the_minimum_of_the_hinge_objective(table, frame)
     x = ((frame[["a", "b"]] - fitted.centre) / fitted.spread).to_numpy()
 
     def objective(point):
-        return np.maximum(0, 1 - (2 * frame.side.to_numpy() - 1) * (point[0] + x @ point[1:])).sum() + point[1:] @ point[1:] / 2
+        return np.maximum(
+            0, 1 - (2 * frame.side.to_numpy() - 1) * (point[0] + x @ point[1:])
+        ).sum() + point[1:] @ point[1:] / 2
 
     nearby = fitted.coefficients + np.random.default_rng(0).normal(0, 0.1, (2000, 3))
     assert objective(np.array(fitted.coefficients)) <= 1.001 * min(map(objective, nearby))
@@ -104,8 +115,18 @@ def test_the_linear_svm_reaches_the_minimum_of_the_hinge_objective(table, frame)
 
 def test_an_ensemble_of_every_kind_of_member_survives_saving(spark, table, frame, workspace):
     small = {"n_estimators": 3}
-    members = ["LogisticRegression", "KNN", {"model": "SVM", "params": {"n_landmarks": 32}}, {"model": "LightGBM", "params": small}]
-    model = train(table.where("row_id < 700"), resolve("Voting", "classification", {"members": members, "voting": "hard"}), FEATURES, "ring")
+    members = [
+        "LogisticRegression",
+        "KNN",
+        {"model": "SVM", "params": {"n_landmarks": 32}},
+        {"model": "LightGBM", "params": small},
+    ]
+    model = train(
+        table.where("row_id < 700"),
+        resolve("Voting", "classification", {"members": members, "voting": "hard"}),
+        FEATURES,
+        "ring",
+    )
     with pytest.raises(FileNotFoundError):
         TrainedModel.load(spark, workspace)
     model.save(spark, workspace)

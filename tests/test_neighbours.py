@@ -23,7 +23,9 @@ def test_search_in_a_cell_is_exact_and_breaks_ties_by_key(seed, n, width, k):
     points, queries = (1000 + random.normal(size=(size, width)).round(1) for size in (n, 20))
     keys = random.permutation(n)
     query, point, _ = Search(k, 6, 1.0).run(queries, np.full(20, np.inf), points, keys)
-    assert [keys[point[query == i]].tolist() for i in range(20)] == [brute_force(row, points, keys, k) for row in queries]
+    assert [keys[point[query == i]].tolist() for i in range(20)] == [
+        brute_force(row, points, keys, k) for row in queries
+    ]
 
 
 def test_join_is_exact_across_cells_with_hot_points_outliers_and_tiny_datasets(spark, monkeypatch):
@@ -37,9 +39,13 @@ def test_join_is_exact_across_cells_with_hot_points_outliers_and_tiny_datasets(s
     keys = np.arange(3500)
     table = local_table(spark, zip(keys.tolist(), groups.tolist(), keys / 10, points.tolist()), SCHEMA)
 
-    found = nearest_neighbours(table.where("key >= 3000"), table.where("key < 3000"), 5, ["g"], decimals=6, cell_rows=60)
+    found = nearest_neighbours(
+        table.where("key >= 3000"), table.where("key < 3000"), 5, ["g"], decimals=6, cell_rows=60
+    )
     own = {group: (keys < 3000) & (groups == group) for group in set(groups)}
-    expected = {key: brute_force(points[key], points[own[groups[key]]], keys[own[groups[key]]], 5) for key in keys[3000:]}
+    expected = {
+        key: brute_force(points[key], points[own[groups[key]]], keys[own[groups[key]]], 5) for key in keys[3000:]
+    }
     assert dict(rows_of(found.selectExpr("key", "neighbours.key AS found"))) == expected
 
 

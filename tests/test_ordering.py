@@ -33,7 +33,9 @@ def test_scan_carries_values_across_ranges_that_have_none(spark, frame):
 
 
 def test_keys_at_finds_exact_ranks_and_null_outside_the_group(spark, frame):
-    found = in_order(spark.createDataFrame(frame), "key").keys_at({"first": "1", "middle": "n DIV 2", "beyond": "n + 1"})
+    found = in_order(spark.createDataFrame(frame), "key").keys_at(
+        {"first": "1", "middle": "n DIV 2", "beyond": "n + 1"}
+    )
     assert rows_of(found) == [(600, frame.key[0], frame.key[299], None)]
 
 
@@ -49,9 +51,13 @@ def test_text_keys_are_numbered_by_code_point_across_ranges(spark):
 
 
 def test_quantiles_interpolate_and_modes_take_the_smallest_tie(spark):
-    table = execution.local_table(spark, [(1.0, 2.0), (2.0, 1.0), (4.0, 2.0), (10.0, 1.0), (None, None)], "a DOUBLE, b DOUBLE")
+    table = execution.local_table(
+        spark, [(1.0, 2.0), (2.0, 1.0), (4.0, 2.0), (10.0, 1.0), (None, None)], "a DOUBLE, b DOUBLE"
+    )
     counts = value_counts(table, {"a": "a", "b": "b"})
-    assert_same_rows(rows_of(quantiles(counts, {"half": 0.5, "most": 0.9})), [("a", 3, 4, 8.2, 10), ("b", 1.5, 2, 2, 2)])
+    assert_same_rows(
+        rows_of(quantiles(counts, {"half": 0.5, "most": 0.9})), [("a", 3, 4, 8.2, 10), ("b", 1.5, 2, 2, 2)]
+    )
     assert dict(rows_of(modes(counts))) == {"a": 1.0, "b": 1.0}
 
 

@@ -39,10 +39,15 @@ def classification():
 @pytest.mark.parametrize(("job", "alpha"), [(pooled.fit_linear, 0.0), (pooled.fit_ridge, 1.0)])
 def test_least_squares_and_ridge_are_exact(spark, regression, job, alpha):
     intercept, weights = least_squares(regression.x, regression.y, alpha)
-    np.testing.assert_allclose(regression.run(spark, job).prediction, intercept + regression.unseen @ weights, atol=1e-9)
+    np.testing.assert_allclose(
+        regression.run(spark, job).prediction, intercept + regression.unseen @ weights, atol=1e-9
+    )
 
 
-@pytest.mark.parametrize(("job", "name", "alpha"), [(pooled.fit_lasso, "Lasso", 0.001), (pooled.fit_linear_nonnegative, "LinearRegression", 0)])
+@pytest.mark.parametrize(
+    ("job", "name", "alpha"),
+    [(pooled.fit_lasso, "Lasso", 0.001), (pooled.fit_linear_nonnegative, "LinearRegression", 0)],
+)
 def test_saved_sparse_models_are_optimal(spark, regression, workspace, job, name, alpha):
     result = regression.run(spark, job, workspace=workspace)
     intercept, *weights = TrainedModel.load(spark, Workspace(spark, workspace).model_path(name)).predictor.coefficients
@@ -55,7 +60,9 @@ def test_saved_sparse_models_are_optimal(spark, regression, workspace, job, name
 
 
 def test_logistic_regression_converges(spark, classification):
-    np.testing.assert_allclose(classification.run(spark, pooled.fit_logistic).score, sigmoid(classification.linear), atol=1e-8)
+    np.testing.assert_allclose(
+        classification.run(spark, pooled.fit_logistic).score, sigmoid(classification.linear), atol=1e-8
+    )
 
 
 @pytest.mark.parametrize(
@@ -97,7 +104,9 @@ def test_classifiers_score_unseen_rows(spark, classification, job, options, allo
     if job is pooled.train_voting_classifier:
         np.testing.assert_allclose(result.score, (sigmoid(classification.linear) + result.tree_score) / 2, atol=1e-8)
     if job is pooled.train_stacking_classifier:
-        assert_linear_in(result[["logistic_score", "tree_score"]].to_numpy(), np.log(result.score / (1 - result.score)).to_numpy())
+        assert_linear_in(
+            result[["logistic_score", "tree_score"]].to_numpy(), np.log(result.score / (1 - result.score)).to_numpy()
+        )
 
 
 def assert_linear_in(inputs, output):
@@ -109,7 +118,9 @@ def test_cross_validation_agrees_with_a_fit_on_all_rows(spark, regression, class
     folds = pooled.cross_validate_regression(spark, regression.folder).toPandas().sort_values("fold")
     x, y = design(regression.rows, regression.rows), regression.rows.y.to_numpy()
     intercept, weights = least_squares(x, y)
-    assert folds.n_test.tolist() == [len(part) for part in np.array_split(y, 5)] and set(folds.n_train + folds.n_test) == {len(y)}
+    assert folds.n_test.tolist() == [len(part) for part in np.array_split(y, 5)] and set(
+        folds.n_train + folds.n_test
+    ) == {len(y)}
     np.testing.assert_allclose(folds[["mean_r2", "sd_r2"]], [[folds.r2.mean(), folds.r2.std(ddof=0)]] * 5)
     assert 0 < r2(y, intercept + x @ weights) - folds.r2.mean() < 0.02
 
@@ -117,7 +128,11 @@ def test_cross_validation_agrees_with_a_fit_on_all_rows(spark, regression, class
     x, y = design(classification.rows, classification.rows), classification.rows.y.to_numpy()
     intercept, weights = logistic(x, y)
     predicted = intercept + x @ weights >= 0
-    whole = {"accuracy": (predicted == y).mean(), "f1": 2 * y[predicted].sum() / (y.sum() + predicted.sum()), "roc_auc": auc(y, x @ weights)}
+    whole = {
+        "accuracy": (predicted == y).mean(),
+        "f1": 2 * y[predicted].sum() / (y.sum() + predicted.sum()),
+        "roc_auc": auc(y, x @ weights),
+    }
     assert len(scores) == 15 and np.ptp(scores.n_positive) <= 1 and np.ptp(scores.n_test - scores.n_positive) <= 1
     np.testing.assert_allclose(scores.mean_score, scores.metric.map(whole), atol=0.01)
 

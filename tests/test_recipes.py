@@ -38,21 +38,30 @@ def random_step(pick: random.Random) -> dict:
 def test_random_recipes_give_what_replaying_them_step_by_step_gives(spark):
     numbers, pick = np.random.default_rng(2), random.Random(2)
     frame = pd.DataFrame({"row_id": range(2000), "problem": numbers.integers(0, 120, 2000).astype(str)})
-    frame = frame.assign(a=numbers.normal(1e3, 5, 2000).round(), b=numbers.integers(0, 3, 2000) / 10, flat=0.1, empty=np.nan)
+    frame = frame.assign(
+        a=numbers.normal(1e3, 5, 2000).round(), b=numbers.integers(0, 3, 2000) / 10, flat=0.1, empty=np.nan
+    )
     frame["holiday"] = numbers.choice(["x", "y", "Y"], 2000)
     columns = ["a", "b", "flat", "empty", "holiday"]
     frame[columns] = frame[columns].mask(numbers.random((2000, 5)) < 0.3)
     steps = {str(problem): [random_step(pick) for _ in range(pick.randrange(5))] for problem in range(115)}
 
     result = apply_recipes(spark.createDataFrame(frame), steps, columns, "problem", "row_id")
-    expected = pd.concat(replay(rows, steps.get(problem, []), columns[:4]) for problem, rows in frame.groupby("problem"))
+    expected = pd.concat(
+        replay(rows, steps.get(problem, []), columns[:4]) for problem, rows in frame.groupby("problem")
+    )
     assert_same_rows(rows_of(result.select(*expected.columns)), frame_rows(expected))
 
 
 def test_statistics_can_be_learned_on_some_rows_only(spark):
     table = local_table(spark, [(1, 1.0), (2, 3.0), (3, None), (4, 100.0)], "id INT, `odd.name` DOUBLE")
     steps = [{"type": "scale", "kind": "standard"}, {"type": "missing", "strategy": "mean"}]
-    assert sorted(rows_of(apply_recipe(table, steps, ["odd.name"], fit_where="id < 4"))) == [(1, -1), (2, 1), (3, 0), (4, 98)]
+    assert sorted(rows_of(apply_recipe(table, steps, ["odd.name"], fit_where="id < 4"))) == [
+        (1, -1),
+        (2, 1),
+        (3, 0),
+        (4, 98),
+    ]
 
 
 def test_one_hot_names_null_and_empty_text_and_keeps_a_given_vocabulary(spark):
@@ -68,7 +77,11 @@ def test_one_hot_names_null_and_empty_text_and_keeps_a_given_vocabulary(spark):
 
 def test_unknown_options_are_rejected(spark):
     table = local_table(spark, [(1.0,)], "x DOUBLE")
-    for attempt in (lambda: impute(table, ["x"], "nearest"), lambda: impute(table, ["x"], "ffill"), lambda: scale(table, ["x"], "robust")):
+    for attempt in (
+        lambda: impute(table, ["x"], "nearest"),
+        lambda: impute(table, ["x"], "ffill"),
+        lambda: scale(table, ["x"], "robust"),
+    ):
         with pytest.raises(ValueError):
             attempt()
 
@@ -87,11 +100,13 @@ def test_processed_table_is_built_on_demand_and_rebuilt_by_problem(spark, data_d
 
     steps = rows_of(recipes.revise_recipes(spark, data_dir, workspace))
     revised = {row[0]: row for row in rows_of(recipes.current_recipes(spark, data_dir, store))}
-    assert json.loads(revised[ODD_NAME][1])[0]["rules"] == [{"col": "rainfall_mm", "strategy": "constant", "value": 2.5}]
+    assert json.loads(revised[ODD_NAME][1])[0]["rules"] == [
+        {"col": "rainfall_mm", "strategy": "constant", "value": 2.5}
+    ]
     resets = {edit["problem"] for edit in records(data_dir, "recipe_edits") if edit["request"] == "reset"} - {None}
     assert resets and all(revised[problem][2:] == ([], []) for problem in resets)
     rejected = rows_of(store.table("rejected_edits").read())
-    assert (2, ODD_NAME, "scale", "Standard", "unknown kind of scaling") in rejected
+    assert (2, ODD_NAME, "scale", "Standard", "unknown scaling") in rejected
     assert_same_rows(rows_of(recipes.revise_recipes(spark, data_dir, workspace)), steps)
     assert_same_rows(rows_of(store.table("rejected_edits").read()), rejected)
 

@@ -22,7 +22,9 @@ from tests.support import assert_same_rows, rows_of, run_sql, sample_dir
 )
 def test_a_restart_neither_loses_nor_doubles_rows(spark, data_dir, tmp_path, workspace, job, source, statement):
     arriving, late_file = tmp_path / "arriving", Path(f"{source}.parquet") / "2.parquet"
-    shutil.copytree(data_dir, arriving, ignore=lambda folder, _: [late_file.name] if folder.endswith(late_file.parent.name) else [])
+    shutil.copytree(
+        data_dir, arriving, ignore=lambda folder, _: [late_file.name] if folder.endswith(late_file.parent.name) else []
+    )
     job(spark, str(arriving), workspace)
 
     # Without its commit record the first batch looks as if the job had stopped just after writing it.
@@ -38,4 +40,6 @@ def test_a_restart_neither_loses_nor_doubles_rows(spark, data_dir, tmp_path, wor
 
 def test_a_table_that_is_a_single_file_can_be_streamed(spark):
     folder = sample_dir("sf0.001")
-    assert_same_rows(rows_of(jobs.stream_latest_cards(spark, folder)), run_sql(folder, plain_sql("stream_latest_cards"))[1])
+    assert_same_rows(
+        rows_of(jobs.stream_latest_cards(spark, folder)), run_sql(folder, plain_sql("stream_latest_cards"))[1]
+    )

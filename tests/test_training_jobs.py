@@ -32,7 +32,9 @@ def test_every_regression_problem_gets_its_own_least_squares_model_and_one_card(
         truth, fitted = y[-tail:], intercept + x[-tail:] @ weights
         score = r2(truth, fitted) if np.ptp(truth) else None
         errors = np.abs(truth - fitted)
-        expected.append((problem, len(y), tail, score, errors.mean(), np.sqrt((errors**2).mean()), bool(score and score >= 0.5)))
+        expected.append(
+            (problem, len(y), tail, score, errors.mean(), np.sqrt((errors**2).mean()), bool(score and score >= 0.5))
+        )
     for _ in range(2):
         assert_same_rows(rows_of(training.train_evaluate_regression(spark, data_dir, workspace)), expected)
 
@@ -52,7 +54,9 @@ def test_every_classification_problem_with_both_classes_gets_a_converged_model(s
         x, tail = design(rows, rows), max(1, len(rows) // 5)
         intercept, weights = logistic(x, rows.y.to_numpy())
         y, score = rows.y.to_numpy()[-tail:], sigmoid(intercept + x[-tail:] @ weights)
-        gain, cut = max((y[score >= cut].sum() * (1 - y).sum() - (1 - y)[score >= cut].sum() * y.sum(), cut) for cut in score)
+        gain, cut = max(
+            (y[score >= cut].sum() * (1 - y).sum() - (1 - y)[score >= cut].sum() * y.sum(), cut) for cut in score
+        )
         accuracy = ((score >= (cut if gain > 0 else 2)) == y).mean()
         area = auc(y, score) if np.ptp(y) else None
         expected.append((problem, len(rows), tail, area, cut if gain > 0 else None, accuracy, bool(accuracy >= 0.7)))
@@ -83,8 +87,15 @@ def test_ridge_penalties_are_scored_as_by_refitting_every_fold(spark, data_dir):
 
 
 def test_retraining_restores_each_cards_recipe_features_and_parameters(spark, data_dir, workspace):
-    usable = [entry for entry in readable_cards(data_dir) if entry[2].get("model") == "LinearRegression" and "pipeline" in entry[2]]
-    newest = {problem: (entry_id, card) for entry_id, problem, card in sorted(usable, key=lambda entry: (entry[2].get("ts", 0), -entry[0]))}
+    usable = [
+        entry
+        for entry in readable_cards(data_dir)
+        if entry[2].get("model") == "LinearRegression" and "pipeline" in entry[2]
+    ]
+    newest = {
+        problem: (entry_id, card)
+        for entry_id, problem, card in sorted(usable, key=lambda entry: (entry[2].get("ts", 0), -entry[0]))
+    }
     steps = {problem: card["pipeline"] for problem, (_, card) in newest.items()}
     expected = []
     for problem, rows in processed(observations(data_dir), steps).dropna(subset="y").groupby("problem"):
@@ -94,7 +105,9 @@ def test_retraining_restores_each_cards_recipe_features_and_parameters(spark, da
             x, y = table.reindex(columns=card.get("features", [])).astype(float).fillna(0).to_numpy(), rows.y.to_numpy()
             with_intercept = card.get("params", {}).get("fit_intercept", True)
             intercept, weights = least_squares(x, y) if with_intercept else (0, np.linalg.lstsq(x, y)[0])
-            expected += [(row_id, problem, entry_id, *pair) for row_id, *pair in zip(rows.row_id, y, intercept + x @ weights)]
+            expected += [
+                (row_id, problem, entry_id, *pair) for row_id, *pair in zip(rows.row_id, y, intercept + x @ weights)
+            ]
     assert_same_rows(rows_of(training.retrain_from_card(spark, data_dir, workspace)), expected, tolerance=1e-7)
     assert recipes.recipe_steps(spark, data_dir, Workspace(spark, workspace), list(steps)) == steps
     with pytest.raises(LookupError, match="no card absent"):
@@ -102,8 +115,12 @@ def test_retraining_restores_each_cards_recipe_features_and_parameters(spark, da
 
 
 def test_a_requested_model_can_be_evaluated_later_and_retrained_from_its_card(spark, data_dir, workspace):
-    regression, classification = (labelled(data_dir, task).problem.mode()[0] for task in ("regression", "classification"))
-    recipes.save_feature_selection(spark, data_dir, workspace, classification, ["wind_speed_mps", "unknown"], ["holiday"])
+    regression, classification = (
+        labelled(data_dir, task).problem.mode()[0] for task in ("regression", "classification")
+    )
+    recipes.save_feature_selection(
+        spark, data_dir, workspace, classification, ["wind_speed_mps", "unknown"], ["holiday"]
+    )
     requests = [
         {"problem": regression, "model": "Ridge", "params": {"alpha": 5}},
         {"problem": regression, "model": "Lasso"},
@@ -118,6 +135,8 @@ def test_a_requested_model_can_be_evaluated_later_and_retrained_from_its_card(sp
     card = Workspace(spark, workspace).table("runs").read().where("model = 'DecisionTree'").first()
     refitted = training.retrain_from_card(spark, data_dir, workspace, classification, card.card_id)
     assert refitted.count() == result.n_rows["DecisionTree"]
-    assert training.evaluate_model(spark, data_dir, workspace, classification, "DecisionTree").first().score == card.score
+    assert training.evaluate_model(
+        spark, data_dir, workspace, classification, "DecisionTree"
+    ).first().score == card.score
     with pytest.raises(LookupError, match="no saved model"):
         training.evaluate_model(spark, data_dir, workspace, classification, "SVM")
