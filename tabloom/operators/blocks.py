@@ -20,7 +20,7 @@ from tabloom.operators.execution import collect_small
 from tabloom.session import task_count
 
 # The most partial results of one group that are ever merged in one place.
-FAN_IN = 64
+FAN_IN = 256
 
 Key = tuple
 Summarise = Callable[[Key, np.ndarray], np.ndarray]
@@ -62,9 +62,8 @@ def collect_summaries(
 ) -> dict[Key, np.ndarray]:
     """Like :func:`summarise_groups`, for model fitting: return the summaries by group key."""
     partials = _partials(df, values, by, summarise, merge)
-    if task_count(df.sparkSession) > FAN_IN:
-        partials = _merge_partials(partials, by, merge)
-    rows = collect_small(partials, "model summaries") if by else partials.collect()
+    few = fetch_if_small(partials) if task_count(df.sparkSession) <= FAN_IN else None
+    rows = collect_small(_merge_partials(partials, by, merge), "model summaries") if few is None else few.to_pylist()
     return _merged(((tuple(row[key] for key in by), unpack(row["summary"])) for row in rows), merge)
 
 

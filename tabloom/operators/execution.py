@@ -43,23 +43,27 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def fetch_if_small(df: DataFrame) -> pa.Table | None:
+    """Return a table that is within the limits on rows and bytes, or ``None`` without fetching the rest of it."""
+    head = df.limit(SMALL_TABLE_ROWS + 1).toArrow()
+    return head if head.num_rows <= SMALL_TABLE_ROWS and head.nbytes <= SMALL_TABLE_BYTES else None
+
+
 def lookup(df: DataFrame) -> DataFrame:
     """Compute the small side of a join now, and broadcast it only if its measured size allows.
 
     A larger table is checkpointed and left to a shuffle join, where adaptive execution splits hot keys.
     """
-    head = df.limit(SMALL_TABLE_ROWS + 1).toArrow()
-    if head.num_rows > SMALL_TABLE_ROWS or head.nbytes > SMALL_TABLE_BYTES:
-        return checkpoint(df)
-    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+    rows = fetch_if_small(df)
+    return checkpoint(df) if rows is None else F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
 def collect_small(df: DataFrame, what: str) -> list[dict[str, Any]]:
     """Fetch settings or model parameters, and refuse a table that is too large to be either."""
-    head = df.limit(SMALL_TABLE_ROWS + 1).toArrow()
-    if head.num_rows > SMALL_TABLE_ROWS:
-        raise ValueError(f"more than {SMALL_TABLE_ROWS} {what}; process them in several runs")
-    return head.to_pylist()
+    rows = fetch_if_small(df)
+    if rows is None:
+        raise ValueError(f"more than {SMALL_TABLE_ROWS} {what}, or too large ones; process them in several runs")
+    return rows.to_pylist()
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabloom.functions import calendar
 from tabloom.operators.columns import coerce_numeric
+from tabloom.operators.execution import lookup
 from tabloom.operators.indexes import (
     DEFAULT_PRESET,
     clipped,
@@ -65,7 +66,8 @@ def task_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = typed.select(
         "event_id", F.lower(F.regexp_replace(PROBLEM, r"(?U)\A\s+|(?<!\s)\s++\z", "")).alias("problem_key")
     )
-    matched = requests.join(read_problems(spark, data_dir), F.expr(f"problem_key = {PROBLEM}"), "left")
+    known = read_problems(spark, data_dir).select(PROBLEM, "region", "level", "task", "metric")
+    matched = requests.join(lookup(known), F.expr(f"problem_key = {PROBLEM}"), "left")
     return matched.selectExpr(
         "event_id", "problem_key", f"{PROBLEM} IS NOT NULL AS is_known", "region", "level", "task", "metric"
     )
@@ -80,16 +82,15 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     rainy_season = (F.col(f"rainy_{end}_{part}") for end in ("from", "to") for part in ("month", "day"))
     return (
         read_observations(spark, data_dir)
-        .join(regions, PROBLEM, "left")
-        .join(zones, "region", "left")
+        .join(lookup(regions.join(zones, "region")), PROBLEM, "left")
         .select(
             KEY,
             calendar.holiday_ratio(date).alias("holiday_ratio"),
             calendar.day_label(date).alias("day_label"),
             calendar.is_winter(date).alias("is_winter"),
-            calendar.storm_level(date, zones.storm_weight).alias("storm_level"),
+            calendar.storm_level(date, F.col("storm_weight")).alias("storm_level"),
             calendar.in_season(date, *rainy_season).alias("is_rainy_season"),
-            calendar.annual_wave(date, zones.temp_bias, zones.temp_amp, zones.temp_phase).alias("seasonal_temp"),
+            calendar.annual_wave(date, *map(F.col, ("temp_bias", "temp_amp", "temp_phase"))).alias("seasonal_temp"),
         )
     )
 
@@ -102,7 +103,7 @@ def weighted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         _without_gaps(spark, data_dir)
-        .join(presets, PROBLEM, "left")
+        .join(lookup(presets), PROBLEM, "left")
         .fillna({"preset": DEFAULT_PRESET})
         .withColumn("index_value", preset_index("preset", INDEX_PRESETS, INPUTS))
         .selectExpr(KEY, "preset", "index_value", "rint(index_value * 1000) / 1000 AS rounded_value")
@@ -112,7 +113,8 @@ def weighted_index(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def tag_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a local index per row that adds one term for each trait of its problem."""
-    rows = _without_gaps(spark, data_dir).join(read_problems(spark, data_dir).select(PROBLEM, "tags"), PROBLEM, "left")
+    tags = lookup(read_problems(spark, data_dir).select(PROBLEM, "tags"))
+    rows = _without_gaps(spark, data_dir).join(tags, PROBLEM, "left")
     return rows.select(
         KEY,
         tagged_sum("tags", dict.fromkeys(TAG_TERMS, "1")).alias("n_terms"),

@@ -6,7 +6,6 @@ model and scores with the reloaded copy, so what it returns is what a later user
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from typing import Any
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.operators.columns import coerce_numeric, pick, positions_in, selected_features
-from tabloom.operators.execution import checkpoint, collect_small, local_table
+from tabloom.operators.execution import checkpoint, collect_small, local_table, lookup
 from tabloom.operators.impute import blank_to_null
 from tabloom.operators.profile import column_summary
 from tabloom.operators.recipe_edits import list_steps, merge_edits, rejected_edits
@@ -94,7 +94,9 @@ def select_features(spark: SparkSession, data_dir: str, workspace: str | None =
         .select(PROBLEM, selected_features(FEATURES).alias("selected"))
         .withColumn("positions", positions_in("selected", MEASURES))
     )
-    rows = coerce_numeric(read_observations(spark, data_dir), NUMBERS).join(selections, PROBLEM, "left").withColumns(
+    rows = coerce_numeric(read_observations(spark, data_dir), NUMBERS).join(
+        lookup(selections), PROBLEM, "left"
+    ).withColumns(
         {
             "feature_names": F.coalesce("selected", everything),
             "positions": F.expr(f"coalesce(positions, sequence(0, {len(MEASURES) - 1}))"),

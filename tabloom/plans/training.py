@@ -17,7 +17,7 @@ from tabloom.models.validation import ridge_path
 from tabloom.operators.cards import find_card, newest_cards
 from tabloom.operators.columns import hot_indicators, selected_features
 from tabloom.operators.encode import dense_vocabularies
-from tabloom.operators.execution import checkpoint, collect_small, concurrently, local_table, union_all
+from tabloom.operators.execution import checkpoint, collect_small, concurrently, local_table, lookup, union_all
 from tabloom.plans import job
 from tabloom.plans.cards import all_cards
 from tabloom.plans.pooled import MODEL_FEATURES, MODEL_RECIPE
@@ -133,7 +133,7 @@ def retrain_from_card(
     runs = registry.train(labelled, requests, mean_fill=False)
     fitted = registry.predict(labelled, [run.request.name for run in runs])
     entries = local_table(spark, ((card[PROBLEM], card["entry_id"]) for card in cards), "problem STRING, entry_id LONG")
-    return fitted.join(entries, PROBLEM).select(KEY, PROBLEM, "entry_id", LABEL, "prediction")
+    return fitted.join(lookup(entries), PROBLEM).select(KEY, PROBLEM, "entry_id", LABEL, "prediction")
 
 
 @job

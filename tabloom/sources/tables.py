@@ -8,7 +8,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabloom.functions.scores import positive_score
 from tabloom.functions.sql import literal, named_expressions, number
