@@ -54,11 +54,15 @@ class ModelRegistry:
             outputs.append(model.transform(only_problems(rows, [problem])).withColumn("model", F.lit(name)))
         return union_all(outputs).select(*outputs[0].columns)
 
-    def evaluate(self, rows: DataFrame, task: str, models: Sequence[Name]) -> DataFrame:
-        """Measure saved models of one task on the last fifth of their problems' labelled rows."""
+    def predict_tails(self, rows: DataFrame, task: str, models: Sequence[Name]) -> DataFrame:
+        """Apply saved models of one task to the last fifth of their problems' labelled rows."""
         labelled = only_problems(rows, sorted({problem for problem, _ in models})).where(usable_label(task))
         _, tails = split_holdout(labelled, KEY, [PROBLEM])
-        results = evaluate(self.predict(tails, models), task, [PROBLEM, "model"])
+        return self.predict(tails, models)
+
+    def evaluate(self, rows: DataFrame, task: str, models: Sequence[Name]) -> DataFrame:
+        """Measure the result of :meth:`predict_tails` and test the pass mark."""
+        results = evaluate(self.predict_tails(rows, task, models), task, [PROBLEM, "model"])
         if task != REGRESSION:
             return results
         # A constant label cannot show whether a model has learned anything.

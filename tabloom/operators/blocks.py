@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabloom.functions.sql import names
-from tabloom.operators.execution import collect_small
+from tabloom.operators.execution import collect_small, fetch_if_small
 from tabloom.session import task_count
 
 # The most partial results of one group that are ever merged in one place.

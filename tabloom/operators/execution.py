@@ -96,14 +96,17 @@ def attach(df: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def spread(scan: DataFrame, key: str, n_rows: int | None = None) -> DataFrame:
-    """Share a scan with fewer splits than cores among them. A large table passes through unshuffled.
+    """Share a scan of a few small files among the cores. A large table passes through unshuffled.
 
     Where ``n_rows`` is known, no more cores are used than are worth a task.
     """
     tasks = scan.sparkSession.sparkContext.defaultParallelism
     if n_rows is not None:
         tasks = min(tasks, max(2, n_rows // MIN_TASK_ROWS))
-    return scan if scan.rdd.getNumPartitions() > tasks else scan.repartition(tasks, quoted(key))
+    splits = scan.rdd.getNumPartitions()
+    # Spark cuts even one file into a split per core, but only the splits that start a row group get any rows.
+    enough = splits > tasks or (splits == tasks and not 0 < len(scan.inputFiles()) < tasks)
+    return scan if enough else scan.repartition(tasks, quoted(key))
 
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -230,9 +230,10 @@ def cross_validate_regression(
     folds: int = 5,
     shuffle: bool = True,
     seed: int = DEFAULT_SEED,
+    problems: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Estimate a regression model's R² by cross-validation on the pooled rows."""
-    rows = pooled_rows(spark, data_dir, REGRESSION)
+    """Estimate a regression model's R² by cross-validation on all or some problems."""
+    rows = pooled_rows(spark, data_dir, REGRESSION, problems)
     scores = cross_validate(rows, resolve(model, REGRESSION), MODEL_FEATURES, ["r2"], folds, shuffle, seed)
     return scores.selectExpr("fold", "n_train", "n_test", "score AS r2", "mean_score AS mean_r2", "sd_score AS sd_r2")
 
@@ -246,9 +247,10 @@ def cross_validate_classification(
     folds: int = 5,
     shuffle: bool = True,
     seed: int = DEFAULT_SEED,
+    problems: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Estimate a classifier's accuracy, F1 and ROC area by stratified cross-validation on the pooled rows."""
-    rows = pooled_rows(spark, data_dir, CLASSIFICATION)
+    """Estimate a classifier's accuracy, F1 and ROC area by stratified cross-validation on all or some problems."""
+    rows = pooled_rows(spark, data_dir, CLASSIFICATION, problems)
     scores = cross_validate(rows, resolve(model, CLASSIFICATION), MODEL_FEATURES, metrics, folds, shuffle, seed)
     return scores.select("fold", "metric", "n_test", "n_positive", "score", "mean_score", "sd_score")
 
@@ -282,9 +284,9 @@ def compare_classifiers(
     return recorded.selectExpr("model", *sizes, "accuracy", "f1", "auc", "passed", rank)
 
 
-def pooled_rows(spark: SparkSession, data_dir: str, task: str) -> DataFrame:
+def pooled_rows(spark: SparkSession, data_dir: str, task: str, problems: Sequence[str] | None = None) -> DataFrame:
     """Return the key, the features and the label of every labelled observation of one task."""
-    return read_task_rows(spark, data_dir, task).where(usable_label(task)).select(KEY, *FEATURES, LABEL)
+    return read_task_rows(spark, data_dir, task, problems).where(usable_label(task)).select(KEY, *FEATURES, LABEL)
 
 
 def _train_and_reload(

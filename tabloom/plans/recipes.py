@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tabloom.operators.columns import coerce_numeric, pick, positions_in, selected_features
 from tabloom.operators.execution import checkpoint, collect_small, local_table, lookup
 from tabloom.operators.impute import blank_to_null
-from tabloom.operators.profile import column_summary
 from tabloom.operators.recipe_edits import list_steps, merge_edits, rejected_edits
 from tabloom.operators.recipes import Step, apply_recipes, parse_steps
 from tabloom.plans import job
@@ -79,12 +78,6 @@ def rebuild_processed(
     return only_problems(store.table("processed").read(), problems)
 
 
-@job
-def profile_processed(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
-    """Profile the processed table, building it if need be, to show which gaps each recipe has left."""
-    return column_summary(read_processed(spark, data_dir, Workspace(spark, workspace)).drop(KEY), by=[PROBLEM])
-
-
 @job
 def select_features(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Cut each problem's rows down to its saved feature selection, and split them into features and label."""

@@ -145,6 +145,20 @@ def evaluate_model(spark: SparkSession, data_dir: str, workspace: str, problem:
     return registry.evaluate(read_processed(spark, data_dir, store, [problem]), task, [(problem, model)])
 
 
+@job
+def holdout_outputs(spark: SparkSession, data_dir: str, workspace: str, problem: str, model: str) -> DataFrame:
+    """Return a saved model's answers on the last fifth of its problem's rows, laid out as ``model_outputs``.
+
+    Stored under that name, they are the input of every monitoring job: ROC curve, threshold search and the rest.
+    """
+    store = Workspace(spark, workspace)
+    registry = ModelRegistry(store)
+    task = registry.task_of(problem, model)
+    scored = registry.predict_tails(read_processed(spark, data_dir, store, [problem]), task, [(problem, model)])
+    case = [f"{KEY} AS case_id", "model", PROBLEM, f"'{task}' AS task", "localtimestamp() AS scored_at", LABEL]
+    return scored.selectExpr(*case, "score AS probability", "double(NULL) AS margin", "prediction")
+
+
 @job
 def select_ridge_by_cv(
     spark: SparkSession, data_dir: str, alphas: Sequence[float] = RIDGE_ALPHAS, folds: int = 5

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -19,11 +20,11 @@ class Files:
         """Tell whether the path exists and is a folder."""
         return self._system.isDirectory(self._path(path))
 
-    def matching(self, folder: str, pattern: str) -> list[str]:
-        """Return the paths under a folder that match a glob pattern, relative to it and sorted."""
+    def matching(self, folder: str, pattern: str) -> Iterator[str]:
+        """Yield the paths under a folder that match a glob pattern, relative to it and in descending order."""
         depth = pattern.count("/") + 1
-        found = self._system.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+        for status in reversed(self._system.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []):
+            yield "/".join(status.getPath().toString().split("/")[-depth:])
 
     def read_text(self, path: str) -> str:
         """Return the content of a small UTF-8 file."""

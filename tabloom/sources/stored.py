@@ -34,23 +34,22 @@ class Versions:
 
     def add(self, write: Callable[[str], Mapping[str, Any]]) -> None:
         """Let ``write`` fill a new folder, then publish it together with the facts that ``write`` returns."""
-        markers = self._markers()
-        number = int(markers[-1].partition("-")[0]) + 1 if markers else 1
+        number = int(next(self._markers(), "0").partition("-")[0]) + 1
         name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
         facts = write(f"{self.path}/{name}")
         self.files.create_text(f"{self.path}/{name}.json", json.dumps(facts))
 
     def newest_first(self) -> Iterator[tuple[str, dict[str, Any]]]:
         """Yield the folder and the facts of each completed write."""
-        for marker in reversed(self._markers()):
+        for marker in self._markers():
             yield f"{self.path}/{marker.removesuffix('.json')}", json.loads(
                 self.files.read_text(f"{self.path}/{marker}")
             )
 
     def __bool__(self) -> bool:
-        return bool(self._markers())
+        return any(self._markers())
 
-    def _markers(self) -> list[str]:
+    def _markers(self) -> Iterator[str]:
         return self.files.matching(self.path, "[0-9]*-*.json")
 
 
@@ -151,7 +150,7 @@ class StoredTable:
             rows = df.hint("rebalance", *self.partition_by) if self.partition_by and not arranged else df
             rows.write.format(self.file_format).options(**self.options).partitionBy(*self.partition_by).save(folder)
             pattern = "/".join(f"{column}=*" for column in self.partition_by)
-            partitions = self.versions.files.matching(folder, pattern) if pattern else []
+            partitions = sorted(self.versions.files.matching(folder, pattern)) if pattern else []
             return {"mode": mode, "partitions": partitions, "schema": df.schema.jsonValue()}
 
         self.versions.add(write)

@@ -41,11 +41,10 @@ def stream_tutorial_progress(
     stored_runs = store.table("live_runs")
 
     def positions(changed_spans: DataFrame) -> DataFrame:
-        changed = checkpoint(funnel.span_runs(changed_spans, flows))
-        stored_runs.upsert(changed)
-        touched = checkpoint(
-            stored_runs.read().join(lookup(changed.select(*funnel.USER).distinct()), list(funnel.USER), "semi")
-        )
+        changed = checkpoint(changed_spans)
+        stored_runs.upsert(funnel.span_runs(changed, flows))
+        users = lookup(changed.select(*funnel.USER).distinct())
+        touched = checkpoint(stored_runs.read().join(users, users.columns, "semi"))
         first, last = touched.agg(F.min("span"), F.max("span")).first()
         return funnel.progress(funnel.fold_runs(touched, first or 0, last or 0), flows).drop("done_ids")
 

@@ -10,7 +10,7 @@ from tabloom.operators.execution import local_table
 from tabloom.operators.impute import impute
 from tabloom.operators.recipes import apply_recipe, apply_recipes, parse_steps
 from tabloom.operators.scale import scale
-from tabloom.plans import recipes
+from tabloom.plans import profiling, recipes
 from tabloom.sources.tables import MEASURES
 from tabloom.sources.workspace import Workspace
 from tests.awkward import ODD_NAME
@@ -112,6 +112,11 @@ def test_processed_table_is_built_on_demand_and_rebuilt_by_problem(spark, data_d
 
     recipes.rebuild_processed(spark, data_dir, workspace, [ODD_NAME])
     expected.loc[expected.row_id == 12, "rainfall_mm"] = 2.5
-    gaps = recipes.profile_processed(spark, data_dir, workspace).select("problem", "column_name", "na_count").toPandas()
+    assert profiling.preview_rows(
+        spark, data_dir, processed_in=workspace
+    ).where("row_id = 12").first().rainfall_mm == 2.5
+    gaps = profiling.profile_processed(spark, data_dir, workspace).select(
+        "problem", "column_name", "na_count"
+    ).toPandas()
     gaps = gaps.pivot(index="problem", columns="column_name", values="na_count")[list(MEASURES)]
     assert (gaps == expected[list(MEASURES)].isna().groupby(expected.problem).sum()).all(axis=None)

@@ -5,7 +5,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tabloom.plans import recipes, training
+from tabloom.plans import monitoring, recipes, training
 from tabloom.sources.tables import MEASURES
 from tabloom.sources.workspace import Workspace
 from tests.step_by_step import processed
@@ -138,5 +138,8 @@ def test_a_requested_model_can_be_evaluated_later_and_retrained_from_its_card(sp
     assert training.evaluate_model(
         spark, data_dir, workspace, classification, "DecisionTree"
     ).first().score == card.score
+    outputs = training.holdout_outputs(spark, data_dir, workspace, regression, "Lasso")
+    outputs.write.parquet(f"{workspace}/model_outputs.parquet")
+    assert monitoring.regression_metrics(spark, workspace).first().r2 == pytest.approx(result.score["Lasso"])
     with pytest.raises(LookupError, match="no saved model"):
         training.evaluate_model(spark, data_dir, workspace, classification, "SVM")
