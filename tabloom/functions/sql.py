@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
@@ -18,6 +18,11 @@ def names(columns: Iterable[str]) -> list[str]:
     return [quoted(column) for column in columns]
 
 
+def partition_by(columns: Sequence[str]) -> str:
+    """Return the partitioning clause of a window, which is empty without columns."""
+    return f"PARTITION BY {', '.join(names(columns))}" if columns else ""
+
+
 def literal(value: str | float | bool | list | Row | None) -> str:
     """Return a Python value as a SQL literal. Floats stay doubles and keep every bit."""
     if isinstance(value, (list, Row)):

@@ -115,7 +115,7 @@ def positions_in(features: str, available: Sequence[str]) -> Column:
     return F.expr(f"filter({found}, position -> position >= 0)")
 
 
-def pick(df: DataFrame, values: Sequence[str], positions: str, output: str) -> DataFrame:
-    """Add the array of the SQL ``values`` at each row's own ``positions``: a projection that differs by dataset."""
-    picked = f"transform(array({array(values)}), row -> transform({quoted(positions)}, position -> row[position]))[0]"
-    return df.withColumn(output, F.expr(picked))
+def pick(columns: Sequence[str], positions: str) -> Column:
+    """Return the array of the columns at each row's own SQL ``positions``: a projection that differs by dataset."""
+    chosen = f"row -> transform({positions}, position -> row[position])"
+    return F.expr(f"transform(array({array(names(columns))}), {chosen})[0]")

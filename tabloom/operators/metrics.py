@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.scores import count_metric
-from tabloom.functions.sql import expressions, literal, names, number, quoted
+from tabloom.functions.sql import expressions, literal, names, number, partition_by, quoted
 from tabloom.operators.execution import attach
 
 DEFAULT_CUT = 0.5
@@ -89,21 +89,21 @@ def best_grid_thresholds(
         .groupBy(*names(by), F.expr(f"{reached} AS step"))
         .agg(*expressions(["count_if(positive) AS positives", "count_if(NOT positive) AS negatives"]))
     )
-    # Empty cuts give the same counts as the next occupied one above, so each run of them is stood for by its lowest.
-    with_end = f"array(struct(step, positives, negatives), struct({steps} AS step, 0L AS positives, 0L AS negatives))"
-    group = f"PARTITION BY {', '.join(names(by))}" if by else ""
+    falling = f"{partition_by(by)} ORDER BY step DESC"
     grid = (
-        counts.selectExpr(*names(by), f"inline({with_end})")
+        counts.groupBy(*names(by))
+        .agg(F.expr("map_from_entries(collect_list(struct(step, struct(positives, negatives)))) AS occupied"))
+        .selectExpr("*", f"explode(sequence(-1, {last})) AS step")
+        .selectExpr("*", *(f"coalesce(occupied[step].{side}, 0) AS {side}" for side in ("positives", "negatives")))
         .selectExpr(
             *names(by),
-            f"coalesce(lead(step) OVER ({group} ORDER BY step DESC) + 1, least(step, 0)) AS step",
-            f"sum(positives) OVER ({group} ORDER BY step DESC) AS tp",
-            f"sum(negatives) OVER ({group} ORDER BY step DESC) AS fp",
-            f"sum(positives) OVER ({group}) AS all_positives",
-            f"sum(negatives) OVER ({group}) AS all_negatives",
+            "step",
+            f"sum(positives) OVER ({falling}) AS tp",
+            f"sum(negatives) OVER ({falling}) AS fp",
+            f"sum(positives) OVER ({partition_by(by)}) - sum(positives) OVER ({falling}) AS fn",
+            f"sum(negatives) OVER ({partition_by(by)}) - sum(negatives) OVER ({falling}) AS tn",
         )
-        .where(f"step BETWEEN 0 AND {last}")
-        .selectExpr("*", "all_positives - tp AS fn", "all_negatives - fp AS tn")
+        .where("step >= 0")
     )
     values = F.create_map(*(part for metric in metrics for part in (F.lit(metric), count_metric(metric))))
     best = [f"max_by({cut('step')}, struct(value, -step)) AS best_threshold", "max(value) AS best_score"]

@@ -8,7 +8,6 @@ touches. Neither table is broadcast.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from tabloom.functions.sql import literal, names
 from tabloom.operators.blocks import keyed_schema, matrix
 from tabloom.operators.execution import checkpoint, lookup
-from tabloom.operators.neighbours.cells import build_walls, cells_within, with_home_cell
+from tabloom.operators.neighbours.cells import Walls, build_walls, cells_within, with_home_cell
 from tabloom.operators.neighbours.search import Search
 from tabloom.operators.ordering import top_rows
 from tabloom.session import task_count
@@ -50,41 +49,45 @@ def nearest_neighbours(
     a ``label``. ``neighbours`` lists squared ``distance``, ``key`` and ``label``, nearest first and ties by lower
     key. Distances are compared to ``decimals`` places if that is given. The search is exact with ``reach`` 1.
     """
-    search = Search(int(k), decimals, reach)
     root = f"xxhash64(to_json(struct({', '.join(names(by))}))) AS root"
-    # Of any number of rows at one point only the first k can be neighbours, so a hot point never crowds a cell.
-    # A point is told by 128 bits of hash, which sort many times faster than its array.
-    points = known.selectExpr(root, "key", "double(label) AS label", "features")
-    identity = {f"_hash_{seed}": F.expr(f"xxhash64({seed}, root, features)") for seed in range(2)}
-    points = checkpoint(
-        top_rows(points.withColumns(identity), "key", k, list(identity), "_copy").select(*points.columns)
-    )
+    points = checkpoint(_first_copies(known.selectExpr(root, "key", "double(label) AS label", "features"), k))
     cell_rows = max(int(cell_rows), points.count() // MAX_CELLS)
+    search, lane_size = Search(int(k), decimals, reach), max(1, cell_rows // ROWS_PER_QUERY)
     walls = build_walls(points, cell_rows)
-    search_cells = partial(_search_cells, search=search, lane_size=max(1, cell_rows // ROWS_PER_QUERY))
     points = with_home_cell(points, walls)
     asking = with_home_cell(queries.selectExpr(root, "key", "features", "double('inf') AS radius"), walls)
-
-    if not walls:
-        answers = search_cells(asking, points, ["key"])
+    if walls:
+        answers = _search_across_walls(asking, checkpoint(points), walls, search, lane_size)
     else:
-        points = checkpoint(points)
-        at_home = checkpoint(search_cells(asking, points, ["key", "root", "cell", "features"]))
-        radius = f"coalesce(get(neighbours, {k - 1}).distance, double('inf'))"
-        ball = F.expr(f"(radius * (1 + 1e-12) + {literal(search.slack)}) * {literal(reach**2)}")
-        crossing = (
-            at_home.selectExpr("key", "root", "cell AS home", "features", f"{radius} AS radius")
-            .withColumn("cell", F.explode_outer(cells_within(queries.sparkSession, walls, ball)))
-            .where("cell != home")
-        )
-        found = at_home.select("key", "neighbours").unionByName(search_cells(crossing, points, ["key"]))
-        best = top_rows(
-            found.selectExpr("key", "explode(neighbours) AS near"), "near.distance, near.key", k, ["key"], "place"
-        )
-        answers = best.groupBy("key").agg(F.expr("sort_array(collect_list(near)) AS neighbours"))
+        answers = _search_cells(asking, points, ["key"], search, lane_size)
     return queries.join(answers, "key", "left").withColumn("neighbours", F.expr("coalesce(neighbours, array())"))
 
 
+def _first_copies(points: DataFrame, k: int) -> DataFrame:
+    """Keep the first ``k`` rows at each point. No others can be neighbours, so a hot point never crowds a cell."""
+    # A point is told by 128 bits of hash, which sort many times faster than its array.
+    identity = {f"_hash_{seed}": F.expr(f"xxhash64({seed}, root, features)") for seed in range(2)}
+    return top_rows(points.withColumns(identity), "key", k, list(identity), "_copy").select(*points.columns)
+
+
+def _search_across_walls(
+    queries: DataFrame, points: DataFrame, walls: Walls, search: Search, lane_size: int
+) -> DataFrame:
+    """Search each query's own cell, then the others that lie within the distance found there, and keep the best."""
+    at_home = checkpoint(_search_cells(queries, points, ["key", "root", "cell", "features"], search, lane_size))
+    radius = f"coalesce(get(neighbours, {search.k - 1}).distance, double('inf'))"
+    ball = F.expr(f"(radius * (1 + 1e-12) + {literal(search.slack)}) * {literal(search.reach**2)}")
+    crossing = (
+        at_home.selectExpr("key", "root", "cell AS home", "features", f"{radius} AS radius")
+        .withColumn("cell", F.explode_outer(cells_within(queries.sparkSession, walls, ball)))
+        .where("cell != home")
+    )
+    found = at_home.select("key", "neighbours").unionByName(_search_cells(crossing, points, ["key"], search, lane_size))
+    candidates = found.selectExpr("key", "explode(neighbours) AS near")
+    best = top_rows(candidates, "near.distance, near.key", search.k, ["key"], "place")
+    return best.groupBy("key").agg(F.expr("sort_array(collect_list(near)) AS neighbours"))
+
+
 def _search_cells(
     queries: DataFrame, points: DataFrame, keep: Sequence[str], search: Search, lane_size: int
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tabloom.functions.sql import array, expressions, literal, named_expressions, names, quoted
+from tabloom.functions.sql import array, expressions, literal, named_expressions, names, partition_by, quoted
 from tabloom.operators.execution import checkpoint, lookup
 from tabloom.session import task_count
 
@@ -128,7 +128,7 @@ class Ordered:
     @property
     def _per_group(self) -> str:
         """The window over a group's ranges. Without groups, all ranges of the table make up the one group."""
-        return f"PARTITION BY {', '.join(names(self.by)) or '_range IS NULL'}"
+        return partition_by(self.by) or "PARTITION BY _range IS NULL"
 
 
 def range_count(df: DataFrame) -> int:
@@ -170,6 +170,5 @@ def in_random_order(df: DataFrame, order: str, by: Sequence[str] = ()) -> Ordere
 
 def top_rows(df: DataFrame, order: str, count: int, by: Sequence[str], number: str) -> DataFrame:
     """Keep and number each group's first ``count`` rows. Spark cuts every task's share down before the shuffle."""
-    groups = f"PARTITION BY {', '.join(names(by))}" if by else ""
-    ranked = df.withColumn(number, F.expr(f"row_number() OVER ({groups} ORDER BY {order})"))
+    ranked = df.withColumn(number, F.expr(f"row_number() OVER ({partition_by(by)} ORDER BY {order})"))
     return ranked.where(f"{quoted(number)} <= {int(count)}")

@@ -22,7 +22,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.functions.sql import quoted
+from tabloom.functions.sql import named_expressions, quoted
 from tabloom.operators.columns import CATEGORY, INDICATOR_SUFFIX, NUMBER, coerce_numeric, columns_of_kind
 from tabloom.operators.encode import indicator_name
 from tabloom.operators.execution import checkpoint
@@ -86,10 +86,10 @@ def _replay(
             if len(chain.operations) < len(operations):
                 encoded.append(chain)
 
-    learned_first = {chain.column for chain in chains if chain.operations} - {
-        chain.column for chain in chains if chain.uses(*CARRIES)
-    }
-    df = coerce_numeric(df, [column for column in numeric if column not in learned_first])
+    # Fills and scalings make doubles of their columns themselves, and doing it twice would bloat the generated code.
+    carried = {chain.column for chain in chains if chain.uses(*CARRIES)}
+    changed = {chain.column for chain in chains if chain.operations}
+    df = coerce_numeric(df, [column for column in numeric if column in carried or column not in changed])
     while any(chain.operations for chain in chains):
         carries, chains = _take_leading(chains, carries=True)
         learned, chains = _take_leading(chains, carries=False)
@@ -97,16 +97,17 @@ def _replay(
             df = _carry(df, carries, by, order_by, reread=bool(learned))
         if learned:
             df = apply_fitted(df, fit_chains(df, learned, by, fit_where))
+    return _encode(df, encoded, by)
 
-    for column in dict.fromkeys(chain.column for chain in encoded):
-        chosen = rows_of([chain for chain in encoded if chain.column == column], by)
-        df = df.withColumns(
-            {
-                column: F.expr(f"IF({chosen}, NULL, {quoted(column)})"),
-                column + INDICATOR_SUFFIX: F.expr(f"IF({chosen}, {indicator_name(column)}, NULL)"),
-            }
-        )
-    return df
+
+def _encode(df: DataFrame, chains: Sequence[Chain], by: Sequence[str]) -> DataFrame:
+    """Replace the chains' columns by the name of each row's true indicator."""
+    changes = {}
+    for column in dict.fromkeys(chain.column for chain in chains):
+        chosen = rows_of([chain for chain in chains if chain.column == column], by)
+        changes[column] = f"IF({chosen}, NULL, {quoted(column)})"
+        changes[column + INDICATOR_SUFFIX] = f"IF({chosen}, {indicator_name(column)}, NULL)"
+    return df.withColumns(named_expressions(changes))
 
 
 def _operations(step: Step, column: str, numeric: bool) -> Iterator[Operation]:

@@ -140,14 +140,18 @@ def _summarise(df: DataFrame, chains: Sequence[Chain], by: Sequence[str], where:
 
 
 def _fold_operation(state: DataFrame, step: str) -> DataFrame:
-    """Update every column's statistics and learned transform by its next operation, if it has one."""
+    """Update every column's statistics and learned transform by its next operation, if it has one.
+
+    Each operation is a fill with ``_value`` followed by the scaling ``(x - _centre) / _unit``, one of which does
+    nothing. A fill merges the column with ``_gaps`` equal values.
+    """
     choices = {
         "_value": f"""CASE {step}.name WHEN 'mean' THEN _mean WHEN 'median' THEN _median
                       WHEN 'mode' THEN coalesce(_mode, 0D) WHEN 'constant' THEN {step}.number END""",
         "_text": f"coalesce(_text, CASE {step}.name WHEN 'mode' THEN _text_mode WHEN 'constant' THEN {step}.text END)",
         "_centre": f"CASE {step}.name WHEN 'standard' THEN _mean WHEN 'minmax' THEN _low ELSE 0D END",
         "_unit": f"""CASE WHEN _low = _high THEN 1D
-                     WHEN {step}.name = 'standard' THEN sqrt(try_divide(_squares, _count))
+                     WHEN {step}.name = 'standard' AND _squares > 0 THEN sqrt(_squares / _count)
                      WHEN {step}.name = 'minmax' THEN _high - _low ELSE 1D END""",
     }
     added = "IF(_value IS NULL, 0D, _gaps)"

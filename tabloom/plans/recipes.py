@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabloom.functions.sql import literal_array
 from tabloom.operators.columns import coerce_numeric, pick, positions_in, selected_features
 from tabloom.operators.execution import checkpoint, collect_small, local_table, lookup
 from tabloom.operators.impute import blank_to_null
@@ -81,23 +82,18 @@ def rebuild_processed(
 @job
 def select_features(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Cut each problem's rows down to its saved feature selection, and split them into features and label."""
-    everything = F.array(*map(F.lit, FEATURES))
     selections = (
         current_recipes(spark, data_dir, Workspace(spark, workspace))
         .select(PROBLEM, selected_features(FEATURES).alias("selected"))
         .withColumn("positions", positions_in("selected", MEASURES))
     )
-    rows = coerce_numeric(read_observations(spark, data_dir), NUMBERS).join(
-        lookup(selections), PROBLEM, "left"
-    ).withColumns(
-        {
-            "feature_names": F.coalesce("selected", everything),
-            "positions": F.expr(f"coalesce(positions, sequence(0, {len(MEASURES) - 1}))"),
-        }
-    )
     holiday = "IF(array_contains(feature_names, 'holiday'), holiday, NULL) AS holiday"
-    return pick(rows, MEASURES, "positions", "numbers").selectExpr(
-        KEY, PROBLEM, "feature_names", "numbers", holiday, LABEL
+    return (
+        coerce_numeric(read_observations(spark, data_dir), NUMBERS)
+        .join(lookup(selections), PROBLEM, "left")
+        .withColumn("feature_names", F.expr(f"coalesce(selected, {literal_array(FEATURES)})"))
+        .withColumn("numbers", pick(MEASURES, f"coalesce(positions, sequence(0, {len(MEASURES) - 1}))"))
+        .selectExpr(KEY, PROBLEM, "feature_names", "numbers", holiday, LABEL)
     )
 
 
@@ -125,25 +121,24 @@ def save_recipes(spark: SparkSession, data_dir: str, store: Workspace, recipes:
 
 def write_processed(raw: DataFrame, recipes: Mapping[str, Sequence[Step]], store: Workspace) -> None:
     """Replay recipes on some observations and replace those problems in the processed table."""
-    processed = apply_recipes(
-        blank_to_null(raw.select(KEY, PROBLEM, *FEATURES, LABEL), ["holiday"]), recipes, FEATURES, PROBLEM, KEY
-    )
+    rows = coerce_numeric(blank_to_null(raw.select(KEY, PROBLEM, *FEATURES, LABEL), ["holiday"]), [LABEL])
+    processed = apply_recipes(rows, recipes, FEATURES, PROBLEM, KEY)
     if "holiday_indicator" not in processed.columns:
         processed = processed.withColumn("holiday_indicator", F.expr("string(NULL)"))
-    store.table("processed").replace_partitions(coerce_numeric(processed, [LABEL]).select(*PROCESSED_COLUMNS))
+    store.table("processed").replace_partitions(processed.select(*PROCESSED_COLUMNS), note=dict(recipes))
 
 
 def read_processed(
     spark: SparkSession, data_dir: str, store: Workspace, problems: Sequence[str] | None = None
 ) -> DataFrame:
-    """Return the processed rows of some or all problems, first building those that have none."""
-    table, unbuilt = store.table("processed"), problems
-    if table.exists():
-        wanted = read_observations(spark, data_dir, problems).select(PROBLEM).distinct()
-        absent = wanted.join(only_problems(table.read(), problems).select(PROBLEM).distinct(), PROBLEM, "anti")
-        unbuilt = [row[PROBLEM] for row in collect_small(absent, "problems")]
-    if unbuilt or not table.exists():
-        write_processed(
-            read_observations(spark, data_dir, unbuilt), recipe_steps(spark, data_dir, store, unbuilt), store
-        )
+    """Return the processed rows of some or all problems, first building those that are absent or have a new recipe."""
+    table, recipes = store.table("processed"), recipe_steps(spark, data_dir, store, problems)
+    rows = read_observations(spark, data_dir, problems)
+    if not table.exists():
+        write_processed(rows, recipes, store)
+    else:
+        built_with = {problem: used.get(problem, []) for (problem,), used in table.notes().items()}
+        wanted = (row[PROBLEM] for row in collect_small(rows.select(PROBLEM).distinct(), "problems"))
+        if due := {name: recipes.get(name, []) for name in wanted if built_with.get(name) != recipes.get(name, [])}:
+            write_processed(only_problems(rows, list(due)), due, store)
     return only_problems(table.read(), problems)

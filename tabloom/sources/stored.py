@@ -11,6 +11,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from tabloom.sources.files import Files, literal_path
 # After this many upserts or appends, the next one rewrites the table, so that a read never merges more.
 MAX_PENDING_WRITES = 16
 
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Versions:
     """The completed writes under one path."""
@@ -81,12 +84,13 @@ class StoredTable:
         """Make ``df`` the whole table."""
         self._write(df, "replace")
 
-    def replace_partitions(self, df: DataFrame, arranged: bool = False) -> None:
+    def replace_partitions(self, df: DataFrame, arranged: bool = False, note: Any = None) -> None:
         """Replace the partitions that occur in ``df`` and keep the others.
 
-        Rows are rebalanced into files of even size, unless the caller has ``arranged`` them.
+        Rows are rebalanced into files of even size, unless the caller has ``arranged`` them. The ``note``, any JSON
+        value, is kept with the partitions; see :meth:`notes`.
         """
-        self._write(df, "partitions", arranged)
+        self._write(df, "partitions", arranged, note)
 
     def upsert(self, df: DataFrame) -> None:
         """Insert rows, or replace those with the same key. Only the given rows are written."""
@@ -125,6 +129,15 @@ class StoredTable:
             return [folder for folder, _, _ in self._live()]
         return [f"{folder}/{partition}" for folder, _, partitions in self._live() for partition in partitions]
 
+    def notes(self) -> dict[tuple[str, ...], Any]:
+        """Return the note that each current partition was written with, by the partition's values."""
+
+        def values(partition: str) -> tuple[str, ...]:
+            names_in_path = (part.partition("=")[2] for part in partition.split("/"))
+            return tuple("" if name == _EMPTY_PARTITION else unquote(name) for name in names_in_path)
+
+        return {values(partition): facts["note"] for _, facts, partitions in self._live() for partition in partitions}
+
     def _live(self) -> Iterator[tuple[str, dict[str, Any], list[str]]]:
         """Yield, newest first, the writes that still count and their partitions that no later write replaced."""
         replaced: set[str] = set()
@@ -145,13 +158,13 @@ class StoredTable:
         restored = {column: F.expr(f"coalesce({quoted(column)}, '')") for column in self.partition_by}
         return reader.load([literal_path(path) for path in paths]).withColumns(restored).select(*names(schema.names))
 
-    def _write(self, df: DataFrame, mode: str, arranged: bool = False) -> None:
+    def _write(self, df: DataFrame, mode: str, arranged: bool = False, note: Any = None) -> None:
         def write(folder: str) -> dict[str, Any]:
             rows = df.hint("rebalance", *self.partition_by) if self.partition_by and not arranged else df
             rows.write.format(self.file_format).options(**self.options).partitionBy(*self.partition_by).save(folder)
             pattern = "/".join(f"{column}=*" for column in self.partition_by)
             partitions = sorted(self.versions.files.matching(folder, pattern)) if pattern else []
-            return {"mode": mode, "partitions": partitions, "schema": df.schema.jsonValue()}
+            return {"mode": mode, "partitions": partitions, "schema": df.schema.jsonValue(), "note": note}
 
         self.versions.add(write)
 

@@ -15,12 +15,15 @@ from tabloom.sources.stored import StoredTable
 _DATASET = ("region", "problem")
 
 TABLES: dict[str, dict[str, Any]] = {
+    # CSV uploads: their typed lines, the lines set aside, and the working copies of whole files.
     "readings": {"partition_by": _DATASET, "key": ["path"]},
     "quarantined_lines": {"key": ["path"]},
     "processed_files": {"partition_by": _DATASET},
+    # Published datasets. The files are CSV, written as text because each dataset has a header of its own.
     "published": {"partition_by": _DATASET, "file_format": "text"},
     "published_processed": {"partition_by": _DATASET, "file_format": "text"},
     "manifest": {"key": ["problem"], "file_format": "json"},
+    # Recipes, prepared observations, and what was learned in preparing them.
     "recipes": {"key": ["problem"]},
     "rejected_edits": {"key": ["edit_id"]},
     "processed": {"partition_by": ["problem"]},
@@ -29,15 +32,18 @@ TABLES: dict[str, dict[str, Any]] = {
     "site_vocabulary": {},
     "holdout_statistics": {},
     "holdout_vocabulary": {},
+    # Models, their predictions and their run cards.
     "linear_models": {"key": ["problem", "model"]},
     "label_report": {"key": ["problem"]},
     "predictions": {"partition_by": ["problem", "model"]},
     "runs": {"partition_by": ["problem"], "key": ["problem", "digest"]},
     "quarantined_cards": {"key": ["entry_id"]},
     "card_export": {"partition_by": ["dataset"], "file_format": "csv", "options": {**CSV_OPTIONS, "multiLine": True}},
+    # Tutorials.
     "progress": {"key": ["uid", "problem"]},
     "unknown_problems": {},
-    "live_runs": {"key": ["uid", "problem", "span"]},
+    # Tables that streams keep up to date.
+    "live_spans": {"key": ["uid", "problem", "span"]},
     "live_progress": {"key": ["uid", "problem"]},
     "live_missing_rates": {"key": ["problem", "month_start", "column_name"]},
     "live_confusion": {"key": ["problem", "model", "scored_on"]},

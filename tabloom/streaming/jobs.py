@@ -38,7 +38,7 @@ def stream_tutorial_progress(
     """
     store = Workspace(spark, workspace)
     flows = funnel.compile_flows(problem_flows(spark, data_dir))
-    stored_runs = store.table("live_runs")
+    stored_runs = store.table("live_spans")
 
     def positions(changed_spans: DataFrame) -> DataFrame:
         changed = checkpoint(changed_spans)

@@ -53,6 +53,17 @@ def test_random_recipes_give_what_replaying_them_step_by_step_gives(spark):
     assert_same_rows(rows_of(result.select(*expected.columns)), frame_rows(expected))
 
 
+def test_a_long_recipe_needs_no_more_passes_than_a_short_one(spark):
+    table = local_table(spark, [(1.0,), (3.0,), (None,), (11.0,)], "x DOUBLE")
+    steps = [{"type": "scale", "kind": "standard"}, {"type": "missing"}, {"type": "scale", "kind": "minmax"}]
+    jobs = []
+    for repeats in (1, 6):
+        spark.sparkContext.setJobGroup(f"recipe-{repeats}", "count the passes")
+        assert_same_rows(rows_of(apply_recipe(table, steps * repeats, ["x"])), [(0.0,), (0.2,), (0.4,), (1.0,)])
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"recipe-{repeats}")))
+    assert jobs[1] <= jobs[0] + 1
+
+
 def test_statistics_can_be_learned_on_some_rows_only(spark):
     table = local_table(spark, [(1, 1.0), (2, 3.0), (3, None), (4, 100.0)], "id INT, `odd.name` DOUBLE")
     steps = [{"type": "scale", "kind": "standard"}, {"type": "missing", "strategy": "mean"}]
@@ -91,7 +102,7 @@ def test_unreadable_recipes_have_no_steps(text):
     assert parse_steps(text) == []
 
 
-def test_processed_table_is_built_on_demand_and_rebuilt_by_problem(spark, data_dir, workspace):
+def test_processed_table_is_built_on_demand_and_follows_revised_recipes(spark, data_dir, workspace):
     store = Workspace(spark, workspace)
     stored = {row["problem"]: parse_steps(row["steps_json"]) for row in records(data_dir, "recipes")}
     assert recipes.rebuild_processed(spark, data_dir, workspace, [ODD_NAME]).count() == 13
@@ -110,8 +121,7 @@ def test_processed_table_is_built_on_demand_and_rebuilt_by_problem(spark, data_d
     assert_same_rows(rows_of(recipes.revise_recipes(spark, data_dir, workspace)), steps)
     assert_same_rows(rows_of(store.table("rejected_edits").read()), rejected)
 
-    recipes.rebuild_processed(spark, data_dir, workspace, [ODD_NAME])
-    expected.loc[expected.row_id == 12, "rainfall_mm"] = 2.5
+    expected = processed(observations(data_dir), {problem: parse_steps(row[1]) for problem, row in revised.items()})
     assert profiling.preview_rows(
         spark, data_dir, processed_in=workspace
     ).where("row_id = 12").first().rainfall_mm == 2.5
