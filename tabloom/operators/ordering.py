@@ -127,8 +127,11 @@ class Ordered:
 
     @property
     def _per_group(self) -> str:
-        """The window over a group's ranges. Without groups, all ranges of the table make up the one group."""
-        return partition_by(self.by) or "PARTITION BY _range IS NULL"
+        """The window over a group's ranges, one row each.
+
+        Without groups that is one small partition by design, and naming a key for it keeps Spark from warning.
+        """
+        return partition_by(self.by) or "PARTITION BY hash(_range) % 1"
 
 
 def range_count(df: DataFrame) -> int:

@@ -6,11 +6,11 @@ import csv
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.functions.parsing import parse_date, parse_number, parse_text
-from tabloom.functions.sql import literal, names
+from tabloom.functions.parsing import parse_date, parse_integer, parse_number, parse_text
+from tabloom.functions.sql import array, literal, names
 from tabloom.operators.execution import checkpoint, collect_small, join_groups, lookup, union_all
 from tabloom.operators.ordering import in_order
 from tabloom.session import task_count
@@ -62,14 +62,16 @@ def read_csv_collection(spark: SparkSession, paths: str | Sequence[str]) -> Data
 
 
 def infer_types(text: DataFrame) -> DataFrame:
-    """Null the spellings of a missing value, and make a column a double or a date if all its values are one."""
-    parsers = (parse_text, parse_number, parse_date)
-    counts = text.agg(*(F.array(*(F.count(parse(column)) for parse in parsers)) for column in text.columns)).first()
-    chosen = [
-        parse_number if numbers == present else parse_date if dates == present else parse_text
-        for present, numbers, dates in counts
-    ]
-    return text.select(*(parse(column).alias(column) for parse, column in zip(chosen, text.columns)))
+    """Null the spellings of a missing value, and give each column the first type that all its other values have."""
+    parsers = (parse_integer, parse_number, parse_date, parse_text)
+    cells = text.selectExpr(f"posexplode({array(names(text.columns))}) AS (place, field)").where("field IS NOT NULL")
+    counts = dict(cells.groupBy("place").agg(F.array(*(F.count(parse("field")) for parse in parsers))).collect())
+
+    def typed(place: int, column: str) -> Column:
+        parsed = counts.get(place, [0])
+        return (parsers[parsed.index(parsed[-1])] if parsed[-1] else parse_number)(column).alias(column)
+
+    return text.select(*(typed(place, column) for place, column in enumerate(text.columns)))
 
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
