@@ -66,7 +66,7 @@ class Objective:
         self._step[free] = -np.linalg.solve(hessian[free, free], gradient[free])
         self._value, self._promised = value, -gradient @ self._step
         self.coefficients = self.coefficients + self._step
-        return self._promised <= tolerance * value
+        return self._promised <= tolerance * max(value, self.c)
 
 
 def minimise(

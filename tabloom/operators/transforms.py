@@ -124,8 +124,10 @@ def _summarise(df: DataFrame, chains: Sequence[Chain], by: Sequence[str], where:
         values = {chain.column: quoted(chain.column) if of_text else number(chain.column) for chain in users}
         return (df.where(f"({where}) AND {rows_of(users, by)}"), values) if users else None
 
-    datasets = df.groupBy(*names(by)).count()
     blank = [f"{'string' if name == '_text_mode' else 'double'}(NULL) AS {name}" for name in _STATISTICS]
+    # Datasets are listed by a pass of their own only if no statistic is going to mention all of them.
+    all_measured = where == "true" and all(chain.dataset is None and chain.uses("mean", *SCALINGS) for chain in chains)
+    datasets = df.groupBy(*names(by)).count().where(literal(not all_measured))
     parts = [datasets.selectExpr(*names(by), f"explode({literal_array(columns)}) AS column_name", *blank)]
     if source := needed(["mean", *SCALINGS]):
         parts.append(aggregate_cells(*source, [f"{value} AS {name}" for name, value in _MOMENTS.items()], by))

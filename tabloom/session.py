@@ -13,8 +13,12 @@ START_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every column expression costs more than planning the query.
+    # Jobs run many short, wide queries. Call sites for every expression, formatted plans after every stage, a class
+    # loader per session and a small cache of generated code would each cost more than planning them.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 # Settings that change no result, and that jobs give to any session that has no value of its own for them.
