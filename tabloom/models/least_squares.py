@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tabloom.operators.blocks import Key, collect_summaries
+from tabloom.operators.blocks import Key, collect_summaries, summarise_groups
 
 # Variation below this share of a column's size is floating-point noise.
 NOISE = 1e-12
@@ -86,11 +86,17 @@ class Factor:
 
 def factors(df: DataFrame, values: str, by: Sequence[str] = (), prepare: Prepare = as_given) -> dict[Key, Factor]:
     """Return each group's factor. ``prepare`` turns a block of the SQL array ``values`` into features and label."""
+    triangles = collect_summaries(df, values, by, lambda key, rows: _triangle(key, prepare(key, rows)), _stacked)
+    return {key: Factor(triangle) for key, triangle in triangles.items()}
 
-    def summarise(key: Key, rows: np.ndarray) -> np.ndarray:
-        return np.linalg.qr(np.column_stack([np.ones(len(rows)), prepare(key, rows)]), mode="r")
 
-    return {key: Factor(triangle) for key, triangle in collect_summaries(df, values, by, summarise, _stacked).items()}
+def factor_table(df: DataFrame, values: str, by: Sequence[str]) -> DataFrame:
+    """Like :func:`factors`, but leave each group's triangle in the ``summary`` column of a table."""
+    return summarise_groups(df, values, by, _triangle, _stacked)
+
+
+def _triangle(_: Key, rows: np.ndarray) -> np.ndarray:
+    return np.linalg.qr(np.column_stack([np.ones(len(rows)), rows]), mode="r")
 
 
 def _stacked(upper: np.ndarray, lower: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tabloom.functions.sql import array, expressions, literal, named_expressions, names, partition_by, quoted
-from tabloom.operators.execution import checkpoint, lookup
+from tabloom.operators.execution import checkpoint, fetch_if_small, lookup
 from tabloom.session import task_count
 
 RANGES_PER_TASK = 4
@@ -95,7 +95,7 @@ class Ordered:
         A rank is a SQL expression of ``n`` and the group's columns that counts from 1; one outside the group gives
         null. A row stands for ``weight`` equal ones. Only the ranges that hold a wanted rank are shuffled and sorted.
         """
-        targets = (
+        targets = lookup(
             self._ranges([f"sum({weight}) AS _size"])
             .selectExpr(
                 "*",
@@ -106,9 +106,13 @@ class Ordered:
             .where("exists(_ranks, rank -> least(greatest(rank, 1), n) - _before BETWEEN 1 AND _size)")
             .selectExpr(f"{self._cell} AS _cell", "n", "_before", "_ranks")
         )
+        # Groups tend to have their targets in the same few ranges, and a test on those is far cheaper than the join.
+        ranges = fetch_if_small(targets.select("_cell._range"))
+        nearby = f"_range IN ({', '.join(map(str, ranges[0].unique()))})" if ranges else "true"
         candidates = (
-            self.rows.selectExpr(*names(self.by), "_order", f"{weight} AS _weight", f"{self._cell} AS _cell")
-            .join(lookup(targets), "_cell")
+            self.rows.where(nearby)
+            .selectExpr(*names(self.by), "_order", f"{weight} AS _weight", f"{self._cell} AS _cell")
+            .join(targets, "_cell")
             .withColumn("_last", F.expr("_before + sum(_weight) OVER (PARTITION BY _cell ORDER BY _order)"))
         )
         picks = [
