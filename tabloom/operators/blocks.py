@@ -92,10 +92,8 @@ def _merge_partials(partials: DataFrame, by: Sequence[str], merge: Merge) -> Dat
     lanes = task_count(partials.sparkSession)
     while lanes > 1:
         lanes = -(-lanes // FAN_IN)
-        routed = partials.withColumn(
-            "_lane", F.expr(f"spark_partition_id() % {lanes}")
-        ).repartition(*names(by), "_lane")
-        partials = _reduce_per_task(routed, by, stored, merge)
+        routed = partials.withColumn("_lane", F.expr(f"spark_partition_id() % {lanes}"))
+        partials = _reduce_per_task(routed.repartition(*names(by), "_lane"), by, stored, merge)
     return partials
 
 

@@ -88,8 +88,11 @@ def with_home_cell(df: DataFrame, walls: Walls) -> DataFrame:
 
 
 def build_walls(known: DataFrame, cell_rows: int) -> Walls:
-    """Split cells, pass by pass and each in a task of its own, until none holds much more than ``cell_rows`` rows."""
-    splits = _SPLIT_SCHEMA.empty_table()
+    """Split cells, pass by pass and each in a task of its own, until none holds much more than ``cell_rows`` rows.
+
+    There are about two walls per ``cell_rows`` known rows, which is all that is collected.
+    """
+    splits, schema = _SPLIT_SCHEMA.empty_table(), from_arrow_schema(_SPLIT_SCHEMA)
     while True:
         placed = with_home_cell(known, Walls.of(splits))
         crowded = lookup(placed.groupBy("cell").agg(F.expr("count(*) AS size")).where(f"size > {cell_rows}"))
@@ -97,9 +100,7 @@ def build_walls(known: DataFrame, cell_rows: int) -> Walls:
             return Walls.of(splits)
         wanted = f"{SAMPLE_ROWS_PER_PART} * least(2 * size / {cell_rows}, {MAX_PARTS})"
         sample = placed.join(crowded, "cell").where(f"pmod(xxhash64(key, cell), size) < {wanted}")
-        added = sample.groupBy("cell").applyInArrow(
-            lambda rows: _split_cell(rows, cell_rows), from_arrow_schema(_SPLIT_SCHEMA)
-        ).toArrow()
+        added = sample.groupBy("cell").applyInArrow(lambda rows: _split_cell(rows, cell_rows), schema).toArrow()
         splits = pa.concat_tables([splits, added])
         if (added["larger_side"].to_numpy() <= cell_rows).all():
             return Walls.of(splits)

@@ -64,9 +64,8 @@ def merge_edits(recipes: DataFrame, edits: DataFrame, numeric_columns: Sequence[
 
 def list_steps(merged: DataFrame) -> DataFrame:
     """Return one row per step of some merged recipes."""
-    return merged.selectExpr(
-        "problem", "edit_ids", "posexplode(from_json(steps_json, 'ARRAY<STRING>')) AS (position, text)"
-    ).selectExpr("*", f"from_json(text, '{_STEP}') AS step").selectExpr(
+    steps = merged.selectExpr("*", "posexplode(from_json(steps_json, 'ARRAY<STRING>')) AS (position, text)")
+    return steps.selectExpr("*", f"from_json(text, '{_STEP}') AS step").selectExpr(
         "problem",
         "position + 1 AS step_no",
         "step.type AS step_type",

@@ -81,9 +81,8 @@ def fit_lasso(spark: SparkSession, data_dir: str, workspace: str | None = None,
 @job
 def fit_logistic(spark: SparkSession, data_dir: str, workspace: str | None = None, c: float = 1.0) -> DataFrame:
     """Train an L2-penalised logistic regression and score the held-out rows."""
-    return _holdout_outputs(
-        spark, data_dir, workspace, resolve("LogisticRegression", CLASSIFICATION, {"C": c})
-    ).drop("prediction")
+    spec = resolve("LogisticRegression", CLASSIFICATION, {"C": c})
+    return _holdout_outputs(spark, data_dir, workspace, spec).drop("prediction")
 
 
 @job
@@ -178,9 +177,8 @@ def train_voting_classifier(
     voting: str = "soft",
 ) -> DataFrame:
     """Train a voting ensemble of classifiers, and return its score beside each member's on the held-out rows."""
-    return _ensemble_outputs(
-        spark, data_dir, workspace, resolve("Voting", CLASSIFICATION, {"members": members, "voting": voting})
-    )
+    spec = resolve("Voting", CLASSIFICATION, {"members": members, "voting": voting})
+    return _ensemble_outputs(spark, data_dir, workspace, spec)
 
 
 @job
@@ -191,7 +189,8 @@ def train_voting_regressor(
     members: Sequence[str] = ("LinearRegression", "RandomForest"),
 ) -> DataFrame:
     """Train an averaging ensemble of regressors, and return its held-out predictions beside each member's."""
-    return _ensemble_outputs(spark, data_dir, workspace, resolve("Voting", REGRESSION, {"members": members}))
+    spec = resolve("Voting", REGRESSION, {"members": members})
+    return _ensemble_outputs(spark, data_dir, workspace, spec)
 
 
 @job
@@ -203,9 +202,8 @@ def train_stacking_classifier(
     final: str = "LogisticRegression",
 ) -> DataFrame:
     """Train a classifier on its members' out-of-fold scores, and return all their scores on the held-out rows."""
-    return _ensemble_outputs(
-        spark, data_dir, workspace, resolve("Stacking", CLASSIFICATION, {"members": members, "final": final})
-    )
+    spec = resolve("Stacking", CLASSIFICATION, {"members": members, "final": final})
+    return _ensemble_outputs(spark, data_dir, workspace, spec)
 
 
 @job
@@ -217,9 +215,8 @@ def train_stacking_regressor(
     final: str = "LinearRegression",
 ) -> DataFrame:
     """Train a regressor on its members' out-of-fold predictions, and return its held-out ones beside theirs."""
-    return _ensemble_outputs(
-        spark, data_dir, workspace, resolve("Stacking", REGRESSION, {"members": members, "final": final})
-    )
+    spec = resolve("Stacking", REGRESSION, {"members": members, "final": final})
+    return _ensemble_outputs(spark, data_dir, workspace, spec)
 
 
 @job

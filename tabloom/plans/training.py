@@ -18,6 +18,7 @@ from tabloom.operators.cards import find_card, newest_cards
 from tabloom.operators.columns import hot_indicators, selected_features
 from tabloom.operators.encode import dense_vocabularies
 from tabloom.operators.execution import checkpoint, collect_small, concurrently, local_table, lookup, union_all
+from tabloom.operators.recipes import Step
 from tabloom.plans import job
 from tabloom.plans.cards import all_cards
 from tabloom.plans.pooled import MODEL_FEATURES, MODEL_RECIPE
@@ -100,7 +101,11 @@ def train_requested_model(
         raise LookupError(f"there are no observations of {', '.join(sorted(absent))}")
 
     recipes = recipe_steps(spark, data_dir, store, problems)
-    possible = [Request(name, spec, features[name], recipes.get(name, ())) for name, spec in wanted if name in features]
+    possible = [
+        Request(problem, spec, features[problem], _with_encoding(recipes.get(problem, []), features[problem]))
+        for problem, spec in wanted
+        if problem in features
+    ]
     features_list = "from_json(features, 'ARRAY<STRING>') AS features"
     results = _train_and_record(store, rows, possible, listed, (REGRESSION, CLASSIFICATION))
     return results.selectExpr(PROBLEM, "model", "task", "params", features_list, "n_rows", "metric", "score", "passed")
@@ -238,3 +243,9 @@ def _training_features(processed: DataFrame, recipes: DataFrame) -> dict[str, li
             name for column in selected for name in (row["indicator_names"] if column == "holiday" else [column])
         ]
     return features
+
+
+def _with_encoding(recipe: Sequence[Step], features: Sequence[str]) -> list[Step]:
+    """Spell out the encoding that training does by itself, so that a card's recipe yields all the card's features."""
+    encoding = {"type": "onehot", "columns": ["holiday"]}
+    return list(recipe) if encoding in recipe or set(features) <= set(FEATURES) else [*recipe, encoding]

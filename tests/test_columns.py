@@ -38,9 +38,8 @@ def test_literals_survive_any_text_and_any_double(spark):
 
 
 def test_class_score_takes_the_top_probability_beyond_two_classes(spark):
-    assert tuple(
-        spark.range(1).select(class_score(F.lit([0.9, 0.1])), class_score(F.lit([0.5, 0.2, 0.3]))).first()
-    ) == (0.1, 0.5)
+    scores = spark.range(1).select(class_score(F.lit([0.9, 0.1])), class_score(F.lit([0.5, 0.2, 0.3])))
+    assert rows_of(scores) == [(0.1, 0.5)]
 
 
 def test_a_table_without_groups_can_be_profiled(spark):

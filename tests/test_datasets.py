@@ -64,13 +64,10 @@ def test_published_files_read_back_as_the_observations_in_row_order(spark, data_
 
 
 def test_a_large_dataset_is_cut_into_ordered_files_that_each_have_the_header(spark, tmp_path):
-    lines = spark.range(1000).selectExpr(
-        "IF(id % 10 = 0, 'small', 'large') AS name", "id", "string(id) AS line"
-    ).repartition(3)
+    lines = spark.range(1000).selectExpr("IF(id % 10 = 0, 'small', 'large') AS name", "id", "string(id) AS line")
     headers = local_table(spark, [("small", "s"), ("large", "l")], "name STRING, line STRING")
-    arrange_files(
-        lines, headers, ["name"], "id", rows_per_file=200
-    ).write.partitionBy("name").text(str(tmp_path / "out"))
+    arranged = arrange_files(lines.repartition(3), headers, ["name"], "id", rows_per_file=200)
+    arranged.write.partitionBy("name").text(str(tmp_path / "out"))
     files = list(csv_files(tmp_path / "out" / "name=large"))
     assert len(files) == 5 and all(file[0] == ["l"] for file in files)
     assert [int(line[0]) for file in files for line in file[1:]] == [number for number in range(1000) if number % 10]

@@ -64,9 +64,8 @@ def test_names_resolve_by_task_and_mistakes_are_errors():
     assert resolve("KNeighborsClassifier", "classification", {"n_jobs": 4}).params["n_neighbors"] == 5
     assert resolve("CatBoost", "regression", {"iterations": 50, "depth": 2}).params["n_estimators"] == 50
     assert resolve("Voting", "regression", {"members": ["Ridge", {"model": "SVR"}]}).name == "Voting(Ridge-SVR)"
-    assert resolve_recorded(
-        "DecisionTree", "regression", {"max_depth": None, "ccp_alpha": 0}
-    ).params["max_depth"] is None
+    recorded = resolve_recorded("DecisionTree", "regression", {"max_depth": None, "ccp_alpha": 0})
+    assert recorded.params["max_depth"] is None
     mistakes = [("Ridge", "classification", {}), ("SVMClassifier", "regression", {}), ("Lasso", "regression", {"C": 1})]
     for request in [*mistakes, ("Voting", "regression", {}), ("Stacking", "classification", {"members": []})]:
         with pytest.raises(ValueError):
@@ -105,9 +104,8 @@ def test_the_linear_svm_reaches_the_minimum_of_the_hinge_objective(table, frame)
     x = ((frame[["a", "b"]] - fitted.centre) / fitted.spread).to_numpy()
 
     def objective(point):
-        return np.maximum(
-            0, 1 - (2 * frame.side.to_numpy() - 1) * (point[0] + x @ point[1:])
-        ).sum() + point[1:] @ point[1:] / 2
+        margins = (2 * frame.side.to_numpy() - 1) * (point[0] + x @ point[1:])
+        return np.maximum(0, 1 - margins).sum() + point[1:] @ point[1:] / 2
 
     nearby = fitted.coefficients + np.random.default_rng(0).normal(0, 0.1, (2000, 3))
     assert objective(np.array(fitted.coefficients)) <= 1.001 * min(map(objective, nearby))

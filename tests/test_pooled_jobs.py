@@ -118,9 +118,8 @@ def test_cross_validation_agrees_with_a_fit_on_all_rows(spark, regression, class
     folds = pooled.cross_validate_regression(spark, regression.folder).toPandas().sort_values("fold")
     x, y = design(regression.rows, regression.rows), regression.rows.y.to_numpy()
     intercept, weights = least_squares(x, y)
-    assert folds.n_test.tolist() == [len(part) for part in np.array_split(y, 5)] and set(
-        folds.n_train + folds.n_test
-    ) == {len(y)}
+    assert folds.n_test.tolist() == [len(part) for part in np.array_split(y, 5)]
+    assert set(folds.n_train + folds.n_test) == {len(y)}
     np.testing.assert_allclose(folds[["mean_r2", "sd_r2"]], [[folds.r2.mean(), folds.r2.std(ddof=0)]] * 5)
     assert 0 < r2(y, intercept + x @ weights) - folds.r2.mean() < 0.02
 

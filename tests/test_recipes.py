@@ -122,11 +122,8 @@ def test_processed_table_is_built_on_demand_and_follows_revised_recipes(spark, d
     assert_same_rows(rows_of(store.table("rejected_edits").read()), rejected)
 
     expected = processed(observations(data_dir), {problem: parse_steps(row[1]) for problem, row in revised.items()})
-    assert profiling.preview_rows(
-        spark, data_dir, processed_in=workspace
-    ).where("row_id = 12").first().rainfall_mm == 2.5
-    gaps = profiling.profile_processed(spark, data_dir, workspace).select(
-        "problem", "column_name", "na_count"
-    ).toPandas()
+    first_rows = profiling.preview_rows(spark, data_dir, processed_in=workspace)
+    assert first_rows.where("row_id = 12").first().rainfall_mm == 2.5
+    gaps = profiling.profile_processed(spark, data_dir, workspace).toPandas()
     gaps = gaps.pivot(index="problem", columns="column_name", values="na_count")[list(MEASURES)]
     assert (gaps == expected[list(MEASURES)].isna().groupby(expected.problem).sum()).all(axis=None)

@@ -76,13 +76,8 @@ def test_sketched_distinct_counts_are_close(spark, data_dir):
 def test_sketched_medians_are_central_and_are_what_was_written(spark, data_dir, workspace):
     report = rows_of(preparation.approx_median_fill(spark, data_dir, workspace))
     before = dict(list(observations(data_dir).groupby("problem")))
-    after = dict(
-        list(
-            Workspace(
-                spark, workspace
-            ).table("median_filled").read().toPandas().sort_values("row_id").groupby("problem")
-        )
-    )
+    written = Workspace(spark, workspace).table("median_filled").read().toPandas()
+    after = dict(list(written.sort_values("row_id").groupby("problem")))
     assert len(report) == len(MEASURES) * len(before)
     for problem, column, n, fill, n_filled in report:
         values = before[problem][column]

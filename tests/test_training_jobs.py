@@ -133,11 +133,11 @@ def test_a_requested_model_can_be_evaluated_later_and_retrained_from_its_card(sp
     assert json.loads(result.params["Ridge"])["alpha"] == 5
 
     card = Workspace(spark, workspace).table("runs").read().where("model = 'DecisionTree'").first()
+    assert {"type": "onehot", "columns": ["holiday"]} in json.loads(card.recipe)
     refitted = training.retrain_from_card(spark, data_dir, workspace, classification, card.card_id)
     assert refitted.count() == result.n_rows["DecisionTree"]
-    assert training.evaluate_model(
-        spark, data_dir, workspace, classification, "DecisionTree"
-    ).first().score == card.score
+    evaluation = training.evaluate_model(spark, data_dir, workspace, classification, "DecisionTree")
+    assert evaluation.first().score == card.score
     outputs = training.holdout_outputs(spark, data_dir, workspace, regression, "Lasso")
     outputs.write.parquet(f"{workspace}/model_outputs.parquet")
     assert monitoring.regression_metrics(spark, workspace).first().r2 == pytest.approx(result.score["Lasso"])
