@@ -13,6 +13,7 @@ from tabloom.operators.splits import DEFAULT_SEED
 from tabloom.sources.tables import CLASSIFICATION, REGRESSION
 
 DEFAULT_MODELS = {REGRESSION: "LinearRegression", CLASSIFICATION: "LogisticRegression"}
+ENSEMBLES = ("Voting", "Stacking")
 LEAST_SQUARES_PENALTIES = {"LinearRegression": None, "Ridge": "l2", "Lasso": "l1"}
 
 # Other names of models and parameters. A model's name may also end in "Classifier" or "Regressor".
@@ -72,7 +73,7 @@ def resolve(name: str, task: str, params: Mapping[str, Any] | None = None) -> Mo
     if unknown := sorted(set(given) - set(defaults)):
         raise ValueError(f"{family} has no parameter {', '.join(unknown)}: expected some of {', '.join(defaults)}")
     settled = {**defaults, **given}
-    if "members" in settled:
+    if family in ENSEMBLES:
         name = f"{family}({'-'.join(member.name for member in _members(settled, task))})"
     return ModelSpec(name, family, task, settled)
 

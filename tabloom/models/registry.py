@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from itertools import zip_longest
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tabloom.functions.sql import named_expressions
 from tabloom.models.linear_table import MODEL_SCHEMA, apply_linear_models, fit_linear_models
 from tabloom.models.runs import Request, Run
-from tabloom.models.trained import TrainedModel, train
+from tabloom.models.trained import NothingToLearn, TrainedModel, train
 from tabloom.models.validation import evaluate
 from tabloom.operators.execution import collect_small, concurrently, local_table, lookup, union_all
 from tabloom.operators.splits import split_holdout
@@ -19,6 +20,8 @@ from tabloom.sources.stored import Versions
 from tabloom.sources.tables import FEATURES, KEY, PROBLEM, REGRESSION, only_problems, usable_label
 from tabloom.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 Name = tuple[str, str]
 
 
@@ -32,7 +35,8 @@ class ModelRegistry:
     def train(self, rows: DataFrame, requests: Sequence[Request], mean_fill: bool = True) -> list[Run]:
         """Train and save the models, replacing any of the same name.
 
-        Without ``mean_fill``, linear models take a gap in a feature for 0.
+        A problem with nothing to learn from gets no run and does not hold up the others. Without ``mean_fill``,
+        linear models take a gap in a feature for 0.
         """
         queues: dict[str, list[Request]] = {}
         for request in requests:
@@ -42,7 +46,10 @@ class ModelRegistry:
         for turn in zip_longest(*queues.values()):
             runs += self._train_together(rows, [request for request in turn if request], mean_fill)
         others = [request for request in requests if not request.spec.is_linear]
-        return runs + concurrently(self.spark, lambda request: self._train_alone(rows, request), others)
+        runs += filter(None, concurrently(self.spark, lambda request: self._train_alone(rows, request), others))
+        for problem, name in sorted({request.name for request in requests} - {run.request.name for run in runs}):
+            log.warning("%s was not trained for %r, which lacks features, labelled rows or a class", name, problem)
+        return runs
 
     def predict(self, rows: DataFrame, models: Sequence[Name]) -> DataFrame:
         """Apply each saved model to its problem's rows, adding ``model``, ``score`` and ``prediction``."""
@@ -83,8 +90,11 @@ class ModelRegistry:
         sizes = {row[PROBLEM]: row["n_rows"] for row in collect_small(models.select(PROBLEM, "n_rows"), "models")}
         return [Run(request, sizes[request.problem]) for request in requests if request.problem in sizes]
 
-    def _train_alone(self, rows: DataFrame, request: Request) -> Run:
-        model = train(only_problems(rows, [request.problem]), request.spec, request.features)
+    def _train_alone(self, rows: DataFrame, request: Request) -> Run | None:
+        try:
+            model = train(only_problems(rows, [request.problem]), request.spec, request.features)
+        except NothingToLearn:
+            return None
         model.save(self.spark, self.store.model_path(request.spec.name, request.problem))
         return Run(request, model.n_rows)
 

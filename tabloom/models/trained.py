@@ -20,6 +20,10 @@ from tabloom.sources.stored import Versions
 from tabloom.sources.tables import KEY, LABEL, REGRESSION, usable_label
 
 
+class NothingToLearn(ValueError):
+    """A table has no feature, or no row with a usable label."""
+
+
 @dataclass(frozen=True)
 class TrainedModel:
     """``fills`` maps each training feature, in order, to its stand-in for a gap. ``key`` identifies rows."""
@@ -76,12 +80,14 @@ def train_all(
 ) -> list[TrainedModel]:
     """Train several models of one task side by side, on one cached copy of the prepared rows."""
     require_columns(df, label, key)
-    if not features or len({spec.task for spec in specs}) != 1:
-        raise ValueError("training needs at least one feature, and models of exactly one task")
+    if len({spec.task for spec in specs}) != 1:
+        raise ValueError("models that are trained together need to have one task")
+    if not features:
+        raise NothingToLearn("there is no feature to learn from")
     labelled = df.where(usable_label(specs[0].task, label))
     n_rows, means = labelled.selectExpr("count(*)", feature_means(df, features)).first()
     if not n_rows:
-        raise ValueError(f"no row has a {specs[0].task} label in {label!r}")
+        raise NothingToLearn(f"no row has a {specs[0].task} label in {label!r}")
     fills = dict(zip(features, means))
     values = array(feature_values(df, list(fills), fills))
     rows = labelled.selectExpr(f"{quoted(key)} AS key", f"{number(label)} AS label", f"{values} AS features")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.sql import expressions
-from tabloom.models.catalogue import DEFAULT_MODELS, ModelSpec, family_of, resolve
+from tabloom.models.catalogue import DEFAULT_MODELS, ENSEMBLES, ModelSpec, family_of, resolve
 from tabloom.models.registry import ModelRegistry
 from tabloom.models.runs import Request, record_runs
 from tabloom.models.validation import ridge_path
@@ -213,7 +213,7 @@ def _resolve_requests(problems: DataFrame, requests: Sequence[Mapping[str, Any]]
     for given in listed.values() if requests is None else requests:
         request = {**listed.get(given[PROBLEM], {}), **given}
         task = REGRESSION if request.get("task") == REGRESSION else CLASSIFICATION
-        suitable = (name for name in request.get("menu") or () if family_of(name, task))
+        suitable = (name for name in request.get("menu") or () if family_of(name, task) not in (None, *ENSEMBLES))
         model = request.get("model") or next(suitable, DEFAULT_MODELS[task])
         resolved.append((request[PROBLEM], resolve(model, task, request.get("params"))))
     return resolved

@@ -31,7 +31,8 @@ def write_awkward_tables(sample_dir: str, folder: Path) -> None:
     added = {
         "observations": _observations(),
         "problems": [
-            {"problem": ODD_NAME, "level": 12, "target": {"type": "regression"}, "preferred_features": [None, "y"]}
+            {"problem": ODD_NAME, "level": 12, "target": {"type": "regression"}, "preferred_features": [None, "y"]},
+            {"problem": "", "allowed_models": ["LinearRegression", None, "DecisionTree"]},
         ],
         "csv_files": _uploads(),
         "recipe_edits": _edits(),

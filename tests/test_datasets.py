@@ -1,7 +1,6 @@
 import csv
 from datetime import date
 from pathlib import Path
-from urllib.parse import unquote
 
 from tabloom.operators.execution import local_table
 from tabloom.plans import datasets
@@ -48,8 +47,8 @@ def test_published_files_read_back_as_the_observations_in_row_order(spark, data_
     assert early in store.table("published").folders()
 
     frame = observations(data_dir)
-    for table in ("published", "published_processed"):
-        folders = {unquote(folder.rpartition("problem=")[2]): folder for folder in store.table(table).folders()}
+    for table in map(store.table, ("published", "published_processed")):
+        folders = {problem: folder for (_, problem), folder in zip(table.notes(), table.folders())}
         assert folders.keys() == manifest.keys()
         for problem, folder in folders.items():
             ((header, *lines),) = csv_files(folder)

@@ -5,6 +5,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tabloom.models.catalogue import DEFAULT_MODELS
 from tabloom.plans import monitoring, recipes, training
 from tabloom.sources.tables import MEASURES
 from tabloom.sources.workspace import Workspace
@@ -19,6 +20,7 @@ from tests.support import (
     observations,
     r2,
     readable_cards,
+    records,
     rows_of,
     sigmoid,
 )
@@ -114,6 +116,15 @@ def test_retraining_restores_each_cards_recipe_features_and_parameters(spark, da
         training.retrain_from_card(spark, data_dir, workspace, problem="lonely", card_id="absent")
 
 
+def test_without_requests_every_problem_that_can_be_learned_gets_a_model_from_its_menu(spark, data_dir, caplog):
+    result = training.train_requested_model(spark, data_dir).toPandas()
+    classes = labelled(data_dir, "classification").groupby("problem").y.nunique()
+    learnable = {*labelled(data_dir, "regression").problem, *classes[classes == 2].index}
+    assert sorted(result.problem) == sorted(learnable & {row["problem"] for row in records(data_dir, "problems")})
+    assert set(zip(result.task, result.model)) == set(DEFAULT_MODELS.items())
+    assert "DecisionTree was not trained for ''" in caplog.text
+
+
 def test_a_requested_model_can_be_evaluated_later_and_retrained_from_its_card(spark, data_dir, workspace):
     regression, classification = (
         labelled(data_dir, task).problem.mode()[0] for task in ("regression", "classification")
