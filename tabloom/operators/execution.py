@@ -13,7 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tabloom.functions.sql import literal, quoted
 from tabloom.session import shared_folder
@@ -43,6 +43,36 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def _value_bytes(value: str, kind: DataType, depth: int = 0) -> str:
+    """Return SQL for the bytes that a value takes in memory: eight, and its content if it has no fixed width."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        fields = (_value_bytes(f"{value}.{quoted(field.name)}", field.dataType, depth) for field in kind)
+        return " + ".join(["8L", *fields])
+    if isinstance(kind, MapType):
+        keys = _value_bytes(f"map_keys({value})", ArrayType(kind.keyType), depth)
+        return f"{keys} + {_value_bytes(f'map_values({value})', ArrayType(kind.valueType), depth)}"
+    if not isinstance(kind, ArrayType):
+        return "8L"
+    total, item = f"total{depth}", f"item{depth}"
+    each = _value_bytes(item, kind.elementType, depth + 1)
+    content = f"8L * size({value})" if each == "8L" else f"aggregate({value}, 0L, ({total}, {item}) -> {total} + {each})"
+    return f"8L + greatest({content}, 0)"
+
+
+def row_bytes(df: DataFrame) -> str:
+    """Return SQL for the bytes that a row of this table takes in memory."""
+    sizes = [_value_bytes(quoted(field.name), field.dataType) for field in df.schema]
+    return " + ".join([f"{8 * sizes.count('8L')}L", *(size for size in sizes if size != "8L")])
+
+
+def is_small(df: DataFrame) -> bool:
+    """Measure a stored table on the executors, and tell whether it is within the limits on rows and bytes."""
+    n_rows, n_bytes = df.selectExpr("count(*)", f"coalesce(sum({row_bytes(df)}), 0)").first()
+    return n_rows <= SMALL_TABLE_ROWS and n_bytes <= SMALL_TABLE_BYTES
+
+
 def fetch_if_small(df: DataFrame) -> pa.Table | None:
     """Return a table that is within the limits on rows and bytes, or ``None`` without fetching the rest of it."""
     head = df.limit(SMALL_TABLE_ROWS + 1).toArrow()
