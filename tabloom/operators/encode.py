@@ -8,16 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.sql import literal, names, quoted
-from tabloom.operators.execution import attach, checkpoint, collect_small, join_groups, lookup
+from tabloom.operators.execution import attach, collect_small
 from tabloom.operators.ordering import in_order
+from tabloom.operators.skew import join_skewed
 from tabloom.operators.statistics import value_counts
 
 # How null and empty text are written in an indicator's name.
 NULL_VALUE = "nan"
 EMPTY_VALUE = "__NA__"
 
-MAX_DENSE_WIDTH = 10_000
-
 
 def indicator_name(column: str) -> str:
     """Return SQL for the name of a row's true indicator, ``<column>_<value>``."""
@@ -29,8 +28,7 @@ def indicator_name(column: str) -> str:
 def indicator_names(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """Return the sorted indicator names of each column, to encode this and later tables alike."""
     counts = value_counts(df, {column: indicator_name(column) for column in columns})
-    found = collect_small(counts.limit(MAX_DENSE_WIDTH + 1), "indicators")
-    _require_dense(len(found))
+    found = collect_small(counts, "indicator columns")
     return {column: sorted(row["value"] for row in found if row["column_name"] == column) for column in columns}
 
 
@@ -47,13 +45,8 @@ def one_hot(df: DataFrame, columns: Sequence[str], vocabulary: Mapping[str, Sequ
 
 
 def dense_vocabularies(df: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Gather each dataset's distinct results of the SQL expression ``name`` into sorted ``indicator_names``.
-
-    The lists are counted before they are built, and one too long to give every row a place per name is an error.
-    """
-    per_group = checkpoint(df.selectExpr(*names(by), f"{name} AS _name").distinct()).groupBy(*names(by))
-    _require_dense(per_group.count().agg(F.max("count")).first()[0] or 0)
-    return per_group.agg(F.expr("sort_array(collect_list(_name)) AS indicator_names"))
+    """Gather each dataset's distinct results of the SQL expression ``name`` into sorted ``indicator_names``."""
+    return df.groupBy(*names(by)).agg(F.expr(f"sort_array(collect_set({name})) AS indicator_names"))
 
 
 def one_hot_arrays(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
@@ -66,20 +59,19 @@ def one_hot_arrays(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFr
 def fit_vocabulary(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Number the distinct non-null results of the SQL expression ``value`` from 0, by code point, per dataset.
 
-    The vocabulary stays a table of ``name``, ``position`` and ``size``, so it may be as large as the data.
+    The vocabulary stays a table of ``name``, ``position``, ``size`` and ``count``, so it may be as large as the data.
     """
-    distinct = df.selectExpr(*names(by), f"{value} AS name").where("name IS NOT NULL").distinct()
-    numbered = in_order(distinct, "name", by).numbered("position", "size")
+    named = df.selectExpr(*names(by), f"{value} AS name").where("name IS NOT NULL")
+    numbered = in_order(named.groupBy(*names(by), "name").count(), "name", by).numbered("position", "size")
     return numbered.withColumn("position", F.expr("position - 1"))
 
 
-def apply_vocabulary(df: DataFrame, value: str, vocabulary: DataFrame, output: str) -> DataFrame:
-    """Add the position of each row's ``value`` in a fitted vocabulary, or null if it is not there."""
-    by = [column for column in vocabulary.columns if column not in ("name", "position", "size")]
-    positions = vocabulary.selectExpr(*names(by), "name AS _name", f"position AS {quoted(output)}")
-    return join_groups(df.withColumn("_name", F.expr(value)), lookup(positions), [*by, "_name"]).drop("_name")
+def apply_vocabulary(df: DataFrame, value: str, vocabulary: DataFrame, output: str, key: str) -> DataFrame:
+    """Add the position of each row's ``value`` in a stored vocabulary, or null if it is not there.
 
-
-def _require_dense(width: int) -> None:
-    if width > MAX_DENSE_WIDTH:
-        raise ValueError(f"more than {MAX_DENSE_WIDTH} indicators per row; encode sparsely with fit_vocabulary")
+    If the vocabulary is too large to broadcast, the rows of its frequent names are dealt out by the SQL ``key``.
+    """
+    by = [column for column in vocabulary.columns if column not in ("name", "position", "size", "count")]
+    positions = vocabulary.selectExpr(*names(by), "name AS _name", "count AS _count", f"position AS {quoted(output)}")
+    named = df.withColumn("_name", F.expr(value))
+    return join_skewed(named, positions, [*by, "_name"], "_count", key).drop("_name", "_count")

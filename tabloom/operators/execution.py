@@ -57,8 +57,8 @@ def _value_bytes(value: str, kind: DataType, depth: int = 0) -> str:
         return "8L"
     total, item = f"total{depth}", f"item{depth}"
     each = _value_bytes(item, kind.elementType, depth + 1)
-    content = f"8L * size({value})" if each == "8L" else f"aggregate({value}, 0L, ({total}, {item}) -> {total} + {each})"
-    return f"8L + greatest({content}, 0)"
+    summed = f"aggregate({value}, 0L, ({total}, {item}) -> {total} + {each})"
+    return f"8L + greatest({f'8L * size({value})' if each == '8L' else summed}, 0)"
 
 
 def row_bytes(df: DataFrame) -> str:
@@ -74,18 +74,29 @@ def is_small(df: DataFrame) -> bool:
 
 
 def fetch_if_small(df: DataFrame) -> pa.Table | None:
-    """Return a table that is within the limits on rows and bytes, or ``None`` without fetching the rest of it."""
-    head = df.limit(SMALL_TABLE_ROWS + 1).toArrow()
-    return head if head.num_rows <= SMALL_TABLE_ROWS and head.nbytes <= SMALL_TABLE_BYTES else None
+    """Return a table that is within the limits on rows and bytes. A larger one gives ``None`` and sends only one row.
+
+    The first rows meet in one task, which measures them before any leave it.
+    """
+    whole = "OVER (PARTITION BY _task)"
+    small = f"count(*) {whole} <= {SMALL_TABLE_ROWS} AND sum(_bytes) {whole} <= {SMALL_TABLE_BYTES} AS _small"
+    head = (
+        df.limit(SMALL_TABLE_ROWS + 1)
+        .selectExpr("*", f"{row_bytes(df)} AS _bytes", "spark_partition_id() % 1 AS _task")
+        .selectExpr("* EXCEPT (_bytes, _task)", small)
+        .where("_small OR monotonically_increasing_id() = 0")
+        .toArrow()
+    )
+    return head.drop_columns("_small") if all(head["_small"][:1].to_pylist()) else None
 
 
 def lookup(df: DataFrame) -> DataFrame:
-    """Compute the small side of a join now, and broadcast it only if its measured size allows.
+    """Compute the small side of a join once, and broadcast it only if its measured size allows.
 
-    A larger table is checkpointed and left to a shuffle join, where adaptive execution splits hot keys.
+    A larger table is left to a shuffle join; see :mod:`tabloom.operators.skew` for one whose keys are hot.
     """
-    rows = fetch_if_small(df)
-    return checkpoint(df) if rows is None else F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+    rows = checkpoint(df)
+    return F.broadcast(rows) if is_small(rows.coalesce(1).limit(SMALL_TABLE_ROWS + 1)) else rows
 
 
 def collect_small(df: DataFrame, what: str) -> list[dict[str, Any]]:

@@ -136,7 +136,7 @@ def one_hot_sites(spark: SparkSession, data_dir: str, workspace: str | None = No
     stored = Workspace(spark, workspace).table("site_vocabulary")
     stored.replace(fit_vocabulary(rows.where("NOT is_holdout"), name))
     vocabulary = stored.read()
-    encoded = apply_vocabulary(rows, name, vocabulary, "hot_index")
+    encoded = apply_vocabulary(rows, name, vocabulary, "hot_index", KEY)
     return encoded.selectExpr(KEY, "is_holdout", f"{vocabulary.count()}L AS n_indicators", "hot_index")
 
 
@@ -165,7 +165,7 @@ def prepare_holdout_features(spark: SparkSession, data_dir: str, workspace: str
     chains = [Chain("holiday", (Operation("mode"),)), *(Chain(column, standardise) for column in MEASURES)]
     statistics.replace(fit_chains(rows, chains, [PROBLEM], where="NOT is_holdout"))
     vocabulary.replace(fit_vocabulary(rows.where("NOT is_holdout"), "holiday", [PROBLEM]))
-    encoded = apply_vocabulary(apply_fitted(rows, statistics.read()), "holiday", vocabulary.read(), "position")
+    encoded = apply_vocabulary(apply_fitted(rows, statistics.read()), "holiday", vocabulary.read(), "position", KEY)
     return encoded.select(KEY, PROBLEM, "is_holdout", F.expr("int(position) AS holiday_index"), *MEASURES)
 
 

@@ -1,3 +1,5 @@
+from functools import partial
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -49,7 +51,8 @@ def test_join_is_exact_across_cells_with_hot_points_outliers_and_tiny_datasets(s
     assert dict(rows_of(found.selectExpr("key", "neighbours.key AS found"))) == expected
 
 
-def test_approximate_neighbours_are_mostly_the_true_ones(spark):
+def test_approximate_neighbours_are_mostly_the_true_ones_across_the_walls_of_small_cells(spark, monkeypatch):
+    monkeypatch.setattr("tabloom.plans.neighbours.nearest_neighbours", partial(nearest_neighbours, cell_rows=700))
     training, holdout = split_tail(labelled(sample_dir("sf0.01"), "regression"))
     known = design(training, training)
     unseen, known = design(holdout, training) / known.std(axis=0), known / known.std(axis=0)

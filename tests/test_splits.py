@@ -7,7 +7,7 @@ from tabloom.operators.splits import assign_folds, mark_holdout
 from tabloom.plans import preparation, profiling, splitting
 from tabloom.sources.tables import MEASURES
 from tabloom.sources.workspace import Workspace
-from tests.support import labelled, observations, rows_of
+from tests.support import labelled, observations, rows_of, sample_dir
 
 
 def test_the_holdout_is_the_last_fifth_and_at_least_one_row(spark):
@@ -63,6 +63,15 @@ def test_scatter_sample_has_the_asked_size_and_real_points(spark, data_dir):
         assert own.sample_no.tolist() == list(range(1, min(size, 30) + 1)) and set(own.n_points) == {size}
 
 
+def test_a_full_scatter_sample_has_nearly_the_means_of_all_points(spark):
+    axes = {"wind_speed_mps": "x_value", "ferry_cancel_count": "y_value"}
+    sample = profiling.scatter_sample(spark, sample_dir("sf0.01")).toPandas().groupby("problem")[list(axes.values())]
+    points = observations(sample_dir("sf0.01")).dropna(subset=list(axes)).rename(columns=axes)
+    points = points.groupby("problem")[list(axes.values())]
+    assert sample.size().max() == 1000 < points.size().max()
+    assert ((sample.mean() - points.mean()).abs() <= 0.2 * points.std(ddof=0) + 1e-9).all(axis=None)
+
+
 def test_sketched_distinct_counts_are_close(spark, data_dir):
     groups = dict(list(observations(data_dir).groupby("problem")))
     result = rows_of(profiling.approx_distinct_counts(spark, data_dir))
