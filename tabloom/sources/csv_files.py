@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import csv
 from collections.abc import Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tabloom.functions.parsing import parse_date, parse_integer, parse_number, parse_text
-from tabloom.functions.sql import array, literal, names
-from tabloom.operators.execution import checkpoint, collect_small, join_groups, lookup, union_all
+from tabloom.functions.sql import array, literal, literal_array, names, once
+from tabloom.operators.execution import checkpoint, collect_small, join_groups, lookup
 from tabloom.operators.ordering import in_order
 from tabloom.session import task_count
-from tabloom.sources.files import literal_path
+from tabloom.sources.uploads import split_fields
 
 # Standard CSV: a header, inner quotes doubled, spaces kept, and ISO dates.
 CSV_OPTIONS = {
@@ -26,39 +25,93 @@ CSV_OPTIONS = {
 }
 ROWS_PER_FILE = 2_000_000
 
+_FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
 _NEEDS_QUOTES = literal(r'[",\r\n]|\A\s|\s\z')
 
 
-def read_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read CSV files that share a header, with the types of :func:`infer_types`. Large files are split over tasks."""
-    return infer_types(spark.read.options(**CSV_OPTIONS).csv(paths if isinstance(paths, str) else list(paths)))
-
+def read_csv(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    schema: str | None = None,
+    multi_line: bool = True,
+    quarantine: str | None = None,
+) -> DataFrame:
+    """Read CSV files that share a header.
 
-def read_csv_collection(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read all files under some folders into one table, each by its own header, with the ``path`` of its file.
+    ``schema`` names columns and their types, and saves the pass of :func:`infer_types`. A quoted field may hold line
+    breaks, which makes each file one task; without ``multi_line`` it may not, and large files are split. Records with
+    more fields than their header are written to the new folder ``quarantine``, and are an error without one.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    header = spark.read.options(**CSV_OPTIONS, multiLine=multi_line).csv(paths).columns
+    records = _records(spark.read, paths, len(header), multi_line).withColumn("width", F.lit(len(header)))
+    fields = (F.col("fields")[place].alias(name) for place, name in enumerate(header))
+    return _typed(_well_formed(records, quarantine).select(*fields), schema)
+
+
+def read_csv_collection(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    schema: str | None = None,
+    multi_line: bool = True,
+    quarantine: str | None = None,
+) -> DataFrame:
+    """Like :func:`read_csv`, for all files under some folders, each by its own header and with its ``path``.
 
-    One read of them all would line columns up by position, so the files are read in one scan per distinct header.
+    The files are read by position in one scan, and joined with a table that says where each file has which column.
+    Only the distinct headers are collected, however many files there are.
     """
-    lines = spark.read.option("recursiveFileLookup", True).text(paths if isinstance(paths, str) else list(paths))
-    firsts = (
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    lines = spark.read.option("recursiveFileLookup", True).text(paths)
+    files = checkpoint(
         lines.where("_metadata.file_block_start = 0 AND trim(value) != ''")
-        .selectExpr("_metadata.file_path AS path", "value", "monotonically_increasing_id() AS position")
+        .selectExpr(f"{_FILE_PATH} AS path", "value", "monotonically_increasing_id() AS position")
         .groupBy("path")
-        .agg(F.expr("min_by(value, position) AS header"))
+        .agg(F.expr("trim(LEADING '\ufeff' FROM min_by(value, position)) AS line"))
+        .selectExpr("path", f"{split_fields('line')} AS header")
     )
-    alike: dict[str, list[str]] = {}
-    for file in collect_small(firsts, "CSV files"):
-        alike.setdefault(file["header"], []).append(literal_path(unquote(file["path"])))
-    if not alike:
+    headers = sorted(row["header"] for row in collect_small(files.select("header").distinct(), "different headers"))
+    if not headers:
         raise FileNotFoundError(f"no CSV file with a header under {paths}")
-
-    def scan(header: str, files: list[str]) -> DataFrame:
-        columns = next(csv.reader([header.removeprefix("\ufeff")]))
-        reader = spark.read.options(**CSV_OPTIONS).schema(", ".join(f"{name} STRING" for name in names(columns)))
-        return reader.csv(files).selectExpr("_metadata.file_path AS path", "*")
-
-    scans = [scan(header, files) for header, files in sorted(alike.items())]
-    return infer_types(union_all(scans))
+    columns = list(dict.fromkeys(name for header in headers for name in header))
+    places = f"transform({literal_array(columns)}, name -> int(array_position(header, name)) - 1) AS places"
+    layouts = lookup(files.selectExpr("path", places, "size(header) AS width"))
+    records = _records(spark.read.option("recursiveFileLookup", True), paths, max(map(len, headers)), multi_line)
+    fields = (F.get("fields", F.col("places")[no]).alias(name) for no, name in enumerate(columns))
+    text = _well_formed(records.join(layouts, "path"), quarantine).select("path", *fields)
+    return _typed(text, schema and f"path STRING, {schema}")
+
+
+def _records(reader: DataFrameReader, paths: list[str], width: int, multi_line: bool) -> DataFrame:
+    """Return each record's ``path``, its first ``width`` ``fields`` and, if it has another number of them, its text."""
+    fields = [f"_{place}" for place in range(width)]
+    options = {"multiLine": multi_line, "columnNameOfCorruptRecord": "record", "columnPruning": False}
+    schema = ", ".join(f"{name} STRING" for name in [*fields, "record"])
+    scan = reader.options(**CSV_OPTIONS, **options).csv(paths, schema)
+    n_fields = f"IF(record IS NULL, {width}, size({split_fields('record')})) AS n_fields"
+    return scan.selectExpr(f"{_FILE_PATH} AS path", f"{array(fields)} AS fields", "record", n_fields)
+
+
+def _well_formed(records: DataFrame, quarantine: str | None) -> DataFrame:
+    if quarantine is None:
+        complaint = "raise_error(concat('a record in ', path, ' has more fields than its header: ', record))"
+        return records.withColumn("fields", F.expr(once(f"IF(n_fields > width, {complaint}, fields)")))
+    records.where("n_fields > width").select("path", "record", "fields").write.parquet(quarantine)
+    return records.where("n_fields <= width").withColumn("fields", F.expr(once("fields")))
+
+
+def _typed(text: DataFrame, schema: str | None) -> DataFrame:
+    """Give text columns the types of a schema, or else inferred ones. What does not parse, or is absent, is null."""
+    if schema is None:
+        return infer_types(text)
+
+    def typed(field: StructField) -> Column:
+        if field.name not in text.columns:
+            return F.lit(None).cast(field.dataType)
+        parse = {"date": parse_date, "double": parse_number}.get(field.dataType.typeName(), parse_text)
+        return parse(field.name).try_cast(field.dataType)
+
+    return text.select(*(typed(field).alias(field.name) for field in StructType.fromDDL(schema)))
 
 
 def infer_types(text: DataFrame) -> DataFrame:
