@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.operators import cards
-from tabloom.operators.execution import checkpoint, spread
+from tabloom.operators.execution import cached, checkpoint, spread
 from tabloom.plans import job
 from tabloom.sources.tables import PROBLEM, only_problems, read_table
 from tabloom.sources.workspace import Workspace
@@ -17,13 +17,16 @@ from tabloom.sources.workspace import Workspace
 def load_run_cards(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Append the logged cards of all shapes to the run table, and list each problem's cards newest first.
 
-    Unreadable entries are quarantined. A card is stored once, however often it is logged or loaded.
+    Unreadable entries are quarantined. A card is stored once, however often it is logged or loaded. Cards that
+    training jobs recorded in the same table have no log entry and are not listed; ``compare_run_cards`` shows both.
     """
     store = Workspace(spark, workspace)
-    entries, runs = _entries(spark, data_dir), store.table("runs")
-    store.table("quarantined_cards").append_new(cards.unreadable_cards(entries))
-    runs.append_new(cards.distinct_cards(cards.parse_cards(entries)))
-    listed = runs.read().selectExpr(
+    runs = store.table("runs")
+    with cached(cards.parse_entries(_entries(spark, data_dir))) as entries:
+        store.table("quarantined_cards").append_new(entries.where("NOT readable").select("entry_id", PROBLEM, "card"))
+        runs.append_new(cards.distinct_cards(entries.where("readable").drop("readable")))
+    logged = runs.read().where("entry_id IS NOT NULL")
+    listed = logged.selectExpr(
         *("entry_id", PROBLEM, "digest", "card_id", "saved_ts", "region", "model", "task", "metric", "score", "passed"),
         "coalesce(from_json(features, 'ARRAY<STRING>'), array()) AS features",
         "json_array_length(recipe) AS n_steps",
@@ -77,8 +80,8 @@ def cards_leaderboard(spark: SparkSession, data_dir: str, workspace: str | None
 
 
 def all_cards(spark: SparkSession, data_dir: str, store: Workspace) -> DataFrame:
-    """Return the cards in the workspace's run table and the log entries that have not been loaded into it."""
-    logged, runs = cards.parse_cards(_entries(spark, data_dir)), store.table("runs")
+    """Return each card once: those in the workspace's run table, and logged ones that have not been loaded yet."""
+    logged, runs = cards.distinct_cards(cards.parse_cards(_entries(spark, data_dir))), store.table("runs")
     return runs.read().unionByName(runs.unseen(logged)) if runs.exists() else logged
 
 

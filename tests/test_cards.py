@@ -48,3 +48,20 @@ def test_the_export_keeps_nested_values_and_replaces_the_earlier_one(spark, data
         header, first, *_ = csv.reader(file)
     assert header == ["problem", "model", "task", "metric", "score", "passed", "extra", "params", "features"]
     assert isinstance(json.loads(first[-1]), list)
+
+
+def test_any_key_of_a_card_can_be_compared_before_and_after_loading(spark, data_dir, workspace):
+    keys = ["ts", "created_at", "pipeline", "params.C"]
+
+    def compared():
+        rows = rows_of(cards.compare_run_cards(spark, data_dir, workspace, keys=[*keys, "pipeline_hash"]))
+        return {row[0]: [*(text and json.loads(text) for text in row[3:-1]), row[-1]] for row in rows}, len(rows)
+
+    before = compared()
+    first_entries = {row.entry_id for row in cards.load_run_cards(spark, data_dir, workspace).collect()}
+    expected = {
+        entry_id: [*map(card.get, keys[:3]), card.get("params", {}).get("C"), card.get("pipeline_hash")]
+        for entry_id, _, card in readable_cards(data_dir)
+        if entry_id in first_entries
+    }
+    assert before == compared() == (expected, len(expected))
