@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
+import json
+from typing import TypeVar
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tabloom.functions.sql import literal, quoted
 
+Container = TypeVar("Container", dict, list)
+
+
+def loads_or(text: str | None, empty: Container) -> Container:
+    """Read a collected JSON object or list. Text that is absent, cut off or of another kind gives ``empty``."""
+    try:
+        value = json.loads(text or "")
+    except ValueError:
+        return empty
+    return value if isinstance(value, type(empty)) else empty
+
 
 def parse_whole(column: str, data_type: str) -> Column:
     """Parse a text that is exactly one complete JSON value of ``data_type``; anything else gives null.

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import Any, NamedTuple
 
+from tabloom.functions.json_text import loads_or
 from tabloom.models import ensembles, knn, linear, svm, trees
 from tabloom.models.predictor import Examples, Predictor
 from tabloom.operators.splits import DEFAULT_SEED
@@ -16,12 +19,48 @@ DEFAULT_MODELS = {REGRESSION: "LinearRegression", CLASSIFICATION: "LogisticRegre
 ENSEMBLES = ("Voting", "Stacking")
 LEAST_SQUARES_PENALTIES = {"LinearRegression": None, "Ridge": "l2", "Lasso": "l1"}
 
-# Other names of models and parameters. A model's name may also end in "Classifier" or "Regressor".
-MODEL_ALIASES = {"KNeighbors": "KNN", "SVC": "SVM", "SVR": "SVM", "Ensemble": "Voting"}
-PARAMETER_ALIASES = {"iterations": "n_estimators", "depth": "max_depth"}
+# A model's full name ends in "Regressor" or "Classifier", except for these.
+_FULL_NAMES = {"KNN": ("KNeighborsRegressor", "KNeighborsClassifier"), "SVM": ("SVR", "SVC")}
+# How a member's columns begin in the result of an ensemble.
+_COLUMN_PREFIXES = {
+    "LinearRegression": "linear",
+    "LogisticRegression": "logistic",
+    "DecisionTree": "tree",
+    "RandomForest": "forest",
+}
+PARAMETER_ALIASES = {"iterations": "n_estimators", "depth": "max_depth", "method": "voting"}
 # Settings of single-machine libraries that older cards carry and that change no result.
 IGNORED_PARAMETERS = ("n_jobs", "verbose", "copy_X", "probability")
 
+# The parameters that a typed request may set, by family. Any other key in it has no bearing.
+FORM_PARAMETERS = {
+    "LinearRegression": ("fit_intercept", "positive"),
+    "Ridge": ("alpha",),
+    "Lasso": ("alpha",),
+    "LogisticRegression": ("C",),
+    "DecisionTree": ("max_depth",),
+    "RandomForest": ("n_estimators", "max_depth"),
+    "GradientBoosting": ("n_estimators", "learning_rate", "max_depth"),
+    "XGBoost": ("n_estimators", "max_depth"),
+    "LightGBM": ("n_estimators", "num_leaves"),
+    "CatBoost": ("iterations", "depth"),
+    "KNN": ("n_neighbors",),
+    "SVM": ("C", "kernel"),
+    "Voting": ("method",),
+    "Stacking": (),
+}
+_CHOICES = {"kernel": svm.KERNELS, "penalty": ("l2",), "voting": ("soft", "hard"), "gamma": ("scale", "auto")}
+# The library takes these as 0 too, where a request has to make every number positive.
+_MAY_BE_ZERO = ("alpha", "epsilon")
+
+
+class RequestError(ValueError):
+    """A model cannot be set up as asked. ``model`` is its full name if that much was understood."""
+
+    def __init__(self, message: str, model: str | None = None) -> None:
+        super().__init__(message)
+        self.model, self.status = model, "unknown_model" if model is None else "invalid_params"
+
 
 @dataclass(frozen=True)
 class ModelSpec:
@@ -37,6 +76,26 @@ class ModelSpec:
         """Tell whether the fitted model is just an intercept and one weight per feature."""
         return self.family in (*LEAST_SQUARES_PENALTIES, "LogisticRegression")
 
+    @property
+    def full_name(self) -> str:
+        """The name of the family's model for this task, such as ``RandomForestRegressor``."""
+        return _full_name(self.family, self.task)
+
+    @property
+    def members(self) -> list[ModelSpec]:
+        """The members of an ensemble."""
+        return _members(self.params, self.task)
+
+    @property
+    def final(self) -> ModelSpec:
+        """The model that combines the members of a stacked ensemble."""
+        return _final(self.params, self.task)
+
+    @property
+    def votes_hard(self) -> bool:
+        """Tell whether this is a majority vote of classifiers."""
+        return self.task == CLASSIFICATION and self.params.get("voting") == "hard"
+
     def fit(self, examples: Examples) -> Predictor:
         """Fit the model."""
         return CATALOGUE[self.family].fit(examples, self.params)
@@ -52,42 +111,92 @@ class Family(NamedTuple):
 
 def family_of(name: str, task: str) -> str | None:
     """Return the catalogue entry that a name stands for, or ``None`` if none of them serves the task."""
-    short = name.removesuffix("Regressor" if task == REGRESSION else "Classifier")
-    family = MODEL_ALIASES.get(short, short)
-    return family if family in CATALOGUE and task in CATALOGUE[family].tasks else None
+    serving = (family for family, entry in CATALOGUE.items() if task in entry.tasks)
+    return next((family for family in serving if name in (family, _full_name(family, task))), None)
+
+
+def column_prefix(name: str) -> str:
+    """Return how the columns of a member with this name begin in the result of an ensemble."""
+    return _COLUMN_PREFIXES.get(name, name.lower())
 
 
 def resolve(name: str, task: str, params: Mapping[str, Any] | None = None) -> ModelSpec:
-    """Look a model up by any of its names, for one task. Unknown models and parameters are errors.
+    """Look a model up by its short or full name, for one task. What is unknown or cannot be honoured is an error.
 
-    The ``members`` and the ``final`` model of an ensemble are names, or ``{"model": name, "params": {...}}``.
+    The ``members`` and the ``final`` model of an ensemble are names, or ``{"model": name, "params": {...}}``. Members
+    with their defaults may also be listed in its name, as in ``Voting(Ridge-KNN)``. The result holds the values that
+    are really used: an open depth is the deepest possible, and a number of leaves that of a full tree.
     """
-    family = family_of(name, task)
-    if family is None:
-        offered = [known for known, entry in CATALOGUE.items() if task in entry.tasks]
-        raise ValueError(f"no {task} model is called {name!r}: expected one of {', '.join(offered)}")
+    family, listed = _parse_name(name, task)
+    defaults, model = CATALOGUE[family].defaults, _full_name(family, task)
     given = {
         PARAMETER_ALIASES.get(key, key): value for key, value in (params or {}).items() if key not in IGNORED_PARAMETERS
     }
-    defaults = CATALOGUE[family].defaults
     if unknown := sorted(set(given) - set(defaults)):
-        raise ValueError(f"{family} has no parameter {', '.join(unknown)}: expected some of {', '.join(defaults)}")
-    settled = {**defaults, **given}
+        raise RequestError(f"{family} has no parameter {', '.join(unknown)}: expected {', '.join(defaults)}", model)
+    for key, value in given.items():
+        if not _is_valid(key, value, defaults[key], task):
+            raise RequestError(f"{family} cannot be trained with {key} = {value!r}", model)
+    whole = {key: int(value) for key, value in given.items() if type(defaults[key]) is int and value is not None}
+    settled = {**defaults, **({"members": listed} if listed else {}), **given, **whole}
+    if "num_leaves" in settled:
+        depth = min((settled["num_leaves"] + 1).bit_length() - 1, settled["max_depth"] or trees.MAX_DEPTH)
+        settled |= {"max_depth": depth, "num_leaves": 2**depth}
+    elif "max_depth" in settled:
+        settled["max_depth"] = settled["max_depth"] or trees.MAX_DEPTH
     if family in ENSEMBLES:
         name = f"{family}({'-'.join(member.name for member in _members(settled, task))})"
     return ModelSpec(name, family, task, settled)
 
 
-def resolve_recorded(name: str, task: str, params: Mapping[str, Any]) -> ModelSpec:
+def resolve_typed(name: str | None, task: str, params: str | None) -> ModelSpec:
+    """Resolve a request as a user typed it, with its parameters as JSON text. No name means logistic regression."""
+    name = name or DEFAULT_MODELS[CLASSIFICATION]
+    family, listed = _parse_name(name, task)
+    if family in ENSEMBLES and len(listed) < 2:
+        raise RequestError(f"{name!r} does not list two or more members")
+    offered = () if (family, task) == ("Voting", REGRESSION) else FORM_PARAMETERS[family]
+    given = {key: value for key, value in loads_or(params, {}).items() if key in offered}
+    if any(given.get(key) == 0 for key in _MAY_BE_ZERO):
+        raise RequestError("a requested penalty must be positive", _full_name(family, task))
+    return resolve(name, task, given)
+
+
+def resolve_recorded(name: str | None, task: str, params: Mapping[str, Any]) -> ModelSpec:
     """Resolve what a run card recorded, dropping unknown parameters. Null means the default, or no limit on depth."""
-    family = name.partition("(")[0]
-    accepted = resolve(family, task, {"members": params["members"]} if "members" in params else None).params
+    name = name or DEFAULT_MODELS[CLASSIFICATION]
+    accepted = CATALOGUE[_parse_name(name, task)[0]].defaults
     given = {PARAMETER_ALIASES.get(key, key): value for key, value in params.items()}
-    return resolve(
-        family,
-        task,
-        {key: given[key] for key in accepted.keys() & given if given[key] is not None or key == "max_depth"},
-    )
+    meant = {key: value for key, value in given.items() if value is not None or key == "max_depth"}
+    return resolve(name, task, {key: value for key, value in meant.items() if key in accepted})
+
+
+def _full_name(family: str, task: str) -> str:
+    if len(CATALOGUE[family].tasks) == 1:
+        return family
+    return _FULL_NAMES.get(family, (f"{family}Regressor", f"{family}Classifier"))[task == CLASSIFICATION]
+
+
+def _parse_name(name: str, task: str) -> tuple[str, list[str]]:
+    """Return the family that a name stands for, and the members that it lists."""
+    if listing := re.fullmatch(rf"({'|'.join(ENSEMBLES)})\((.*)\)", name):
+        return listing[1], listing[2].split("-")
+    if family := family_of(name, task):
+        return family, []
+    offered = [known for known, entry in CATALOGUE.items() if task in entry.tasks]
+    raise RequestError(f"no {task} model is called {name!r}: expected one of {', '.join(offered)}")
+
+
+def _is_valid(key: str, value: Any, default: Any, task: str) -> bool:
+    """Tell whether a value is of its default's kind, and within what training can honour."""
+    if key in ("members", "final") or value in _CHOICES.get(key, ()) or (key, value) == ("max_depth", None):
+        return True
+    if isinstance(default, bool) or type(value) not in (int, float) or not math.isfinite(value):
+        return isinstance(default, bool) and isinstance(value, bool)
+    if (isinstance(default, int) and value % 1) or (isinstance(default, str) and key != "gamma"):
+        return False
+    highest = {"max_depth": trees.MAX_DEPTH, "learning_rate": 2 if task == REGRESSION else 1}.get(key, math.inf)
+    return 0 < value <= highest or (value == 0 and key in _MAY_BE_ZERO) or key in ("coef0", "random_state")
 
 
 def _requested(request: str | Mapping[str, Any], task: str) -> ModelSpec:
@@ -98,18 +207,21 @@ def _requested(request: str | Mapping[str, Any], task: str) -> ModelSpec:
 
 def _members(params: Mapping[str, Any], task: str) -> list[ModelSpec]:
     if not params["members"]:
-        raise ValueError("an ensemble needs at least one member")
+        raise RequestError("an ensemble needs at least one member")
     return [_requested(member, task) for member in params["members"]]
 
 
+def _final(params: Mapping[str, Any], task: str) -> ModelSpec:
+    return _requested(params["final"] or DEFAULT_MODELS[task], task)
+
+
 def _fit_voting(examples: Examples, params: Mapping[str, Any]) -> Predictor:
     return ensembles.fit_voting(examples, [member.fit for member in _members(params, examples.task)], params["voting"])
 
 
 def _fit_stacking(examples: Examples, params: Mapping[str, Any]) -> Predictor:
-    final = _requested(params["final"] or DEFAULT_MODELS[examples.task], examples.task)
     members = [member.fit for member in _members(params, examples.task)]
-    return ensembles.fit_stacking(examples, members, final.fit, params["folds"])
+    return ensembles.fit_stacking(examples, members, _final(params, examples.task).fit, params["folds"])
 
 
 def _least_squares(family: str, **defaults: Any) -> Family:
@@ -118,6 +230,7 @@ def _least_squares(family: str, **defaults: Any) -> Family:
 
 
 _TREE = {"min_samples_split": 2, "random_state": DEFAULT_SEED}
+_PRESET = {"n_estimators": 300, "learning_rate": 0.05, **_TREE}
 _KERNEL = {
     "kernel": "rbf",
     "gamma": "scale",
@@ -141,9 +254,9 @@ CATALOGUE = {
         trees.fit_boosting, {"n_estimators": 150, "learning_rate": 0.1, "max_depth": 3, **_TREE}
     ),
     # Presets of the same boosted trees, sized like the libraries whose names they bear.
-    "XGBoost": Family(trees.fit_boosting, {"n_estimators": 300, "learning_rate": 0.05, "max_depth": 6, **_TREE}),
-    "LightGBM": Family(trees.fit_boosting, {"n_estimators": 300, "learning_rate": 0.05, "num_leaves": 31, **_TREE}),
-    "CatBoost": Family(trees.fit_boosting, {"n_estimators": 300, "learning_rate": 0.05, "max_depth": 6, **_TREE}),
+    "XGBoost": Family(trees.fit_boosting, {**_PRESET, "max_depth": 6}),
+    "LightGBM": Family(trees.fit_boosting, {**_PRESET, "num_leaves": 31, "max_depth": trees.MAX_DEPTH}),
+    "CatBoost": Family(trees.fit_boosting, {**_PRESET, "max_depth": 6}),
     "Voting": Family(_fit_voting, {"members": (), "voting": "soft"}),
     "Stacking": Family(_fit_stacking, {"members": (), "final": None, "folds": 5}),
 }

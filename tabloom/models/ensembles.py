@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any, Self
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,17 @@ class EnsemblePredictor(Predictor):
     final: Predictor | None = None
     hard: bool = False
 
+    @property
+    def compact(self) -> bool:
+        """Tell whether all parts are compact."""
+        return all(part.compact for part in (*self.members, self.final) if part is not None)
+
+    def evaluate(self, features: np.ndarray) -> np.ndarray:
+        outputs = np.column_stack([member.evaluate(features) for member in self.members])
+        if self.final is not None:
+            return self.final.evaluate(outputs)
+        return ((outputs >= DEFAULT_CUT).mean(axis=1) > 0.5).astype(float) if self.hard else outputs.mean(axis=1)
+
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         scored, outputs = _member_outputs(self.members, rows, output)
         if self.final is not None:
@@ -51,8 +63,6 @@ class EnsemblePredictor(Predictor):
 
 def fit_voting(examples: Examples, members: Sequence[Learner], voting: str = "soft") -> EnsemblePredictor:
     """Fit the members. A ``soft`` vote averages their outputs; a ``hard`` one takes the majority, 0 on a tie."""
-    if voting not in ("soft", "hard"):
-        raise ValueError(f"unknown voting {voting!r}: expected soft or hard")
     fitted = concurrently(examples.rows.sparkSession, lambda learn: learn(examples), members)
     return EnsemblePredictor(fitted, hard=examples.classifying and voting == "hard")
 

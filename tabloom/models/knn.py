@@ -23,6 +23,7 @@ class NeighbourPredictor(Predictor):
     known: DataFrame
     k: int
     reach: float
+    compact = False
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         found = nearest_neighbours(rows, self.known, self.k, reach=self.reach)

@@ -7,7 +7,7 @@ the rows, without the loss of precision that the normal equations bring.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -84,9 +84,18 @@ class Factor:
         return centred * (np.linalg.norm(centred, axis=0) > NOISE * np.linalg.norm(self.triangle[:, 1:], axis=0))
 
 
-def factors(df: DataFrame, values: str, by: Sequence[str] = (), prepare: Prepare = as_given) -> dict[Key, Factor]:
-    """Return each group's factor. ``prepare`` turns a block of the SQL array ``values`` into features and label."""
-    triangles = collect_summaries(df, values, by, lambda key, rows: _triangle(key, prepare(key, rows)), _stacked)
+def factors(
+    df: DataFrame, values: str, widths: Iterable[int], by: Sequence[str] = (), prepare: Prepare = as_given
+) -> dict[Key, Factor]:
+    """Return the factors of groups with ``widths`` features each.
+
+    ``prepare`` turns a block of the SQL array ``values`` into features and label.
+    """
+
+    def summarise(key: Key, rows: np.ndarray) -> np.ndarray:
+        return _triangle(key, prepare(key, rows))
+
+    triangles = collect_summaries(df, values, by, summarise, _stacked, sum((width + 2) ** 2 for width in widths))
     return {key: Factor(triangle) for key, triangle in triangles.items()}
 
 

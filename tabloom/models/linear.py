@@ -14,7 +14,7 @@ from tabloom.functions.scores import sigmoid
 from tabloom.functions.sql import literal
 from tabloom.models.least_squares import Factor, factors
 from tabloom.models.newton import Objective, log_loss, minimise
-from tabloom.models.predictor import EXAMPLE_VALUES, Examples, Predictor
+from tabloom.models.predictor import EXAMPLE_VALUES, Examples, Predictor, squashed, weighted_sum
 
 
 @dataclass(frozen=True)
@@ -24,6 +24,10 @@ class LinearPredictor(Predictor):
     coefficients: list[float]
     logistic: bool
 
+    def evaluate(self, features: np.ndarray) -> np.ndarray:
+        total = weighted_sum(features, self.coefficients)
+        return squashed(total) if self.logistic else total
+
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         scored = rows.withColumn(output, F.expr(linear_output(self.coefficients)))
         return scored.withColumn(output, sigmoid(output)) if self.logistic else scored
@@ -45,14 +49,12 @@ def solve_least_squares(factor: Factor, params: Mapping[str, Any], penalty: str
 
 def logistic_objective(width: int, params: Mapping[str, Any]) -> Objective:
     """Return the objective ``C * log loss + sum(w^2) / 2`` at its starting point."""
-    if params["penalty"] != "l2":
-        raise ValueError(f"logistic regression supports the l2 penalty only, not {params['penalty']!r}")
     return Objective(np.zeros(width + 1), params["C"], params["fit_intercept"])
 
 
 def fit_least_squares(examples: Examples, params: Mapping[str, Any], penalty: str | None = None) -> LinearPredictor:
     """Fit plain, ridge or lasso regression in one pass."""
-    factor = factors(examples.rows, EXAMPLE_VALUES)[()]
+    factor = factors(examples.rows, EXAMPLE_VALUES, [examples.width])[()]
     return LinearPredictor(solve_least_squares(factor, params, penalty).tolist(), logistic=False)
 
 

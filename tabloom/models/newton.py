@@ -8,11 +8,12 @@ not mind unscaled features.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabloom.models.least_squares import Prepare, as_given
 from tabloom.operators.blocks import Key, collect_summaries
@@ -74,14 +75,15 @@ def minimise(
     values: str,
     objectives: Mapping[Key, Objective],
     loss: Loss,
-    by: Sequence[str] = (),
+    by: str | None = None,
     prepare: Prepare = as_given,
     tolerance: float = 1e-10,
     max_iter: int = 100,
 ) -> dict[Key, np.ndarray]:
     """Return each group's best coefficients. ``prepare`` turns a block of ``values`` into features and label.
 
-    A group stops once a step promises less than ``tolerance`` of its objective. Cache ``df`` first.
+    A group stops once a step promises less than ``tolerance`` of its objective, and its rows are then left out.
+    Cache ``df`` first.
     """
     active = dict(objectives)
     for _ in range(max_iter):
@@ -97,17 +99,17 @@ def minimise(
 
 
 def _sums_at(
-    df: DataFrame, values: str, points: Mapping[Key, np.ndarray], loss: Loss, by: Sequence[str], prepare: Prepare
+    df: DataFrame, values: str, points: Mapping[Key, np.ndarray], loss: Loss, by: str | None, prepare: Prepare
 ) -> dict[Key, np.ndarray]:
     """Return per group one matrix with the summed loss in row 0, its gradient in row 1 and its Hessian below."""
 
     def summarise(key: Key, rows: np.ndarray) -> np.ndarray:
-        if key not in points:
-            return np.zeros(0)
         prepared = prepare(key, rows)
         design = np.column_stack([np.ones(len(rows)), prepared[:, :-1]])
         value, slope, curvature = loss(design @ points[key], prepared[:, -1])
         weighted = design * np.sqrt(curvature)[:, None]
         return np.vstack([np.full(design.shape[1], value.sum()), slope @ design, weighted.T @ weighted])
 
-    return collect_summaries(df, values, by, summarise, np.add)
+    unfinished = df.where(F.col(by).isin([group for (group,) in points])) if by else df
+    n_numbers = sum((len(point) + 2) * len(point) for point in points.values())
+    return collect_summaries(unfinished, values, [by] if by else [], summarise, np.add, n_numbers)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tabloom.operators.blocks import matrix
 from tabloom.sources.tables import CLASSIFICATION
 
 # SQL for one example as a matrix row: its features, then its label.
@@ -33,15 +36,24 @@ class Examples:
         return replace(self, rows=self.rows.where(condition))
 
 
-class Predictor(ABC):
-    """A fitted model. Subclasses are dataclasses, and by default their fields are all that has to be saved."""
+class Predictor:
+    """A fitted model. Subclasses are dataclasses, and by default their fields are all that has to be saved.
+
+    A ``compact`` one is a few arrays that any task can :meth:`evaluate`. Any other overrides :meth:`predict`.
+    """
+
+    compact = True
+
+    def evaluate(self, features: np.ndarray) -> np.ndarray:
+        """Return the predicted value, or the probability of class 1, for each row of a block."""
+        raise TypeError(f"a {type(self).__name__} predicts only on a table")
 
-    @abstractmethod
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add ``output`` to rows of ``key`` and ``features``: the predicted value, or the probability of class 1.
 
         Further details, such as a margin or the members' outputs, go to columns named ``<output>_<detail>``.
         """
+        return rows.withColumn(output, per_block(self.evaluate))
 
     def save(self, folder: str) -> dict[str, Any]:
         """Write any large parts under ``folder`` and return the rest as JSON values, for :meth:`load`."""
@@ -59,3 +71,26 @@ class Predictor(ABC):
     @classmethod
     def _load_state(cls, spark: SparkSession, folder: str, state: Mapping[str, Any]) -> Self:
         return cls(**state)
+
+
+def per_block(function: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """Apply a function from a matrix to one number per row to the column ``features``."""
+
+    @F.arrow_udf("double")
+    def apply(features: pa.Array) -> pa.Array:
+        return pa.array(function(matrix(features)))
+
+    return apply("features")
+
+
+def weighted_sum(features: np.ndarray, coefficients: Sequence[float]) -> np.ndarray:
+    """Return the intercept plus the weighted features, added in one order, so that equal rows give equal sums."""
+    total = np.full(len(features), coefficients[0])
+    for column, weight in zip(features.T, coefficients[1:]):
+        total += weight * column
+    return total
+
+
+def squashed(margins: np.ndarray) -> np.ndarray:
+    """Map signed decision values to (0, 1)."""
+    return np.exp(-np.logaddexp(0, -margins))

@@ -1,103 +1,69 @@
-"""The saved models of single problems, found by problem and model name."""
+"""The saved models of single problems, found by problem and model name, each with its own preparation."""
 
 from __future__ import annotations
 
-import logging
+import json
+import uuid
 from collections.abc import Sequence
-from itertools import zip_longest
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tabloom.functions.sql import named_expressions
-from tabloom.models.linear_table import MODEL_SCHEMA, apply_linear_models, fit_linear_models
-from tabloom.models.runs import Request, Run
-from tabloom.models.trained import NothingToLearn, TrainedModel, train
-from tabloom.models.validation import evaluate
-from tabloom.operators.execution import collect_small, concurrently, local_table, lookup, union_all
-from tabloom.operators.splits import split_holdout
-from tabloom.sources.stored import Versions
-from tabloom.sources.tables import FEATURES, KEY, PROBLEM, REGRESSION, only_problems, usable_label
-from tabloom.sources.workspace import Workspace
 
-log = logging.getLogger(__name__)
+from tabloom.models.catalogue import ModelSpec
+from tabloom.models.fitting import fit_models
+from tabloom.models.predictor import Predictor
+from tabloom.models.problem_models import ProblemModel, Request
+from tabloom.operators.execution import collect_small, concurrently, local_table
+from tabloom.operators.recipes import LearnedRecipe
+from tabloom.sources.workspace import Workspace
 
 Name = tuple[str, str]
 
+_NAME = "problem STRING, model STRING"
+
 
 class ModelRegistry:
-    """Linear models are rows of one table and are handled together; every other model has a folder of its own."""
+    """A table with a row per model. Large parts, such as a forest or a table of neighbours, have a folder beside it."""
 
     def __init__(self, store: Workspace) -> None:
         self.spark, self.store = store.spark, store
-        self.linear = store.table("linear_models")
-
-    def train(self, rows: DataFrame, requests: Sequence[Request], mean_fill: bool = True) -> list[Run]:
-        """Train and save the models, replacing any of the same name.
-
-        A problem with nothing to learn from gets no run and does not hold up the others. Without ``mean_fill``,
-        linear models take a gap in a feature for 0.
-        """
-        queues: dict[str, list[Request]] = {}
-        for request in requests:
-            if request.spec.is_linear:
-                queues.setdefault(request.problem, []).append(request)
-        runs = []
-        for turn in zip_longest(*queues.values()):
-            runs += self._train_together(rows, [request for request in turn if request], mean_fill)
-        others = [request for request in requests if not request.spec.is_linear]
-        runs += filter(None, concurrently(self.spark, lambda request: self._train_alone(rows, request), others))
-        for problem, name in sorted({request.name for request in requests} - {run.request.name for run in runs}):
-            log.warning("%s was not trained for %r, which lacks features, labelled rows or a class", name, problem)
-        return runs
-
-    def predict(self, rows: DataFrame, models: Sequence[Name]) -> DataFrame:
-        """Apply each saved model to its problem's rows, adding ``model``, ``score`` and ``prediction``."""
-        table = lookup(self._linear_models(models))
-        linear = {(row[PROBLEM], row["model"]) for row in collect_small(table.select(PROBLEM, "model"), "models")}
-        outputs = [apply_linear_models(rows, table, FEATURES)]
-        for problem, name in sorted(set(models) - linear):
-            model = TrainedModel.load(self.spark, self.store.model_path(name, problem))
-            outputs.append(model.transform(only_problems(rows, [problem])).withColumn("model", F.lit(name)))
-        return union_all(outputs).select(*outputs[0].columns)
-
-    def predict_tails(self, rows: DataFrame, task: str, models: Sequence[Name]) -> DataFrame:
-        """Apply saved models of one task to the last fifth of their problems' labelled rows."""
-        labelled = only_problems(rows, sorted({problem for problem, _ in models})).where(usable_label(task))
-        _, tails = split_holdout(labelled, KEY, [PROBLEM])
-        return self.predict(tails, models)
-
-    def evaluate(self, rows: DataFrame, task: str, models: Sequence[Name]) -> DataFrame:
-        """Measure the result of :meth:`predict_tails` and test the pass mark."""
-        results = evaluate(self.predict_tails(rows, task, models), task, [PROBLEM, "model"])
-        if task != REGRESSION:
-            return results
-        # A constant label cannot show whether a model has learned anything.
-        unproven = {"score": "IF(constant_label, NULL, score)", "passed": "passed AND NOT constant_label"}
-        return results.withColumns(named_expressions(unproven))
-
-    def task_of(self, problem: str, name: str) -> str:
-        """Return the task that a saved model was trained for."""
-        if row := self._linear_models([(problem, name)]).select("task").first():
-            return row.task
-        for _, facts in Versions(self.spark, self.store.model_path(name, problem)).newest_first():
-            return facts["spec"]["task"]
+        self.table = store.table("problem_models")
+
+    def train(self, rows: DataFrame, requests: Sequence[Request]) -> list[ProblemModel]:
+        """Fit and save models, and return their reloaded copies. Of several with one name, the last is saved."""
+        models = fit_models(rows, requests)
+        last = {model.request.name: model for model in models}
+        self._save(list(last.values()))
+        reloaded = self.load(list(last))
+        return [reloaded[model.request.name] if model is last[model.request.name] else model for model in models]
+
+    def load(self, names: Sequence[Name]) -> dict[Name, ProblemModel]:
+        """Return those of the named models that have been saved."""
+        if not self.table.exists():
+            return {}
+        wanted = self.table.read().join(local_table(self.spark, names, _NAME), ["problem", "model"], "semi")
+        saved = [json.loads(row["facts"]) for row in collect_small(wanted, "models")]
+        return {model.request.name: model for model in concurrently(self.spark, self._restored, saved)}
+
+    def require(self, problem: str, name: str) -> ProblemModel:
+        """Return one saved model, or fail by name."""
+        for model in self.load([(problem, name)]).values():
+            return model
         raise LookupError(f"problem {problem!r} has no saved model {name!r}")
 
-    def _train_together(self, rows: DataFrame, requests: Sequence[Request], mean_fill: bool) -> list[Run]:
-        models = fit_linear_models(rows, requests, mean_fill)
-        self.linear.upsert(models.hint("rebalance"))
-        sizes = {row[PROBLEM]: row["n_rows"] for row in collect_small(models.select(PROBLEM, "n_rows"), "models")}
-        return [Run(request, sizes[request.problem]) for request in requests if request.problem in sizes]
-
-    def _train_alone(self, rows: DataFrame, request: Request) -> Run | None:
-        try:
-            model = train(only_problems(rows, [request.problem]), request.spec, request.features)
-        except NothingToLearn:
-            return None
-        model.save(self.spark, self.store.model_path(request.spec.name, request.problem))
-        return Run(request, model.n_rows)
-
-    def _linear_models(self, models: Sequence[Name]) -> DataFrame:
-        stored = self.linear.read() if self.linear.exists() else local_table(self.spark, [], MODEL_SCHEMA)
-        return stored.join(local_table(self.spark, models, "problem STRING, model STRING"), [PROBLEM, "model"], "semi")
+    def _save(self, models: Sequence[ProblemModel]) -> None:
+        """Write the large parts first, so that all models replace their predecessors in one write of the table."""
+
+        def as_row(model: ProblemModel) -> tuple[str, str, str]:
+            parts = uuid.uuid4().hex
+            predictor = model.predictor.save(self.store.path("model_parts", parts))
+            return *model.request.name, json.dumps({**asdict(model.request), "parts": parts, "predictor": predictor})
+
+        rows = concurrently(self.spark, as_row, models)
+        self.table.upsert(local_table(self.spark, rows, f"{_NAME}, facts STRING").coalesce(1))
+
+    def _restored(self, facts: dict) -> ProblemModel:
+        folder = self.store.path("model_parts", facts.pop("parts"))
+        predictor = Predictor.load(self.spark, folder, facts.pop("predictor"))
+        nested = {"spec": ModelSpec(**facts["spec"]), "preparation": LearnedRecipe(**facts["preparation"])}
+        return ProblemModel(Request(**facts | nested), predictor)

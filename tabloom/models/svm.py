@@ -13,25 +13,21 @@ from functools import partial
 from typing import Any
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.scores import sigmoid
 from tabloom.models.least_squares import factors
 from tabloom.models.newton import Objective, minimise, soft_ramp
-from tabloom.models.predictor import EXAMPLE_VALUES, Examples, Predictor
-from tabloom.operators.blocks import Key, matrix
-from tabloom.operators.execution import cached
+from tabloom.models.predictor import EXAMPLE_VALUES, Examples, Predictor, per_block, squashed
+from tabloom.operators.blocks import Key
 from tabloom.operators.ordering import random_key
 
 KERNELS = ("rbf", "linear", "poly", "sigmoid")
 
-# The widths over which the loss is smoothed, in units of the margin or of the label's standard deviation. The wide
-# ones only find a starting point, for which a sample will do; the model itself is then fitted to every row.
-WARM_UP_WIDTHS = (1.0, 0.35, 0.12)
-WARM_UP_ROWS = 30_000
-FINAL_WIDTH = 0.05
+# The stages of training, each on all rows: the width over which the loss is smoothed, in units of the margin or of the
+# label's standard deviation, and the share of the objective below which a step's promise ends the stage.
+STAGES = ((1.0, 0.03), (0.35, 0.03), (0.12, 0.03), (0.05, 0.001))
 
 
 @dataclass(frozen=True)
@@ -45,16 +41,18 @@ class KernelPredictor(Predictor):
     landmarks: list[list[float]]
     coefficients: list[float]
 
-    def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        expand, coefficients = self.expansion(), np.array(self.coefficients)
+    def decide(self, features: np.ndarray) -> np.ndarray:
+        """Return the signed decision value, or the predicted one, for each row of a block."""
+        return self.coefficients[0] + np.einsum("ij,j->i", self.expansion()(features), self.coefficients[1:])
 
-        @F.arrow_udf("double")
-        def decide(features: pa.Array) -> pa.Array:
-            return pa.array(coefficients[0] + np.einsum("ij,j->i", expand(matrix(features)), coefficients[1:]))
+    def evaluate(self, features: np.ndarray) -> np.ndarray:
+        return squashed(self.decide(features)) if self.classifying else self.decide(features)
 
+    def predict(self, rows: DataFrame, output: str) -> DataFrame:
         if not self.classifying:
-            return rows.withColumn(output, decide("features"))
-        return rows.withColumn(f"{output}_margin", decide("features")).withColumn(output, sigmoid(f"{output}_margin"))
+            return super().predict(rows, output)
+        margin = f"{output}_margin"
+        return rows.withColumn(margin, per_block(self.decide)).withColumn(output, sigmoid(margin))
 
     def expansion(self) -> partial[np.ndarray]:
         """Return the function from a block of features to what the coefficients weigh."""
@@ -64,9 +62,7 @@ class KernelPredictor(Predictor):
 
 def fit_svm(examples: Examples, params: Mapping[str, Any]) -> KernelPredictor:
     """Minimise ``C`` times the hinge loss, or the absolute error beyond ``epsilon``, plus half the squared norm."""
-    if params["kernel"] not in KERNELS:
-        raise ValueError(f"unknown kernel {params['kernel']!r}: expected one of {', '.join(KERNELS)}")
-    factor = factors(examples.rows, EXAMPLE_VALUES)[()]
+    factor = factors(examples.rows, EXAMPLE_VALUES, [examples.width])[()]
     *centre, label_mean = factor.means.tolist()
     *spread, label_spread = (deviation or 1.0 for deviation in factor.deviations.tolist())
 
@@ -82,19 +78,14 @@ def fit_svm(examples: Examples, params: Mapping[str, Any]) -> KernelPredictor:
     def prepare(_: Key, rows: np.ndarray) -> np.ndarray:
         return np.column_stack([expand(rows[:, :-1]) @ basis, rows[:, -1]])
 
-    def descend(rows: DataFrame, start: np.ndarray, width: float, tolerance: float) -> np.ndarray:
+    point = np.concatenate([[0.0 if examples.classifying else label_mean], np.zeros(basis.shape[1])])
+    for width, tolerance in STAGES:
         if examples.classifying:
             loss = partial(_hinge, width=width)
         else:
             loss = partial(_beyond_tube, epsilon=params["epsilon"], width=width * label_spread)
-        objectives = {(): Objective(start, params["C"])}
-        return minimise(rows, EXAMPLE_VALUES, objectives, loss, prepare=prepare, tolerance=tolerance)[()]
-
-    point = np.concatenate([[0.0 if examples.classifying else label_mean], np.zeros(basis.shape[1])])
-    with cached(examples.rows.where(f"pmod({draw}, {factor.n_rows}) < {WARM_UP_ROWS}").repartition(2, "key")) as sample:
-        for width in WARM_UP_WIDTHS:
-            point = descend(sample, point, width, tolerance=0.03)
-    point = descend(examples.rows, point, FINAL_WIDTH, tolerance=0.001)
+        objectives = {(): Objective(point, params["C"])}
+        point = minimise(examples.rows, EXAMPLE_VALUES, objectives, loss, prepare=prepare, tolerance=tolerance)[()]
     return replace(unfitted, coefficients=[float(point[0]), *(basis @ point[1:]).tolist()])
 
 

@@ -61,10 +61,9 @@ class TrainedModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TrainedModel:
         """Return the model that was last saved at ``path``."""
-        for folder, facts in Versions(spark, path).newest_first():
-            predictor = Predictor.load(spark, folder, facts["predictor"])
-            return cls(ModelSpec(**facts["spec"]), facts["fills"], facts["key"], facts["n_rows"], predictor)
-        raise FileNotFoundError(f"no model has been saved at {path}")
+        folder, facts = Versions(spark, path).newest()
+        predictor = Predictor.load(spark, folder, facts["predictor"])
+        return cls(ModelSpec(**facts["spec"]), facts["fills"], facts["key"], facts["n_rows"], predictor)
 
 
 def train(df: DataFrame, spec: ModelSpec, features: Sequence[str], label: str = LABEL, key: str = KEY) -> TrainedModel:

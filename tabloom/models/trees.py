@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.scores import class_score
 from tabloom.models.predictor import Examples, Predictor
-from tabloom.operators.execution import spread
 from tabloom.session import shared_folder
 
 # MLlib grows no deeper than this.
 MAX_DEPTH = 30
+# A forest gets a task per this many rows, and a few tasks for a small table.
+FOREST_TASK_ROWS, SMALL_TASK_ROWS, SMALL_TASKS = 250_000, 1_200, 8
 
 
 @dataclass(frozen=True)
@@ -27,6 +28,7 @@ class TreePredictor(Predictor):
 
     model: Model
     classifying: bool
+    compact = False
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         scored = self.model.transform(rows.withColumn("_vector", array_to_vector("features")))
@@ -55,27 +57,29 @@ def fit_forest(examples: Examples, params: Mapping[str, Any]) -> TreePredictor:
     """Grow trees on bootstrap samples. Classifiers try the square root of the features per split, regressors all."""
     kind = classification.RandomForestClassifier if examples.classifying else regression.RandomForestRegressor
     tried = "sqrt" if examples.classifying else "all"
-    # Bootstrap draws follow the order within a partition, which only a sort keeps the same when a task is retried.
-    rows = spread(examples.rows, "key").sortWithinPartitions("key")
+    # Bootstrap draws follow the partitions and their order, so both depend on the rows alone and not on the cluster.
+    n_rows = examples.rows.count()
+    tasks = max(math.ceil(n_rows / FOREST_TASK_ROWS), min(math.ceil(n_rows / SMALL_TASK_ROWS), SMALL_TASKS))
+    rows = examples.rows.repartition(tasks, "key").sortWithinPartitions("key")
     return _fit(
         kind, replace(examples, rows=rows), params, numTrees=params["n_estimators"], featureSubsetStrategy=tried
     )
 
 
 def fit_boosting(examples: Examples, params: Mapping[str, Any]) -> TreePredictor:
-    """Boost trees on log loss or squared loss. A limit on leaves becomes the depth that holds that many."""
+    """Boost trees on log loss or squared loss."""
     kind = classification.GBTClassifier if examples.classifying else regression.GBTRegressor
-    if "num_leaves" in params:
-        params = {**params, "max_depth": math.ceil(math.log2(params["num_leaves"]))}
+    # MLlib's gradient of the squared loss is twice the residual, so half the rate removes that share of a residual.
+    step = params["learning_rate"] / (1 if examples.classifying else 2)
     shared_folder(examples.rows.sparkSession)
-    return _fit(kind, examples, params, maxIter=params["n_estimators"], stepSize=params["learning_rate"])
+    return _fit(kind, examples, params, maxIter=params["n_estimators"], stepSize=step)
 
 
 def _fit(kind: type[Estimator], examples: Examples, params: Mapping[str, Any], **settings: Any) -> TreePredictor:
     estimator = kind(
         featuresCol="_vector",
         predictionCol="_value",
-        maxDepth=min(params["max_depth"] or MAX_DEPTH, MAX_DEPTH),
+        maxDepth=params["max_depth"],
         minInstancesPerNode=math.ceil(params["min_samples_split"] / 2),
         seed=params["random_state"],
         **settings,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabloom.functions.sql import names
-from tabloom.operators.execution import collect_small, fetch_if_small
+from tabloom.operators.execution import SMALL_TABLE_BYTES, collect_small
 from tabloom.session import task_count
 
 # The most partial results of one group that are ever merged in one place.
@@ -58,12 +58,18 @@ def summarise_groups(df: DataFrame, values: str, by: Sequence[str], summarise: S
 
 
 def collect_summaries(
-    df: DataFrame, values: str, by: Sequence[str], summarise: Summarise, merge: Merge
+    df: DataFrame, values: str, by: Sequence[str], summarise: Summarise, merge: Merge, n_numbers: int
 ) -> dict[Key, np.ndarray]:
-    """Like :func:`summarise_groups`, for model fitting: return the summaries by group key."""
+    """Like :func:`summarise_groups`, for model fitting: return the summaries by group key.
+
+    ``n_numbers`` is the size of all groups' summaries together. It decides before the pass whether every task's own
+    can be fetched, or whether the executors merge them first.
+    """
     partials = _partials(df, values, by, summarise, merge)
-    few = fetch_if_small(partials) if task_count(df.sparkSession) <= FAN_IN else None
-    rows = collect_small(_merge_partials(partials, by, merge), "model summaries") if few is None else few.to_pylist()
+    if 8 * n_numbers * task_count(df.sparkSession) <= SMALL_TABLE_BYTES:
+        rows = partials.toArrow().to_pylist()
+    else:
+        rows = collect_small(_merge_partials(partials, by, merge), "model summaries")
     return _merged(((tuple(row[key] for key in by), unpack(row["summary"])) for row in rows), merge)
 
 
@@ -75,7 +81,7 @@ def unpack(summary: bytes) -> np.ndarray:
 def _partials(df: DataFrame, values: str, by: Sequence[str], summarise: Summarise, merge: Merge) -> DataFrame:
     def blocks(batch: pa.RecordBatch) -> Iterator[tuple[Key, np.ndarray]]:
         rows = matrix(batch["_values"])
-        for key, members in _members(batch, by):
+        for key, members in group_members(batch, by):
             yield key, summarise(key, rows[members])
 
     source = df.selectExpr(*names(by), f"{values} AS _values").coalesce(task_count(df.sparkSession))
@@ -112,7 +118,7 @@ def _reduce_per_task(
     return df.mapInArrow(task, keyed_schema(df, by, "summary BINARY"))
 
 
-def _members(batch: pa.RecordBatch, by: Sequence[str]) -> Iterator[tuple[Key, np.ndarray | slice]]:
+def group_members(batch: pa.RecordBatch, by: Sequence[str]) -> Iterator[tuple[Key, np.ndarray | slice]]:
     """Yield the key and the row positions of each group in a batch."""
     if not by:
         yield (), slice(None)

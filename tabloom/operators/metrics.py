@@ -14,17 +14,19 @@ from tabloom.operators.execution import attach
 DEFAULT_CUT = 0.5
 
 
-def regression_scores(df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:
+def regression_scores(
+    df: DataFrame, label: str, prediction: str, by: Sequence[str] = (), tolerance: float = 0.0
+) -> DataFrame:
     """Return ``n_cases``, ``r2``, ``mae`` and ``rmse`` over the rows that have both values.
 
-    Where the label is constant, ``constant_label`` is true and R² is 1 for perfect predictions and 0 otherwise.
+    Where the label is constant, ``constant_label`` is true, and R² is 1 if ``rmse`` is within ``tolerance``, else 0.
     """
     errors = df.selectExpr(
         *names(by), f"{number(label)} AS _label", f"{number(prediction)} - {number(label)} AS _error"
     )
     scores = [
         "count(*) AS n_cases",
-        """IF(min(_label) = max(_label), double(max(abs(_error)) = 0),
+        f"""IF(min(_label) = max(_label), double(sqrt(avg(_error * _error)) <= {tolerance}),
               1 - try_divide(avg(_error * _error), var_pop(_label))) AS r2""",
         "avg(abs(_error)) AS mae",
         "sqrt(avg(_error * _error)) AS rmse",

@@ -13,32 +13,48 @@ recipes then share the same few passes over the table.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import replace
-from itertools import takewhile
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import count, takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabloom.functions.json_text import loads_or
 from tabloom.functions.sql import named_expressions, quoted
 from tabloom.operators.columns import CATEGORY, INDICATOR_SUFFIX, NUMBER, coerce_numeric, columns_of_kind
 from tabloom.operators.encode import indicator_name
-from tabloom.operators.execution import checkpoint
+from tabloom.operators.execution import checkpoint, collect_small
 from tabloom.operators.ordering import in_order
-from tabloom.operators.transforms import CARRIES, FILLS, Chain, Operation, apply_fitted, fit_chains, rows_of
+from tabloom.operators.transforms import (
+    CARRIES,
+    FILLS,
+    Chain,
+    Operation,
+    apply_fitted,
+    fit_chains,
+    fitted_table,
+    rows_of,
+)
 
 Step = Mapping[str, Any]
 
 
+@dataclass(frozen=True)
+class LearnedRecipe:
+    """A dataset's recipe and what it learned there, as JSON values: all that is needed to prepare new rows alike.
+
+    Forward and backward fills part a recipe into stages, and ``statistics`` has the parameters of each.
+    """
+
+    steps: Sequence[Step] = ()
+    statistics: Sequence[Mapping[str, Any]] = ()
+
+
 def parse_steps(text: str | None) -> list[Step]:
     """Read a stored recipe. One that is absent, cut off or no list has no steps."""
-    try:
-        steps = json.loads(text or "")
-    except ValueError:
-        return []
-    return [step for step in steps if isinstance(step, dict)] if isinstance(steps, list) else []
+    return [step for step in loads_or(text, []) if isinstance(step, dict)]
 
 
 def apply_recipe(
@@ -54,18 +70,53 @@ def apply_recipe(
     Numeric columns become doubles. An encoded text column becomes null, and ``<column>_indicator`` names the row's
     true indicator, which keeps the schema independent of the data. ``ffill`` and ``bfill`` follow ``order_by``.
     """
-    return _replay(df, {None: steps}, columns, by, order_by, fit_where)
 
+    def learn(rows: DataFrame, chains: Sequence[Chain], _: int) -> DataFrame:
+        return apply_fitted(rows, fit_chains(rows, chains, by, fit_where))
 
-def apply_recipes(
+    return _replay(df, {None: steps}, columns, by, order_by, learn)
+
+
+def learn_recipes(
     df: DataFrame,
     recipes: Mapping[str, Sequence[Step]],
     columns: Sequence[str],
     dataset: str,
     order_by: str | None = None,
+) -> tuple[DataFrame, dict[str, LearnedRecipe]]:
+    """Like :func:`apply_recipe`, with a recipe per value of the column ``dataset``; also return what each learned."""
+    statistics: dict[str, list[dict[str, Any]]] = {name: [] for name in recipes}
+
+    def learn(rows: DataFrame, chains: Sequence[Chain], _: int) -> DataFrame:
+        fitted = {row[dataset]: row for row in collect_small(fit_chains(rows, chains, [dataset]), "recipes")}
+        learned: dict[str, dict[str, Any]] = {}
+        for chain in chains:
+            found = fitted[chain.dataset]
+            learned.setdefault(chain.dataset, {}).update({name: found[name] for name in chain.parameters})
+        for name, own in learned.items():
+            statistics[name].append(own)
+        return apply_fitted(rows, fitted_table(rows, learned, dataset), measured=True)
+
+    prepared = _replay(df, recipes, columns, [dataset], order_by, learn)
+    return prepared, {name: LearnedRecipe(steps, statistics[name]) for name, steps in recipes.items()}
+
+
+def apply_learned(
+    df: DataFrame,
+    recipes: Mapping[str, LearnedRecipe],
+    columns: Sequence[str],
+    dataset: str,
+    order_by: str | None = None,
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """Like :func:`apply_recipe`, with a recipe of its own for each value of the column ``dataset``."""
-    return _replay(df, recipes, columns, [dataset], order_by, "true")
+    """Prepare rows with what :func:`learn_recipes` learned elsewhere. Carries stay ``within`` such groups."""
+
+    def recall(rows: DataFrame, chains: Sequence[Chain], stage: int) -> DataFrame:
+        learned = {chain.dataset: recipes[chain.dataset].statistics[stage] for chain in chains}
+        return apply_fitted(rows, fitted_table(rows, learned, dataset), measured=True)
+
+    steps = {name: recipe.steps for name, recipe in recipes.items()}
+    return _replay(df, steps, columns, [dataset, *within], order_by, recall)
 
 
 def _replay(
@@ -74,8 +125,9 @@ def _replay(
     columns: Sequence[str],
     by: Sequence[str],
     order_by: str | None,
-    fit_where: str,
+    transform: Callable[[DataFrame, Sequence[Chain], int], DataFrame],
 ) -> DataFrame:
+    """Alternate between carries and the fills and scalings of a stage, which ``transform`` applies."""
     numeric, text = columns_of_kind(df, NUMBER, columns), columns_of_kind(df, CATEGORY, columns)
     chains, encoded = [], []
     for dataset, steps in recipes.items():
@@ -90,13 +142,14 @@ def _replay(
     carried = {chain.column for chain in chains if chain.uses(*CARRIES)}
     changed = {chain.column for chain in chains if chain.operations}
     df = coerce_numeric(df, [column for column in numeric if column in carried or column not in changed])
-    while any(chain.operations for chain in chains):
+    for stage in count():
         carries, chains = _take_leading(chains, carries=True)
         learned, chains = _take_leading(chains, carries=False)
         if carries:
             df = _carry(df, carries, by, order_by, reread=bool(learned))
-        if learned:
-            df = apply_fitted(df, fit_chains(df, learned, by, fit_where))
+        if not learned:
+            break
+        df = transform(df, learned, stage)
     return _encode(df, encoded, by)
 
 
@@ -170,7 +223,9 @@ def _carry(df: DataFrame, chains: Sequence[Chain], by: Sequence[str], order_by:
         return f"coalesce({quoted(column)}, CASE {' '.join(cases)} END)"
 
     chosen = rows_of(chains, by)
-    scanned = in_order(df.where(chosen), order_by, by).scan(previous=wanted["ffill"], following=wanted["bfill"])
+    # The ordered scan reads its rows three times, so those of a few named datasets are set aside first.
+    own = df if chains[0].dataset is None else checkpoint(df.where(chosen))
+    scanned = in_order(own, order_by, by).scan(previous=wanted["ffill"], following=wanted["bfill"])
     carried = scanned.table().withColumns({column: F.expr(value(column)) for column in alike})
     carried = carried.drop(*wanted["ffill"], *wanted["bfill"])
     return (checkpoint(carried) if reread else carried).unionByName(df.where(f"({chosen}) IS NOT TRUE"))

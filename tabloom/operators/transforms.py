@@ -7,16 +7,16 @@ chains are, and the links are folded over that small summary instead of over the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.sql import expressions, literal, literal_array, mean, named_expressions, names, number, quoted
 from tabloom.operators.columns import CATEGORY, columns_of_kind
-from tabloom.operators.execution import attach, checkpoint, local_table, union_all
+from tabloom.operators.execution import attach, checkpoint, join_groups, local_table, union_all
 from tabloom.operators.statistics import aggregate_cells, modes, quantiles, value_counts
 
 FILLS = ("mean", "median", "mode", "constant")
@@ -53,6 +53,12 @@ class Chain:
         """Tell whether any of the named operations occurs."""
         return any(operation.name in operations for operation in self.operations)
 
+    @property
+    def parameters(self) -> list[str]:
+        """The names under which what the chain learns is kept."""
+        kinds = [*(["fill"] if self.uses(*FILLS) else []), *(["shift", "scale"] if self.uses(*SCALINGS) else [])]
+        return [f"{kind}:{self.column}" for kind in kinds]
+
 
 def rows_of(chains: Sequence[Chain], by: Sequence[str]) -> str:
     """Return the SQL condition for the rows that at least one of the chains applies to."""
@@ -81,30 +87,44 @@ def fit_chains(df: DataFrame, chains: Sequence[Chain], by: Sequence[str] = (), w
     learned = "struct(_shift AS shift, _scale AS scale, _fill AS fill, _text AS text)"
     entries = f"map_from_entries(collect_list(struct(column_name, {learned}))) AS _learned"
     parameters = {}
-    for chain in chains:
-        own = f"_learned[{literal(chain.column)}]"
-        if chain.uses(*FILLS):
-            parameters[f"fill:{chain.column}"] = f"{own}.{'text' if chain.column in text else 'fill'}"
-        if chain.uses(*SCALINGS):
-            parameters.update({f"{name}:{chain.column}": f"{own}.{name}" for name in ("shift", "scale")})
+    for name in dict.fromkeys(name for chain in chains for name in chain.parameters):
+        kind, _, column = name.partition(":")
+        parameters[name] = f"_learned[{literal(column)}].{'text' if column in text else kind}"
     fitted = state.groupBy(*names(by)).agg(F.expr(entries))
     return fitted.selectExpr(*names(by), *(f"{value} AS {quoted(name)}" for name, value in parameters.items()))
 
 
-def apply_fitted(df: DataFrame, fitted: DataFrame) -> DataFrame:
-    """Fill and scale a table with what :func:`fit_chains` learned. Scaling without any learned value gives null."""
+def fitted_table(df: DataFrame, learned: Mapping[str, Mapping[str, Any]], dataset: str) -> DataFrame:
+    """Lay out the parameters of named datasets like :func:`fit_chains`. Those that one lacks change nothing."""
+    text, neutral = set(columns_of_kind(df, CATEGORY)), {"fill": None, "shift": 0.0, "scale": 1.0}
+    parameters = {name: name.split(":", 1) for own in learned.values() for name in own}
+    rows = [
+        (name, *(own.get(parameter, neutral[kind]) for parameter, (kind, _) in parameters.items()))
+        for name, own in learned.items()
+    ]
+    fields = (f"{quoted(name)} {'STRING' if column in text else 'DOUBLE'}" for name, (_, column) in parameters.items())
+    return F.broadcast(local_table(df.sparkSession, rows, ", ".join([f"{quoted(dataset)} STRING", *fields])))
+
+
+def apply_fitted(df: DataFrame, fitted: DataFrame, measured: bool = False) -> DataFrame:
+    """Fill and scale a table with what :func:`fit_chains` learned. Scaling without any learned value gives null.
+
+    Datasets that ``fitted`` does not know keep their values. A table that is ``measured`` already is joined as it is.
+    """
     by = [name for name in fitted.columns if name in df.columns]
     parameters = [name for name in fitted.columns if name not in by]
     text = set(columns_of_kind(df, CATEGORY))
 
     def changed(column: str) -> str:
         value = quoted(column) if column in text else number(column)
+        shift, scale, fill = (quoted(f"{kind}:{column}") for kind in ("shift", "scale", "fill"))
         if f"scale:{column}" in parameters:
-            value = f"try_divide({value} - {quoted(f'shift:{column}')}, {quoted(f'scale:{column}')})"
-        return f"coalesce({value}, {quoted(f'fill:{column}')})" if f"fill:{column}" in parameters else value
+            value = f"try_divide({value} - IF({scale} IS NULL, 0D, {shift}), coalesce({scale}, 1D))"
+        return f"coalesce({value}, {fill})" if f"fill:{column}" in parameters else value
 
     columns = dict.fromkeys(name.partition(":")[2] for name in parameters)
-    return attach(df, fitted, by).withColumns({column: F.expr(changed(column)) for column in columns}).drop(*parameters)
+    joined = join_groups(df, fitted, by) if measured else attach(df, fitted, by)
+    return joined.withColumns({column: F.expr(changed(column)) for column in columns}).drop(*parameters)
 
 
 def _as_record(operation: Operation) -> dict:
@@ -114,33 +134,54 @@ def _as_record(operation: Operation) -> dict:
 
 
 def _summarise(df: DataFrame, chains: Sequence[Chain], by: Sequence[str], where: str) -> DataFrame:
-    """Return a row per dataset and column with those statistics that some chain asks for; the others are null."""
-    columns = list(dict.fromkeys(chain.column for chain in chains))
-    text = columns_of_kind(df, CATEGORY, columns)
-
-    def needed(operations: Sequence[str], of_text: bool = False) -> tuple[DataFrame, dict[str, str]] | None:
-        """Return the rows and the column values that these operations are learned from, if any chain has them."""
-        users = [chain for chain in chains if chain.uses(*operations) and (chain.column in text) == of_text]
-        values = {chain.column: quoted(chain.column) if of_text else number(chain.column) for chain in users}
-        return (df.where(f"({where}) AND {rows_of(users, by)}"), values) if users else None
+    """Return a row per dataset and column with those statistics that some chain asks for; the others are null.
 
+    One pass gives all moments, and one more counts the values for all medians and modes.
+    """
+    columns = list(dict.fromkeys(chain.column for chain in chains))
     blank = [f"{'string' if name == '_text_mode' else 'double'}(NULL) AS {name}" for name in _STATISTICS]
-    # Datasets are listed by a pass of their own only if no statistic is going to mention all of them.
-    all_measured = where == "true" and all(chain.dataset is None and chain.uses("mean", *SCALINGS) for chain in chains)
-    datasets = df.groupBy(*names(by)).count().where(literal(not all_measured))
+    datasets = _datasets(df, chains, by, where)
     parts = [datasets.selectExpr(*names(by), f"explode({literal_array(columns)}) AS column_name", *blank)]
-    if source := needed(["mean", *SCALINGS]):
-        parts.append(aggregate_cells(*source, [f"{value} AS {name}" for name, value in _MOMENTS.items()], by))
-    if source := needed(["median"]):
-        parts.append(quantiles(checkpoint(value_counts(*source, by)), {"_median": 0.5}, by))
-    if source := needed(["mode"]):
-        parts.append(modes(value_counts(*source, by), by, "_mode"))
-    if source := needed(["mode"], of_text=True):
-        parts.append(modes(value_counts(*source, by), by, "_text_mode"))
+    if measured := [chain for chain in chains if chain.uses("mean", *SCALINGS)]:
+        rows = df.where(f"({where}) AND {rows_of(measured, by)}")
+        values = {chain.column: number(chain.column) for chain in measured}
+        parts.append(aggregate_cells(rows, values, [f"{value} AS {name}" for name, value in _MOMENTS.items()], by))
+    if counted := [chain for chain in chains if chain.uses("median", "mode")]:
+        parts += _order_statistics(df.where(f"({where}) AND {rows_of(counted, by)}"), counted, by)
     statistics = expressions(f"max({name}) AS {name}" for name in _STATISTICS)
     return union_all(parts).groupBy(*names(by), "column_name").agg(*statistics)
 
 
+def _datasets(df: DataFrame, chains: Sequence[Chain], by: Sequence[str], where: str) -> DataFrame:
+    """List the datasets, by a pass only if the chains do not name them and no statistic will mention all of them."""
+    if chains[0].dataset is not None:
+        return local_table(df.sparkSession, {(chain.dataset,) for chain in chains}, f"{quoted(by[0])} STRING")
+    all_measured = where == "true" and all(chain.uses("mean", *SCALINGS) for chain in chains)
+    return df.groupBy(*names(by)).count().where(literal(not all_measured))
+
+
+def _order_statistics(rows: DataFrame, chains: Sequence[Chain], by: Sequence[str]) -> list[DataFrame]:
+    """Return the medians and the modes of numbers and of text that the chains ask for, from one count of values."""
+    columns = list(dict.fromkeys(chain.column for chain in chains))
+    text = columns_of_kind(rows, CATEGORY, columns)
+    if text:
+        values = {name: f"struct({number(name)} AS number, string(NULL) AS text)" for name in columns}
+        values |= {name: f"struct(double(NULL) AS number, {quoted(name)} AS text)" for name in text}
+        counts = value_counts(rows, values, by).where("value.number IS NOT NULL OR value.text IS NOT NULL")
+    else:
+        counts = value_counts(rows, {name: number(name) for name in columns}, by)
+        counts = counts.withColumn("value", F.expr("struct(value AS number, string(NULL) AS text)"))
+    parts = []
+    if ranked := [chain.column for chain in chains if chain.uses("median")]:
+        counts = checkpoint(counts)
+        numbers = counts.where(F.col("column_name").isin(ranked)).withColumn("value", F.col("value.number"))
+        parts.append(quantiles(numbers, {"_median": 0.5}, by))
+    if any(chain.uses("mode") for chain in chains):
+        found = modes(counts, by).withColumns({"_mode": F.col("mode.number"), "_text_mode": F.col("mode.text")})
+        parts.append(found.drop("mode"))
+    return parts
+
+
 def _fold_operation(state: DataFrame, step: str) -> DataFrame:
     """Update every column's statistics and learned transform by its next operation, if it has one.
 

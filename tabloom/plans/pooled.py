@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.scores import PASS_MARKS
 from tabloom.models import ModelSpec, TrainedModel, resolve, train_all
-from tabloom.models.runs import Request, Run, record_runs
+from tabloom.models.catalogue import column_prefix
+from tabloom.models.problem_models import Request
+from tabloom.models.runs import record_runs
 from tabloom.models.validation import CLASSIFICATION_METRICS, cross_validate
 from tabloom.operators.execution import concurrently, spread, union_all
+from tabloom.operators.metrics import DEFAULT_CUT
+from tabloom.operators.recipes import LearnedRecipe
 from tabloom.operators.roc import fixed_cut_summary
 from tabloom.operators.splits import DEFAULT_SEED, split_holdout
 from tabloom.plans import job
@@ -36,22 +40,13 @@ from tabloom.sources.workspace import Workspace
 Params = Mapping[str, Any] | None
 
 MODEL_FEATURES = (*MEASURES, "holiday_holiday")
-# The recipe that yields those features, as it is recorded on run cards.
-MODEL_RECIPE = (
-    {"type": "missing", "strategy": "mean", "columns": MEASURES},
-    {"type": "onehot", "columns": ["holiday"]},
-)
+# The encoding that yields the holiday flag. The fills are part of each model.
+MODEL_PREPARATION = LearnedRecipe([{"type": "onehot", "columns": ["holiday"]}], [])
 
 BOOSTING_PRESETS = {"depth6": "XGBoost", "leaves31": "LightGBM"}
 COMPARED_CLASSIFIERS = {"LogisticRegression": {}, "DecisionTree": {}, "RandomForest": {"n_estimators": 120}}
 POOLED_PROBLEM = "pooled_classification"
-
-_MEMBER_PREFIXES = {
-    "LinearRegression": "linear",
-    "LogisticRegression": "logistic",
-    "DecisionTree": "tree",
-    "RandomForest": "forest",
-}
+HARD_VOTERS = ("LogisticRegression", "DecisionTree", "RandomForest", "SVM")
 
 
 @job
@@ -181,6 +176,17 @@ def train_voting_classifier(
     return _ensemble_outputs(spark, data_dir, workspace, spec)
 
 
+@job
+def train_hard_voting_classifier(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, members: Sequence[str] = HARD_VOTERS
+) -> DataFrame:
+    """Train a majority vote of classifiers, in which a tie gives 0, and return every vote on the held-out rows."""
+    voters = [{"model": name, "params": COMPARED_CLASSIFIERS.get(name)} for name in members]
+    spec = resolve("Voting", CLASSIFICATION, {"members": voters, "voting": "hard"})
+    votes = (f"int(score_{no} >= {DEFAULT_CUT}) AS {column_prefix(name)}_vote" for no, name in enumerate(members))
+    return _holdout_outputs(spark, data_dir, workspace, spec).selectExpr(KEY, LABEL, *votes, "prediction")
+
+
 @job
 def train_voting_regressor(
     spark: SparkSession,
@@ -258,26 +264,26 @@ def compare_classifiers(
     data_dir: str,
     workspace: str | None = None,
     models: Mapping[str, Mapping[str, Any]] | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Train several classifiers on one split, rank them by held-out accuracy and record a card for each."""
     store = Workspace(spark, workspace)
     specs = [resolve(name, CLASSIFICATION, params) for name, params in (models or COMPARED_CLASSIFIERS).items()]
     trained, holdout = _train_and_reload(spark, data_dir, store, specs)
     scored = union_all(
-        model.transform(holdout).select(F.lit(model.spec.name).alias("model"), LABEL, "score") for model in trained
+        model.transform(holdout).selectExpr(f"{no} AS model_no", LABEL, "score") for no, model in enumerate(trained)
     )
-    results = fixed_cut_summary(scored, LABEL, "score", ["model"]).selectExpr(
+    results = fixed_cut_summary(scored, LABEL, "score", ["model_no"]).selectExpr(
         "*",
-        f"'{POOLED_PROBLEM}' AS problem",
         "'accuracy' AS metric",
         "accuracy AS score",
         f"accuracy >= {PASS_MARKS['accuracy']}D AS passed",
         "to_json(struct(f1, auc, n_positive + n_negative AS public_rows)) AS extras",
     )
-    runs = [Run(Request(POOLED_PROBLEM, model.spec, MODEL_FEATURES, MODEL_RECIPE), model.n_rows) for model in trained]
+    runs = [Request(POOLED_PROBLEM, model.spec, model.fills, model.n_rows, MODEL_PREPARATION) for model in trained]
     sizes = ["n_rows AS n_train", "n_positive + n_negative AS n_holdout"]
     rank = "row_number() OVER (PARTITION BY problem ORDER BY accuracy DESC, model) AS model_rank"
-    recorded = record_runs(store, runs, results, read_problems(spark, data_dir))
+    recorded = record_runs(store, runs, results, read_problems(spark, data_dir), run_id)
     return recorded.selectExpr("model", *sizes, "accuracy", "f1", "auc", "passed", rank)
 
 
@@ -311,7 +317,7 @@ def _holdout_outputs(spark: SparkSession, data_dir: str, workspace: str | None,
 def _ensemble_outputs(spark: SparkSession, data_dir: str, workspace: str | None, spec: ModelSpec) -> DataFrame:
     output, own = ("prediction", ["prediction"]) if spec.task == REGRESSION else ("score", ["score", "prediction"])
     members = [
-        F.col(f"{output}_{index}").alias(f"{_MEMBER_PREFIXES.get(name, name.lower())}_{output}")
+        F.col(f"{output}_{index}").alias(f"{column_prefix(name)}_{output}")
         for index, name in enumerate(spec.params["members"])
     ]
     return _holdout_outputs(spark, data_dir, workspace, spec).select(KEY, LABEL, *members, *own)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tabloom.operators.columns import coerce_numeric, pick, positions_in, select
 from tabloom.operators.execution import checkpoint, collect_small, local_table, lookup
 from tabloom.operators.impute import blank_to_null
 from tabloom.operators.recipe_edits import list_steps, merge_edits, rejected_edits
-from tabloom.operators.recipes import Step, apply_recipes, parse_steps
+from tabloom.operators.recipes import LearnedRecipe, Step, apply_learned, learn_recipes, parse_steps
 from tabloom.plans import job
 from tabloom.sources.tables import (
     FEATURES,
@@ -111,6 +112,13 @@ def recipe_steps(
     return {row[PROBLEM]: parse_steps(row["steps_json"]) for row in collect_small(recipes, "recipes")}
 
 
+def saved_selections(spark: SparkSession, data_dir: str, store: Workspace) -> dict[str, list[str]]:
+    """Return the names in each problem's saved feature selection."""
+    listed = "concat(coalesce(num_cols, array()), coalesce(cat_cols, array())) AS names"
+    selections = current_recipes(spark, data_dir, store).selectExpr(PROBLEM, listed)
+    return {row[PROBLEM]: row["names"] for row in collect_small(selections, "feature selections")}
+
+
 def save_recipes(spark: SparkSession, data_dir: str, store: Workspace, recipes: Mapping[str, Sequence[Step]]) -> None:
     """Make these the current recipes of their problems, keeping the feature selections."""
     rows = ((problem, json.dumps(steps)) for problem, steps in recipes.items())
@@ -120,12 +128,25 @@ def save_recipes(spark: SparkSession, data_dir: str, store: Workspace, recipes:
 
 
 def write_processed(raw: DataFrame, recipes: Mapping[str, Sequence[Step]], store: Workspace) -> None:
-    """Replay recipes on some observations and replace those problems in the processed table."""
-    rows = coerce_numeric(blank_to_null(raw.select(KEY, PROBLEM, *FEATURES, LABEL), ["holiday"]), [LABEL])
-    processed = apply_recipes(rows, recipes, FEATURES, PROBLEM, KEY)
-    if "holiday_indicator" not in processed.columns:
-        processed = processed.withColumn("holiday_indicator", F.expr("string(NULL)"))
-    store.table("processed").replace_partitions(processed.select(*PROCESSED_COLUMNS), note=dict(recipes))
+    """Replay recipes on some observations and replace those problems in the processed table, with what was learned."""
+    rows = _cleaned(raw.select(KEY, PROBLEM, *FEATURES, LABEL))
+    processed, learned = learn_recipes(rows, recipes, FEATURES, PROBLEM, KEY)
+    note = {problem: asdict(recipe) for problem, recipe in learned.items()}
+    store.table("processed").replace_partitions(_with_indicator(processed).select(*PROCESSED_COLUMNS), note=note)
+
+
+def learned_recipes(store: Workspace) -> dict[str, LearnedRecipe]:
+    """Return, for each problem in the processed table, the recipe that it was built with and what that learned."""
+    notes = store.table("processed").notes()
+    return {problem: LearnedRecipe(**note.get(problem, {"steps": []})) for (problem,), note in notes.items()}
+
+
+def prepare_like(
+    raw: DataFrame, recipes: Mapping[str, LearnedRecipe], order_by: str = KEY, within: Sequence[str] = ()
+) -> DataFrame:
+    """Prepare any raw rows of some problems as their processed tables once were, learning nothing from them."""
+    rows = _cleaned(only_problems(raw, list(recipes)))
+    return _with_indicator(apply_learned(rows, recipes, FEATURES, PROBLEM, order_by, within))
 
 
 def read_processed(
@@ -137,8 +158,16 @@ def read_processed(
     if not table.exists():
         write_processed(rows, recipes, store)
     else:
-        built_with = {problem: used.get(problem, []) for (problem,), used in table.notes().items()}
+        built_with = {problem: recipe.steps for problem, recipe in learned_recipes(store).items()}
         wanted = (row[PROBLEM] for row in collect_small(rows.select(PROBLEM).distinct(), "problems"))
         if due := {name: recipes.get(name, []) for name in wanted if built_with.get(name) != recipes.get(name, [])}:
             write_processed(only_problems(rows, list(due)), due, store)
     return only_problems(table.read(), problems)
+
+
+def _cleaned(raw: DataFrame) -> DataFrame:
+    return coerce_numeric(blank_to_null(raw, ["holiday"]), [LABEL])
+
+
+def _with_indicator(rows: DataFrame) -> DataFrame:
+    return rows if "holiday_indicator" in rows.columns else rows.withColumn("holiday_indicator", F.expr("string(NULL)"))

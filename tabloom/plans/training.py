@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -10,27 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.sql import expressions
-from tabloom.models.catalogue import DEFAULT_MODELS, ENSEMBLES, ModelSpec, family_of, resolve
+from tabloom.models.catalogue import DEFAULT_MODELS, resolve
+from tabloom.models.problem_models import Request, apply_models, describe
 from tabloom.models.registry import ModelRegistry
-from tabloom.models.runs import Request, record_runs
-from tabloom.models.validation import ridge_path
-from tabloom.operators.cards import find_card, newest_cards
-from tabloom.operators.columns import hot_indicators, selected_features
-from tabloom.operators.encode import dense_vocabularies
-from tabloom.operators.execution import checkpoint, collect_small, concurrently, local_table, lookup, union_all
-from tabloom.operators.recipes import Step
+from tabloom.models.runs import record_runs
+from tabloom.models.validation import evaluate, ridge_path
+from tabloom.operators.columns import feature_means
+from tabloom.operators.execution import checkpoint, collect_small, local_table
+from tabloom.operators.metrics import DEFAULT_CUT, confusion_counts
 from tabloom.plans import job
-from tabloom.plans.cards import all_cards
-from tabloom.plans.pooled import MODEL_FEATURES, MODEL_RECIPE
-from tabloom.plans.recipes import current_recipes, read_processed, recipe_steps, save_recipes, write_processed
+from tabloom.plans.pooled import MODEL_FEATURES, MODEL_PREPARATION
+from tabloom.plans.problem_tables import score_raw, tails
 from tabloom.sources.tables import (
     CLASSIFICATION,
-    FEATURES,
     KEY,
     LABEL,
     PROBLEM,
     REGRESSION,
-    only_problems,
     read_observations,
     read_problems,
     read_task_rows,
@@ -51,13 +48,14 @@ def train_evaluate_regression(
     workspace: str | None = None,
     problems: Sequence[str] | None = None,
     params: Mapping[str, Any] | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """For every regression problem: fill, encode, fit least squares, save, evaluate and record a card.
 
     The model is fitted on all labelled rows and measured on the last fifth of them, so this checks the fit and not
-    how well it generalises. R² is null where the label is constant there.
+    how well it generalises. R² is null on a single row, and 1 or 0 where the label is constant there.
     """
-    results = _baseline(spark, data_dir, Workspace(spark, workspace), REGRESSION, problems, params)
+    results = _baseline(spark, data_dir, Workspace(spark, workspace), REGRESSION, problems, params, run_id)
     return results.selectExpr(PROBLEM, "n_rows", "n_cases AS n_tail", "score AS r2", "mae", "rmse", "passed")
 
 
@@ -68,86 +66,35 @@ def train_evaluate_classification(
     workspace: str | None = None,
     problems: Sequence[str] | None = None,
     params: Mapping[str, Any] | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """For every classification problem: fill, encode, fit a logistic model, save, pick its threshold and record a card.
 
     The model is fitted on all labelled rows and measured on the last fifth of them. A problem that lacks either class
     is skipped.
     """
-    results = _baseline(spark, data_dir, Workspace(spark, workspace), CLASSIFICATION, problems, params)
+    results = _baseline(spark, data_dir, Workspace(spark, workspace), CLASSIFICATION, problems, params, run_id)
     return results.selectExpr(PROBLEM, "n_rows", "n_cases AS n_tail", "auc", "best_threshold", "accuracy", "passed")
 
 
 @job
-def train_requested_model(
-    spark: SparkSession,
-    data_dir: str,
-    workspace: str | None = None,
-    requests: Sequence[Mapping[str, Any]] | None = None,
-) -> DataFrame:
-    """Train the requested catalogue models on their problems' processed tables; save, evaluate and record each.
-
-    A request is ``{"problem": ..., "model": ..., "params": {...}}`` and may force a ``"task"``. The name is resolved by
-    the problem's task, and the problem's saved feature selection applies. Without requests, every listed problem gets
-    the first model on its menu that suits its task.
-    """
-    store = Workspace(spark, workspace)
-    listed = read_problems(spark, data_dir)
-    wanted = _resolve_requests(listed, requests)
-    problems = sorted({problem for problem, _ in wanted})
-    rows = read_processed(spark, data_dir, store, problems)
-    features = _training_features(rows, current_recipes(spark, data_dir, store))
-    if requests is not None and (absent := set(problems) - set(features)):
-        raise LookupError(f"there are no observations of {', '.join(sorted(absent))}")
-
-    recipes = recipe_steps(spark, data_dir, store, problems)
-    possible = [
-        Request(problem, spec, features[problem], _with_encoding(recipes.get(problem, []), features[problem]))
-        for problem, spec in wanted
-        if problem in features
-    ]
-    features_list = "from_json(features, 'ARRAY<STRING>') AS features"
-    results = _train_and_record(store, rows, possible, listed, (REGRESSION, CLASSIFICATION))
-    return results.selectExpr(PROBLEM, "model", "task", "params", features_list, "n_rows", "metric", "score", "passed")
-
-
-@job
-def retrain_from_card(
-    spark: SparkSession,
-    data_dir: str,
-    workspace: str | None = None,
-    problem: str | None = None,
-    card_id: str | None = None,
+def evaluate_model(
+    spark: SparkSession, data_dir: str, workspace: str, problem: str, model: str, cut: float = DEFAULT_CUT
 ) -> DataFrame:
-    """Restore a card's recipe, features and parameters, rebuild the processed table, and refit and replace the model.
+    """Test a saved model against the pass mark, on the last fifth of its problem's rows, prepared as in its training.
 
-    Without a ``card_id``, each problem's newest LinearRegression card that carries a recipe is restored. The result is
-    the refitted model's prediction for each row that it was fitted on.
+    A classifier is judged at its best threshold, and ``at_cut`` has its confusion counts at ``cut``. A model that has
+    not been trained is an error.
     """
-    store = Workspace(spark, workspace)
-    cards = _cards_to_restore(all_cards(spark, data_dir, store), problem, card_id)
-    requests = [Request.from_card(card) for card in cards]
-    recipes = {request.problem: request.recipe for request in requests}
-    save_recipes(spark, data_dir, store, recipes)
-    write_processed(read_observations(spark, data_dir, list(recipes)), recipes, store)
-
-    # Text that the card's recipe leaves unencoded was never among its features, so it must not yield indicators.
-    rows = store.table("processed").read().withColumn("holiday", F.expr("string(NULL)"))
-    labelled = rows.where(usable_label(REGRESSION if card_id is None else requests[0].spec.task))
-    registry = ModelRegistry(store)
-    runs = registry.train(labelled, requests, mean_fill=False)
-    fitted = registry.predict(labelled, [run.request.name for run in runs])
-    entries = local_table(spark, ((card[PROBLEM], card["entry_id"]) for card in cards), "problem STRING, entry_id LONG")
-    return fitted.join(lookup(entries), PROBLEM).select(KEY, PROBLEM, "entry_id", LABEL, "prediction")
-
-
-@job
-def evaluate_model(spark: SparkSession, data_dir: str, workspace: str, problem: str, model: str) -> DataFrame:
-    """Test a model saved in the workspace against the pass mark, on the last fifth of its problem's processed rows."""
-    store = Workspace(spark, workspace)
-    registry = ModelRegistry(store)
-    task = registry.task_of(problem, model)
-    return registry.evaluate(read_processed(spark, data_dir, store, [problem]), task, [(problem, model)])
+    saved = ModelRegistry(Workspace(spark, workspace)).require(problem, model)
+    task = saved.request.spec.task
+    outputs = score_raw(read_observations(spark, data_dir), [saved], tails)
+    scored = checkpoint(outputs.withColumnRenamed("output", "score"))
+    results = evaluate(scored, task, ["model_no"])
+    if task == CLASSIFICATION:
+        counts = confusion_counts(scored, LABEL, "score", ["model_no"], cut)
+        results = results.join(counts.selectExpr("model_no", "struct(tp, fp, fn, tn) AS at_cut"), "model_no")
+    return describe(results, [saved.request]).select(PROBLEM, "model", *results.columns[1:])
 
 
 @job
@@ -156,12 +103,11 @@ def holdout_outputs(spark: SparkSession, data_dir: str, workspace: str, problem:
 
     Stored under that name, they are the input of every monitoring job: ROC curve, threshold search and the rest.
     """
-    store = Workspace(spark, workspace)
-    registry = ModelRegistry(store)
-    task = registry.task_of(problem, model)
-    scored = registry.predict_tails(read_processed(spark, data_dir, store, [problem]), task, [(problem, model)])
-    case = [f"{KEY} AS case_id", "model", PROBLEM, f"'{task}' AS task", "localtimestamp() AS scored_at", LABEL]
-    return scored.selectExpr(*case, "score AS probability", "double(NULL) AS margin", "prediction")
+    saved = ModelRegistry(Workspace(spark, workspace)).require(problem, model)
+    scored = score_raw(read_observations(spark, data_dir), [saved], tails)
+    case = [f"{KEY} AS case_id", "model", PROBLEM, "task", "localtimestamp() AS scored_at", LABEL]
+    probability = f"IF(task = '{REGRESSION}', NULL, output) AS probability"
+    return scored.selectExpr(*case, probability, "double(NULL) AS margin", "prediction")
 
 
 @job
@@ -179,73 +125,31 @@ def _baseline(
     task: str,
     problems: Sequence[str] | None,
     params: Mapping[str, Any] | None,
+    run_id: str | None,
 ) -> DataFrame:
     spec = resolve(DEFAULT_MODELS[task], task, params)
     require_label(spark, data_dir)
     rows = read_task_rows(spark, data_dir, task, problems)
-    counts = expressions(["count(*) AS n_rows", f"count_if(NOT ({usable_label(task)})) AS n_left_out"])
-    report = checkpoint(rows.groupBy(PROBLEM).agg(*counts))
-    store.table("label_report").upsert(report)
-    found = collect_small(report, "problems")
-    log.info("%d rows have no usable label and are left out", sum(row["n_left_out"] for row in found))
-    requests = [Request(row[PROBLEM], spec, MODEL_FEATURES, MODEL_RECIPE) for row in found]
-    return _train_and_record(store, rows, requests, read_problems(spark, data_dir), [task])
-
-
-def _train_and_record(
-    store: Workspace, rows: DataFrame, requests: Sequence[Request], problems: DataFrame, tasks: Sequence[str]
-) -> DataFrame:
-    """Train and save models, evaluate their reloaded copies and append a card for each."""
-    registry = ModelRegistry(store)
-    runs = registry.train(rows, requests)
-
-    def results(task: str) -> DataFrame:
-        return registry.evaluate(rows, task, [run.request.name for run in runs if run.request.spec.task == task])
-
-    return record_runs(store, runs, union_all(concurrently(store.spark, results, tasks)), problems)
-
-
-def _resolve_requests(problems: DataFrame, requests: Sequence[Mapping[str, Any]] | None) -> list[tuple[str, ModelSpec]]:
-    """Settle each request's task and model. What a request leaves open follows from the list of problems."""
-    menus = problems.selectExpr(PROBLEM, "task", "array_compact(allowed_models) AS menu")
-    listed = {row[PROBLEM]: row for row in collect_small(menus, "problems")}
-    resolved = []
-    for given in listed.values() if requests is None else requests:
-        request = {**listed.get(given[PROBLEM], {}), **given}
-        task = REGRESSION if request.get("task") == REGRESSION else CLASSIFICATION
-        suitable = (name for name in request.get("menu") or () if family_of(name, task) not in (None, *ENSEMBLES))
-        model = request.get("model") or next(suitable, DEFAULT_MODELS[task])
-        resolved.append((request[PROBLEM], resolve(model, task, request.get("params"))))
-    return resolved
-
-
-def _cards_to_restore(cards: DataFrame, problem: str | None, card_id: str | None) -> list[dict[str, Any]]:
-    if card_id is None:
-        linear = cards.where("model = 'LinearRegression' AND recipe IS NOT NULL").withColumn("task", F.lit(REGRESSION))
-        candidates = only_problems(linear, None if problem is None else [problem])
-    else:
-        candidates = find_card(cards, problem, card_id)
-    lineage = candidates.select(PROBLEM, "entry_id", "saved_ts", "model", "task", "params", "features", "recipe")
-    chosen = collect_small(newest_cards(lineage, [PROBLEM]), "cards")
-    if not chosen and (problem or card_id):
-        raise LookupError(f"problem {problem!r} has no card {card_id or 'to retrain from'}")
-    return chosen
-
-
-def _training_features(processed: DataFrame, recipes: DataFrame) -> dict[str, list[str]]:
-    """Return each problem's selected features, with ``holiday`` spelled out as the indicators that occur in it."""
-    indicators = dense_vocabularies(processed, f"{hot_indicators(processed, ['holiday'])}[0]", [PROBLEM])
-    selections = recipes.select(PROBLEM, selected_features(FEATURES).alias("selected"))
-    features = {}
-    for row in collect_small(indicators.join(selections, PROBLEM, "left"), "problems"):
-        selected = dict.fromkeys(FEATURES if row["selected"] is None else row["selected"])
-        features[row[PROBLEM]] = [
-            name for column in selected for name in (row["indicator_names"] if column == "holiday" else [column])
-        ]
-    return features
-
-
-def _with_encoding(recipe: Sequence[Step], features: Sequence[str]) -> list[Step]:
-    """Spell out the encoding that training does by itself, so that a card's recipe yields all the card's features."""
-    encoding = {"type": "onehot", "columns": ["holiday"]}
-    return list(recipe) if encoding in recipe or set(features) <= set(FEATURES) else [*recipe, encoding]
+    means = f"{feature_means(rows, MODEL_FEATURES)} AS means"
+    facts = expressions(["count(*) AS n_rows", f"min({LABEL}) < max({LABEL}) AS varied", means])
+    found = collect_small(rows.groupBy(PROBLEM, F.expr(f"{usable_label(task)} AS usable")).agg(*facts), "problems")
+    _report_labels(store, found)
+    requests = [
+        Request(row[PROBLEM], spec, dict(zip(MODEL_FEATURES, row["means"])), row["n_rows"], MODEL_PREPARATION)
+        for row in found
+        if row["usable"] and (row["varied"] or task == REGRESSION)
+    ]
+    scored = apply_models(tails(rows, requests), ModelRegistry(store).train(rows, requests))
+    results = evaluate(scored.withColumnRenamed("output", "score"), task, ["model_no"])
+    return record_runs(store, requests, results, read_problems(spark, data_dir), run_id)
+
+
+def _report_labels(store: Workspace, found: Sequence[Mapping[str, Any]]) -> None:
+    """Store and log how many rows of each problem are left out for their label."""
+    totals, left_out = Counter(), Counter({row[PROBLEM]: row["n_rows"] for row in found if not row["usable"]})
+    for row in found:
+        totals[row[PROBLEM]] += row["n_rows"]
+    report = ((problem, total, left_out[problem]) for problem, total in totals.items())
+    schema = "problem STRING, n_rows BIGINT, n_left_out BIGINT"
+    store.table("label_report").upsert(local_table(store.spark, report, schema).coalesce(1))
+    log.info("%d rows have no usable label and are left out", left_out.total())

@@ -16,6 +16,10 @@ class Files:
         self._path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._system: JavaObject = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def exists(self, path: str) -> bool:
+        """Tell whether there is a file or folder at the path."""
+        return self._system.exists(self._path(path))
+
     def is_folder(self, path: str) -> bool:
         """Tell whether the path exists and is a folder."""
         return self._system.isDirectory(self._path(path))

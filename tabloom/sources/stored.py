@@ -9,27 +9,32 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabloom.functions.sql import names, quoted
-from tabloom.operators.execution import join_groups, union_all
-from tabloom.operators.ordering import top_rows
+from tabloom.operators.execution import join_groups, local_table, lookup
 from tabloom.sources.files import Files, literal_path
 
-# After this many upserts or appends, the next one rewrites the table, so that a read never merges more.
+# A partition is merged after this many upserts to it, so that a read never has more versions of a row to choose from.
 MAX_PENDING_WRITES = 16
+BUCKETS = 32
 
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_BUCKET = "key_bucket"
+# Folders are named like partitions of this column, so that one scan reads any number of them.
+_WRITE = "write_id"
 
 
 class Versions:
-    """The completed writes under one path."""
+    """The completed writes under one path. Their markers are numbered without gaps, so none are ever listed."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
@@ -37,29 +42,39 @@ class Versions:
 
     def add(self, write: Callable[[str], Mapping[str, Any]]) -> None:
         """Let ``write`` fill a new folder, then publish it together with the facts that ``write`` returns."""
-        number = int(next(self._markers(), "0").partition("-")[0]) + 1
-        name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
+        number = self._count()
+        name = f"{_WRITE}={number:08d}-{uuid.uuid4().hex[:8]}"
         facts = write(f"{self.path}/{name}")
-        self.files.create_text(f"{self.path}/{name}.json", json.dumps(facts))
+        self.files.create_text(self._marker(number), json.dumps({"folder": name, **facts}))
 
-    def newest_first(self) -> Iterator[tuple[str, dict[str, Any]]]:
-        """Yield the folder and the facts of each completed write."""
-        for marker in self._markers():
-            yield f"{self.path}/{marker.removesuffix('.json')}", json.loads(
-                self.files.read_text(f"{self.path}/{marker}")
-            )
+    def newest(self) -> tuple[str, dict[str, Any]]:
+        """Return the folder and the facts of the last completed write."""
+        if not self:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        facts = json.loads(self.files.read_text(self._marker(self._count() - 1)))
+        return f"{self.path}/{facts['folder']}", facts
 
     def __bool__(self) -> bool:
-        return any(self._markers())
+        return not self._is_free(0)
 
-    def _markers(self) -> Iterator[str]:
-        return self.files.matching(self.path, "[0-9]*-*.json")
+    def _count(self) -> int:
+        limit = 1
+        while not self._is_free(limit):
+            limit *= 2
+        return bisect_left(range(limit), True, key=self._is_free)
+
+    def _is_free(self, number: int) -> bool:
+        return not self.files.exists(self._marker(number))
+
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/{number:08d}.json"
 
 
 class StoredTable:
     """A table that is replaced whole, replaced by partition, or changed by ``key``. It has one writer at a time.
 
-    Partition columns hold text that is never null.
+    Partition columns hold text that is never null. With ``bucket_by``, a part of the key, rows are partitioned by its
+    hash instead. Appended rows are never written again, and upserted ones only with their own partition.
     """
 
     def __init__(
@@ -68,12 +83,14 @@ class StoredTable:
         path: str,
         partition_by: Sequence[str] = (),
         key: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
         file_format: str = "parquet",
         options: Mapping[str, Any] | None = None,
     ) -> None:
         self.spark = spark
         self.versions = Versions(spark, path)
-        self.partition_by, self.key = list(partition_by), list(key)
+        self.key, self.bucket_by = list(key), list(bucket_by)
+        self.partition_by = [_BUCKET] if bucket_by else list(partition_by)
         self.file_format, self.options = file_format, dict(options or {})
 
     def exists(self) -> bool:
@@ -95,7 +112,9 @@ class StoredTable:
     def upsert(self, df: DataFrame) -> None:
         """Insert rows, or replace those with the same key. Only the given rows are written."""
         self._write(df, "upsert")
-        self._compact_if_due()
+        n_writes = Counter(partition for write in self._writes() for partition in write["partitions"])
+        if due := {partition for partition, count in n_writes.items() if count > MAX_PENDING_WRITES}:
+            self.replace_partitions(self._read(due.__contains__))
 
     def append_new(self, df: DataFrame) -> None:
         """Add the rows whose key is not stored yet, so that a repeated run adds nothing."""
@@ -104,7 +123,6 @@ class StoredTable:
     def append(self, df: DataFrame) -> None:
         """Add rows that the caller knows to be :meth:`unseen`."""
         self._write(df, "append")
-        self._compact_if_due()
 
     def unseen(self, df: DataFrame) -> DataFrame:
         """Keep the rows of ``df`` whose key is not stored."""
@@ -114,20 +132,17 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """Return the table as it is now."""
-        live = list(self._live())
-        if not live:
-            raise FileNotFoundError(f"nothing has been written to {self.versions.path}")
-        parts = [self._read_version(*version).withColumn("_age", F.lit(age)) for age, version in enumerate(live)]
-        table = union_all(parts)
-        if any(facts["mode"] == "upsert" for _, facts, _ in live[:-1]):
-            table = top_rows(table, "_age", 1, self.key, "_age")
-        return table.drop("_age")
+        return self._read(lambda partition: True)
+
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """Return the rows that agree with one of ``keys`` in the ``bucket_by`` columns, reading only their buckets."""
+        wanted = lookup(keys.select(*names(self.bucket_by)).distinct())
+        buckets = {f"{_BUCKET}={bucket}" for (bucket,) in wanted.select(self._bucket()).distinct().collect()}
+        return join_groups(self._read(buckets.__contains__), wanted, self.bucket_by, "semi")
 
     def folders(self) -> list[str]:
-        """Return the folders that hold the current data, for other tools. All others may be cleared away."""
-        if not self.partition_by:
-            return [folder for folder, _, _ in self._live()]
-        return [f"{folder}/{partition}" for folder, _, partitions in self._live() for partition in partitions]
+        """Return the folders that hold the current data, for other tools. All other folders may be cleared away."""
+        return [self._folder(write, partition) for write in self._writes() for partition in write["partitions"]]
 
     def notes(self) -> dict[tuple[str, ...], Any]:
         """Return the note that each current partition was written with, by the partition's values."""
@@ -136,38 +151,55 @@ class StoredTable:
             names_in_path = (part.partition("=")[2] for part in partition.split("/"))
             return tuple("" if name == _EMPTY_PARTITION else unquote(name) for name in names_in_path)
 
-        return {values(partition): facts["note"] for _, facts, partitions in self._live() for partition in partitions}
-
-    def _live(self) -> Iterator[tuple[str, dict[str, Any], list[str]]]:
-        """Yield, newest first, the writes that still count and their partitions that no later write replaced."""
-        replaced: set[str] = set()
-        for age, (folder, facts) in enumerate(self.versions.newest_first()):
-            partitions = [partition for partition in facts["partitions"] if partition not in replaced]
-            if partitions or age == 0 or not self.partition_by:
-                yield folder, facts, partitions
-            if facts["mode"] == "replace":
-                return
-            if facts["mode"] == "partitions":
-                replaced.update(partitions)
-
-    def _read_version(self, folder: str, facts: Mapping[str, Any], partitions: Sequence[str]) -> DataFrame:
+        return {values(partition): write["note"] for write in self._writes() for partition in write["partitions"]}
+
+    def _writes(self) -> list[dict[str, Any]]:
+        """Return the writes that still count, oldest first, with their partitions that no later write replaced."""
+        return self.versions.newest()[1]["writes"] if self.exists() else []
+
+    def _folder(self, write: Mapping[str, Any], partition: str) -> str:
+        return f"{self.versions.path}/{write['folder']}/{partition}".rstrip("/")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*names(self.bucket_by)), BUCKETS).cast("string")
+
+    def _read(self, wanted: Callable[[str], bool]) -> DataFrame:
+        _, facts = self.versions.newest()
         schema = StructType.fromJson(facts["schema"])
-        paths = [folder] if partitions == facts["partitions"] else [f"{folder}/{partition}" for partition in partitions]
-        reader = self.spark.read.format(self.file_format).options(**self.options, basePath=folder).schema(schema)
+        parts = [(write, name) for write in facts["writes"] for name in write["partitions"] if wanted(name)]
+        if not parts:
+            return local_table(self.spark, [], schema.toNullable().toDDL()).drop(_BUCKET)
+        reader = self.spark.read.format(self.file_format).options(**self.options, basePath=self.versions.path)
+        reader = reader.schema(StructType([*schema]).add(_WRITE, "string"))
         # A folder name cannot hold empty text, which comes back as null.
         restored = {column: F.expr(f"coalesce({quoted(column)}, '')") for column in self.partition_by}
-        return reader.load([literal_path(path) for path in paths]).withColumns(restored).select(*names(schema.names))
+        table = reader.load([literal_path(self._folder(*part)) for part in parts]).withColumns(restored)
+        if any(write["mode"] == "upsert" for write in facts["writes"][1:]):
+            same_row = ", ".join(names(dict.fromkeys([*self.partition_by, *self.key])))
+            age = F.expr(f"row_number() OVER (PARTITION BY {same_row} ORDER BY {_WRITE} DESC)")
+            table = table.withColumn("_age", age).where("_age = 1")
+        return table.select(*names(schema.names)).drop(_BUCKET)
 
     def _write(self, df: DataFrame, mode: str, arranged: bool = False, note: Any = None) -> None:
+        df = df.withColumn(_BUCKET, self._bucket()) if self.bucket_by else df
+
         def write(folder: str) -> dict[str, Any]:
             rows = df.hint("rebalance", *self.partition_by) if self.partition_by and not arranged else df
             rows.write.format(self.file_format).options(**self.options).partitionBy(*self.partition_by).save(folder)
             pattern = "/".join(f"{column}=*" for column in self.partition_by)
-            partitions = sorted(self.versions.files.matching(folder, pattern)) if pattern else []
-            return {"mode": mode, "partitions": partitions, "schema": df.schema.jsonValue(), "note": note}
+            partitions = sorted(self.versions.files.matching(folder, pattern)) if pattern else [""]
+            replaced = set(partitions if mode == "partitions" else ())
+            writes = [
+                {**earlier, "partitions": [name for name in earlier["partitions"] if name not in replaced]}
+                for earlier in ([] if mode == "replace" else self._writes())
+            ]
+            writes.append({"folder": folder.rpartition("/")[2], "mode": mode, "partitions": partitions, "note": note})
+            return {"schema": df.schema.jsonValue(), "writes": [each for each in writes if each["partitions"]]}
 
         self.versions.add(write)
 
-    def _compact_if_due(self) -> None:
-        if sum(1 for _ in self._live()) > MAX_PENDING_WRITES:
-            self.replace(self.read())
+
+def partition_value(path: Column, name: str) -> Column:
+    """Return the text that a file's decoded path gives a partition column."""
+    escaped = F.regexp_extract(path, f".*/{name}=([^/]*)/", 1)
+    return F.when(escaped == _EMPTY_PARTITION, "").otherwise(F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))))

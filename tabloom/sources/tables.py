@@ -5,6 +5,7 @@ A *problem* is one dataset with its own target ``y``. Its rows are in ``observat
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +65,7 @@ SCHEMAS = {
     "model_outputs": """case_id BIGINT, model STRING, problem STRING, task STRING, scored_at TIMESTAMP_NTZ, y DOUBLE,
         probability DOUBLE, margin DOUBLE, prediction DOUBLE""",
     "run_cards": "entry_id BIGINT, problem STRING, card STRING",
+    "training_requests": "request_id BIGINT, problem STRING, model STRING, params STRING",
     "tutorial_flows": "flow_id STRING, level INT, task STRING, steps ARRAY<STRUCT<step_id: STRING, expects: STRING>>",
     "tutorial_events": """event_id BIGINT, sent_at TIMESTAMP_NTZ, uid STRING, problem STRING, request STRING,
         event_name STRING""",
@@ -122,10 +124,15 @@ def read_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "problems").withColumns(named_expressions(defaults))
 
 
-def read_task_rows(spark: SparkSession, data_dir: str, task: str, problems: Sequence[str] | None = None) -> DataFrame:
-    """Read the observations of one task. A problem that is not listed as a regression is a classification."""
+def problem_tasks(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Return the task of any problem by name. One that is not listed as a regression is a classification."""
     listed = read_problems(spark, data_dir).where(f"task = '{REGRESSION}'").select(PROBLEM)
-    regressions = is_one_of([row[PROBLEM] for row in collect_small(listed, "problems")])
+    return defaultdict(lambda: CLASSIFICATION, {row[PROBLEM]: REGRESSION for row in collect_small(listed, "problems")})
+
+
+def read_task_rows(spark: SparkSession, data_dir: str, task: str, problems: Sequence[str] | None = None) -> DataFrame:
+    """Read the observations of one task."""
+    regressions = is_one_of(list(problem_tasks(spark, data_dir)))
     return read_observations(spark, data_dir, problems).where(
         regressions if task == REGRESSION else f"NOT ({regressions})"
     )

@@ -13,12 +13,15 @@ from tabloom.sources.csv_files import CSV_OPTIONS
 from tabloom.sources.stored import StoredTable
 
 _DATASET = ("region", "problem")
+_USER = ("uid", "problem")
 
 TABLES: dict[str, dict[str, Any]] = {
     # CSV uploads: their typed lines, the lines set aside, and the working copies of whole files.
     "readings": {"partition_by": _DATASET, "key": ["path"]},
     "quarantined_lines": {"key": ["path"]},
     "processed_files": {"partition_by": _DATASET},
+    "prepared_uploads": {"partition_by": ["problem"]},
+    "upload_features": {"partition_by": ["problem"]},
     # Published datasets. The files are CSV, written as text because each dataset has a header of its own.
     "published": {"partition_by": _DATASET, "file_format": "text"},
     "published_processed": {"partition_by": _DATASET, "file_format": "text"},
@@ -33,18 +36,20 @@ TABLES: dict[str, dict[str, Any]] = {
     "holdout_statistics": {},
     "holdout_vocabulary": {},
     # Models, their predictions and their run cards.
-    "linear_models": {"key": ["problem", "model"]},
+    "problem_models": {"key": ["problem", "model"]},
+    "skipped_problems": {},
     "label_report": {"key": ["problem"]},
     "predictions": {"partition_by": ["problem", "model"]},
+    "upload_predictions": {"partition_by": ["problem", "model"]},
     "runs": {"partition_by": ["problem"], "key": ["problem", "digest"]},
     "quarantined_cards": {"key": ["entry_id"]},
     "card_export": {"partition_by": ["dataset"], "file_format": "csv", "options": {**CSV_OPTIONS, "multiLine": True}},
     # Tutorials.
-    "progress": {"key": ["uid", "problem"]},
+    "progress": {"key": _USER},
     "unknown_problems": {},
     # Tables that streams keep up to date.
-    "live_spans": {"key": ["uid", "problem", "span"]},
-    "live_progress": {"key": ["uid", "problem"]},
+    "live_spans": {"key": [*_USER, "span"], "bucket_by": _USER},
+    "live_progress": {"key": _USER, "bucket_by": _USER},
     "live_missing_rates": {"key": ["problem", "month_start", "column_name"]},
     "live_confusion": {"key": ["problem", "model", "scored_on"]},
     "live_cards": {"key": ["problem", "model"]},
@@ -66,6 +71,6 @@ class Workspace:
         """Return a path inside the workspace. Parts that come from data cannot lead out of it."""
         return "/".join([self.root, *(quote(part, safe="()").replace(".", "%2E") or "%00" for part in parts)])
 
-    def model_path(self, model: str, problem: str | None = None) -> str:
-        """Return where a model of one problem is saved, or one trained on the pooled rows of many."""
-        return self.path("pooled_models", model) if problem is None else self.path("models", problem, model)
+    def model_path(self, model: str) -> str:
+        """Return where a model that was trained on the pooled rows of many problems is saved."""
+        return self.path("pooled_models", model)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tabloom.functions.scores import count_metric
 from tabloom.operators import funnel
 from tabloom.operators.cards import newest_cards, parse_cards
-from tabloom.operators.execution import checkpoint, lookup
+from tabloom.operators.execution import checkpoint
 from tabloom.operators.metrics import confusion_counts
 from tabloom.operators.profile import missing_rates
 from tabloom.plans import job
@@ -43,8 +43,7 @@ def stream_tutorial_progress(
     def positions(changed_spans: DataFrame) -> DataFrame:
         changed = checkpoint(changed_spans)
         stored_runs.upsert(funnel.span_runs(changed, flows))
-        users = lookup(changed.select(*funnel.USER).distinct())
-        touched = checkpoint(stored_runs.read().join(users, users.columns, "semi"))
+        touched = checkpoint(stored_runs.read_matching(changed))
         first, last = touched.agg(F.min("span"), F.max("span")).first()
         return funnel.progress(funnel.fold_runs(touched, first or 0, last or 0), flows).drop("done_ids")
 

@@ -15,43 +15,49 @@ def processed(frame: pd.DataFrame, recipes: Mapping[str, Sequence[dict]]) -> pd.
     return pd.concat(replay(rows, recipes.get(problem, []), MEASURES) for problem, rows in frame.groupby("problem"))
 
 
-def replay(rows: pd.DataFrame, steps: Sequence[dict], measures: Sequence[str]) -> pd.DataFrame:
-    """Replay one recipe on the measures and the ``holiday`` column of one dataset."""
+def replay(
+    rows: pd.DataFrame, steps: Sequence[dict], measures: Sequence[str], files: pd.Series | None = None
+) -> pd.DataFrame:
+    """Replay one recipe on the measures and the ``holiday`` column of one dataset.
+
+    Rows whose entry in ``files`` is not empty are uploads: they teach nothing, and carry values only within their file.
+    """
     rows = rows.assign(holiday_indicator=None).astype({"holiday": "string", "holiday_indicator": "string"})
+    files = pd.Series("", rows.index) if files is None else files
     live = ["holiday", *measures]
     for step in steps:
         columns = [column for column in step.get("columns") or live if column in live]
         if step["type"] == "missing":
             for rule in step.get("rules") or [{**step, "col": column} for column in columns]:
                 if rule["col"] in live:
-                    rows[rule["col"]] = _filled(rows[rule["col"]], rule, lenient=not step.get("rules"))
+                    rows[rule["col"]] = _filled(rows[rule["col"]], files, rule, lenient=not step.get("rules"))
         elif step["type"] == "scale":
             for column in set(columns) - {"holiday"}:
-                rows[column] = _scaled(rows[column], step.get("kind"))
+                rows[column] = _scaled(rows[column], rows[column][files == ""], step.get("kind"))
         elif step["type"] == "onehot" and "holiday" in columns:
             rows = rows.assign(holiday_indicator="holiday_" + rows.holiday.fillna("nan"), holiday=rows.holiday[:0])
             live.remove("holiday")
     return rows
 
 
-def _filled(values: pd.Series, rule: dict, lenient: bool) -> pd.Series:
+def _filled(values: pd.Series, files: pd.Series, rule: dict, lenient: bool) -> pd.Series:
     text = values.name == "holiday"
     constant = 0 if rule.get("value") is None else rule["value"]
-    known = values.dropna()
+    known = values[files == ""].dropna()
     fills = {
         "mode": known.mode().min() if len(known) else values if text else 0,
         "constant": constant if isinstance(constant, str) == text else values,
-        "ffill": values.ffill(),
-        "bfill": values.bfill(),
+        "ffill": values.groupby(files).ffill(),
+        "bfill": values.groupby(files).bfill(),
         **({} if text else {"mean": known.mean(), "median": known.median()}),
     }
     default = fills["mode" if text else "mean"] if lenient else values
     return values.fillna(fills.get((rule.get("strategy") or "").lower(), default))
 
 
-def _scaled(values: pd.Series, kind: str | None) -> pd.Series:
-    if not values.max() - values.min() > 1e-12:
-        return values * 0
+def _scaled(values: pd.Series, known: pd.Series, kind: str | None) -> pd.Series:
+    if not known.max() - known.min() > 1e-12:
+        return (values - known.mean()).round(11)
     if kind == "standard":
-        return (values - values.mean()) / values.std(ddof=0)
-    return (values - values.min()) / (values.max() - values.min())
+        return (values - known.mean()) / known.std(ddof=0)
+    return (values - known.min()) / (known.max() - known.min())

@@ -15,6 +15,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from tabloom.operators.recipes import parse_steps
 from tabloom.sources.tables import MEASURES, NUMBERS
 
 
@@ -65,6 +66,29 @@ def readable_cards(data_dir: str) -> list[tuple[int, str, dict]]:
     return [card for card in cards if isinstance(card[2], dict)]
 
 
+def stored_recipes(data_dir: str) -> dict[str, list[dict]]:
+    """Return the steps of each problem's recipe."""
+    return {row["problem"]: parse_steps(row["steps_json"]) for row in records(data_dir, "recipes")}
+
+
+def feature_matrix(rows: pd.DataFrame, names: Sequence[str] | None = None) -> pd.DataFrame:
+    """Return the measures and indicators of processed rows, or the named ones, with 0 for what is absent."""
+    table = pd.concat([rows[list(MEASURES)], pd.get_dummies(rows.holiday_indicator)], axis=1)
+    return (table if names is None else table.reindex(columns=names)).astype(float).fillna(0)
+
+
+def linear_outputs(task: str, x: np.ndarray, y: np.ndarray, unseen: np.ndarray, **penalty: float) -> np.ndarray:
+    """Fit the task's plain linear model, and return its predictions or probabilities for other rows."""
+    intercept, weights = (least_squares if task == "regression" else logistic)(np.asarray(x), np.asarray(y), **penalty)
+    outputs = intercept + np.asarray(unseen) @ weights
+    return outputs if task == "regression" else sigmoid(outputs)
+
+
+def with_label(rows: pd.DataFrame, task: str) -> pd.DataFrame:
+    """Keep the rows whose label suits a task."""
+    return rows[rows.y.notna() if task == "regression" else rows.y.isin([0, 1])]
+
+
 def observations(data_dir: str) -> pd.DataFrame:
     """Read the observations in row order, with a ``task`` column."""
     frame = pd.read_parquet(f"{data_dir}/observations.parquet").sort_values("row_id", ignore_index=True)
@@ -78,7 +102,7 @@ def observations(data_dir: str) -> pd.DataFrame:
 def labelled(data_dir: str, task: str) -> pd.DataFrame:
     """Return the observations that models of one task learn from."""
     frame = observations(data_dir)
-    return frame[(frame.task == task) & (frame.y.notna() if task == "regression" else frame.y.isin([0, 1]))]
+    return with_label(frame[frame.task == task], task)
 
 
 def split_tail(frame: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:

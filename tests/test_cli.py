@@ -18,6 +18,7 @@ def test_options_follow_the_jobs_parameters():
     options = parse(["train_evaluate_regression", "tables", "--problems", "a", "--params", '{"positive": true}'])
     assert (options.problems, options.params) == (["a"], {"positive": True})
     assert parse(["train_requested_model", "tables", "--requests", '[{"problem": "a"}]']).requests == [{"problem": "a"}]
+    assert parse(["top_correlations", "tables", "--source", "raw"]).limit == 40
 
 
 def test_a_job_writes_its_result_and_reports_successes_and_failures(spark, data_dir, workspace, tmp_path, capsys):

@@ -2,6 +2,9 @@ import csv
 from datetime import date
 from pathlib import Path
 
+import pytest
+
+from tabloom.operators import execution
 from tabloom.operators.execution import local_table
 from tabloom.plans import datasets
 from tabloom.sources.csv_files import arrange_files, read_csv, read_csv_collection, write_csv
@@ -58,6 +61,8 @@ def test_published_files_read_back_as_the_observations_in_row_order(spark, data_
             rows = frame[frame.problem == problem][["obs_date", *header[1:]]]
             assert found == frame_rows(rows.mask(rows == ""))
 
+    copy = datasets.read_published(spark, data_dir, workspace).select("problem", "date", "y")
+    assert_same_rows(rows_of(copy), frame_rows(frame[frame.problem.isin(manifest)][["problem", "obs_date", "y"]]))
     datasets.publish_datasets(spark, data_dir, workspace, [ODD_NAME], overwrite=True)
     assert early not in store.table("published").folders()
 
@@ -73,7 +78,7 @@ def test_a_large_dataset_is_cut_into_ordered_files_that_each_have_the_header(spa
 
 
 def test_csv_round_trip_keeps_values_and_infers_types(spark, tmp_path):
-    rows = [(date(2024, 2, 29), ' a,"b" ', 1.5), (None, "7", None)]
+    rows = [(date(2024, 2, 29), ' a,"b" ', 1.5), (None, "7", None), (None, "two\nlines", 2.0)]
     write_csv(local_table(spark, rows, "date DATE, text STRING, number DOUBLE"), str(tmp_path / "out"))
     assert_same_rows(rows_of(read_csv(spark, str(tmp_path / "out"))), rows)
 
@@ -87,6 +92,25 @@ def test_a_collection_is_lined_up_by_name_and_not_by_position(spark, tmp_path):
     assert_same_rows(rows_of(table), [("a.csv", date(2024, 1, 2), 1.0, None, None), ("b.csv", None, None, 2.0, "7d")])
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+@pytest.mark.parametrize("read", [read_csv, read_csv_collection])
+def test_an_overlong_record_is_reported_and_never_cut(spark, tmp_path, read, multi_line):
+    (tmp_path / "a.csv").write_text('a,b\n1,"2,2"\n3,4,5\n6\n7,8,\n')
+    path, quarantine = str(tmp_path / "a.csv"), str(tmp_path / "quarantine")
+    with pytest.raises(Exception, match="more fields than its header"):
+        read(spark, path, "a INT", multi_line).collect()
+    assert rows_of(read(spark, path, None, multi_line, quarantine).select("a", "b")) == [(1, "2,2"), (6, None)]
+    assert [row.record.strip() for row in spark.read.parquet(quarantine).collect()] == ["3,4,5", "7,8,"]
+
+
+def test_a_collection_may_have_more_files_than_could_be_collected(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(execution, "SMALL_TABLE_ROWS", 2)
+    for no in range(12):
+        (tmp_path / f"{no}.csv").write_text(f"x,y\n{no},0\n" if no % 2 else f"y,z,x\n0,0,{no}\n")
+    table = read_csv_collection(spark, str(tmp_path), "x INT, absent DATE")
+    assert sorted(rows_of(table.drop("path"))) == [(no, None) for no in range(12)]
+
+
 def test_loose_files_become_input_tables(spark, tmp_path):
     (tmp_path / "loose" / "far north" / "a+b").mkdir(parents=True)
     (tmp_path / "loose" / "far north" / "a+b.csv").write_text(

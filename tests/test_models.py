@@ -4,8 +4,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tabloom.models import TrainedModel, resolve, train, train_all
-from tabloom.models.catalogue import resolve_recorded
+from tabloom.models import TrainedModel, newton, resolve, svm, train, train_all, trees
+from tabloom.models.catalogue import RequestError, resolve_recorded, resolve_typed
 from tabloom.models.least_squares import Factor
 from tests.support import assert_same_rows, auc, least_squares, r2, rows_of
 
@@ -65,13 +65,86 @@ def test_names_resolve_by_task_and_mistakes_are_errors():
     assert resolve("CatBoost", "regression", {"iterations": 50, "depth": 2}).params["n_estimators"] == 50
     assert resolve("Voting", "regression", {"members": ["Ridge", {"model": "SVR"}]}).name == "Voting(Ridge-SVR)"
     recorded = resolve_recorded("DecisionTree", "regression", {"max_depth": None, "ccp_alpha": 0})
-    assert recorded.params["max_depth"] is None
+    assert recorded.params["max_depth"] == trees.MAX_DEPTH
     mistakes = [("Ridge", "classification", {}), ("SVMClassifier", "regression", {}), ("Lasso", "regression", {"C": 1})]
     for request in [*mistakes, ("Voting", "regression", {}), ("Stacking", "classification", {"members": []})]:
         with pytest.raises(ValueError):
             resolve(*request)
 
 
+@pytest.mark.parametrize(
+    ("name", "params", "outcome"),
+    [
+        (None, '{"C": 2, "penalty": "l1"}', "LogisticRegression"),
+        ("RandomForest", '{"n_estimators": 20.0, "C": -1}', "RandomForestClassifier"),
+        ("KNN", '{"n_neighbors": "cut off', "KNeighborsClassifier"),
+        ("Voting(SVC-KNN)", '{"method": "hard"}', "VotingClassifier"),
+        ("Voting(SVC)", None, "unknown_model"),
+        ("VotingClassifier", None, "unknown_model"),
+        ("Stacking(Ridge-KNN)", None, "unknown_model"),
+        ("SVR", None, "unknown_model"),
+        ("knn", None, "unknown_model"),
+        ("KNN", '{"n_neighbors": 2.5}', "invalid_params"),
+        ("KNN", '{"n_neighbors": true}', "invalid_params"),
+        ("SVM", '{"kernel": 1}', "invalid_params"),
+        ("SVM", '{"C": 0}', "invalid_params"),
+        ("RandomForest", '{"max_depth": 50}', "invalid_params"),
+    ],
+)
+def test_typed_requests_are_resolved_or_refused_with_a_reason(name, params, outcome):
+    try:
+        found = resolve_typed(name, "classification", params).full_name
+    except RequestError as error:
+        found = error.status
+    assert found == outcome
+
+
+def test_a_limit_on_leaves_is_recorded_as_the_tree_that_is_really_grown():
+    params = resolve("LightGBM", "regression", {"num_leaves": 33}).params
+    assert (params["max_depth"], params["num_leaves"]) == (5, 32)
+    assert resolve_recorded("LightGBM", "regression", params).params == params
+
+
+def test_a_boosted_tree_removes_the_learning_rates_share_of_the_residual(spark):
+    rows = spark.range(400).selectExpr("id AS row_id", "id % 2 AS a", "id DIV 2 % 2 AS b", "double(10 * a + b) AS y")
+    spec = resolve("GradientBoosting", "regression", {"n_estimators": 2, "max_depth": 1, "learning_rate": 0.1})
+    scored = train(rows, spec, ["a", "b"]).transform(rows).toPandas()
+    np.testing.assert_allclose((scored.y - scored.prediction).abs(), 0.5 * (1 - 0.1))
+
+
+def test_a_forest_does_not_depend_on_how_its_rows_are_partitioned(table):
+    spec = resolve("RandomForest", "regression", {"n_estimators": 3, "max_depth": 3})
+    first, second = (train(table.repartition(tasks), spec, FEATURES, "wave").transform(table) for tasks in (9, 13))
+    assert_same_rows(rows_of(first), rows_of(second))
+
+
+def test_every_stage_of_the_kernel_solver_reads_all_rows(table, frame, monkeypatch):
+    sizes = []
+
+    def counting(rows, *arguments, **options):
+        sizes.append(rows.count())
+        return newton.minimise(rows, *arguments, **options)
+
+    monkeypatch.setattr(svm, "minimise", counting)
+    many = table.selectExpr("explode(sequence(40 * row_id, 40 * row_id + 39)) AS row_id", "a", "side")
+    train(many, resolve("SVC", "classification", {"kernel": "linear"}), ["a"], "side")
+    assert sizes == [40 * len(frame)] * len(svm.STAGES)
+
+
+def test_a_newton_step_is_one_pass_even_if_the_tasks_results_are_too_large_to_fetch(spark, monkeypatch):
+    monkeypatch.setattr("tabloom.operators.blocks.task_count", lambda _: 70)
+    seen = spark.sparkContext.accumulator(0)
+
+    def widen(_, rows):
+        seen.add(len(rows))
+        return np.repeat(rows, 257, axis=1)
+
+    rows = spark.range(7000, numPartitions=70)
+    objectives = {(): newton.Objective(np.zeros(257), 1.0)}
+    newton.minimise(rows, "array(double(id % 2))", objectives, newton.log_loss, prepare=widen, max_iter=1)
+    assert seen.value == 7000
+
+
 def test_training_needs_a_label(table):
     with pytest.raises(ValueError, match="no column 'y'"):
         train(table, resolve("Ridge", "regression"), FEATURES)

@@ -1,10 +1,13 @@
 """The pooled jobs: linear models against NumPy, and the others by their quality on held-out rows."""
 
+import shutil
+
 import numpy as np
 import pytest
 
-from tabloom.models import TrainedModel
+from tabloom.models import TrainedModel, trees
 from tabloom.plans import pooled
+from tabloom.sources.tables import read_observations
 from tabloom.sources.workspace import Workspace
 from tests.support import auc, design, labelled, least_squares, logistic, r2, sample_dir, sigmoid, split_tail
 
@@ -101,6 +104,8 @@ def test_classifiers_score_unseen_rows(spark, classification, job, options, allo
     assert result.score.between(0, 1).all() and (result.prediction == (result.score >= 0.5)).all()
     assert (result.prediction == result.y).mean() >= 0.7
     assert auc(result.y, result.score) >= max(0.75, auc(result.y, classification.linear) - allowed_loss)
+    if job is pooled.fit_tree_classifier:
+        assert 8 < result.score.nunique() <= 64
     if job is pooled.train_voting_classifier:
         np.testing.assert_allclose(result.score, (sigmoid(classification.linear) + result.tree_score) / 2, atol=1e-8)
     if job is pooled.train_stacking_classifier:
@@ -109,6 +114,60 @@ def test_classifiers_score_unseen_rows(spark, classification, job, options, allo
         )
 
 
+@pytest.fixture
+def asked_of_mllib(monkeypatch):
+    """Record the number and depth of the trees that a job asks for, and grow only two of them."""
+    asked, fit = [], trees._fit
+
+    def few(kind, examples, params, **settings):
+        counts = {name: 2 for name in ("numTrees", "maxIter") if name in settings}
+        asked.append((max([1, *map(settings.get, counts)]), params["max_depth"]))
+        return fit(kind, examples, params, **settings | counts)
+
+    monkeypatch.setattr(trees, "_fit", few)
+    return asked
+
+
+@pytest.mark.parametrize(
+    ("job", "sizes", "columns"),
+    [
+        (pooled.fit_forest_classifier, [(200, 8)], ["score"]),
+        (pooled.fit_forest_regressor, [(200, 8)], []),
+        (pooled.fit_gbt_classifier, [(150, 3)], ["score"]),
+        (pooled.fit_gbt_regressor, [(150, 3)], []),
+        (pooled.fit_boosting_presets, [(300, 5), (300, 6)], ["preset"]),
+        (pooled.train_voting_classifier, [(200, 8)], ["logistic_score", "forest_score"]),
+        (pooled.train_voting_regressor, [(200, 8)], ["linear_prediction", "forest_prediction"]),
+        (pooled.compare_classifiers, [(1, 6), (120, 8)], []),
+    ],
+)
+def test_default_ensembles_have_their_full_size(spark, asked_of_mllib, job, sizes, columns):
+    result = job(spark, sample_dir("sf0.001")).toPandas()
+    assert sorted(asked_of_mllib) == sizes and set(columns) <= set(result)
+    assert "preset" not in result or set(result.preset) == {"depth6", "leaves31"}
+
+
+def test_a_hard_vote_needs_more_than_half(spark, classification, asked_of_mllib):
+    result = classification.run(spark, pooled.train_hard_voting_classifier)
+    votes = result[["logistic_vote", "tree_vote", "forest_vote", "svm_vote"]]
+    assert sorted(asked_of_mllib) == [(1, 6), (120, 8)]
+    assert (votes.sum(axis=1) == 2).any() and (result.prediction == (votes.sum(axis=1) > 2)).all()
+    assert (votes.logistic_vote == (classification.linear >= 0)).all()
+    assert votes.eq(result.y, axis=0).mean().min() >= 0.7
+
+
+@pytest.mark.parametrize("job", [pooled.fit_tree_classifier, pooled.fit_svm_classifier])
+def test_held_out_labels_never_reach_a_model(spark, tmp_path, job):
+    folder = sample_dir("sf0.001")
+    first = job(spark, folder).toPandas().sort_values("row_id")
+    shutil.copy(f"{folder}/problems.parquet", tmp_path)
+    flipped = f"IF(row_id >= {first.row_id.min()} AND y IN (0, 1), 1 - y, y) AS y"
+    changed = read_observations(spark, folder).selectExpr("* EXCEPT (y)", flipped)
+    changed.write.parquet(f"{tmp_path}/observations.parquet")
+    second = job(spark, str(tmp_path)).toPandas().sort_values("row_id")
+    np.testing.assert_allclose(second[["y", "score"]], np.column_stack([1 - first.y, first.score]), atol=1e-9)
+
+
 def assert_linear_in(inputs, output):
     intercept, weights = least_squares(inputs, output)
     np.testing.assert_allclose(output, intercept + inputs @ weights, atol=1e-9)

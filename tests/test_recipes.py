@@ -8,7 +8,7 @@ import pytest
 from tabloom.operators.encode import indicator_names, one_hot
 from tabloom.operators.execution import local_table
 from tabloom.operators.impute import impute
-from tabloom.operators.recipes import apply_recipe, apply_recipes, parse_steps
+from tabloom.operators.recipes import apply_recipe, learn_recipes, parse_steps
 from tabloom.operators.scale import scale
 from tabloom.plans import profiling, recipes
 from tabloom.sources.tables import MEASURES
@@ -46,7 +46,7 @@ def test_random_recipes_give_what_replaying_them_step_by_step_gives(spark):
     frame[columns] = frame[columns].mask(numbers.random((2000, 5)) < 0.3)
     steps = {str(problem): [random_step(pick) for _ in range(pick.randrange(5))] for problem in range(115)}
 
-    result = apply_recipes(spark.createDataFrame(frame), steps, columns, "problem", "row_id")
+    result, _ = learn_recipes(spark.createDataFrame(frame), steps, columns, "problem", "row_id")
     expected = pd.concat(
         replay(rows, steps.get(problem, []), columns[:4]) for problem, rows in frame.groupby("problem")
     )

@@ -33,17 +33,44 @@ def test_a_write_that_stops_midway_is_invisible(spark, workspace):
     assert sorted(rows_of(table.read())) == [(0,), (1,), (2,)]
 
 
-def test_upserts_and_appends_go_by_key_and_are_compacted(spark, workspace, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_PENDING_WRITES", 2)
+def test_upserts_and_appends_go_by_key_and_upserts_are_merged(spark, workspace, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_PENDING_WRITES", 3)
     table = StoredTable(spark, workspace, key=["id"])
     table.upsert(local_table(spark, [("a", 1, 1), ("a", 2, 1)], SCHEMA))
     table.upsert(local_table(spark, [("a", 2, 2)], SCHEMA))
     assert sorted(rows_of(table.read())) == [("a", 1, 1), ("a", 2, 2)]
     table.append_new(local_table(spark, [("a", 2, 3), ("a", 3, 3)], SCHEMA))
-    assert sorted(rows_of(table.read())) == [("a", 1, 1), ("a", 2, 2), ("a", 3, 3)]
+    table.upsert(local_table(spark, [("a", 1, 4)], SCHEMA))
+    assert sorted(rows_of(table.read())) == [("a", 1, 4), ("a", 2, 2), ("a", 3, 3)]
     assert len(table.folders()) == 1
 
 
+def test_forty_appends_write_no_row_twice_and_are_read_in_one_scan(spark, workspace, capsys):
+    table = StoredTable(spark, workspace, partition_by=["part"], key=["id"])
+    rows = [(str(no % 3), no, no) for no in range(40)]
+    for row in rows:
+        table.append(local_table(spark, [row], SCHEMA))
+    assert len(list(Path(workspace).rglob("*.parquet"))) == 40
+    assert sorted(rows_of(table.read())) == sorted(rows)
+    table.read().explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+
+
+def test_changes_to_one_key_read_and_rewrite_only_its_bucket(spark, workspace, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_PENDING_WRITES", 2)
+    table = StoredTable(spark, workspace, key=["part", "id"], bucket_by=["part"])
+    rows = [(f"user{no}", 0, 0) for no in range(200)]
+    table.upsert(local_table(spark, rows, SCHEMA))
+    before = set(table.folders())
+    for value in (1, 2):
+        table.upsert(local_table(spark, [("user0", 0, value)], SCHEMA))
+    (rewritten,) = set(table.folders()) - before
+    assert len(before) == len(table.folders()) > 1
+    own = table.read_matching(local_table(spark, [rows[0]], SCHEMA))
+    assert rows_of(own) == [("user0", 0, 2)] and all(rewritten in path for path in own.inputFiles())
+    assert sorted(rows_of(table.read())) == sorted([("user0", 0, 2), *rows[1:]])
+
+
 def test_names_from_data_cannot_lead_out_of_the_workspace(spark, workspace):
-    path = Path(Workspace(spark, workspace).model_path("../../x", ".."))
+    path = Path(Workspace(spark, workspace).path("models", "..", "../../x"))
     assert path.resolve().parent.parent == Path(workspace) / "models"

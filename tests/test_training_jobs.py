@@ -5,8 +5,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tabloom.models.catalogue import DEFAULT_MODELS
-from tabloom.plans import monitoring, recipes, training
+from tabloom.plans import cards, monitoring, recipes, requests, rollback, training
 from tabloom.sources.tables import MEASURES
 from tabloom.sources.workspace import Workspace
 from tests.step_by_step import processed
@@ -20,7 +19,6 @@ from tests.support import (
     observations,
     r2,
     readable_cards,
-    records,
     rows_of,
     sigmoid,
 )
@@ -32,18 +30,19 @@ def test_every_regression_problem_gets_its_own_least_squares_model_and_one_card(
         x, y, tail = design(rows, rows), rows.y.to_numpy(), max(1, len(rows) // 5)
         intercept, weights = least_squares(x, y)
         truth, fitted = y[-tail:], intercept + x[-tail:] @ weights
-        score = r2(truth, fitted) if np.ptp(truth) else None
         errors = np.abs(truth - fitted)
+        score = None if tail == 1 else r2(truth, fitted) if np.ptp(truth) else float(errors.max() < 1e-9)
         expected.append(
             (problem, len(y), tail, score, errors.mean(), np.sqrt((errors**2).mean()), bool(score and score >= 0.5))
         )
     for _ in range(2):
-        assert_same_rows(rows_of(training.train_evaluate_regression(spark, data_dir, workspace)), expected)
+        result = training.train_evaluate_regression(spark, data_dir, workspace, run_id="restarted")
+        assert_same_rows(rows_of(result), expected)
 
     store = Workspace(spark, workspace)
-    cards = store.table("runs").read().select("problem", "score", "passed")
-    assert_same_rows(rows_of(cards), [(row[0], row[3], row[6]) for row in expected])
-    assert store.table("linear_models").read().count() == len(expected)
+    recorded = store.table("runs").read().select("problem", "score", "passed")
+    assert_same_rows(rows_of(recorded), [(row[0], row[3], row[6]) for row in expected])
+    assert store.table("problem_models").read().count() == len(expected)
     unlabelled = observations(data_dir).query("task == 'regression'").y.isna().sum()
     assert store.table("label_report").read().selectExpr("sum(n_left_out)").first()[0] == unlabelled
 
@@ -110,47 +109,62 @@ def test_retraining_restores_each_cards_recipe_features_and_parameters(spark, da
             expected += [
                 (row_id, problem, entry_id, *pair) for row_id, *pair in zip(rows.row_id, y, intercept + x @ weights)
             ]
-    assert_same_rows(rows_of(training.retrain_from_card(spark, data_dir, workspace)), expected, tolerance=1e-7)
+    assert_same_rows(rows_of(rollback.retrain_from_card(spark, data_dir, workspace)), expected, tolerance=1e-7)
     assert recipes.recipe_steps(spark, data_dir, Workspace(spark, workspace), list(steps)) == steps
     with pytest.raises(LookupError, match="no card absent"):
-        training.retrain_from_card(spark, data_dir, workspace, problem="lonely", card_id="absent")
+        rollback.retrain_from_card(spark, data_dir, workspace, problem="lonely", card_id="absent")
 
 
-def test_without_requests_every_problem_that_can_be_learned_gets_a_model_from_its_menu(spark, data_dir, caplog):
-    result = training.train_requested_model(spark, data_dir).toPandas()
-    classes = labelled(data_dir, "classification").groupby("problem").y.nunique()
-    learnable = {*labelled(data_dir, "regression").problem, *classes[classes == 2].index}
-    assert sorted(result.problem) == sorted(learnable & {row["problem"] for row in records(data_dir, "problems")})
-    assert set(zip(result.task, result.model)) == set(DEFAULT_MODELS.items())
-    assert "DecisionTree was not trained for ''" in caplog.text
+def test_a_saved_model_keeps_its_own_preparation_and_its_card_reproduces_it(spark, data_dir, workspace):
+    problem, store = labelled(data_dir, "regression").problem.mode()[0], Workspace(spark, workspace)
+    recipes.save_recipes(spark, data_dir, store, {problem: [{"type": "scale", "kind": "standard"}]})
+    for _ in range(2):
+        trained = training.train_evaluate_regression(spark, data_dir, workspace, [problem]).first()
+    first, second = store.table("runs").read().collect()
+    assert first.card_id != second.card_id and json.loads(first.card)["score"] == trained.r2
+
+    def score_now():
+        return training.evaluate_model(spark, data_dir, workspace, problem, "LinearRegression").first().score
+
+    assert score_now() == pytest.approx(trained.r2, abs=1e-12)
+    rollback.retrain_from_card(spark, data_dir, workspace, problem, first.card_id)
+    assert score_now() == pytest.approx(trained.r2, abs=1e-9)
+    entries = cards.load_run_cards(spark, data_dir, workspace).toPandas().entry_id
+    assert entries.notna().all() and entries.is_unique
 
 
 def test_a_requested_model_can_be_evaluated_later_and_retrained_from_its_card(spark, data_dir, workspace):
     regression, classification = (
         labelled(data_dir, task).problem.mode()[0] for task in ("regression", "classification")
     )
+    store = Workspace(spark, workspace)
+    steps = {classification: [{"type": "onehot"}], regression: [{"type": "scale"}]}
+    recipes.save_recipes(spark, data_dir, store, steps)
     recipes.save_feature_selection(
-        spark, data_dir, workspace, classification, ["wind_speed_mps", "unknown"], ["holiday"]
+        spark, data_dir, workspace, classification, ["wind_speed_mps", "unknown"], ["holiday_weekday"]
     )
-    requests = [
+    wanted = [
         {"problem": regression, "model": "Ridge", "params": {"alpha": 5}},
         {"problem": regression, "model": "Lasso"},
         {"problem": classification, "model": "DecisionTree", "params": {"max_depth": 2}},
     ]
-    result = training.train_requested_model(spark, data_dir, workspace, requests).toPandas().set_index("model")
-    assert result.metric.to_dict() == {"Ridge": "r2", "Lasso": "r2", "DecisionTree": "accuracy"}
-    first, *indicators = result.features["DecisionTree"]
-    assert first == "wind_speed_mps" and {"holiday_holiday", "holiday_weekday"} <= set(indicators)
-    assert json.loads(result.params["Ridge"])["alpha"] == 5
-
-    card = Workspace(spark, workspace).table("runs").read().where("model = 'DecisionTree'").first()
-    assert {"type": "onehot", "columns": ["holiday"]} in json.loads(card.recipe)
-    refitted = training.retrain_from_card(spark, data_dir, workspace, classification, card.card_id)
-    assert refitted.count() == result.n_rows["DecisionTree"]
-    evaluation = training.evaluate_model(spark, data_dir, workspace, classification, "DecisionTree")
-    assert evaluation.first().score == card.score
+    result = requests.train_requested_model(spark, data_dir, workspace, wanted, use_selection=True)
+    ridge, lasso, tree = result.orderBy("request_id").collect()
+    assert (ridge.metric, lasso.metric, tree.metric) == ("r2", "r2", "accuracy")
+
+    recorded = {card.model: card for card in store.table("runs").read().collect()}
+    assert json.loads(recorded["DecisionTree"].features) == ["wind_speed_mps", "holiday_weekday"]
+    assert json.loads(recorded["Ridge"].params)["alpha"] == 5
+    for outcome, name in ((ridge, "Ridge"), (tree, "DecisionTree")):
+        refitted = rollback.retrain_from_card(spark, data_dir, workspace, outcome.problem, recorded[name].card_id)
+        tail = refitted.toPandas().sort_values("row_id").tail(outcome.n_rows // 5)
+        score = r2(tail.y, tail.prediction) if outcome is ridge else (tail.y == tail.prediction).mean()
+        assert refitted.count() == outcome.n_rows and score == pytest.approx(outcome.score, abs=1e-9)
+    counts = training.evaluate_model(spark, data_dir, workspace, classification, "DecisionTree").first().at_cut
+    assert (counts.tp + counts.tn) / sum(counts) == tree.score
+
     outputs = training.holdout_outputs(spark, data_dir, workspace, regression, "Lasso")
     outputs.write.parquet(f"{workspace}/model_outputs.parquet")
-    assert monitoring.regression_metrics(spark, workspace).first().r2 == pytest.approx(result.score["Lasso"])
+    assert monitoring.regression_metrics(spark, workspace).first().r2 == pytest.approx(lasso.score)
     with pytest.raises(LookupError, match="no saved model"):
         training.evaluate_model(spark, data_dir, workspace, classification, "SVM")
