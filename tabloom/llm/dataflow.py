@@ -44,13 +44,13 @@ def uncarried(df: DataFrame, **results: Column) -> DataFrame:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """Return a new path in the folder that all executors share."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    """Return a new path in the folder that all executors share. It can be cleared away when the application ends."""
+    return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free the shuffle files of each write as soon as it ends, instead of at some later garbage collection."""
+    """Let Spark free the shuffle files of each write as soon as it ends, not at some later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

@@ -1,7 +1,7 @@
 """Sparse logistic regression by FTRL-proximal (McMahan et al., 2013), with parameter mixing across tasks.
 
 Each coordinate has its own learning rate, so a rare feature learns fast while common ones settle, and the L1 penalty
-leaves most weights exactly zero. Parts of the rows are learned side by side, and their states averaged after each epoch.
+leaves most weights exactly zero. Parts of the rows are learned side by side, and averaged after each epoch.
 """
 
 from __future__ import annotations
@@ -23,7 +23,9 @@ PART_ROWS = 2_500
 BLOCK_COORDINATES = 1 << 14
 
 
-def with_sparse_rows(batch: pa.RecordBatch, rows: np.ndarray, features: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+def with_sparse_rows(
+    batch: pa.RecordBatch, rows: np.ndarray, features: np.ndarray, values: np.ndarray
+) -> pa.RecordBatch:
     """Append the columns of ``SPARSE_ROW_SCHEMA``, given the nonzero cells in the order of their rows."""
     offsets = offsets_of(np.bincount(rows, minlength=len(batch)))
     batch = batch.append_column("features", pa.ListArray.from_arrays(offsets, features.astype(np.int32)))

@@ -133,7 +133,7 @@ def _normalised(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Return the bucket of the trigram at each byte, and each text's first. Those with no letter in the middle get 0."""
+    """Return each trigram's bucket, 0 if it has no letter in the middle, and where each text's trigrams begin."""
     raw, borders = joined_bytes(texts)
     letters = raw.translate(_LETTERS)
     trigrams = np.ndarray(borders[-1], "<u4", letters, strides=(1,)) & 0xFFFFFF

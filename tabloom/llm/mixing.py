@@ -86,9 +86,8 @@ def mix_sources(
     sources = stored(join_groups(sources, cuts, ["source"]))
 
     copies = F.col("whole_copies") + F.when(F.col("key") <= F.col("cut"), 1).otherwise(0)
-    allocation = _with_rank(sized, sources).select(
-        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
-    )
+    counts = [copies.alias("copies"), (copies * F.col("size")).alias("taken")]
+    allocation = _with_rank(sized, sources).select("doc_id", "source", "size", "source_size", "target", *counts)
     repeats = _with_rank(rows, sources).select("row", F.explode(F.array_repeat(F.lit(0), copies)))
     return Mix(sources, allocation, uncarried(repeats))
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.llm.dataflow import row_key, stored, uniform
+from tabloom.llm.dataflow import row_key, uniform
 from tabloom.llm.ftrl import SPARSE_ROW_SCHEMA, Ftrl, with_sparse_rows
 from tabloom.llm.scoring import probability, sigmoid
 from tabloom.llm.text_signals import SIGNALS, TextSignals

@@ -32,8 +32,8 @@ _COUNT_BITS = 12
 def _counter(byte: int) -> int:
     """Return what a byte adds to a number that holds a word's count of each kind of byte in a few bits."""
     character = bytes([byte])
-    tests = (byte > 127 or character.islower(), character.isupper(), character.isdigit(), character in _PUNCTUATION, True)
-    return 0 if character.isspace() else 1 << _COUNT_BITS * tests.index(True)
+    tests = (byte > 127 or character.islower(), character.isupper(), character.isdigit(), character in _PUNCTUATION)
+    return 0 if character.isspace() else 1 << _COUNT_BITS * (*tests, True).index(True)
 
 
 _COUNTERS = np.array([_counter(byte) for byte in range(256)], np.uint64)

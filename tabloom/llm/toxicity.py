@@ -141,7 +141,7 @@ def _vocabulary(examples: DataFrame, base_rate: float, training: Training) -> tu
 
 
 def _too_rare(counts: DataFrame, max_features: int) -> int:
-    """Return the highest number of rows whose features no longer fit. There are fewer such numbers than sampled rows."""
+    """Return the highest number of rows whose features no longer fit. The sample's size bounds these numbers."""
     room = max_features
     for n_rows, n_features in sorted(counts.groupBy("n_rows").count().collect(), reverse=True):
         room -= n_features

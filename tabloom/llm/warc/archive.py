@@ -37,7 +37,7 @@ class Archive:
         return payloads.withColumn("payload", _checked(intact, "does not match its digest"))
 
     def records(self) -> DataFrame:
-        """Return each original ``record`` byte for byte, with its ``head`` and its full ``payload``, also for a revisit.
+        """Return each original ``record`` byte for byte, its ``head`` and, even for a revisit, its ``payload``.
 
         A payload that very many records share is dealt over several tasks. A missing one is an error.
         """
@@ -49,14 +49,16 @@ class Archive:
         return found.select(F.concat("head", block, F.lit(RECORD_END)).alias("record"), "head", "payload")
 
 
-def archive_pages(pages: DataFrame, root: str, min_revisit_bytes: int = 0, date: str = "1970-01-01T00:00:00Z") -> Archive:
+def archive_pages(
+    pages: DataFrame, root: str, min_revisit_bytes: int = 0, date: str = "1970-01-01T00:00:00Z"
+) -> Archive:
     """Write one record per page (page_id, url, html), captured at ``date``, to a new archive.
 
     The payload is the page in UTF-8. Of pages with equal payloads of at least ``min_revisit_bytes``, that with the
     largest ``page_id`` is a response and the others revisit it; smaller payloads are all responses.
 
-    A null page is an empty payload, and a null address ``about:blank``. A null id counts as the smallest, and equal
-    ids are told apart by their addresses. A repeated row gives the same record again. Other columns are ignored, and
+    A null page is an empty payload, and a null URL ``about:blank``. A null id counts as the smallest, and equal
+    ids are told apart by their URLs. A repeated row gives the same record again. Other columns are ignored, and
     an empty table gives an empty archive. The heads are written last, so a half-written archive cannot be read.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")

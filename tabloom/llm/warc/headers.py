@@ -38,7 +38,8 @@ def record_head(page: Column, original: Column, date: str) -> Column:
     record is a revisit of that page's response and ends here.
     """
     revisit = original.isNotNull()
-    http = _header("HTTP/1.1 200 OK", {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": page.n_bytes})
+    content = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": page.n_bytes}
+    http = _header("HTTP/1.1 200 OK", content)
     fields = {
         "WARC-Type": F.when(revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": _record_id(page),

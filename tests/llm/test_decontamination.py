@@ -82,10 +82,12 @@ def test_only_contaminated_rows_are_dropped(spark, planted):
 
 
 def test_partial_containment_tolerates_replaced_words(spark):
-    docs = documents(spark, numbered(["x a b c ? e f g h y", "x a b c Z e f g h y", "Z Z c d e f g h", "a Z c Z e Z g h"]))
+    texts = ["x a b c ? e f g h y", "x a b c Z e f g h y", "Z Z c d e f g h", "a Z c Z e Z g h"]
+    docs = documents(spark, numbered(texts))
     benchmark = documents(spark, [("quiz", "a b c d e f g h")], "item_id STRING, text STRING")
     found = find_contamination(docs, benchmark, Rule(window=8, shingle=1, containment=0.75)).orderBy("doc_id").collect()
-    assert [(row.spans, row.item_ids) for row in found] == [([], []), ([(1, 9)], ["quiz"]), ([(0, 8)], ["quiz"]), ([], [])]
+    assert [row.spans for row in found] == [[], [(1, 9)], [(0, 8)], []]
+    assert [row.item_ids for row in found] == [[], ["quiz"], ["quiz"], []]
 
 
 def test_nothing_is_contaminated_by_an_empty_benchmark(spark):

@@ -11,7 +11,11 @@ from tests.support import records, sample_dir
 
 PAGE_SCHEMA = "page_id BIGINT, url STRING, html STRING"
 # Made-up languages under real codes, and made-up addresses.
-SYLLABLES = {"de": ["sch", "ung", "ei", "ü", "keit"], "en": ["th", "ing", "ow", "ly", "ea"], "fr": ["eau", "é", "qu", "oi"]}
+SYLLABLES = {
+    "de": ["sch", "ung", "ei", "ü", "keit"],
+    "en": ["th", "ing", "ow", "ly", "ea"],
+    "fr": ["eau", "é", "qu", "oi"],
+}
 
 
 def sentence(rng, language, n_words):

@@ -32,7 +32,8 @@ def rows():
 def test_sources_meet_their_capped_targets(spark, rows, monkeypatch, small_table_rows):
     monkeypatch.setattr(execution, "SMALL_TABLE_ROWS", small_table_rows)
     allocation = mix_sources(documents(spark, rows), cycling_weights([1, 2, 3])).allocation.collect()
-    assert Counter((row.doc_id, row.size) for row in allocation) == Counter((r[0], len(split_words(r[1]))) for r in rows)
+    counted = Counter((doc_id, len(split_words(text))) for doc_id, text, *_ in rows)
+    assert Counter((row.doc_id, row.size) for row in allocation) == counted
     sizes = Counter()
     for row in allocation:
         sizes[row.source] += row.size

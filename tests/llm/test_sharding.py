@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tabloom.llm.queries import balanced_shards
 from tabloom.llm.sharding import shard_documents, write_shards
-from tests.llm.corpus import bag, documents, numbered, odd_rows, prose, write_tables
+from tests.llm.corpus import documents, numbered, odd_rows, prose, write_tables
 
 
 def by_shard(rows):

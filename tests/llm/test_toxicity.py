@@ -43,8 +43,8 @@ def test_held_out_rows_are_scored_right_without_their_labels(spark, tmp_path, la
     docs = documents(spark, rows)
     flipped = [(doc_id, 1 - toxic if held_out(doc_id) else toxic) for doc_id, toxic in labels]
     first, second = (
-        toxicity_scores(spark, write_tables(tmp_path / name, documents=docs, labels=documents(spark, each, LABEL_SCHEMA)))
-        for name, each in (("true", labels + odd_labels), ("flipped", flipped + odd_labels))
+        toxicity_scores(spark, write_tables(tmp_path / str(no), documents=docs, labels=table))
+        for no, table in enumerate(documents(spark, each + odd_labels, LABEL_SCHEMA) for each in (labels, flipped))
     )
     assert bag(first) == bag(second)
     assert bag(first, "doc_id", "held_out") == Counter((row[0], held_out(row[0])) for row in rows)
