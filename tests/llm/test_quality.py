@@ -45,7 +45,8 @@ def test_em_recovers_planted_accuracies(spark):
     says_junk = (rng.random((8000, 4)) < np.where(good, on_good, on_junk)) != good
     # Each text's number of words spells out its votes, one bit per labeller.
     docs = documents(spark, numbered("w " * (16 + bits) for bits in says_junk @ [1, 2, 4, 8]))
-    model, n_rows = fit_label_model(docs, [Labeller(f"bit {no}", f"getbit(int(n_words), {no}) = 1", 1) for no in range(4)])
+    labellers = [Labeller(f"bit {no}", f"getbit(int(n_words), {no}) = 1", 1) for no in range(4)]
+    model, n_rows = fit_label_model(docs, labellers)
     assert (n_rows, model.good_share) == (8000, pytest.approx(0.7, abs=0.03))
     assert model.accuracy_on_good == pytest.approx(on_good, abs=0.03)
     assert model.accuracy_on_junk == pytest.approx(on_junk, abs=0.03)
