@@ -8,7 +8,7 @@ shingles with one key make each other look more common than they are, which cost
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from tabloom.llm.dataflow import row_key, stored
-from tabloom.llm.words import Words, small_batches
+from tabloom.llm.words import Words, scramble, small_batches
 from tabloom.session import task_count
 
 CHUNK_BYTES = 4 << 20
@@ -35,8 +36,8 @@ _DOCUMENT = [
     ("n_shared", pa.int64()),
 ]
 # Both stages emit rows of several kinds, each filling its own columns, so that one scan and one shuffle serve all.
-_SENT = pa.schema([("bucket", pa.int64()), ("tallies", pa.binary()), *_DOCUMENT])
-_COUNTED = pa.schema([*_DOCUMENT, ("holder", pa.int64()), ("shingle_key", pa.int64()), ("frequency", pa.int64())])
+_SENT = pa.schema([("bucket", pa.int32()), ("tallies", pa.binary()), *_DOCUMENT])
+_COUNTED = pa.schema([*_SENT, ("shingle_key", pa.int64()), ("frequency", pa.int64())])
 
 
 @dataclass(frozen=True)
@@ -60,19 +61,19 @@ class Census:
 def take_census(docs: DataFrame, width: int, max_rare: int) -> Census:
     """Count the ``width``-word shingles of all documents. One in more than ``max_rare`` rows is frequent."""
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(MIN_BUCKETS_PER_TASK * task_count(docs.sparkSession), n_bytes // TEXT_BYTES_PER_BUCKET)
+    n_tasks = task_count(docs.sparkSession)
+    n_buckets = max(MIN_BUCKETS_PER_TASK * n_tasks, n_bytes // TEXT_BYTES_PER_BUCKET)
     key_mask = (1 << 32 + (n_buckets - 1).bit_length()) - 1
 
-    def count_bucket(sent: pa.Table) -> pa.Table:
-        return _count(sent, max_rare)
+    def per_bucket(rows: DataFrame, kernel: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
+        buckets = rows.repartitionById(n_tasks, "bucket").groupBy("bucket")
+        return stored(buckets.applyInArrow(lambda bucket: kernel(bucket), schema))
 
-    counted = stored(
-        docs.select(row_key().alias("key"), "text")
-        .mapInArrow(partial(_tally, width=width, key_mask=key_mask), from_arrow_schema(_SENT))
-        .groupBy("bucket")
-        .applyInArrow(count_bucket, from_arrow_schema(_COUNTED))
-    )
-    elsewhere = counted.where("holder IS NOT NULL").groupBy("holder").agg(F.sum("n_shared").alias("n_elsewhere"))
+    texts = docs.select(row_key().alias("key"), "text")
+    sent = texts.mapInArrow(partial(_tally, width=width, key_mask=key_mask), from_arrow_schema(_SENT))
+    counted = per_bucket(sent, partial(_count, max_rare=max_rare, n_replies=n_tasks), from_arrow_schema(_COUNTED))
+    replies = counted.where("tallies IS NOT NULL").select("bucket", "tallies")
+    elsewhere = per_bucket(replies, _add_replies, "holder BIGINT, n_elsewhere BIGINT")
     n_private = F.expr("greatest(0, n_shingles - n_shared - coalesce(n_elsewhere, 0))")
     documents = (
         counted.where("n_shingles IS NOT NULL")
@@ -100,12 +101,8 @@ def _tally(batches: Iterator[pa.RecordBatch], width: int, key_mask: int) -> Iter
         firsts, counts = _runs(shingles)
         keys, rows = shingles[firsts], rows[firsts]
 
-        tallies = np.empty(len(keys), _TALLY)
-        tallies["key"], tallies["count"] = keys, counts
-        tallies["holder"] = chunk["key"].field("doc_id").fill_null(0).to_numpy()[rows]
-        starts, lengths = _runs(keys >> 32)
-        packed = [_pack(tallies[start : start + length]) for start, length in zip(starts, lengths)]
-        yield _rows(_SENT, bucket=keys[starts] >> 32, tallies=packed)
+        holders = chunk["key"].field("doc_id").fill_null(0).to_numpy()[rows]
+        yield _packed(_SENT, keys >> 32, keys, counts, holders)
         yield _rows(
             _SENT,
             bucket=(chunk["key"].field("text_hash").to_numpy() + np.arange(len(chunk))) & (key_mask >> 32),
@@ -116,26 +113,35 @@ def _tally(batches: Iterator[pa.RecordBatch], width: int, key_mask: int) -> Iter
         )
 
 
-def _count(sent: pa.Table, max_rare: int) -> pa.Table:
-    """Add up one bucket's tallies. Return its documents, its news for holders and its frequent keys."""
-    tallies = np.concatenate([np.empty(0, _TALLY), *map(_unpack, sent["tallies"].drop_null().to_pylist())])
+def _count(sent: pa.Table, max_rare: int, n_replies: int) -> pa.Table:
+    """Add up one bucket's tallies. Return its documents, its frequent keys, and packed replies for the holders."""
+    tallies = _unpacked(sent)
     tallies = np.take(tallies, np.argsort(tallies["key"]))
     firsts, lengths = _runs(tallies["key"])
     totals = np.add.reduceat(tallies["count"].astype(np.int64), firsts)
     met = (tallies["count"] == 1) & np.repeat(lengths > 1, lengths)
     holders, n_shared = np.unique(tallies["holder"][met], return_counts=True)
+    replies = scramble(holders.view(np.uint64)) % n_replies
+    order = np.argsort(replies, kind="stable")
     frequent = totals > max_rare
     keys = tallies["key"][firsts[frequent]].astype(np.int64) | sent["bucket"][0].as_py() << 32
     documents = sent.drop_columns(["bucket", "tallies"]).filter(sent["n_shingles"].is_valid())
     return pa.Table.from_batches(
         [
             _rows(_COUNTED, **{name: documents[name].combine_chunks() for name in documents.column_names}),
-            _rows(_COUNTED, holder=holders, n_shared=n_shared),
+            _packed(_COUNTED, replies[order], 0, n_shared[order], holders[order]),
             _rows(_COUNTED, shingle_key=keys, frequency=totals[frequent]),
         ]
     )
 
 
+def _add_replies(replies: pa.Table) -> pa.Table:
+    """Add up, for some holders, how many of their shingles each bucket found elsewhere."""
+    tallies = _unpacked(replies)
+    holders, which = np.unique(tallies["holder"], return_inverse=True)
+    return pa.table({"holder": holders, "n_elsewhere": np.bincount(which, tallies["count"]).astype(np.int64)})
+
+
 def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return the start and length of each run of equal values."""
     changes = np.ones(len(ordered), bool)
@@ -144,13 +150,22 @@ def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(ordered))
 
 
-def _pack(tallies: np.ndarray) -> bytes:
-    """Lay tallies out byte plane by byte plane. Most planes are constant, and shuffle compression removes them."""
-    return tallies.view(np.uint8).reshape(-1, _TALLY.itemsize).T.tobytes()
+def _packed(schema: pa.Schema, buckets: np.ndarray, *fields: np.ndarray | int) -> pa.RecordBatch:
+    """Return a row per run of ``buckets``, with its tallies laid out byte plane by byte plane.
+
+    Most planes are constant, and shuffle compression removes them.
+    """
+    tallies = np.empty(len(buckets), _TALLY)
+    tallies["key"], tallies["count"], tallies["holder"] = fields
+    planes, (starts, lengths) = tallies.view(np.uint8).reshape(-1, _TALLY.itemsize), _runs(buckets)
+    packed = [planes[start : start + length].T.tobytes() for start, length in zip(starts, lengths)]
+    return _rows(schema, bucket=buckets[starts], tallies=packed)
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(_TALLY.itemsize, -1).T.ravel().view(_TALLY)
+def _unpacked(rows: pa.Table) -> np.ndarray:
+    packed = rows["tallies"].drop_null().to_pylist()
+    planes = (np.frombuffer(each, np.uint8).reshape(_TALLY.itemsize, -1) for each in packed)
+    return np.concatenate([np.empty(0, _TALLY), *(each.T.ravel().view(_TALLY) for each in planes)])
 
 
 def _rows(schema: pa.Schema, **columns: np.ndarray | pa.Array | list) -> pa.RecordBatch:
