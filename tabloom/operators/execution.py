@@ -10,12 +10,12 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from tabloom.functions.sql import literal, quoted
+from tabloom.functions.sql import expressions, literal, quoted
 from tabloom.session import shared_folder
 
 SMALL_TABLE_ROWS = 200_000
@@ -61,7 +61,7 @@ def _value_bytes(value: str, kind: DataType, depth: int = 0) -> str:
     return f"8L + greatest({f'8L * size({value})' if each == '8L' else summed}, 0)"
 
 
-def row_bytes(df: DataFrame) -> str:
+def _row_bytes(df: DataFrame) -> str:
     """Return SQL for the bytes that a row of this table takes in memory."""
     sizes = [_value_bytes(quoted(field.name), field.dataType) for field in df.schema]
     return " + ".join([f"{8 * sizes.count('8L')}L", *(size for size in sizes if size != "8L")])
@@ -69,7 +69,14 @@ def row_bytes(df: DataFrame) -> str:
 
 def is_small(df: DataFrame) -> bool:
     """Measure a stored table on the executors, and tell whether it is within the limits on rows and bytes."""
-    n_rows, n_bytes = df.selectExpr("count(*)", f"coalesce(sum({row_bytes(df)}), 0)").first()
+    return _within_limits(*df.agg(*_sizes(df)).first())
+
+
+def _sizes(df: DataFrame) -> list[Column]:
+    return expressions(["count(*) AS n_rows", f"coalesce(sum({_row_bytes(df)}), 0) AS n_bytes"])
+
+
+def _within_limits(n_rows: int, n_bytes: int) -> bool:
     return n_rows <= SMALL_TABLE_ROWS and n_bytes <= SMALL_TABLE_BYTES
 
 
@@ -82,7 +89,7 @@ def fetch_if_small(df: DataFrame) -> pa.Table | None:
     small = f"count(*) {whole} <= {SMALL_TABLE_ROWS} AND sum(_bytes) {whole} <= {SMALL_TABLE_BYTES} AS _small"
     head = (
         df.limit(SMALL_TABLE_ROWS + 1)
-        .selectExpr("*", f"{row_bytes(df)} AS _bytes", "spark_partition_id() % 1 AS _task")
+        .selectExpr("*", f"{_row_bytes(df)} AS _bytes", "spark_partition_id() % 1 AS _task")
         .selectExpr("* EXCEPT (_bytes, _task)", small)
         .where("_small OR monotonically_increasing_id() = 0")
         .toArrow()
@@ -91,12 +98,13 @@ def fetch_if_small(df: DataFrame) -> pa.Table | None:
 
 
 def lookup(df: DataFrame) -> DataFrame:
-    """Compute the small side of a join once, and broadcast it only if its measured size allows.
+    """Compute the small side of a join once, measuring it on the way, and broadcast it only if its size allows.
 
     A larger table is left to a shuffle join; see :mod:`tabloom.operators.skew` for one whose keys are hot.
     """
-    rows = checkpoint(df)
-    return F.broadcast(rows) if is_small(rows.coalesce(1).limit(SMALL_TABLE_ROWS + 1)) else rows
+    measured = Observation()
+    rows = checkpoint(df.observe(measured, *_sizes(df)))
+    return F.broadcast(rows) if _within_limits(**measured.get) else rows
 
 
 def collect_small(df: DataFrame, what: str) -> list[dict[str, Any]]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tabloom.functions.sql import array, expressions, literal, named_expressions, names, partition_by, quoted
-from tabloom.operators.execution import checkpoint, fetch_if_small, lookup
+from tabloom.operators.execution import checkpoint, lookup
 from tabloom.session import task_count
 
 RANGES_PER_TASK = 4
@@ -107,8 +107,8 @@ class Ordered:
             .selectExpr(f"{self._cell} AS _cell", "n", "_before", "_ranks")
         )
         # Groups tend to have their targets in the same few ranges, and a test on those is far cheaper than the join.
-        ranges = fetch_if_small(targets.select("_cell._range"))
-        nearby = f"_range IN ({', '.join(map(str, ranges[0].unique()))})" if ranges else "true"
+        ranges = targets.agg(F.collect_set("_cell._range")).first()[0]
+        nearby = f"_range IN ({', '.join(map(str, sorted(ranges)))})" if ranges else "false"
         candidates = (
             self.rows.where(nearby)
             .selectExpr(*names(self.by), "_order", f"{weight} AS _weight", f"{self._cell} AS _cell")

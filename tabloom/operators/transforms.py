@@ -14,10 +14,20 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.functions.sql import expressions, literal, literal_array, mean, named_expressions, names, number, quoted
+from tabloom.functions.sql import (
+    array,
+    expressions,
+    literal,
+    literal_array,
+    mean,
+    named_expressions,
+    names,
+    number,
+    quoted,
+)
 from tabloom.operators.columns import CATEGORY, columns_of_kind
 from tabloom.operators.execution import attach, checkpoint, join_groups, local_table, union_all
-from tabloom.operators.statistics import aggregate_cells, modes, quantiles, value_counts
+from tabloom.operators.statistics import aggregate_cells, modes, quantiles
 
 FILLS = ("mean", "median", "mode", "constant")
 CARRIES = ("ffill", "bfill")
@@ -164,21 +174,28 @@ def _order_statistics(rows: DataFrame, chains: Sequence[Chain], by: Sequence[str
     """Return the medians and the modes of numbers and of text that the chains ask for, from one count of values."""
     columns = list(dict.fromkeys(chain.column for chain in chains))
     text = columns_of_kind(rows, CATEGORY, columns)
-    if text:
-        values = {name: f"struct({number(name)} AS number, string(NULL) AS text)" for name in columns}
-        values |= {name: f"struct(double(NULL) AS number, {quoted(name)} AS text)" for name in text}
-        counts = value_counts(rows, values, by).where("value.number IS NOT NULL OR value.text IS NOT NULL")
-    else:
-        counts = value_counts(rows, {name: number(name) for name in columns}, by)
-        counts = counts.withColumn("value", F.expr("struct(value AS number, string(NULL) AS text)"))
+
+    def wanted(column: str, value: str) -> str:
+        return f"IF({rows_of([chain for chain in chains if chain.column == column], by)}, {value}, NULL)"
+
+    numbers = array("double(NULL)" if name in text else wanted(name, number(name)) for name in columns)
+    texts = (f"IF(_column = {columns.index(name)}, {wanted(name, quoted(name))}, NULL)" for name in text)
+    counts = (
+        rows.selectExpr("*", f"posexplode({numbers}) AS (_column, _number)")
+        .withColumn("_text", F.expr(f"coalesce({', '.join([*texts, 'string(NULL)'])})"))
+        .where("_number IS NOT NULL OR _text IS NOT NULL")
+        .groupBy(*names(by), "_column", "_number", "_text")
+        .agg(F.expr("count(*) AS n_rows"))
+        .withColumn("column_name", F.expr(f"{literal_array(columns)}[_column]"))
+    )
     parts = []
-    if ranked := [chain.column for chain in chains if chain.uses("median")]:
+    if ranked := [chain for chain in chains if chain.uses("median")]:
         counts = checkpoint(counts)
-        numbers = counts.where(F.col("column_name").isin(ranked)).withColumn("value", F.col("value.number"))
-        parts.append(quantiles(numbers, {"_median": 0.5}, by))
+        own = counts.where(f"_number IS NOT NULL AND {rows_of(ranked, by)}")
+        parts.append(quantiles(own.withColumnRenamed("_number", "value"), {"_median": 0.5}, by))
     if any(chain.uses("mode") for chain in chains):
-        found = modes(counts, by).withColumns({"_mode": F.col("mode.number"), "_text_mode": F.col("mode.text")})
-        parts.append(found.drop("mode"))
+        either = counts.withColumn("value", F.expr("struct(_number AS _mode, _text AS _text_mode)"))
+        parts.append(modes(either, by).selectExpr("* EXCEPT (mode)", "mode.*"))
     return parts
 
 

@@ -166,14 +166,18 @@ class StoredTable:
     def _read(self, wanted: Callable[[str], bool]) -> DataFrame:
         _, facts = self.versions.newest()
         schema = StructType.fromJson(facts["schema"])
-        parts = [(write, name) for write in facts["writes"] for name in write["partitions"] if wanted(name)]
-        if not parts:
+        folders = []
+        for write in facts["writes"]:
+            partitions = list(filter(wanted, write["partitions"]))
+            whole = len(partitions) == write["n_written"]
+            folders += [self._folder(write, name) for name in ([""] if whole else partitions)]
+        if not folders:
             return local_table(self.spark, [], schema.toNullable().toDDL()).drop(_BUCKET)
         reader = self.spark.read.format(self.file_format).options(**self.options, basePath=self.versions.path)
         reader = reader.schema(StructType([*schema]).add(_WRITE, "string"))
         # A folder name cannot hold empty text, which comes back as null.
         restored = {column: F.expr(f"coalesce({quoted(column)}, '')") for column in self.partition_by}
-        table = reader.load([literal_path(self._folder(*part)) for part in parts]).withColumns(restored)
+        table = reader.load(list(map(literal_path, folders))).withColumns(restored)
         if any(write["mode"] == "upsert" for write in facts["writes"][1:]):
             same_row = ", ".join(names(dict.fromkeys([*self.partition_by, *self.key])))
             age = F.expr(f"row_number() OVER (PARTITION BY {same_row} ORDER BY {_WRITE} DESC)")
@@ -193,7 +197,8 @@ class StoredTable:
                 {**earlier, "partitions": [name for name in earlier["partitions"] if name not in replaced]}
                 for earlier in ([] if mode == "replace" else self._writes())
             ]
-            writes.append({"folder": folder.rpartition("/")[2], "mode": mode, "partitions": partitions, "note": note})
+            own = {"folder": folder.rpartition("/")[2], "mode": mode, "note": note}
+            writes.append({**own, "partitions": partitions, "n_written": len(partitions)})
             return {"schema": df.schema.jsonValue(), "writes": [each for each in writes if each["partitions"]]}
 
         self.versions.add(write)

@@ -16,7 +16,7 @@ def test_bytes_are_measured_before_anything_is_fetched(spark, monkeypatch, wide)
     assert is_small(table.limit(5)) and fetch_if_small(table.select("id")).to_pydict() == {"id": list(range(100))}
 
 
-def test_a_lookup_that_is_too_large_to_broadcast_is_computed_once(spark, monkeypatch):
+def test_a_lookup_that_is_too_large_to_broadcast_is_computed_once(spark, monkeypatch, capsys):
     monkeypatch.setattr(execution, "SMALL_TABLE_ROWS", 10)
     seen = spark.sparkContext.accumulator(0)
 
@@ -27,6 +27,9 @@ def test_a_lookup_that_is_too_large_to_broadcast_is_computed_once(spark, monkeyp
 
     side = lookup(spark.range(100).mapInArrow(counted, "id BIGINT"))
     assert spark.range(50).join(side, "id").count() == 50 and seen.value == 100
+    for table, hinted in ((side, False), (lookup(spark.range(10)), True), (lookup(spark.range(0)), True)):
+        table.explain("extended")
+        assert ("strategy=broadcast" in capsys.readouterr().out) == hinted
 
 
 def test_a_hot_key_is_dealt_over_several_tasks_and_keeps_all_its_rows(spark):
