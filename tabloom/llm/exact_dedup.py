@@ -32,34 +32,33 @@ def find_exact_duplicates(
     """Return the ``carry`` columns of every row with its ``keep_id``, ``group_size`` and whether it is ``kept``.
 
     Texts are equal when they are identical after ``normalise``. Of equal texts the longest original stays, and on a
-    tie the smallest ``doc_id``, null last. Null, empty and blank texts form one group. Rows that tie in both count
-    in ``group_size`` and are all marked as kept, since nothing tells them apart. An empty table gives an empty one.
+    tie the smallest ``doc_id``, null last. Null, empty and blank texts form one group. A repeated row counts in
+    ``group_size`` each time, and at most one of its repeats is kept. An empty table gives an empty one.
     """
-    normalised = docs.select(
-        carried(docs, carry), "doc_id", F.length(text()).alias("n_points"), normalise(text()).alias("content")
-    )
-    described = normalised.withColumns(
-        {"length": F.octet_length("content"), "prefix_hash": F.xxhash64(F.substring("content", 1, prefix_length))}
-    )
-    outlines = stored(described.select("length", "prefix_hash"))
-    same_length = sieve(outlines, F.col("length"), _repeated(outlines, F.col("length")), "survives").where("survives")
-    outline = F.struct("length", "prefix_hash")
-    refined = sieve(described, outline, stored(_repeated(same_length, outline)), "survives")
-    full_hash = F.when(F.col("survives"), F.unhex(F.sha2("content", 256)))
-    rank = F.struct((-F.col("n_points")).alias("shortness"), F.isnull("doc_id").alias("nameless"), "doc_id")
-    hashed = stored(refined.select("row", rank.alias("rank"), full_hash.alias("full_hash")))
-
-    survivors = hashed.where("full_hash IS NOT NULL")
-    groups = stored(survivors.groupBy("full_hash").agg(F.min("rank").alias("best"), F.count("*").alias("size")))
-    alone = hashed.where("full_hash IS NULL").withColumns({"best": F.col("rank"), "size": F.lit(1).cast("long")})
-    return uncarried(
-        join_salted(survivors, groups, ["full_hash"], "size", "rank", "inner").unionByName(alone),
-        keep_id=F.col("best.doc_id"),
-        group_size=F.col("size"),
-        kept=F.col("rank") == F.col("best"),
+
+    def normalised(rows: DataFrame) -> DataFrame:
+        merit = F.struct((-F.length(text())).alias("shortness"), F.isnull("doc_id").alias("nameless"), "doc_id")
+        return rows.select("row", "doc_id", merit.alias("rank"), normalise(text()).alias("content"))
+
+    texts = docs.select(carried(docs, carry), "doc_id", "text")
+    outline = {"length": F.octet_length("content"), "prefix_hash": F.xxhash64(F.substring("content", 1, prefix_length))}
+    outlines = stored(normalised(texts).withColumns(outline).drop("content"))
+    same_length = _with_company(outlines, F.col("length"))
+    surviving_ids = stored(_with_company(same_length, F.struct(*outline)).select("doc_id"))
+
+    reread = normalised(sieve(texts, F.col("doc_id"), surviving_ids, "survives").where("survives"))
+    unique_rank = F.col("rank").withField("row_no", F.monotonically_increasing_id())
+    survivors = stored(reread.select("row", unique_rank.alias("rank"), F.unhex(F.sha2("content", 256)).alias("hash")))
+    groups = stored(survivors.groupBy("hash").agg(F.min("rank").alias("best"), F.count("*").alias("size")))
+    grouped = join_salted(survivors, groups, ["hash"], "size", "rank", "inner")
+    alone = sieve(outlines, F.col("doc_id"), surviving_ids, "survives").where("NOT survives")
+    verdicts = grouped.selectExpr("row", "best.doc_id AS keep_id", "size AS group_size", "rank = best AS kept").union(
+        alone.selectExpr("row", "doc_id", "1L", "true")
     )
+    return uncarried(verdicts, **{name: F.col(name) for name in verdicts.columns[1:]})
 
 
-def _repeated(rows: DataFrame, key: Column) -> DataFrame:
-    """Return the values of ``key`` that more than one row has."""
-    return rows.groupBy(key.alias("key")).count().where("count > 1").select("key")
+def _with_company(rows: DataFrame, key: Column) -> DataFrame:
+    """Keep the rows that share their ``key`` with another, and a few more."""
+    repeated = rows.groupBy(key.alias("key")).count().where("count > 1").select("key")
+    return sieve(rows, key, repeated, "survives").where("survives").drop("survives")

@@ -15,9 +15,9 @@ def brute_force(rows):
     for doc_id, text, *_ in rows:
         groups["".join(split_words(text))].append((-len(text or ""), nulls_last(doc_id)))
     return Counter(
-        (rank[1][1], min(ranks)[1][1], len(ranks), rank == min(ranks), hashlib.sha256(content.encode()).hexdigest())
+        (rank[1][1], min(ranks)[1][1], len(ranks), place == 0, hashlib.sha256(content.encode()).hexdigest())
         for content, ranks in groups.items()
-        for rank in ranks
+        for place, rank in enumerate(sorted(ranks))
     )
 
 
