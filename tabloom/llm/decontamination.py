@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from tabloom.llm.dataflow import carried, row_key, sieve, stored, uncarried
 from tabloom.llm.hash_index import HashFilter
-from tabloom.llm.words import ALPHANUMERIC, Words, enumerate_lists, offsets_of, small_batches
+from tabloom.llm.text_tasks import map_texts
+from tabloom.llm.words import ALPHANUMERIC, Words, enumerate_lists, offsets_of
 from tabloom.operators.skew import join_skewed
 
 _PROBE = "STRUCT<shingle: BIGINT, position: BIGINT, context_start: BIGINT, context: ARRAY<STRING>>"
@@ -63,7 +64,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Rule = Rule(
     sieved = HashFilter.of(prefixes.select("shingle"))
     texts = docs.select(row_key().alias("key"), "text")
     schema = f"key STRUCT<doc_id: BIGINT, text_hash: BIGINT>, n_words BIGINT, probes ARRAY<{_PROBE}>"
-    probed = stored(texts.mapInArrow(partial(_probe, sieved=sieved, widths=widths, rule=rule), schema))
+    probed = stored(map_texts(texts, partial(_probe, sieved=sieved, widths=widths, rule=rule), schema))
 
     occurrences = stored(_occurrences(probed.select("key", "n_words", F.inline("probes")), prefixes, rule))
     listed = join_skewed(occurrences, items, ["window"], "count", "key", sizes=occurrences.groupBy("window").count())
@@ -92,7 +93,7 @@ def _windows(benchmark: DataFrame, rule: Rule) -> tuple[DataFrame, DataFrame]:
     """Return the distinct windows with their words and shingles, and which items have which window."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in batches:
             words = Words(batch["text"], ALPHANUMERIC)
             items, starts, ends = words.shingles(rule.window)
             n_shingles = np.maximum(ends - starts - rule.shingle + 1, 1)
@@ -106,7 +107,7 @@ def _windows(benchmark: DataFrame, rule: Rule) -> tuple[DataFrame, DataFrame]:
     item_type = benchmark.select("item_id").schema[0].dataType.simpleString()
     schema = f"item_id {item_type}, words ARRAY<STRING>, shingles ARRAY<BIGINT>"
     name = F.unhex(F.sha2(F.array_join("words", " "), 256))
-    windows = stored(benchmark.select("item_id", "text").mapInArrow(cut, schema).withColumn("window", name))
+    windows = stored(map_texts(benchmark.select("item_id", "text"), cut, schema).withColumn("window", name))
     ratio = Fraction(rule.containment).limit_denominator(10**6)
     n_needed = F.ceil(F.size("shingles") * ratio.numerator / ratio.denominator)
     distinct = windows.drop("item_id").dropDuplicates(["window"]).withColumn("n_needed", n_needed)
@@ -135,11 +136,11 @@ def _frequencies(docs: DataFrame, tokens: DataFrame, widths: Sequence[int]) -> D
     sieved = HashFilter.of(tokens.select("shingle"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in batches:
             *_, hashes = _passing_runs(Words(batch["text"], ALPHANUMERIC), widths, sieved)
             yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["shingle", "in_corpus"])
 
-    corpus = docs.select("text").mapInArrow(count, "shingle BIGINT, in_corpus BIGINT")
+    corpus = map_texts(docs.select("text"), count, "shingle BIGINT, in_corpus BIGINT")
     both = corpus.unionByName(tokens.selectExpr("shingle", "1L AS in_windows"), allowMissingColumns=True)
     totals = both.groupBy("shingle").agg(F.sum("in_corpus").alias("in_corpus"), F.sum("in_windows").alias("in_windows"))
     return stored(totals.where("in_windows > 0"))
@@ -161,7 +162,7 @@ def _probe(
     batches: Iterator[pa.RecordBatch], sieved: HashFilter, widths: Sequence[int], rule: Rule
 ) -> Iterator[pa.RecordBatch]:
     """Reduce documents to their likely prefix shingles, each with the words that a window around it could reach."""
-    for batch in small_batches(batches):
+    for batch in batches:
         words = Words(batch["text"], ALPHANUMERIC)
         texts, starts, width, hashes = _passing_runs(words, widths, sieved)
         first, end = words.offsets[texts], words.offsets[texts + 1]

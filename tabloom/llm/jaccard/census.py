@@ -21,7 +21,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabloom.llm.dataflow import row_key, stored
-from tabloom.llm.words import Words, scramble, small_batches
+from tabloom.llm.text_tasks import map_texts
+from tabloom.llm.words import Words, scramble
 from tabloom.session import task_count
 
 CHUNK_BYTES = 4 << 20
@@ -70,7 +71,7 @@ def take_census(docs: DataFrame, width: int, max_rare: int) -> Census:
         return stored(buckets.applyInArrow(lambda bucket: kernel(bucket), schema))
 
     texts = docs.select(row_key().alias("key"), "text")
-    sent = texts.mapInArrow(partial(_tally, width=width, key_mask=key_mask), from_arrow_schema(_SENT))
+    sent = map_texts(texts, partial(_tally, width=width, key_mask=key_mask), from_arrow_schema(_SENT), CHUNK_BYTES)
     counted = per_bucket(sent, partial(_count, max_rare=max_rare, n_replies=n_tasks), from_arrow_schema(_COUNTED))
     replies = counted.where("tallies IS NOT NULL").select("bucket", "tallies")
     elsewhere = per_bucket(replies, _add_replies, "holder BIGINT, n_elsewhere BIGINT")
@@ -91,7 +92,7 @@ def _tally(batches: Iterator[pa.RecordBatch], width: int, key_mask: int) -> Iter
     A shingle that is alone in its chunk names its holder, who is told if it turns up elsewhere. Rows with the same
     ``doc_id`` are one holder, which can only make them look less private.
     """
-    for chunk in small_batches(batches, CHUNK_BYTES):
+    for chunk in batches:
         shingles, offsets = Words(chunk["text"]).shingle_sets(width)
         sizes = np.diff(offsets)
         prints = [hashlib.blake2b(shingles[start:end], digest_size=16).digest() for start, end in pairwise(offsets)]

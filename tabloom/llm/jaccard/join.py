@@ -16,7 +16,8 @@ from tabloom.llm.components import connected_components
 from tabloom.llm.dataflow import carried, row_key, sieve, stored, uncarried
 from tabloom.llm.jaccard.census import Census, take_census
 from tabloom.llm.jaccard.signatures import CLASS_LIMITS, ENTRY_SCHEMA, index_entries
-from tabloom.llm.words import Words, small_batches
+from tabloom.llm.text_tasks import map_texts
+from tabloom.llm.words import Words
 from tabloom.operators.skew import join_salted, join_skewed
 
 BLOCK_ENTRIES = 1024
@@ -125,14 +126,14 @@ def _node_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     """Shingle one text per node again. The others, most of the corpus, go no further than the scan."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in batches:
             hashes, offsets = Words(batch["text"]).shingle_sets(width)
             shingles = pa.ListArray.from_arrays(offsets, hashes.view(np.int64))
             yield batch.drop_columns("text").append_column("shingles", shingles)
 
     texts = sieve(docs.select(row_key().alias("key"), "text"), F.col("key"), nodes.select("key"), "wanted")
     chosen = texts.where("wanted").dropDuplicates(["key"]).join(nodes, "key").select("node", "n_private", "text")
-    return chosen.mapInArrow(shingle, "node BIGINT, n_private BIGINT, shingles ARRAY<BIGINT>")
+    return map_texts(chosen, shingle, "node BIGINT, n_private BIGINT, shingles ARRAY<BIGINT>")
 
 
 def _with_frequencies(sets: DataFrame, census: Census) -> DataFrame:

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.llm.dataflow import stored
-from tabloom.llm.words import joined_bytes, small_batches
+from tabloom.llm.text_tasks import map_texts
+from tabloom.llm.words import joined_bytes
 from tabloom.operators.skew import join_skewed
 
 HASH_BITS = 15
@@ -61,14 +62,14 @@ def fit_text_model(docs: DataFrame, smoothing: float = 0.01) -> TextModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(languages) << HASH_BITS, np.int64)
-        for batch in small_batches(batches):
+        for batch in batches:
             buckets, borders = _trigrams(batch["text"])
             np.add.at(counts, np.repeat(batch["number"].to_numpy() << HASH_BITS, np.diff(borders)) + buckets, 1)
         cells = np.flatnonzero(counts)
         yield pa.record_batch([cells, counts[cells]], ["cell", "count"])
 
     numbered = named.select((F.array_position(F.lit(languages), F.col("lang")) - 1).alias("number"), "text")
-    totals = numbered.mapInArrow(count, "cell BIGINT, count BIGINT").groupBy("cell").sum("count").toArrow()
+    totals = map_texts(numbered, count, "cell BIGINT, count BIGINT").groupBy("cell").sum("count").toArrow()
     counts = np.zeros((len(languages), 1 << HASH_BITS))
     counts.flat[totals[0].to_numpy()] = totals[1].to_numpy()
     counts[:, 0] = 0
@@ -149,7 +150,7 @@ def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
     shared = pages.sparkSession.sparkContext.broadcast(model.log_probabilities)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in batches:
             buckets, borders = _trigrams(batch["text"])
             sums = [np.add.reduceat(np.take(row, buckets), borders[:-1], dtype=float) for row in shared.value]
             # Each byte is part of three trigrams, and must not count three times.
@@ -170,7 +171,7 @@ def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
         "page_id", host.alias("host"), declared.alias("declared"), F.regexp_replace(html, _MARKUP, " ").alias("text")
     )
     schema = f"{parsed.drop('text').schema.toDDL()}, likelihood ARRAY<DOUBLE>, vote ARRAY<DOUBLE>"
-    return parsed.mapInArrow(weigh, schema).withColumns(
+    return map_texts(parsed, weigh, schema).withColumns(
         {
             "domain": found(F.col("host"), rf"(?<![^.])[^.]+\.{_SUFFIX}", 0),
             "suffix": found(F.col("host"), rf"(?<=\.){_SUFFIX}", 0),

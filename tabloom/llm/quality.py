@@ -20,7 +20,7 @@ from tabloom.llm.dataflow import row_key, uniform
 from tabloom.llm.ftrl import SPARSE_ROW_SCHEMA, Ftrl, with_sparse_rows
 from tabloom.llm.scoring import probability, sigmoid
 from tabloom.llm.text_signals import SIGNALS, TextSignals
-from tabloom.llm.words import small_batches
+from tabloom.llm.text_tasks import map_texts
 from tabloom.operators.execution import collect_small
 
 HASH_BITS = 17
@@ -130,7 +130,7 @@ def fit_quality(
         .select(F.xxhash64(row_key()).alias("order"), "text")
         .dropDuplicates(["order"])
     )
-    described = sample.mapInArrow(_describe, f"{_SIGNAL_SCHEMA}, order BIGINT, {SPARSE_ROW_SCHEMA}")
+    described = map_texts(sample, _describe, f"{_SIGNAL_SCHEMA}, order BIGINT, {SPARSE_ROW_SCHEMA}")
     examples = described.where("n_words > 0").withColumn("label", label_model.posterior()).drop(*SIGNALS)
     return QualityModel(*optimiser.fit(examples, 1 << HASH_BITS), label_model)
 
@@ -143,7 +143,7 @@ def fit_label_model(
     Documents with the same votes are interchangeable, so the corpus is read once, and EM runs on the counts of at most
     three to the power of ``len(labellers)`` patterns. It starts from the view that any vote for junk is right.
     """
-    signals = docs.select("text").mapInArrow(_measure, _SIGNAL_SCHEMA).where("n_words > 0")
+    signals = map_texts(docs.select("text"), _measure, _SIGNAL_SCHEMA).where("n_words > 0")
     patterns = signals.groupBy(F.array(*(each.vote() for each in labellers)).alias("votes")).count()
     patterns = sorted((row["votes"], row["count"]) for row in collect_small(patterns, "patterns of votes"))
     votes = np.array([votes for votes, _ in patterns]).reshape(-1, len(labellers))
@@ -169,12 +169,12 @@ def fit_label_model(
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (TextSignals(batch["text"]).shares() for batch in small_batches(batches))
+    return (TextSignals(batch["text"]).shares() for batch in batches)
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give each text its signals, and its damped token frequencies as a sparse row."""
-    for batch in small_batches(batches):
+    for batch in batches:
         signals = TextSignals(batch["text"])
         rows, hashes, counts = map(np.concatenate, zip(*(np.broadcast_arrays(*kind) for kind in signals.tokens())))
         cells, which = np.unique(rows << HASH_BITS | (hashes >> 64 - HASH_BITS).view(np.int64), return_inverse=True)

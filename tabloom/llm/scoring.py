@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tabloom.llm.text_tasks import limit_batches
 from tabloom.llm.words import text_slices
 
 
@@ -20,6 +21,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 def probability(spark: SparkSession, margins: Callable[[pa.Array], np.ndarray]) -> Column:
     """Return the sigmoid of a model's ``margins`` of the ``text`` column. The model, of bounded size, is broadcast."""
+    limit_batches(spark)
     shared = spark.sparkContext.broadcast(cloudpickle.dumps(margins))
 
     @F.arrow_udf("double")

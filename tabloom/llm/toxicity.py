@@ -18,7 +18,8 @@ from tabloom.llm.dataflow import stored, uniform
 from tabloom.llm.ftrl import SPARSE_ROW_SCHEMA, Ftrl, with_sparse_rows
 from tabloom.llm.hash_index import HashIndex
 from tabloom.llm.scoring import probability
-from tabloom.llm.words import ALPHANUMERIC, Words, scramble, small_batches
+from tabloom.llm.text_tasks import map_texts
+from tabloom.llm.words import ALPHANUMERIC, Words, scramble
 from tabloom.operators.execution import is_small
 
 # The words of each feature, counted from its first: bigrams, and bigrams that skip a word. Words and stems are added.
@@ -119,7 +120,7 @@ def _vocabulary(examples: DataFrame, base_rate: float, training: Training) -> tu
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in batches:
             rows, hashes = map(np.concatenate, zip(*_features(batch["text"])))
             _, once = np.unique(hashes + scramble(rows.view(np.uint64)), return_index=True)
             features, which, n_rows = np.unique(hashes[once], return_inverse=True, return_counts=True)
@@ -127,7 +128,7 @@ def _vocabulary(examples: DataFrame, base_rate: float, training: Training) -> tu
             yield pa.record_batch([features.view(np.int64), n_rows, n_toxic], ["feature", "n_rows", "n_toxic"])
 
     counts = stored(
-        examples.mapInArrow(count, "feature BIGINT, n_rows BIGINT, n_toxic BIGINT")
+        map_texts(examples, count, "feature BIGINT, n_rows BIGINT, n_toxic BIGINT")
         .groupBy("feature")
         .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_toxic").alias("n_toxic"))
         .where(F.col("n_rows") >= training.min_rows)
@@ -156,8 +157,8 @@ def _encode(examples: DataFrame, hashes: np.ndarray, values: np.ndarray) -> Data
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, values = HashIndex(shared.value[0]), shared.value[1]
-        for batch in small_batches(batches):
+        for batch in batches:
             rows, features = _present(batch["text"], index)
             yield with_sparse_rows(batch.drop_columns("text"), rows, features, values[features])
 
-    return examples.mapInArrow(encode, f"order BIGINT, label INT, {SPARSE_ROW_SCHEMA}")
+    return map_texts(examples, encode, f"order BIGINT, label INT, {SPARSE_ROW_SCHEMA}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -49,16 +49,11 @@ def sort_lists(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut texts into runs of about ``limit`` bytes, which bounds a task's working memory. No text is split."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // limit)) + 1
+    starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+    cuts = np.flatnonzero(np.diff(starts // limit)) + 1
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]) if start < end)
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches by the :func:`text_slices` of their ``text`` column."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], limit))
-
-
 def joined_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """Return the texts in UTF-8, each after a space and with eight more at the end, and where those spaces are."""
     encoded = texts.fill_null("").cast(pa.large_binary())
