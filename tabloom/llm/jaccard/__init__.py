@@ -1,7 +1,7 @@
 """An exact Jaccard self-join on word shingles, by token-combination prefixes (Wang et al., 2016).
 
 ``census`` counts every shingle of the corpus, ``signatures`` turns each set's rarest shingles into join keys, and
-``join`` verifies the sets that share a key and connects them into groups.
+``join`` verifies the sets that share a key and connects them into groups, leaving crowds of them to ``blocks``.
 """
 
 from tabloom.llm.jaccard.join import JaccardJoin, drop_near_duplicates, jaccard_join

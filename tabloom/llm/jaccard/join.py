@@ -9,19 +9,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.llm.components import connected_components
 from tabloom.llm.dataflow import carried, row_key, sieve, stored, uncarried
+from tabloom.llm.jaccard.blocks import all_links, bridges
 from tabloom.llm.jaccard.census import Census, take_census
 from tabloom.llm.jaccard.signatures import CLASS_LIMITS, ENTRY_SCHEMA, index_entries
 from tabloom.llm.text_tasks import map_texts
 from tabloom.llm.words import Words
 from tabloom.operators.skew import join_salted, join_skewed
 
-BLOCK_ENTRIES = 1024
-
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -41,19 +40,19 @@ class JaccardJoin:
 
         The result is quadratic in the size of a group of near copies; :meth:`groups` is not, and needs none of this.
         """
-        return self._verified(_open_pairs(self.entries.withColumn("component", F.col("node"))))
+        return all_links(self.entries, self.sets, self.threshold)
 
     def groups(self) -> DataFrame:
         """Return each row's ``key``, ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size``.
 
         The id is the smallest ``doc_id`` that links lead to, and ``component_key`` is that row's key. The nodes under
         each signature are first compared with one typical node only, which connects a group of near copies in linear
-        time. Then all candidates that still lie in different components are verified, so no link is lost.
+        time. Then all candidates that still lie in different components are verified in blocks, so no link is lost.
         """
         entries = stored(_with_hubs(self.entries))
         first = connected_components(self._verified(entries.selectExpr("node AS a", "hub AS b").where("a != b")))
         labelled = _with_component(entries, first, "signature")
-        late = stored(self._verified(_open_pairs(labelled))).select("a", "b")
+        late = stored(bridges(labelled, self.sets, self.threshold))
         components = first if late.isEmpty() else connected_components(late.union(first))
 
         linked = _with_component(self.members.where("node IS NOT NULL"), components, "key")
@@ -79,7 +78,7 @@ class JaccardJoin:
             sets = wanted.selectExpr(f"node AS {end}", f"shingles AS shingles_{end}")
             loaded = join_salted(loaded, sets, [end], "count", other, "inner", degrees.withColumnRenamed("node", end))
         compare = partial(_similar, threshold=self.threshold)
-        return loaded.mapInArrow(compare, "a BIGINT, b BIGINT, jaccard DOUBLE")
+        return loaded.mapInArrow(compare, "a BIGINT, b BIGINT")
 
 
 def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> JaccardJoin:
@@ -164,40 +163,6 @@ def _with_component(rows: DataFrame, components: DataFrame, spread_by: str) -> D
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def _open_pairs(entries: DataFrame) -> DataFrame:
-    """Return the nodes of different components that share a signature and pass its bounds on size and position.
-
-    Under each signature, only the strays outside its largest component look for partners. The entries are cut into
-    blocks on both sides, so one task never compares more than two blocks under one key.
-    """
-    parts = entries.groupBy("signature", "component").count()
-    buckets = (
-        parts.groupBy("signature")
-        .agg(
-            F.sum("count").alias("n_entries"),
-            (F.sum("count") - F.max("count")).alias("n_strays"),
-            F.max_by("component", "count").alias("main"),
-        )
-        .where("n_strays > 0")
-    )
-    rows = stored(join_skewed(entries, stored(buckets), ["signature"], "n_entries", "node", "inner"))
-
-    def own(count: str) -> Column:
-        return F.pmod(F.xxhash64("node"), F.ceil(F.col(count) / BLOCK_ENTRIES))
-
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col(count) / BLOCK_ENTRIES) - 1))
-
-    strays = rows.where("component != main").withColumns({"stray_block": own("n_strays"), "block": every("n_entries")})
-    partners = rows.withColumns({"stray_block": every("n_strays"), "block": own("n_entries")})
-    return (
-        strays.alias("s")
-        .join(partners.alias("p"), ["signature", "stray_block", "block"])
-        .where("(p.component = p.main OR s.component < p.component) AND s.size <= p.largest AND p.size <= s.largest")
-        .selectExpr("least(s.node, p.node) AS a", "greatest(s.node, p.node) AS b")
-    )
-
-
 def _similar(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         common, union = np.zeros((2, len(batch)), np.int64)
@@ -205,5 +170,4 @@ def _similar(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator
             both = np.sort(np.concatenate([left.values.to_numpy(), right.values.to_numpy()]))
             common[row] = np.count_nonzero(both[1:] == both[:-1])
             union[row] = len(both) - common[row]
-        pairs = batch.select(["a", "b"]).append_column("jaccard", pa.array(common / union))
-        yield pairs.filter(common * threshold.denominator >= union * threshold.numerator)
+        yield batch.select(["a", "b"]).filter(common * threshold.denominator >= union * threshold.numerator)

@@ -4,12 +4,13 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tabloom.llm.components import connected_components
-from tabloom.llm.jaccard import drop_near_duplicates, jaccard_join, join
+from tabloom.llm.jaccard import blocks, drop_near_duplicates, jaccard_join
 from tabloom.llm.jaccard.census import take_census
 from tabloom.llm.jaccard.signatures import signatures
 from tabloom.llm.queries import near_duplicate_groups
@@ -83,7 +84,7 @@ def test_groups_and_links_match_brute_force(spark, rows):
 
 def test_other_settings_match_brute_force_without_broadcasts(spark, rows, monkeypatch):
     monkeypatch.setattr(execution, "SMALL_TABLE_ROWS", 0)
-    monkeypatch.setattr(join, "BLOCK_ENTRIES", 16)
+    monkeypatch.setattr(blocks, "BLOCK_NODES", 8)
     groups = jaccard_join(documents(spark, rows), width=3, threshold=0.85).groups()
     assert bag(groups, *COLUMNS) == Counter(brute_force(rows, 3, Fraction(85, 100)))
 
@@ -135,6 +136,14 @@ def test_frequent_shingles_are_indexed_in_linearly_many_combinations():
     assert len(keys) < 4 * len(hashes) and not np.isin(keys, hashes).any()
 
 
+def test_overlaps_of_blocks_are_exact_by_products_and_by_counting(monkeypatch):
+    monkeypatch.setattr(blocks, "WORKING_CELLS", 700)
+    rng = random.Random(19)
+    left, right = ([{int(1 / rng.random() ** 2) for _ in range(60)} for _ in range(size)] for size in (70, 90))
+    found = blocks.overlaps(pa.array(map(list, left)), pa.array(map(list, right)))
+    assert found.tolist() == [[len(a & b) for b in right] for a in left]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = random.Random(8).sample(range(100, 160), 60)
     links = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(50)), (200, 200)]
