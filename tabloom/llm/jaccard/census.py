@@ -25,8 +25,8 @@ from tabloom.llm.text_tasks import map_texts
 from tabloom.llm.words import Words, scramble
 from tabloom.session import task_count
 
-CHUNK_BYTES = 4 << 20
-TEXT_BYTES_PER_BUCKET = 8 << 20
+CHUNK_BYTES = 2 << 20
+TEXT_BYTES_PER_BUCKET = 4 << 20
 MIN_BUCKETS_PER_TASK = 2
 
 _TALLY = np.dtype([("key", "<u4"), ("count", "<u4"), ("holder", "<i8")])

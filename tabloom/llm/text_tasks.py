@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tabloom.llm.words import SLICE_BYTES, text_slices
 
-ARROW_BATCH_BYTES = 4 << 20
+ARROW_BATCH_BYTES = 2 << 20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -22,7 +22,9 @@ def map_texts(df: DataFrame, kernel: Kernel, schema: StructType | str, limit: in
     limit_batches(df.sparkSession)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return kernel(batch[rows] for batch in batches for rows in text_slices(batch["text"], limit))
+        yield from kernel(batch[rows] for batch in batches for rows in text_slices(batch["text"], limit))
+        # The worker lives on between tasks, and its allocator would keep what this one needed.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(task, schema)
 
