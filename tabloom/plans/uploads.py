@@ -1,7 +1,7 @@
 """Make uploaded datasets ready for training on their own columns, whatever those are.
 
-Columns differ from dataset to dataset, so the work is done on one row per cell. No column name or value reaches the
-driver, and the width of a dataset changes no plan.
+Columns differ from dataset to dataset, so the work is done on one row per cell. No column name or value is
+collected, and the width of a dataset changes no plan.
 """
 
 from __future__ import annotations
