@@ -5,19 +5,28 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections.abc import Iterable, Sequence
-from contextlib import suppress
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from tabloom.operators.recipes import parse_steps
 from tabloom.sources.tables import MEASURES, NUMBERS
 
+# All pairs of rows, Python row by row, and one task for more than partial aggregates, a limit or a row per range.
+_HAZARD = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+    r"|Exchange SinglePartition.*\n(?!.*(?:partial_|Limit|keys=\[_range#\d+\])).*"
+)
+
 
 def sample_dir(scale: str) -> str:
     """Return the folder of the sample tables at one scale."""
@@ -39,6 +48,35 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in df.toArrow().columns)))
 
 
+def plan_of(df: DataFrame) -> str:
+    """Return a table's physical plan."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """List the plan of every table that is written, checkpointed or fetched, which a result's own plan hides."""
+    plans = []
+
+    def recording(action: Callable) -> Callable:
+        def recorded(df: DataFrame, *arguments, **options):
+            plans.append(plan_of(df))
+            return action(df, *arguments, **options)
+
+        return recorded
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect", "toArrow", "toPandas"):
+            patch.setattr(ClassicDataFrame, name, recording(getattr(ClassicDataFrame, name)))
+        patch.setattr(ClassicDataFrame, "write", property(recording(ClassicDataFrame.write.fget)))
+        yield plans
+
+
+def hazards(plans: Iterable[str]) -> list[str]:
+    """Return the steps of some plans that would not survive a large table."""
+    return [step for plan in plans for step in _HAZARD.findall(plan)]
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
     """Check that two collections hold the same rows in any order."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)

@@ -1,12 +1,13 @@
-"""Every job that plain SQL can state returns what that SQL returns, by a plan without the known hazards."""
+"""Every job that plain SQL can state returns what that SQL returns, by plans without the known hazards."""
 
 from importlib.resources import files
 
 import pytest
 
 from tabloom.cli import all_jobs
+from tabloom.operators.execution import checkpoint
 from tabloom.plans.sql import plain_sql
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, hazards, plan_of, recorded_plans, rows_of, run_sql
 
 JOBS = all_jobs()
 STATED = sorted(
@@ -19,9 +20,20 @@ HAZARDS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "Ex
 
 @pytest.mark.parametrize("name", STATED)
 def test_job_matches_sql(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir)
+    with recorded_plans() as earlier_plans:
+        result = JOBS[name](spark, data_dir)
     columns, expected = run_sql(data_dir, plain_sql(name))
     assert result.columns == columns
     assert_same_rows(rows_of(result), expected)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(result)
     assert not [hazard for hazard in HAZARDS if hazard in plan]
+    assert not hazards(earlier_plans)
+
+
+def test_hazards_are_seen_behind_checkpoints_and_writes(spark, tmp_path):
+    table = spark.range(10)
+    with recorded_plans() as plans:
+        checkpoint(table.selectExpr("row_number() OVER (ORDER BY -id)"))
+        table.crossJoin(table.toDF("other")).write.parquet(str(tmp_path / "pairs"))
+        table.selectExpr("sum(id)").first()
+    assert [len(hazards([plan])) for plan in plans] == [1, 1, 0]
