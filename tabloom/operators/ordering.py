@@ -10,11 +10,13 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import IntegralType, NumericType
 
 from tabloom.functions.sql import array, expressions, literal, named_expressions, names, partition_by, quoted
 from tabloom.operators.execution import checkpoint, lookup
@@ -22,16 +24,22 @@ from tabloom.session import task_count
 
 RANGES_PER_TASK = 4
 MAX_RANGES = 1 << 16
+# A scan is told of at most this many stretches of keys to read. More of them are joined across their narrowest gaps.
+MAX_STRETCHES = 16
 
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 @dataclass(frozen=True)
 class Ordered:
-    """Rows with a sort key ``_order``, unique within their group, and the ``_range`` that it falls in."""
+    """Rows with a sort key ``_order``, unique within their group, and the ``_range`` that it falls in.
+
+    Where the keys are whole numbers, range ``r`` reaches from ``splits[r]`` to ``splits[r + 1]``.
+    """
 
     rows: DataFrame
     by: tuple[str, ...]
+    splits: tuple[float, ...] = ()
 
     def where(self, condition: str) -> Ordered:
         """Keep some of the rows, in the same ranges."""
@@ -93,7 +101,8 @@ class Ordered:
         """Return one row per group with its size ``n`` and, per entry of ``ranks``, the sort key at that rank.
 
         A rank is a SQL expression of ``n`` and the group's columns that counts from 1; one outside the group gives
-        null. A row stands for ``weight`` equal ones. Only the ranges that hold a wanted rank are shuffled and sorted.
+        null. A row stands for ``weight`` equal ones. Only the ranges that hold a wanted rank are shuffled and sorted,
+        and files that are stored in key order are read again only where they hold such a range.
         """
         targets = lookup(
             self._ranges([f"sum({weight}) AS _size"])
@@ -107,8 +116,8 @@ class Ordered:
             .selectExpr(f"{self._cell} AS _cell", "n", "_before", "_ranks")
         )
         # Groups tend to have their targets in the same few ranges, and a test on those is far cheaper than the join.
-        ranges = targets.agg(F.collect_set("_cell._range")).first()[0]
-        nearby = f"_range IN ({', '.join(map(str, sorted(ranges)))})" if ranges else "false"
+        ranges = sorted(targets.agg(F.collect_set("_cell._range")).first()[0])
+        nearby = f"({self._stretches(ranges)}) AND _range IN ({', '.join(map(str, ranges))})" if ranges else "false"
         candidates = (
             self.rows.where(nearby)
             .selectExpr(*names(self.by), "_order", f"{weight} AS _weight", f"{self._cell} AS _cell")
@@ -121,6 +130,16 @@ class Ordered:
         ]
         return candidates.groupBy(*names(self.by), "n").agg(*expressions(picks))
 
+    def _stretches(self, ranges: Sequence[int]) -> str:
+        """Return a condition on the key itself that all rows of some sorted ranges meet, and a scan can skip by."""
+        if not self.splits:
+            return "true"
+        breaks = nlargest(MAX_STRETCHES - 1, range(1, len(ranges)), key=lambda no: ranges[no] - ranges[no - 1])
+        return " OR ".join(
+            _between(self.splits[ranges[first]], self.splits[ranges[end - 1] + 1])
+            for first, end in pairwise([0, *sorted(breaks), len(ranges)])
+        )
+
     def _ranges(self, aggregates: Sequence[str]) -> DataFrame:
         return self.rows.groupBy(*names(self.by), "_range").agg(*expressions(aggregates))
 
@@ -138,6 +157,13 @@ class Ordered:
         return partition_by(self.by) or "PARTITION BY hash(_range) % 1"
 
 
+def _between(low: float, high: float) -> str:
+    """Return SQL that bounds a whole key. Keys were rounded to doubles to find their range, so the bounds give way."""
+    first = math.ceil(max(math.nextafter(low, -math.inf), -(1 << 63)))
+    last = math.floor(min(math.nextafter(high, math.inf), (1 << 63) - 1))
+    return f"_order >= {first}L AND _order <= {last}L"
+
+
 def range_count(df: DataFrame) -> int:
     """Return into how many ranges an order is cut: a few per task, so that hashing them balances the load."""
     return min(MAX_RANGES, RANGES_PER_TASK * task_count(df.sparkSession))
@@ -157,7 +183,8 @@ def in_order(df: DataFrame, key: str, by: Sequence[str] = ()) -> Ordered:
     cuts = rows.approxQuantile("_order", [step / count for step in range(1, count)], 0.25 / count)
     splits = [-math.inf, *sorted({cut for cut in cuts if math.isfinite(cut)} or {0.0}), math.inf]
     ranged = Bucketizer(splits=splits, inputCol="_order", outputCol="_range").transform(rows)
-    return Ordered(ranged.withColumn("_range", F.expr("int(_range)")), tuple(by))
+    whole = isinstance(df.schema[key].dataType, IntegralType)
+    return Ordered(ranged.withColumn("_range", F.expr("int(_range)")), tuple(by), tuple(splits) if whole else ())
 
 
 def random_key(key: str, seed: int, stream: str = "''") -> str:

@@ -2,10 +2,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tabloom.operators import execution
+from tabloom.operators import execution, ordering
 from tabloom.operators.ordering import in_order
 from tabloom.operators.statistics import modes, quantiles, value_counts
-from tests.support import assert_same_rows, frame_rows, rows_of
+from tests.support import assert_same_rows, frame_rows, plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +39,20 @@ def test_keys_at_finds_exact_ranks_and_null_outside_the_group(spark, frame):
     assert rows_of(found) == [(600, frame.key[0], frame.key[299], None)]
 
 
+@pytest.mark.parametrize("max_stretches", [1, 3, 16])
+def test_keys_at_bounds_its_scan_without_losing_keys_that_doubles_cannot_hold(
+    spark, tmp_path, monkeypatch, max_stretches
+):
+    monkeypatch.setattr(ordering, "MAX_STRETCHES", max_stretches)
+    keys = [-(2**63), *range(-(2**60), -(2**60) + 20_000, 37), *range(2**60, 2**60 + 20_000, 37), 2**63 - 1]
+    execution.local_table(spark, zip(keys), "key BIGINT").write.parquet(str(tmp_path / "keys"))
+    ordered = in_order(spark.read.parquet(str(tmp_path / "keys")), "key")
+    for ranks in ([1, len(keys)], [*range(100, 140), 300, 301, 700, *range(900, 940)]):
+        found = ordered.keys_at({f"at_{rank}": str(rank) for rank in ranks})
+        assert rows_of(found) == [(len(keys), *(keys[rank - 1] for rank in ranks))]
+    assert "GreaterThanOrEqual(key," in plan_of(ordered.keys_at({"middle": "n DIV 2"}))
+
+
 def test_text_keys_are_numbered_by_code_point_across_ranges(spark):
     words = sorted(f"{letter}{number}" for letter in "aZé～😀" for number in range(40))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
