@@ -75,6 +75,13 @@ def test_kendall_is_exact_when_a_dataset_is_split(spark, frame, exact_kendall, m
     )
 
 
+def test_kendall_is_exact_when_one_task_has_all_chunks_of_several_datasets(spark, frame, exact_kendall, monkeypatch):
+    monkeypatch.setattr("tabloom.operators.correlation.chunks.task_count", lambda spark: 1)
+    assert_same_rows(
+        rows_of(kendall_matrix(spark.createDataFrame(frame), COLUMNS, "id", ["g"], chunk_rows=90)), exact_kendall
+    )
+
+
 def test_estimated_kendall_is_close_even_for_sparse_pairs(spark, frame, exact_kendall):
     result = approx_kendall_matrix(spark.createDataFrame(frame), COLUMNS, "id", ["g"], chunk_rows=500)
     assert_same_rows(rows_of(result), exact_kendall, tolerance=0.02)
