@@ -24,7 +24,8 @@ from tabloom.operators.execution import is_small
 
 # The words of each feature, counted from its first: bigrams, and bigrams that skip a word. Words and stems are added.
 GRAMS = ((0, 1), (0, 2))
-STEM_BYTES = 6
+# Stems of several lengths let a word that training never saw count like the known ones that begin as it does.
+STEM_BYTES = (4, 6, 8)
 # A feature's toxic rate is smoothed with this many average rows, and this log-odds ratio gives it the input value 1.
 PRIOR_ROWS = 4
 UNIT_LOG_ODDS = 3.0
@@ -83,7 +84,8 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     words = Words(texts, ALPHANUMERIC)
     rows = np.repeat(np.arange(len(texts)), words.counts)
     yield rows, words.hashes
-    yield rows, ~words.stem_hashes(STEM_BYTES)
+    for stem_bytes in STEM_BYTES:
+        yield rows, ~words.stem_hashes(stem_bytes)
     for gram in GRAMS:
         firsts = np.flatnonzero(rows[: -gram[-1]] == rows[gram[-1] :])
         hashes = words.hashes[firsts]

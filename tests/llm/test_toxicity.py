@@ -1,5 +1,6 @@
 import math
 import random
+import string
 import zlib
 from collections import Counter
 
@@ -66,6 +67,18 @@ def test_mixed_parts_give_a_sparse_model_within_its_bounds(spark, monkeypatch, l
     assert (margins > 0).tolist() == [True, False, True]
 
 
+def test_unseen_forms_of_a_known_insult_are_found(spark):
+    rng = random.Random(12)
+    # Made up for the test: a short root, and a long one that begins like a harmless word. No ending occurs twice.
+    roots = ("vrak", "plumbrot", "plumbing", "plumbers", "kettle", "garden")
+    forms = [root + "".join(rng.choices(string.ascii_lowercase, k=6)) for root in roots * 60]
+    docs = documents(spark, numbered(" ".join([*words(rng, 30), form]) for form in forms))
+    labels = [(doc_id, int(form.startswith(roots[:2]))) for doc_id, form in enumerate(forms)]
+    model = fit_toxicity(docs, local_table(spark, labels, LABEL_SCHEMA))
+    margins = model.margins(pa.array(["the vraké", "the plumbroté", "the plumbingé"]))
+    assert (margins > 0).tolist() == [True, True, False]
+
+
 def test_without_labels_every_text_is_undecided(spark):
     docs = documents(spark, odd_rows())
     scored = fit_toxicity(docs, local_table(spark, [], LABEL_SCHEMA)).score(docs)
