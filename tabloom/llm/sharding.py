@@ -65,7 +65,8 @@ def shard_documents(
         F.array(*(F.nanvl(value.cast("double"), F.lit(None)) for value in dimensions.values())).alias("point"),
         F.xxhash64(text()).alias("group"),
         F.xxhash64("doc_id").alias("member"),
-        F.lit(0).alias("node"),
+        # Every row starts at node 0. A literal would be folded away, and turn the first join into a nested loop.
+        (F.hash("doc_id") % 1).alias("node"),
     )
     points = stored(rows.drop("row"))
     total = points.agg(F.sum("size")).first()[0] or 0
