@@ -8,7 +8,8 @@ shingles with one key make each other look more common than they are, which cost
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -18,16 +19,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
 from tabloom.llm.dataflow import row_key, stored
 from tabloom.llm.text_tasks import map_texts
-from tabloom.llm.words import Words, scramble
+from tabloom.llm.words import Words, scramble, text_slices
 from tabloom.session import task_count
 
 CHUNK_BYTES = 2 << 20
 TEXT_BYTES_PER_BUCKET = 4 << 20
+TEXT_BYTES_PER_TASK = 64 << 20
 MIN_BUCKETS_PER_TASK = 2
+# A bucket's replies are cut into at least this many rows, so that a batch of rows is small even with few tasks.
+MIN_REPLIES = 128
+REPLY_SLICE_BYTES = 2 << 20
 
 _TALLY = np.dtype([("key", "<u4"), ("count", "<u4"), ("holder", "<i8")])
 _DOCUMENT = [
@@ -62,19 +66,20 @@ class Census:
 def take_census(docs: DataFrame, width: int, max_rare: int) -> Census:
     """Count the ``width``-word shingles of all documents. One in more than ``max_rare`` rows is frequent."""
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_tasks = task_count(docs.sparkSession)
+    n_tasks = max(task_count(docs.sparkSession), n_bytes // TEXT_BYTES_PER_TASK)
     n_buckets = max(MIN_BUCKETS_PER_TASK * n_tasks, n_bytes // TEXT_BYTES_PER_BUCKET)
     key_mask = (1 << 32 + (n_buckets - 1).bit_length()) - 1
 
-    def per_bucket(rows: DataFrame, kernel: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
-        buckets = rows.repartitionById(n_tasks, "bucket").groupBy("bucket")
-        return stored(buckets.applyInArrow(lambda bucket: kernel(bucket), schema))
+    def count(bucket: pa.Table) -> pa.Table:
+        return _count(bucket, max_rare, n_replies=n_tasks * math.ceil(MIN_REPLIES / n_tasks))
 
     texts = docs.select(row_key().alias("key"), "text")
     sent = map_texts(texts, partial(_tally, width=width, key_mask=key_mask), from_arrow_schema(_SENT), CHUNK_BYTES)
-    counted = per_bucket(sent, partial(_count, max_rare=max_rare, n_replies=n_tasks), from_arrow_schema(_COUNTED))
-    replies = counted.where("tallies IS NOT NULL").select("bucket", "tallies")
-    elsewhere = per_bucket(replies, _add_replies, "holder BIGINT, n_elsewhere BIGINT")
+    buckets = sent.repartitionById(n_tasks, "bucket").groupBy("bucket")
+    counted = stored(buckets.applyInArrow(count, from_arrow_schema(_COUNTED)))
+    replies = counted.where("tallies IS NOT NULL").repartitionById(n_tasks, "bucket").select("tallies")
+    subtotals = replies.mapInArrow(_add_replies, "holder BIGINT, n_elsewhere BIGINT")
+    elsewhere = stored(subtotals.groupBy("holder").agg(F.sum("n_elsewhere").alias("n_elsewhere")))
     n_private = F.expr("greatest(0, n_shingles - n_shared - coalesce(n_elsewhere, 0))")
     documents = (
         counted.where("n_shingles IS NOT NULL")
@@ -136,11 +141,17 @@ def _count(sent: pa.Table, max_rare: int, n_replies: int) -> pa.Table:
     )
 
 
-def _add_replies(replies: pa.Table) -> pa.Table:
-    """Add up, for some holders, how many of their shingles each bucket found elsewhere."""
-    tallies = _unpacked(replies)
-    holders, which = np.unique(tallies["holder"], return_inverse=True)
-    return pa.table({"holder": holders, "n_elsewhere": np.bincount(which, tallies["count"]).astype(np.int64)})
+def _add_replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Yield subtotals of how many of each holder's shingles the buckets found elsewhere.
+
+    A task's replies grow with both its holders and the buckets, so only a slice of them is unpacked at a time.
+    """
+    for batch in batches:
+        for rows in text_slices(batch["tallies"], REPLY_SLICE_BYTES):
+            tallies = _unpacked(batch[rows])
+            holders, which = np.unique(tallies["holder"], return_inverse=True)
+            totals = np.bincount(which, tallies["count"]).astype(np.int64)
+            yield pa.record_batch({"holder": holders, "n_elsewhere": totals})
 
 
 def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -163,7 +174,7 @@ def _packed(schema: pa.Schema, buckets: np.ndarray, *fields: np.ndarray | int) -
     return _rows(schema, bucket=buckets[starts], tallies=packed)
 
 
-def _unpacked(rows: pa.Table) -> np.ndarray:
+def _unpacked(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     packed = rows["tallies"].drop_null().to_pylist()
     planes = (np.frombuffer(each, np.uint8).reshape(_TALLY.itemsize, -1) for each in packed)
     return np.concatenate([np.empty(0, _TALLY), *(each.T.ravel().view(_TALLY) for each in planes)])

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 
 from tabloom.llm.components import connected_components
 from tabloom.llm.jaccard import blocks, drop_near_duplicates, jaccard_join
-from tabloom.llm.jaccard.census import take_census
+from tabloom.llm.jaccard.census import _COUNTED, _add_replies, _packed, take_census
 from tabloom.llm.jaccard.signatures import signatures
 from tabloom.llm.queries import near_duplicate_groups
 from tabloom.operators import execution
@@ -149,3 +150,17 @@ def test_components_of_a_long_chain_and_a_star(spark):
     links = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(50)), (200, 200)]
     components = connected_components(local_table(spark, links, "a BIGINT, b BIGINT"))
     assert bag(components) == Counter([*((no, 100) for no in range(101, 160)), *((no, 0) for no in range(1, 51))])
+
+
+def test_replies_are_added_up_in_memory_that_does_not_grow_with_them():
+    holders = np.tile(np.arange(1000), 4000)
+    replies = _packed(_COUNTED, np.arange(len(holders)) // 1000, 0, 2, holders)
+    totals = np.zeros(1000, np.int64)
+    tracemalloc.start()
+    try:
+        for subtotals in _add_replies(iter([replies])):
+            totals[subtotals["holder"].to_numpy()] += subtotals["n_elsewhere"].to_numpy()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (totals == 8000).all() and peak < replies.nbytes / 3
