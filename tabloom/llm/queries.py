@@ -40,7 +40,7 @@ def shard_dimensions() -> dict[str, Column]:
 def secret_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each document's secrets as ``kind:start:end``, and how many of them are live or copied examples.
 
-    A source is a repository, and its part before the first slash the owner. An assignment's span is its value.
+    A source is a repository, and its part before the first slash the owner. An assignment's span includes its name.
     """
     docs = read_corpus_table(spark, data_dir, "documents")
     scan = scan_secrets(docs, repository=F.col("source"), owner=F.substring_index("source", "/", 1))
