@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
 BOX_ROWS = 256
 QUERY_BATCH = 4_096
 
+# From queries and their radii to the query and point positions of all candidates.
+Finder = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Search:
@@ -28,11 +32,10 @@ class Search:
         self, queries: np.ndarray, radii: np.ndarray, points: np.ndarray, keys: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Return query position, point position and distance of each query's nearest points within its radius."""
-        boxes = list(_boxes(points, np.arange(len(points)), max(BOX_ROWS, 2 * self.k)))
-        found = []
+        candidates, found = self.finder(points, keys), []
         for start in range(0, len(queries), QUERY_BATCH):
             batch = slice(start, start + QUERY_BATCH)
-            query, point = self._candidates(queries[batch], radii[batch], points, boxes)
+            query, point = candidates(queries[batch], radii[batch])
             distance = sum((queries[batch][query] - points[point]).T ** 2)
             distance = distance if self.decimals is None else np.round(distance, self.decimals)
             order = np.lexsort((keys[point], distance, query))
@@ -40,6 +43,11 @@ class Search:
             found.append((query[best] + start, point[best], distance[best]))
         return tuple(np.concatenate(parts) for parts in zip(*found))
 
+    def finder(self, points: np.ndarray, keys: np.ndarray) -> Finder:
+        """Index a cell's points."""
+        boxes = list(_boxes(points, np.arange(len(points)), max(BOX_ROWS, 2 * self.k)))
+        return partial(self._candidates, points=points, boxes=boxes)
+
     def _candidates(
         self, queries: np.ndarray, radii: np.ndarray, points: np.ndarray, boxes: list[np.ndarray]
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -52,7 +60,7 @@ class Search:
         for number, box in enumerate(boxes):
             visitors = np.flatnonzero(nearest == number)
             if len(box) >= self.k:
-                distances, error = _distances(queries[visitors], points[box])
+                distances, error = squared_distances(queries[visitors], points[box])
                 radii[visitors] = np.minimum(
                     radii[visitors], np.partition(distances, self.k - 1)[:, self.k - 1] + error
                 )
@@ -60,7 +68,7 @@ class Search:
         pairs = []
         for number, (gap, box) in enumerate(zip(gaps, boxes)):
             visitors = np.flatnonzero((gap <= radii * self.reach**2) | (nearest == number))
-            distances, error = _distances(queries[visitors], points[box])
+            distances, error = squared_distances(queries[visitors], points[box])
             query, point = np.nonzero(distances <= (radii[visitors] + error)[:, None])
             pairs.append((visitors[query], box[point]))
         return tuple(np.concatenate(parts) for parts in zip(*pairs))
@@ -78,7 +86,7 @@ def _boxes(points: np.ndarray, members: np.ndarray, size: int) -> Iterator[np.nd
     yield from _boxes(points, order[half:], size)
 
 
-def _distances(queries: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def squared_distances(queries: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return all squared distances by one matrix product, and per query a bound on their floating-point error."""
     queries, points = queries - points[0], points - points[0]
     query_norms, point_norms = (np.einsum("ij,ij->i", rows, rows) for rows in (queries, points))

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tabloom.operators.execution import local_table
-from tabloom.operators.neighbours import cells, nearest_neighbours
+from tabloom.operators.neighbours import cells, join, nearest_neighbours
 from tabloom.operators.neighbours.search import Search
 from tabloom.plans.neighbours import approx_neighbours
 from tests.support import design, labelled, rows_of, sample_dir, split_tail
@@ -65,3 +65,24 @@ def test_approximate_neighbours_are_mostly_the_true_ones_across_the_walls_of_sma
         assert prediction == pytest.approx(training.y.to_numpy()[places].mean())
         hits += (distances[places] <= np.partition(distances, 4)[4] + 1e-9).sum()
     assert hits / (5 * len(result)) >= 0.85
+
+
+def test_an_approximate_query_is_sent_to_few_of_many_cells(spark, monkeypatch):
+    visits, search_cells = [], join._search_cells
+
+    def counting(queries, *arguments):
+        visits.append(queries.count())
+        return search_cells(queries, *arguments)
+
+    monkeypatch.setattr(join, "_search_cells", counting)
+    points, keys = np.random.default_rng(7).normal(size=(6203, 6)), np.arange(6203)
+    groups = ["few"] * 2 + ["many"] * 6199 + ["few", "none"]
+    table = local_table(spark, zip(keys.tolist(), groups, keys / 10, points.tolist()), SCHEMA)
+    found = nearest_neighbours(
+        table.where("key > 6000"), table.where("key <= 6000"), 5, ["g"], reach=join.APPROXIMATE_REACH, cell_rows=60
+    )
+    listed = dict(rows_of(found.selectExpr("key", "neighbours.key AS found")))
+    assert sorted(listed.pop(6201)) == [0, 1] and listed.pop(6202) == []
+    true = {key: brute_force(points[key], points[2:6001], keys[2:6001], 5) for key in listed}
+    hits = sum(len(set(ids) & set(true[key])) for key, ids in listed.items())
+    assert visits == [5 * 200 + 2] and hits >= 0.9 * 5 * 200
