@@ -1,4 +1,7 @@
-"""Decision trees, random forests and gradient-boosted trees, grown by MLlib."""
+"""Decision trees, random forests and gradient-boosted trees.
+
+Ensembles of shallow trees are grown by :mod:`tabloom.models.binned_trees`; single and deep trees by MLlib.
+"""
 
 from __future__ import annotations
 
@@ -13,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.scores import class_score
+from tabloom.models.binned_trees import Growth, grow_forest
 from tabloom.models.predictor import Examples, Predictor
 from tabloom.session import shared_folder
 
 # MLlib grows no deeper than this.
 MAX_DEPTH = 30
-# A forest gets a task per this many rows, and a few tasks for a small table.
+# A deep forest gets a task per this many rows, and a few tasks for a small table.
 FOREST_TASK_ROWS, SMALL_TASK_ROWS, SMALL_TASKS = 250_000, 1_200, 8
 
 
@@ -47,26 +51,20 @@ class TreePredictor(Predictor):
         return cls(model_class.load(f"{folder}/trees"), state["classifying"])
 
 
-def fit_tree(examples: Examples, params: Mapping[str, Any]) -> TreePredictor:
+def fit_tree(examples: Examples, params: Mapping[str, Any]) -> Predictor:
     """Grow one tree by Gini impurity or variance reduction."""
     kind = classification.DecisionTreeClassifier if examples.classifying else regression.DecisionTreeRegressor
     return _fit(kind, examples, params)
 
 
-def fit_forest(examples: Examples, params: Mapping[str, Any]) -> TreePredictor:
+def fit_forest(examples: Examples, params: Mapping[str, Any]) -> Predictor:
     """Grow trees on bootstrap samples. Classifiers try the square root of the features per split, regressors all."""
     kind = classification.RandomForestClassifier if examples.classifying else regression.RandomForestRegressor
     tried = "sqrt" if examples.classifying else "all"
-    # Bootstrap draws follow the partitions and their order, so both depend on the rows alone and not on the cluster.
-    n_rows = examples.rows.count()
-    tasks = max(math.ceil(n_rows / FOREST_TASK_ROWS), min(math.ceil(n_rows / SMALL_TASK_ROWS), SMALL_TASKS))
-    rows = examples.rows.repartition(tasks, "key").sortWithinPartitions("key")
-    return _fit(
-        kind, replace(examples, rows=rows), params, numTrees=params["n_estimators"], featureSubsetStrategy=tried
-    )
+    return _fit(kind, examples, params, numTrees=params["n_estimators"], featureSubsetStrategy=tried)
 
 
-def fit_boosting(examples: Examples, params: Mapping[str, Any]) -> TreePredictor:
+def fit_boosting(examples: Examples, params: Mapping[str, Any]) -> Predictor:
     """Boost trees on log loss or squared loss."""
     kind = classification.GBTClassifier if examples.classifying else regression.GBTRegressor
     # MLlib's gradient of the squared loss is twice the residual, so half the rate removes that share of a residual.
@@ -75,13 +73,28 @@ def fit_boosting(examples: Examples, params: Mapping[str, Any]) -> TreePredictor
     return _fit(kind, examples, params, maxIter=params["n_estimators"], stepSize=step)
 
 
-def _fit(kind: type[Estimator], examples: Examples, params: Mapping[str, Any], **settings: Any) -> TreePredictor:
+def _fit(kind: type[Estimator], examples: Examples, params: Mapping[str, Any], **settings: Any) -> Predictor:
+    growth = Growth(params["max_depth"], math.ceil(params["min_samples_split"] / 2), params["random_state"])
+    if "numTrees" in settings and growth.suits(examples):
+        n_tried = {"sqrt": math.ceil(math.sqrt(examples.width)), "all": examples.width}
+        return grow_forest(examples, growth, settings["numTrees"], n_tried[settings["featureSubsetStrategy"]])
+    return _fit_by_mllib(kind, _in_key_order(examples) if "numTrees" in settings else examples, growth, **settings)
+
+
+def _in_key_order(examples: Examples) -> Examples:
+    """MLlib's bootstrap follows the partitions and their order, so make both depend on the rows alone."""
+    n_rows = examples.rows.count()
+    tasks = max(math.ceil(n_rows / FOREST_TASK_ROWS), min(math.ceil(n_rows / SMALL_TASK_ROWS), SMALL_TASKS))
+    return replace(examples, rows=examples.rows.repartition(tasks, "key").sortWithinPartitions("key"))
+
+
+def _fit_by_mllib(kind: type[Estimator], examples: Examples, growth: Growth, **settings: Any) -> TreePredictor:
     estimator = kind(
         featuresCol="_vector",
         predictionCol="_value",
-        maxDepth=params["max_depth"],
-        minInstancesPerNode=math.ceil(params["min_samples_split"] / 2),
-        seed=params["random_state"],
+        maxDepth=growth.depth,
+        minInstancesPerNode=growth.min_leaf_rows,
+        seed=growth.seed,
         **settings,
     )
     if examples.classifying:
