@@ -3,6 +3,7 @@ import pandas as pd
 import pytest
 
 from tabloom.models import TrainedModel, binned_trees, resolve, train
+from tabloom.models.binned_trees import TreeSum
 
 FEATURES = ["a", "b", "c"]
 
@@ -21,6 +22,17 @@ def outputs(model, table):
     return scored["score" if "score" in scored else "prediction"].to_numpy()
 
 
+@pytest.mark.parametrize("task", ["regression", "classification"])
+def test_boosting_from_histograms_gives_the_trees_of_mllib(table, monkeypatch, task):
+    monkeypatch.setattr(binned_trees, "CHAIN_ROUNDS", 2)
+    spec = resolve("GradientBoosting", task, {"n_estimators": 4, "max_depth": 3})
+    own = train(table, spec, FEATURES, task)
+    monkeypatch.setattr(binned_trees, "MAX_TREE_CELLS", 0)
+    mllib = train(table, spec, FEATURES, task)
+    assert isinstance(own.predictor, TreeSum) and not isinstance(mllib.predictor, TreeSum)
+    np.testing.assert_allclose(outputs(own, table), outputs(mllib, table), atol=1e-9)
+
+
 def test_a_forest_is_the_same_in_batches_merged_on_the_executors_and_reloaded(spark, table, monkeypatch, workspace):
     spec = resolve("RandomForest", "regression", {"n_estimators": 4, "max_depth": 4})
     whole = train(table, spec, FEATURES, "regression")
