@@ -20,6 +20,9 @@ from tabloom.operators.blocks import Key, collect_summaries
 
 log = logging.getLogger(__name__)
 
+# Rows are summed in pieces of about this many numbers, which stay in the processor's cache.
+PIECE_CELLS = 1 << 17
+
 # From outputs and labels to each row's loss and its first and second derivative by the output.
 Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -79,19 +82,20 @@ def minimise(
     prepare: Prepare = as_given,
     tolerance: float = 1e-10,
     max_iter: int = 100,
+    basis: np.ndarray | None = None,
 ) -> dict[Key, np.ndarray]:
     """Return each group's best coefficients. ``prepare`` turns a block of ``values`` into features and label.
 
     A group stops once a step promises less than ``tolerance`` of its objective, and its rows are then left out.
-    Cache ``df`` first.
+    With a ``basis``, the coefficients weigh the features times that matrix; it is applied to the sums of a pass rather
+    than to every row. Cache ``df`` first.
     """
     active = dict(objectives)
     for _ in range(max_iter):
         if not active:
             break
-        sums = _sums_at(
-            df, values, {key: objective.coefficients for key, objective in active.items()}, loss, by, prepare
-        )
+        points = {key: objective.coefficients for key, objective in active.items()}
+        sums = _sums_at(df, values, points, loss, by, prepare, basis)
         active = {key: objective for key, objective in active.items() if not objective.advance(sums[key], tolerance)}
     if active:
         log.warning("%d of %d models had not converged after %d passes", len(active), len(objectives), max_iter)
@@ -99,16 +103,38 @@ def minimise(
 
 
 def _sums_at(
-    df: DataFrame, values: str, points: Mapping[Key, np.ndarray], loss: Loss, by: str | None, prepare: Prepare
+    df: DataFrame,
+    values: str,
+    points: Mapping[Key, np.ndarray],
+    loss: Loss,
+    by: str | None,
+    prepare: Prepare,
+    basis: np.ndarray | None = None,
 ) -> dict[Key, np.ndarray]:
     """Return per group one matrix with the summed loss in row 0, its gradient in row 1 and its Hessian below."""
+    if basis is not None:
+        lift = np.pad(basis, ((1, 0), (1, 0)))
+        lift[0, 0] = 1
+        plain = _sums_at(df, values, {key: lift @ point for key, point in points.items()}, loss, by, prepare)
+        return {
+            key: np.vstack([np.full(lift.shape[1], sums[0, 0]), sums[1] @ lift, lift.T @ sums[2:] @ lift])
+            for key, sums in plain.items()
+        }
 
     def summarise(key: Key, rows: np.ndarray) -> np.ndarray:
-        prepared = prepare(key, rows)
-        design = np.column_stack([np.ones(len(rows)), prepared[:, :-1]])
-        value, slope, curvature = loss(design @ points[key], prepared[:, -1])
-        weighted = design * np.sqrt(curvature)[:, None]
-        return np.vstack([np.full(design.shape[1], value.sum()), slope @ design, weighted.T @ weighted])
+        width = len(points[key])
+        sums, step = np.zeros((width + 2, width)), max(PIECE_CELLS // width, width)
+        space = np.empty((min(step, len(rows)), width))
+        for start in range(0, len(rows), step):
+            prepared = prepare(key, rows[start : start + step])
+            design = space[: len(prepared)]
+            design[:, 0], design[:, 1:] = 1, prepared[:, :-1]
+            value, slope, curvature = loss(design @ points[key], prepared[:, -1])
+            sums[0] += value.sum()
+            sums[1] += slope @ design
+            design *= np.sqrt(curvature)[:, None]
+            sums[2:] += design.T @ design
+        return sums
 
     unfinished = df.where(F.col(by).isin([group for (group,) in points])) if by else df
     n_numbers = sum((len(point) + 2) * len(point) for point in points.values())

@@ -76,7 +76,7 @@ def fit_svm(examples: Examples, params: Mapping[str, Any]) -> KernelPredictor:
     basis = _whitening(expand(np.array(landmarks))) if landmarks else np.eye(examples.width)
 
     def prepare(_: Key, rows: np.ndarray) -> np.ndarray:
-        return np.column_stack([expand(rows[:, :-1]) @ basis, rows[:, -1]])
+        return np.column_stack([expand(rows[:, :-1]), rows[:, -1]])
 
     point = np.concatenate([[0.0 if examples.classifying else label_mean], np.zeros(basis.shape[1])])
     for width, tolerance in STAGES:
@@ -85,7 +85,8 @@ def fit_svm(examples: Examples, params: Mapping[str, Any]) -> KernelPredictor:
         else:
             loss = partial(_beyond_tube, epsilon=params["epsilon"], width=width * label_spread)
         objectives = {(): Objective(point, params["C"])}
-        point = minimise(examples.rows, EXAMPLE_VALUES, objectives, loss, prepare=prepare, tolerance=tolerance)[()]
+        options = {"prepare": prepare, "tolerance": tolerance, "basis": basis}
+        point = minimise(examples.rows, EXAMPLE_VALUES, objectives, loss, **options)[()]
     return replace(unfitted, coefficients=[float(point[0]), *(basis @ point[1:]).tolist()])
 
 
@@ -103,9 +104,13 @@ def _kernel_values(
     if name == "linear":
         return rows
     anchors = (landmarks - centre) / spread
-    products = gamma * rows @ anchors.T
     if name == "rbf":
-        return np.exp(2 * products - gamma * (rows**2).sum(axis=1)[:, None] - gamma * (anchors**2).sum(axis=1))
+        # With the squared norms as further columns, one matrix product gives all exponents.
+        left = np.column_stack([rows, (rows**2).sum(axis=1), np.ones(len(rows))])
+        right = np.column_stack([2 * anchors, -np.ones(len(anchors)), -(anchors**2).sum(axis=1)])
+        exponents = left @ (gamma * right.T)
+        return np.exp(exponents, out=exponents)
+    products = gamma * rows @ anchors.T
     return (products + coef0) ** degree if name == "poly" else np.tanh(products + coef0)
 
 

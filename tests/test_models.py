@@ -230,3 +230,14 @@ def test_stacking_learns_from_out_of_fold_predictions_only(table, frame):
     predicted = model.transform(table).toPandas().sort_values("row_id").prediction
     np.testing.assert_allclose(predicted, intercept + member_outputs(everything, everything) @ weights, atol=1e-8)
     assert r2(y, predicted.to_numpy()) > 0.6
+
+
+def test_a_basis_applied_to_the_sums_gives_the_minimum_of_one_applied_to_the_rows(table):
+    basis = np.array([[2.0], [0.1]])
+
+    def fitted(**options):
+        objectives = {(): newton.Objective(np.zeros(2), 1.0)}
+        return newton.minimise(table, "array(a, b, side)", objectives, newton.log_loss, max_iter=3, **options)[()]
+
+    per_row = fitted(prepare=lambda _, rows: np.column_stack([rows[:, :-1] @ basis, rows[:, -1]]))
+    np.testing.assert_allclose(fitted(basis=basis), per_row, rtol=1e-9)
