@@ -29,3 +29,10 @@ def test_splits_with_too_many_rows_are_dealt_into_smaller_ones(spark, monkeypatc
     splits = spark.sparkContext.defaultParallelism + 1
     dealt = execution.spread(spark.range(1000 * splits, numPartitions=splits), "id", 1000 * splits)
     assert dealt.count() == 1000 * splits and largest_task(dealt) <= 500
+
+
+def test_rank_correlations_get_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(chunks, "TASK_ROWS", 10)
+    rows = spark.range(3000).selectExpr("id", "double(id % 7) AS a", "double(id) AS b")
+    sizes = chunks.Chunks.of(rows, ["a", "b"], "id", [], 5).apply(lambda chunk: {"n": [len(chunk)]}, "n BIGINT")
+    assert sizes.rdd.getNumPartitions() == 300
