@@ -36,3 +36,9 @@ def test_rank_correlations_get_more_tasks_for_more_rows(spark, monkeypatch):
     rows = spark.range(3000).selectExpr("id", "double(id % 7) AS a", "double(id) AS b")
     sizes = chunks.Chunks.of(rows, ["a", "b"], "id", [], 5).apply(lambda chunk: {"n": [len(chunk)]}, "n BIGINT")
     assert sizes.rdd.getNumPartitions() == 300
+
+
+def test_a_large_partition_is_written_as_several_csv_files(spark, monkeypatch, workspace):
+    monkeypatch.setattr(csv_files, "TASK_ROWS", 100)
+    csv_files.write_csv(spark.range(250, numPartitions=1), workspace)
+    assert sorted(len(path.read_text().splitlines()) - 1 for path in Path(workspace).glob("*.csv")) == [50, 100, 100]
