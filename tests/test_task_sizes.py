@@ -42,3 +42,11 @@ def test_a_large_partition_is_written_as_several_csv_files(spark, monkeypatch, w
     monkeypatch.setattr(csv_files, "TASK_ROWS", 100)
     csv_files.write_csv(spark.range(250, numPartitions=1), workspace)
     assert sorted(len(path.read_text().splitlines()) - 1 for path in Path(workspace).glob("*.csv")) == [50, 100, 100]
+
+
+def test_many_datasets_are_not_sorted_in_a_few_tasks(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "TASK_ROWS", 100)
+    lines = spark.range(4000).selectExpr("id", "id % 80 AS dataset", "string(id) AS line")
+    headers = spark.range(80).selectExpr("id AS dataset", "'id' AS line")
+    arranged = csv_files.arrange_files(lines, headers, ["dataset"], "id").where("line != 'id'")
+    assert arranged.count() == 4000 and largest_task(arranged) <= 150
