@@ -8,7 +8,9 @@ through its signatures, and a task finds all overlaps between the nodes of two b
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,8 @@ BLOCK_SHINGLES = 1 << 18
 # A matrix product handles about this many pairs in the time that it takes to count one pair directly.
 DENSE_ADVANTAGE = 512
 WORKING_CELLS = 1 << 19
+# In a crowd of near copies every pair is a link, so a tile lists only this many pairs at a time.
+STRIP_PAIRS = 1 << 15
 
 LINK_SCHEMA = "a BIGINT, b BIGINT, jaccard DOUBLE"
 
@@ -34,12 +38,12 @@ LINK_SCHEMA = "a BIGINT, b BIGINT, jaccard DOUBLE"
 def all_links(entries: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Return every similar pair of nodes once."""
     tiles = _tiles(entries.withColumn("component", F.col("node")), sets)
-    return tiles.applyInArrow(lambda tile: _links(tile, threshold), LINK_SCHEMA)
+    return tiles.applyInArrow(lambda tile: pa.concat_tables(_links(tile, threshold)), LINK_SCHEMA)
 
 
 def bridges(entries: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Return pairs of the entries' components that connect whatever similar nodes connect, and few more than needed."""
-    return _tiles(entries, sets).applyInArrow(lambda tile: _spanning(_links(tile, threshold)), "a BIGINT, b BIGINT")
+    return _tiles(entries, sets).applyInArrow(lambda tile: _bridges(tile, threshold), "a BIGINT, b BIGINT")
 
 
 def _tiles(entries: DataFrame, sets: DataFrame) -> GroupedData:
@@ -100,16 +104,24 @@ def _meetings(entries: DataFrame) -> DataFrame:
     )
 
 
-def _links(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Return the components and the similarity of every similar pair of sets, one from each block of a tile."""
+def _links(tile: pa.Table, threshold: Fraction) -> Iterator[pa.Table]:
+    """Yield, in strips, the components and the similarity of every similar pair of sets, one from each block."""
     sides = [tile.filter(pc.equal(tile["block"], tile[side])) for side in ("first", "second")]
     left, right = (side["shingles"].combine_chunks() for side in sides)
-    common = overlaps(left, right)
-    union = np.add.outer(left.value_lengths(), right.value_lengths()) - common
-    rows, columns = np.nonzero(common * threshold.denominator >= union * threshold.numerator)
-    a, b = sides[0]["component"].to_numpy()[rows], sides[1]["component"].to_numpy()[columns]
-    links = pa.table({"a": a, "b": b, "jaccard": common[rows, columns] / union[rows, columns]})
-    return links.filter(a < b if tile["first"][0] == tile["second"][0] else a != b)
+    all_common, step = overlaps(left, right), max(1, STRIP_PAIRS // max(len(right), 1))
+    for start in range(0, max(len(left), 1), step):
+        common = all_common[start : start + step]
+        union = np.add.outer(left[start : start + step].value_lengths(), right.value_lengths()) - common
+        rows, columns = np.nonzero(common * threshold.denominator >= union * threshold.numerator)
+        a, b = sides[0]["component"].to_numpy()[start + rows], sides[1]["component"].to_numpy()[columns]
+        links = pa.table({"a": a, "b": b, "jaccard": common[rows, columns] / union[rows, columns]})
+        yield links.filter(a < b if tile["first"][0] == tile["second"][0] else a != b)
+
+
+def _bridges(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """Return at most one pair per component that together connect what a tile's links connect."""
+    strips = map(_spanning, _links(tile, threshold))
+    return reduce(lambda found, more: _spanning(pa.concat_tables([found, more])), strips)
 
 
 def overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:

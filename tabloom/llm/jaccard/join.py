@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.llm.components import connected_components
-from tabloom.llm.dataflow import carried, row_key, sieve, stored, uncarried
+from tabloom.llm.dataflow import carried, reading_long_rows, row_key, sieve, stored, uncarried
 from tabloom.llm.jaccard.blocks import all_links, bridges
 from tabloom.llm.jaccard.census import Census, take_census
 from tabloom.llm.jaccard.signatures import CLASS_LIMITS, ENTRY_SCHEMA, index_entries
@@ -50,9 +50,10 @@ class JaccardJoin:
         time. Then all candidates that still lie in different components are verified in blocks, so no link is lost.
         """
         entries = stored(_with_hubs(self.entries))
-        first = connected_components(self._verified(entries.selectExpr("node AS a", "hub AS b").where("a != b")))
-        labelled = _with_component(entries, first, "signature")
-        late = stored(bridges(labelled, self.sets, self.threshold))
+        with reading_long_rows(entries.sparkSession):
+            first = connected_components(self._verified(entries.selectExpr("node AS a", "hub AS b").where("a != b")))
+            labelled = _with_component(entries, first, "signature")
+            late = stored(bridges(labelled, self.sets, self.threshold))
         components = first if late.isEmpty() else connected_components(late.union(first))
 
         linked = _with_component(self.members.where("node IS NOT NULL"), components, "key")
@@ -106,7 +107,8 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> Ja
     members = members.unionByName(census.documents.where(~hopeful), allowMissingColumns=True)
     sets = stored(_node_sets(docs, nodes, width))
     entries = _with_frequencies(sets, census).mapInArrow(partial(index_entries, threshold=ratio), ENTRY_SCHEMA)
-    return JaccardJoin(members.select("key", "n_shingles", "node"), sets, stored(entries), ratio)
+    with reading_long_rows(docs.sparkSession):
+        return JaccardJoin(members.select("key", "n_shingles", "node"), sets, stored(entries), ratio)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tabloom.llm.components import connected_components
-from tabloom.llm.jaccard import blocks, drop_near_duplicates, jaccard_join
+from tabloom.llm.jaccard import blocks, drop_near_duplicates, jaccard_join, join
 from tabloom.llm.jaccard.census import _COUNTED, _add_replies, _packed, take_census
 from tabloom.llm.jaccard.signatures import signatures
 from tabloom.llm.queries import near_duplicate_groups
@@ -164,3 +164,30 @@ def test_replies_are_added_up_in_memory_that_does_not_grow_with_them():
     finally:
         tracemalloc.stop()
     assert (totals == 8000).all() and peak < replies.nbytes / 3
+
+
+def test_a_full_tile_of_near_copies_is_connected_without_listing_all_its_pairs():
+    nodes = np.arange(2 * blocks.BLOCK_NODES)
+    sets = [[*range(-20, 0), node] for node in nodes]
+    sides = {"block": nodes % 2, "first": np.zeros_like(nodes), "second": np.ones_like(nodes)}
+    tile = pa.table({"component": nodes, "shingles": sets, **sides})
+    tracemalloc.start()
+    found = blocks._bridges(tile, Fraction(3, 4))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.to_pydict() == {"a": nodes[1:].tolist(), "b": [0] * (len(nodes) - 1)}
+    assert peak < 30 << 20
+
+
+def test_shingle_sets_are_read_in_small_batches_and_the_session_keeps_its_own(spark, monkeypatch):
+    setting, store, seen = "spark.sql.parquet.columnarReaderBatchSize", join.stored, {}
+    before = spark.conf.get(setting)
+
+    def watched(df):
+        seen[df.columns[-1]] = int(spark.conf.get(setting))
+        return store(df)
+
+    monkeypatch.setattr(join, "stored", watched)
+    docs = spark.range(3).selectExpr("id AS doc_id", "concat('a b c d e f g h i j k l m n ', id) AS text")
+    assert {row.component_id for row in jaccard_join(docs).groups().collect()} == {0}
+    assert seen["oddness"] == seen["b"] == 128 and spark.conf.get(setting) == before
