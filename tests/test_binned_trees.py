@@ -47,3 +47,23 @@ def test_a_forest_reproduces_steps_that_end_above_its_depth(table):
     steps = table.selectExpr("*", "CASE WHEN c = 0 THEN 0.1D WHEN c = 3 THEN 7D ELSE 2D END AS y")
     model = train(steps, resolve("RandomForest", "regression", {"n_estimators": 5, "max_depth": 6}), FEATURES)
     np.testing.assert_allclose(outputs(model, steps), steps.toPandas().sort_values("row_id").y, atol=1e-9)
+
+
+@pytest.mark.parametrize("depth", [0, 3, 9])
+@pytest.mark.parametrize("width", [1, 4, 5])
+@pytest.mark.parametrize("min_paired_rows", [0, 10**9])
+def test_rows_routed_as_bits_and_counted_in_pairs_give_the_plain_histogram(monkeypatch, depth, width, min_paired_rows):
+    monkeypatch.setattr(binned_trees, "MIN_PAIRED_ROWS", min_paired_rows)
+    random, rows, size = np.random.default_rng(5), np.arange(1003), 1 << depth
+    bins = random.integers(0, binned_trees.N_BINS, (width, len(rows)), np.uint8)
+    tested, last_bins = random.integers(0, width, size), random.integers(0, binned_trees.N_BINS, size, np.uint8)
+    binned, amounts = binned_trees._BinnedRows(bins), 1 + 1j * rows
+    nodes, members = binned.route(tested, last_bins)
+    np.testing.assert_array_equal(nodes, binned_trees._descend(bins, rows, tested, last_bins))
+    places = nodes.astype(int) - size
+    np.testing.assert_array_equal(binned.any_of(members[::2]), places % 2 == 0)
+    found, expected = np.zeros((2, width, size, binned_trees.N_BINS), complex)
+    binned.count(found, rows, places, amounts)
+    for row in rows:
+        expected[range(width), places[row], bins[:, row]] += amounts[row]
+    np.testing.assert_array_equal(found, expected)
