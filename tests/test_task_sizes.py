@@ -6,6 +6,7 @@ import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from tabloom.models import ModelSpec, resolve, train
 from tabloom.operators import execution
 from tabloom.operators.blocks import collect_summaries
 from tabloom.operators.correlation import chunks
@@ -50,3 +51,12 @@ def test_many_datasets_are_not_sorted_in_a_few_tasks(spark, monkeypatch):
     headers = spark.range(80).selectExpr("id AS dataset", "'id' AS line")
     arranged = csv_files.arrange_files(lines, headers, ["dataset"], "id").where("line != 'id'")
     assert arranged.count() == 4000 and largest_task(arranged) <= 150
+
+
+def test_empty_splits_do_not_hide_a_crowded_one_from_training(spark, monkeypatch):
+    monkeypatch.setattr(execution, "MAX_TASK_ROWS", 500)
+    monkeypatch.setattr(ModelSpec, "fit", lambda _, examples: largest_task(examples.rows))
+    splits = spark.sparkContext.defaultParallelism + 4
+    rows = spark.range(2000 * splits, numPartitions=splits).where("id < 2000")
+    model = train(rows.selectExpr("id AS row_id", "1D AS a", "2D AS y"), resolve("SVM", "regression"), ["a"])
+    assert model.n_rows == 2000 and model.predictor <= 500
