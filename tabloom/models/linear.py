@@ -15,6 +15,8 @@ from tabloom.functions.sql import literal
 from tabloom.models.least_squares import Factor, factors
 from tabloom.models.newton import Objective, log_loss, minimise
 from tabloom.models.predictor import EXAMPLE_VALUES, Examples, Predictor, squashed, weighted_sum
+from tabloom.operators.blocks import BLOCK, packed
+from tabloom.operators.execution import cached
 
 
 @dataclass(frozen=True)
@@ -61,5 +63,6 @@ def fit_least_squares(examples: Examples, params: Mapping[str, Any], penalty: st
 def fit_logistic(examples: Examples, params: Mapping[str, Any]) -> LinearPredictor:
     """Fit logistic regression to convergence on unscaled features."""
     objectives = {(): logistic_objective(examples.width, params)}
-    best = minimise(examples.rows, EXAMPLE_VALUES, objectives, log_loss, max_iter=params["max_iter"])
+    with cached(packed(examples.rows, EXAMPLE_VALUES)) as blocks:
+        best = minimise(blocks, BLOCK, objectives, log_loss, max_iter=params["max_iter"])
     return LinearPredictor(best[()].tolist(), logistic=True)
