@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 from tabloom.models import newton, resolve, train
+from tabloom.models.fitting import fit_models
+from tabloom.models.problem_models import Request
 from tabloom.operators.blocks import BLOCK, collect_summaries, packed
 
 
@@ -38,3 +40,11 @@ def test_packed_rows_have_the_same_summaries_with_null_keys_and_gaps(spark):
 def test_a_logistic_regression_passes_over_blocks(rows, rows_per_pass):
     train(rows, resolve("LogisticRegression", "classification"), ["a"])
     assert max(rows_per_pass) <= 2
+
+
+def test_folds_are_routed_to_their_models_as_blocks(rows, rows_per_pass):
+    spec = resolve("LogisticRegression", "classification")
+    models = fit_models(rows, [Request("p", spec, {"a": 0.0}, 600, held_out=fold) for fold in range(2)])
+    assert max(rows_per_pass) <= 4
+    alone = train(rows.where("fold = 1"), spec, ["a"])
+    np.testing.assert_allclose(models[0].predictor.coefficients, alone.predictor.coefficients, atol=1e-9)
