@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from tabloom.operators import ordering
 from tabloom.operators.splits import assign_folds
+from tabloom.plans import problem_folds
+from tabloom.sources.tables import SCHEMAS
 
 
 def test_a_known_size_bounds_the_sorting_tasks_and_changes_no_fold(spark, monkeypatch):
@@ -13,3 +15,21 @@ def test_a_known_size_bounds_the_sorting_tasks_and_changes_no_fold(spark, monkey
     sized = assign_folds(rows, "id", stratify="y", n_rows=6000).withColumn("task", F.spark_partition_id()).toPandas()
     assert sized.task.value_counts().max() <= 400
     assert dict(zip(sized.id, sized.fold)) == dict(assign_folds(rows, "id", stratify="y").drop("y").collect())
+
+
+def test_the_folds_of_all_problems_get_tasks_by_their_rows(spark, monkeypatch, tmp_path):
+    columns = ["id AS row_id", "'p' AS problem", "sin(id) AS temperature_c", "double(id % 2) AS y"]
+    spark.range(400).selectExpr(*columns).write.parquet(f"{tmp_path}/observations.parquet")
+    for name in ("problems", "recipes"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    score, n_tasks = problem_folds.out_of_fold, []
+
+    def watched(folded, *arguments):
+        n_tasks.append(folded.rdd.getNumPartitions())
+        return score(folded, *arguments)
+
+    monkeypatch.setattr(ordering, "SORT_TASK_ROWS", 10)
+    monkeypatch.setattr(ordering, "task_count", lambda _: 8)
+    monkeypatch.setattr(problem_folds, "out_of_fold", watched)
+    assert problem_folds.cross_validate_problems(spark, str(tmp_path)).count() == 400
+    assert n_tasks == [40]
