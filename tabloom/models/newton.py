@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,6 +23,10 @@ log = logging.getLogger(__name__)
 
 # Rows are summed in pieces of about this many numbers, which stay in the processor's cache.
 PIECE_CELLS = 1 << 17
+# A step that overshoots is cut down to no less than this share.
+MIN_SHARE = 0.1
+# The least damping after a step that would have to be cut further, and how it rises then and falls after a good step.
+FIRST_DAMPING, DAMPING_RISE, DAMPING_FALL = 0.3, 10, 1.2
 
 # From outputs and labels to each row's loss and its first and second derivative by the output.
 Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -59,18 +64,57 @@ class Objective:
         value = self.c * sums[0, 0] + penalised @ self.coefficients**2 / 2
         if value > self._value:
             # The step overshot: go back to the lowest point of the parabola that fits what was seen along it.
-            share = max(self._promised / (2 * (value - self._value + self._promised)), 0.1)
-            self.coefficients = self.coefficients - (1 - share) * self._step
-            self._step, self._promised = share * self._step, share * self._promised
+            self._retreat(self._promised / (2 * (value - self._value + self._promised)))
             return self._promised <= 1e-15 * self._value
-        free = slice(0 if self.fit_intercept else 1, None)
         gradient = self.c * sums[1] + penalised * self.coefficients
         hessian = self.c * sums[2:] + np.diag(penalised + 1e-10 * (1 - penalised))
+        self._value = value
+        self._descend(gradient, hessian)
+        return self._promised <= tolerance * max(value, self.c)
+
+    def _descend(self, gradient: np.ndarray, hessian: np.ndarray) -> None:
+        free = slice(0 if self.fit_intercept else 1, None)
         self._step = np.zeros_like(gradient)
         self._step[free] = -np.linalg.solve(hessian[free, free], gradient[free])
-        self._value, self._promised = value, -gradient @ self._step
+        self._promised = -gradient @ self._step
         self.coefficients = self.coefficients + self._step
-        return self._promised <= tolerance * max(value, self.c)
+
+    def _retreat(self, share: float) -> None:
+        share = max(share, MIN_SHARE)
+        self.coefficients = self.coefficients - (1 - share) * self._step
+        self._step, self._promised = share * self._step, share * self._promised
+
+
+@dataclass
+class DampedObjective(Objective):
+    """An objective whose loss is straight away from a corner, as the hinge is.
+
+    A direction that moves only rows on the straight parts has no curvature, so a step overshoots along it, and cutting
+    that step down stalls all other directions too. After such a step, a share of the first Hessian, in which all rows
+    had curvature, is added to the later ones (Levenberg and Marquardt). That changes the path and not the minimum.
+    """
+
+    _damping: float = 0.0
+    _first_hessian: np.ndarray | None = None
+    _derivatives: tuple[np.ndarray, np.ndarray] | None = None
+
+    def resumed(self) -> Self:
+        """Return this search, ready to go on from where it stands with another loss."""
+        return replace(self, _value=np.inf)
+
+    def _descend(self, gradient: np.ndarray, hessian: np.ndarray) -> None:
+        if self._first_hessian is None:
+            self._first_hessian = hessian
+        super()._descend(gradient, hessian + self._damping * self._first_hessian)
+        self._derivatives, self._damping = (gradient, hessian), self._damping / DAMPING_FALL
+
+    def _retreat(self, share: float) -> None:
+        if share >= MIN_SHARE:
+            super()._retreat(share)
+        else:
+            self._damping = max(DAMPING_RISE * self._damping, FIRST_DAMPING)
+            self.coefficients = self.coefficients - self._step
+            self._descend(*self._derivatives)
 
 
 def minimise(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.scores import sigmoid
 from tabloom.models.least_squares import factors
-from tabloom.models.newton import Objective, minimise, soft_ramp
+from tabloom.models.newton import DampedObjective, minimise, soft_ramp
 from tabloom.models.predictor import EXAMPLE_VALUES, Examples, Predictor, per_block, squashed
 from tabloom.operators.blocks import Key
 from tabloom.operators.ordering import random_key
@@ -79,14 +79,15 @@ def fit_svm(examples: Examples, params: Mapping[str, Any]) -> KernelPredictor:
         return np.column_stack([expand(rows[:, :-1]), rows[:, -1]])
 
     point = np.concatenate([[0.0 if examples.classifying else label_mean], np.zeros(basis.shape[1])])
+    objective = DampedObjective(point, params["C"])
     for width, tolerance in STAGES:
         if examples.classifying:
             loss = partial(_hinge, width=width)
         else:
             loss = partial(_beyond_tube, epsilon=params["epsilon"], width=width * label_spread)
-        objectives = {(): Objective(point, params["C"])}
+        objective = objective.resumed()
         options = {"prepare": prepare, "tolerance": tolerance, "basis": basis}
-        point = minimise(examples.rows, EXAMPLE_VALUES, objectives, loss, **options)[()]
+        point = minimise(examples.rows, EXAMPLE_VALUES, {(): objective}, loss, **options)[()]
     return replace(unfitted, coefficients=[float(point[0]), *(basis @ point[1:]).tolist()])
 
 
