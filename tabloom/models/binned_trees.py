@@ -49,7 +49,8 @@ Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 # A full heap with its root at 1: each node's feature, the last bin of its lower child, and its mean target.
 Tree = tuple[np.ndarray, np.ndarray, np.ndarray]
 # From a block, a tree's number and a mask to the masked rows that it learns from and what each adds to a histogram.
-Targets = Callable[[Block, int, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# As a mask and as rows, ``None`` stands for all rows.
+Targets = Callable[[Block, int, np.ndarray | None], tuple[np.ndarray | None, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -203,20 +204,26 @@ def _candidate_cuts(examples: Examples, n_rows: int, seed: int) -> np.ndarray:
     return cuts
 
 
+def _pick(values: np.ndarray, rows: np.ndarray | None) -> np.ndarray:
+    return values if rows is None else values.take(rows, mode="wrap")
+
+
 def _bootstrap(
-    block: Block, no: int, mask: np.ndarray, multipliers: np.ndarray, poisson: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+    block: Block, no: int, mask: np.ndarray | None, multipliers: np.ndarray, poisson: np.ndarray
+) -> tuple[np.ndarray | None, np.ndarray]:
+    """At the root, adding the rows that were not drawn with weight 0 costs less than picking out the others."""
     _, labels, draws = block
-    rows = np.flatnonzero(mask)
-    counts = poisson.take((draws.take(rows) * multipliers[no] >> np.uint64(48)).view(np.int64))
-    drawn = np.flatnonzero(counts != 0)
-    rows, weights = rows.take(drawn), counts.take(drawn)
-    return rows, _amounts(weights, weights * labels.take(rows))
+    hashes, least_drawn = draws * multipliers[no], np.uint64(poisson.searchsorted(np.uint8(1))) << np.uint64(48)
+    rows = None if mask is None else np.flatnonzero(mask & (hashes >= least_drawn))
+    weights = _pick(poisson, (_pick(hashes, rows) >> np.uint64(48)).view(np.int64)).astype(float)
+    return rows, _amounts(weights, weights * _pick(labels, rows))
 
 
-def _gradients(block: Block, _: int, mask: np.ndarray, classifying: bool, first: bool) -> tuple[np.ndarray, np.ndarray]:
-    rows = np.flatnonzero(mask)
-    labels, outputs = block[1].take(rows), block[2].take(rows)
+def _gradients(
+    block: Block, _: int, mask: np.ndarray | None, classifying: bool, first: bool
+) -> tuple[np.ndarray | None, np.ndarray]:
+    rows = None if mask is None else np.flatnonzero(mask)
+    labels, outputs = _pick(block[1], rows), _pick(block[2], rows)
     if classifying:
         sides = 2 * labels - 1
         targets = sides if first else 2 * (sides - np.tanh(outputs))
@@ -246,6 +253,7 @@ class _BinnedRows:
         self.bins, (self.width, self.n_rows) = bins, bins.shape
         self._above = np.empty((self.width * N_BINS, -(-self.n_rows // 8)), np.uint8)
         self._compared = np.zeros(len(self._above), bool)
+        self._bundled: dict[int, list[tuple[list[int], np.ndarray]]] = {}
 
     def route(self, tested: np.ndarray, last_bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the node that each row reaches below the given levels, and each such node's rows as packed bits.
@@ -271,23 +279,42 @@ class _BinnedRows:
         """Return the mask of the rows that are in any of some sets of packed bits."""
         return np.unpackbits(np.bitwise_or.reduce(members), count=self.n_rows).view(bool)
 
-    def count(self, totals: np.ndarray, rows: np.ndarray, places: np.ndarray, amounts: np.ndarray) -> None:
+    def count(self, totals: np.ndarray, rows: np.ndarray | None, places: np.ndarray, amounts: np.ndarray) -> None:
         """Add the rows' amounts to ``totals``, by feature, their node's place and bin."""
         n_nodes = totals.shape[1]
-        n_paired = self.width // 2 * 2 if len(rows) >= MIN_PAIRED_ROWS * n_nodes else 0
-        starts = places * N_BINS**2
-        for first in range(0, n_paired, 2):
-            joint = np.zeros((n_nodes, N_BINS, N_BINS), complex)
-            np.add.at(joint.ravel(), starts + self._pairs[first // 2].take(rows), amounts)
-            totals[first] += joint.sum(axis=2)
-            totals[first + 1] += joint.sum(axis=1)
-        starts = places * N_BINS
-        for cells, column in zip(totals[n_paired:], self.bins[n_paired:]):
-            np.add.at(cells.ravel(), starts + column.take(rows), amounts)
+        capacity = N_BINS**2 if len(amounts) >= MIN_PAIRED_ROWS * n_nodes else N_BINS
+        starts = places.astype(np.min_scalar_type(n_nodes * capacity)) * capacity
+        cells = np.empty(len(amounts), np.intp)
+        for features, codes in self._bundles(capacity):
+            joint, sizes = np.zeros((n_nodes, capacity), complex), [self._sizes[feature] for feature in features]
+            cells[:] = starts + _pick(codes, rows)
+            np.add.at(joint.ravel(), cells, amounts)
+            joint = joint[:, : math.prod(sizes)]
+            for feature, size in zip(features[:-1], sizes):
+                joint = joint.reshape(n_nodes, size, -1)
+                totals[feature, :, :size] += joint.sum(axis=2)
+                joint = joint.sum(axis=1)
+            totals[features[-1], :, : sizes[-1]] += joint
+
+    def _bundles(self, capacity: int) -> list[tuple[list[int], np.ndarray]]:
+        """Return sets of features whose bins have at most ``capacity`` combinations, each with every row's own."""
+        if capacity not in self._bundled:
+            bundles, used = [], math.inf
+            for feature in np.argsort(self._sizes, kind="stable")[::-1].tolist():
+                size, column = self._sizes[feature], self.bins[feature]
+                used *= size
+                if used > capacity:
+                    bundles.append(([feature], column))
+                    used = size
+                else:
+                    features, codes = bundles.pop()
+                    bundles.append(([*features, feature], codes * np.uint16(size) + column))
+            self._bundled[capacity] = bundles
+        return self._bundled[capacity]
 
     @cached_property
-    def _pairs(self) -> np.ndarray:
-        return self.bins[:-1:2] * np.uint16(N_BINS) + self.bins[1::2]
+    def _sizes(self) -> list[int]:
+        return (self.bins.max(axis=1) + 1).tolist()
 
 
 def _descend(columns: np.ndarray, rows: np.ndarray, tested: np.ndarray, cuts: np.ndarray) -> np.ndarray:
@@ -347,10 +374,12 @@ def _histograms(
             binned = _BinnedRows(block[0])
             for no, (tested, last_bins, nodes) in wanted.items():
                 reached, members = binned.route(tested, last_bins)
-                rows, amounts = targets(block, no, binned.any_of(members[nodes - len(tested)]))
-                places = np.zeros(2 * len(tested), np.intp)
+                mask = binned.any_of(members[nodes - len(tested)]) if len(tested) > 1 else None
+                rows, amounts = targets(block, no, mask)
+                places = np.zeros(2 * len(tested), reached.dtype)
                 places[nodes] = np.arange(len(nodes))
-                binned.count(totals[no], rows, places.take(reached.take(rows)), amounts)
+                own_places = places[1:] if rows is None else _pick(places, _pick(reached, rows))
+                binned.count(totals[no], rows, own_places, amounts)
         return totals.items()
 
     if not wanted:
