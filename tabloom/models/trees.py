@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.scores import class_score
-from tabloom.models.binned_trees import Growth, boost, grow_forest
+from tabloom.models.binned_trees import Growth, boost, grow_deep_forest, grow_forest
 from tabloom.models.predictor import Examples, Predictor
 from tabloom.session import shared_folder
 
@@ -77,9 +77,12 @@ def _fit(kind: type[Estimator], examples: Examples, params: Mapping[str, Any], *
     growth = Growth(params["max_depth"], math.ceil(params["min_samples_split"] / 2), params["random_state"])
     if "maxIter" in settings and growth.suits(examples):
         return boost(examples, growth, settings["maxIter"], settings["stepSize"])
-    if "numTrees" in settings and growth.suits(examples):
-        n_tried = {"sqrt": math.ceil(math.sqrt(examples.width)), "all": examples.width}
-        return grow_forest(examples, growth, settings["numTrees"], n_tried[settings["featureSubsetStrategy"]])
+    if "numTrees" in settings:
+        tried = {"sqrt": math.ceil(math.sqrt(examples.width)), "all": examples.width}[settings["featureSubsetStrategy"]]
+        if growth.needs_branches(examples):
+            return grow_deep_forest(examples, growth, settings["numTrees"], tried)
+        if growth.suits(examples):
+            return grow_forest(examples, growth, settings["numTrees"], tried)
     return _fit_by_mllib(kind, _in_key_order(examples) if "numTrees" in settings else examples, growth, **settings)
 
 
