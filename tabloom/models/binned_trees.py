@@ -33,7 +33,9 @@ CUT_ROWS = 10_000
 MAX_TREE_CELLS = 1 << 15
 # What a task may hold in histograms. A larger forest is grown in several batches of trees.
 HISTOGRAM_BYTES = 16 << 20
-MIN_TASK_ROWS, MAX_TASK_ROWS = 50_000, 2_000_000
+MIN_TASK_ROWS = 50_000
+# What a task reads of the cached blocks in one pass, however many rows and features there are.
+MAX_TASK_BYTES = 64 << 20
 # A pass for a single tree is so short that starting a task would outweigh fewer rows than this.
 MIN_BOOSTING_TASK_ROWS = 250_000
 BATCHES_PER_BLOCK = 12
@@ -207,7 +209,8 @@ def _binned(examples: Examples, seed: int, min_task_rows: int) -> Iterator[tuple
             yield columns, np.frombuffer(b"".join(labels)), np.frombuffer(b"".join(draws), np.uint64)
 
     cores = examples.rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(math.ceil(n_rows / min_task_rows), cores * math.ceil(n_rows / cores / MAX_TASK_ROWS)))
+    needed = math.ceil(n_rows * (width + 16) / MAX_TASK_BYTES)
+    tasks = max(1, needed, min(math.ceil(n_rows / min_task_rows), cores * math.ceil(needed / cores)))
     rows = examples.rows.selectExpr("features", "double(label) AS label", f"{draw} AS draw")
     encoded = rows.mapInArrow(encode, "bins BINARY, labels BINARY, draws BINARY")
     blocks = _kept(encoded.repartition(tasks).rdd.mapPartitions(decode))
