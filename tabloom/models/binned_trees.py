@@ -3,7 +3,7 @@
 Rows are cached with one byte per feature. Each level is one aggregation, which counts only the smaller child of every
 split: its sibling is what remains of their parent. A histogram cell is a complex number, with the rows' weight as its
 real part and their weighted targets as its imaginary part, so that one addition updates both. For labels 0 and 1,
-reducing the variance is reducing the Gini impurity.
+reducing the variance is reducing the Gini impurity, and both parts are whole numbers that a task keeps in one double.
 """
 
 from __future__ import annotations
@@ -49,6 +49,8 @@ CHAIN_ROUNDS = 30
 BRANCHED_DEPTHS, BRANCH_DEPTH, BRANCH_ROWS = (11, 12), 8, 1_000_000
 # So many trees send their rows to the branches at a time, which bounds the shuffle files.
 BRANCHED_TREES = 16
+# In such a double, the weight of class 1 counts this many times over. All rows of a task together weigh less.
+POSITIVE_UNIT = float(1 << 26)
 # A split must explain more than this share of a node's squared mean; anything less is rounding noise.
 MIN_GAIN = 1e-20
 
@@ -120,7 +122,7 @@ def grow_forest(examples: Examples, growth: Growth, n_trees: int, n_tried: int)
     per_batch = max(1, HISTOGRAM_BYTES // (4 * N_BINS * width << growth.depth))
     tried, trees = partial(_tried, random, width, n_tried), []
     with _binned(examples, growth.seed, MIN_TASK_ROWS) as (blocks, cuts):
-        for size, targets in _bootstraps(random, n_trees, per_batch):
+        for size, targets in _bootstraps(random, n_trees, per_batch, examples.classifying):
             trees += _grow(partial(_histograms, blocks, targets, width), size, growth, tried)
     return _summed(trees, cuts, n_trees, logistic=False)
 
@@ -252,13 +254,15 @@ def _tried(random: np.random.Generator, width: int, n_tried: int, n_nodes: int)
     return random.random((n_nodes, width)).argsort(axis=1) < n_tried
 
 
-def _bootstraps(random: np.random.Generator, n_trees: int, per_batch: int) -> list[tuple[int, Targets]]:
+def _bootstraps(
+    random: np.random.Generator, n_trees: int, per_batch: int, binary: bool = False
+) -> list[tuple[int, Targets]]:
     """Return batches of trees: how many each has, and their bootstrap samples."""
     multipliers = random.integers(0, 1 << 64, n_trees, np.uint64) | np.uint64(1)
     shares = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
     poisson = np.searchsorted(shares, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
     batches = np.split(multipliers, range(per_batch, n_trees, per_batch))
-    return [(len(own), partial(_bootstrap, multipliers=own, poisson=poisson)) for own in batches]
+    return [(len(own), partial(_bootstrap, multipliers=own, poisson=poisson, binary=binary)) for own in batches]
 
 
 def _by_branch(
@@ -308,14 +312,18 @@ def _pick(values: np.ndarray, rows: np.ndarray | None) -> np.ndarray:
 
 
 def _bootstrap(
-    block: Block, no: int, mask: np.ndarray | None, multipliers: np.ndarray, poisson: np.ndarray
+    block: Block, no: int, mask: np.ndarray | None, multipliers: np.ndarray, poisson: np.ndarray, binary: bool
 ) -> tuple[np.ndarray | None, np.ndarray]:
     """At the root, adding the rows that were not drawn with weight 0 costs less than picking out the others."""
     _, labels, draws = block
     hashes, least_drawn = draws * multipliers[no], np.uint64(poisson.searchsorted(np.uint8(1))) << np.uint64(48)
     rows = None if mask is None else np.flatnonzero(mask & (hashes >= least_drawn))
-    weights = _pick(poisson, (_pick(hashes, rows) >> np.uint64(48)).view(np.int64)).astype(float)
-    return rows, _amounts(weights, weights * _pick(labels, rows))
+    hashes = _pick(hashes, rows)
+    hashes >>= np.uint64(48)
+    weights, labels = _pick(poisson, hashes.view(np.int64)).astype(float), _pick(labels, rows)
+    if binary:
+        weights *= labels * POSITIVE_UNIT + 1
+    return rows, weights if binary else _amounts(weights, weights * labels)
 
 
 def _gradients(
@@ -385,7 +393,7 @@ class _BinnedRows:
         starts = places.astype(np.min_scalar_type(n_nodes * capacity)) * capacity
         cells = np.empty(len(amounts), np.intp)
         for features, codes in self._bundles(capacity):
-            joint, sizes = np.zeros((n_nodes, capacity), complex), [self._sizes[feature] for feature in features]
+            joint, sizes = np.zeros((n_nodes, capacity), amounts.dtype), [self._sizes[feature] for feature in features]
             cells[:] = starts + _pick(codes, rows)
             np.add.at(joint.ravel(), cells, amounts)
             joint = joint[:, : math.prod(sizes)]
@@ -468,6 +476,7 @@ def _grow(
 def _count(blocks: Iterable[Block], targets: Targets, width: int, wanted: Wanted) -> list[tuple[int, np.ndarray]]:
     """Return per tree the cells of some blocks by node, feature and bin."""
     totals = {no: np.zeros((width, len(nodes), N_BINS), complex) for no, (_, _, nodes) in wanted.items()}
+    packed = False
     for block in blocks:
         binned = _BinnedRows(block[0])
         for no, (tested, last_bins, nodes) in wanted.items():
@@ -478,6 +487,10 @@ def _count(blocks: Iterable[Block], targets: Targets, width: int, wanted: Wanted
             places[nodes] = np.arange(len(nodes))
             own_places = places[1:] if rows is None else _pick(places, _pick(reached, rows))
             binned.count(totals[no], rows, own_places, amounts)
+            packed = np.isrealobj(amounts)
+    for cells in totals.values() if packed else ():
+        cells.imag = np.floor(cells.real / POSITIVE_UNIT)
+        cells.real -= cells.imag * POSITIVE_UNIT
     return [(no, cells.swapaxes(0, 1)) for no, cells in totals.items()]
 
 
