@@ -86,3 +86,21 @@ def test_an_approximate_query_is_sent_to_few_of_many_cells(spark, monkeypatch):
     true = {key: brute_force(points[key], points[2:6001], keys[2:6001], 5) for key in listed}
     hits = sum(len(set(ids) & set(true[key])) for key, ids in listed.items())
     assert visits == [5 * 200 + 2] and hits >= 0.9 * 5 * 200
+
+
+@pytest.mark.parametrize(("scale", "apart"), [(1.0, 0.0), (1.0, 30.0), (1.0, 1e7), (1e-25, 0.0), (1e25, 0.0), (0, 0)])
+def test_search_in_a_cell_loses_no_neighbour_to_rounding(scale, apart):
+    random, keys = np.random.default_rng(8), np.arange(1500)
+    points = scale * random.normal(size=(1500, 8)).round(1) + apart * (keys[:, None] % 2)
+    query, point, _ = Search(5, None, 1.0).run(points[:50], np.full(50, np.inf), points, keys)
+    expected = [np.lexsort((keys, sum((row - points).T ** 2)))[:5] for row in points[:50]]
+    np.testing.assert_array_equal([point[query == no] for no in range(50)], expected)
+
+
+def test_many_queries_get_more_tasks_and_not_larger_ones(spark):
+    n = 3 * join.LANES_PER_TASK * join.task_count(spark)
+    queries = spark.range(n).selectExpr("0L AS cell", "id AS key", "array(double(id)) AS features", "1e9D AS radius")
+    points = queries.where("key < 3").selectExpr("cell", "key", "0D AS label", "features")
+    found = join._search_cells(queries, points, ["key"], Search(1, None, 1.0), lane_size=1)
+    assert found.rdd.getNumPartitions() == n // join.LANES_PER_TASK
+    assert dict(rows_of(found.selectExpr("key", "neighbours[0].key"))) == {key: min(key, 2) for key in range(n)}
