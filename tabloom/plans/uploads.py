prepare_uploaded_datasets: prepare lines whole instead of regrouping cells

Symptom: The job shuffled about twenty times the bytes that it read.
Evidence: Of 231 MB shuffled for 11 MB of uploads, 127 MB were 5.6 million cells on their way back into 449,000 lines for the stored table. That step also had the largest task, at 185 MB.
Fix: A line keeps its cells in an array and is filled, scaled and turned into its feature map where it is; the text and number parsers accept expressions for this. Only lines of a repeated path are still merged by a shuffle, and tables are still broadcast only after their size is measured.
Effect: at 1 GB of input CPU 1126 -> 770 s, shuffle 2.47 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.25 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 973 -> 386 MB; at 6 GB of input CPU 4436 -> 3545 s, shuffle 14.89 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.51 GB, longest task 62 -> 65 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 988 -> 799 s, shuffle 2.47 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.25 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 973 -> 386 MB.

@@ -1,7 +1,8 @@
 """Make uploaded datasets ready for training on their own columns, whatever those are.
 
-Columns differ from dataset to dataset, so the work is done on one row per cell. No column name or value is
-collected, and the width of a dataset changes no plan.
+Columns differ from dataset to dataset, so a line holds an array of cells, one for each column of its dataset. Lines are
+prepared whole and never have to be put together again by a shuffle. No column name or value is collected, and the width
+of a dataset changes no plan.
 """
 
 from __future__ import annotations
@@ -12,15 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.parsing import parse_number, parse_text
-from tabloom.functions.sql import expressions, mean, named_expressions
+from tabloom.functions.sql import expressions, mean
 from tabloom.operators.encode import apply_vocabulary, fit_vocabulary
-from tabloom.operators.execution import checkpoint, collect_small, lookup
+from tabloom.operators.execution import checkpoint, collect_small, join_groups, lookup
 from tabloom.plans import job
 from tabloom.plans.datasets import infer_column_kinds, raw_files
 from tabloom.sources.tables import LABEL, PROBLEM, only_problems
 from tabloom.sources.uploads import line_blocks, split_lines
 from tabloom.sources.workspace import Workspace
 
+_FILE = ["path", PROBLEM]
 _LINE = ["path", "line_no", PROBLEM]
 _COLUMN = [PROBLEM, "column_name"]
 
@@ -42,27 +44,19 @@ def prepare_uploaded_datasets(
     """
     store = Workspace(spark, workspace)
     kinds = lookup(infer_column_kinds(spark, data_dir).selectExpr(*_COLUMN, "kind = 'numeric' AS numeric"))
-    cells = checkpoint(_cells(raw_files(spark, data_dir), kinds).where(F.col("numeric") | _among(encode)))
+    files = raw_files(spark, data_dir)
+    lines = checkpoint(_cells(files, kinds.where(F.col("numeric") | _among(encode))))
+    cells = _row_per_cell(lines)
     vocabulary = checkpoint(fit_vocabulary(cells, "text", _COLUMN))
-    filled = cells.join(lookup(_statistics(cells, vocabulary, _among(fill))), _COLUMN).withColumns(
-        named_expressions({"number": "coalesce(number, IF(filled, mean, NULL))", "text": "coalesce(text, mode)"})
-    )
-    standardised = F.expr("(number - mean) / IF(deviation > 0, deviation, 1)")
-    scaled = F.when(_among(scale), standardised).otherwise(F.col("number"))
-    prepared = checkpoint(
+    statistics = _per_dataset(_statistics(cells, vocabulary, _among(fill)).withColumn("scaled", _among(scale)))
+    prepared = lines.join(statistics, PROBLEM).withColumn("cells", F.zip_with("cells", "columns", _prepared_cell))
+    _store(store, _feature_maps(prepared, files), kinds, vocabulary)
+    filled = _row_per_cell(prepared)
+    return (
         apply_vocabulary(filled.where("NOT numeric"), "text", vocabulary, "indicator_no", "path, line_no")
         .unionByName(filled.where("numeric"), allowMissingColumns=True)
-        .select(
-            *_LINE,
-            "column_name",
-            F.expr("IF(numeric, column_name, concat(column_name, '_', text)) AS feature_name"),
-            "indicator_no",
-            F.when(F.col("numeric"), scaled).when(F.col("text").isNotNull(), 1.0).alias("value"),
-            LABEL,
-        )
+        .select(*_LINE, "column_name", "feature_name", "indicator_no", "value")
     )
-    _store(store, prepared, kinds, vocabulary)
-    return prepared.drop(LABEL)
 
 
 @job
@@ -80,19 +74,35 @@ def _among(columns: Sequence[str]) -> Column:
     return F.col("column_name").isin(list(columns)) if columns else F.lit(True)
 
 
+def _per_dataset(columns: DataFrame) -> DataFrame:
+    """Gather a row per column into each dataset's array of ``columns``, sorted by name like the cells of its lines."""
+    column = F.struct("column_name", *(name for name in columns.columns if name not in _COLUMN))
+    return lookup(columns.groupBy(PROBLEM).agg(F.sort_array(F.collect_list(column)).alias("columns")))
+
+
+def _row_per_cell(lines: DataFrame) -> DataFrame:
+    # Every line has cells. A plain inline would compute them anew only to test that.
+    return lines.select(*_LINE, F.inline_outer("cells"))
+
+
 def _cells(files: DataFrame, kinds: DataFrame) -> DataFrame:
-    """Return a ``number`` or ``text`` for each well-formed line and each column of its problem, in its file or not."""
+    """Give each well-formed line ``cells``: a ``number`` or ``text`` per column of its problem, in its file or not."""
 
     def field(name: Column) -> Column:
         return F.get("fields", (F.array_position("header", name) - 1).cast("int"))
 
+    def cell(column: Column, raw: Column) -> Column:
+        return F.struct(
+            column["numeric"].alias("numeric"),
+            column["column_name"].alias("column_name"),
+            F.when(column["numeric"], parse_number(raw)).alias("number"),
+            F.when(~column["numeric"], parse_text(raw)).alias("text"),
+        )
+
     lines = split_lines(line_blocks(files)).where("size(fields) <= size(header)").withColumn(LABEL, field(F.lit(LABEL)))
-    cells = lines.withColumn(LABEL, parse_number(LABEL)).join(kinds, PROBLEM)
-    return cells.withColumn("field", field(F.col("column_name"))).select(
-        *(*_LINE, LABEL, "column_name", "numeric"),
-        F.when(F.col("numeric"), parse_number("field")).alias("number"),
-        F.when(~F.col("numeric"), parse_text("field")).alias("text"),
-    )
+    lines = lines.withColumn(LABEL, parse_number(LABEL)).join(_per_dataset(kinds), PROBLEM)
+    fields = F.transform("columns", lambda column: field(column["column_name"]))
+    return lines.select(*_LINE, LABEL, F.zip_with("columns", fields, cell).alias("cells"))
 
 
 def _statistics(cells: DataFrame, vocabulary: DataFrame, filled: Column) -> DataFrame:
@@ -106,11 +116,44 @@ def _statistics(cells: DataFrame, vocabulary: DataFrame, filled: Column) -> Data
     return both.selectExpr(*_COLUMN, "filled", "mean", "sqrt(variance * IF(filled, known, 1)) AS deviation", "mode")
 
 
-def _store(store: Workspace, prepared: DataFrame, kinds: DataFrame, vocabulary: DataFrame) -> None:
-    # An indicator may be spelled like another column, and a map holds each name once.
-    named = prepared.repartition(*_LINE).groupBy(*_LINE, LABEL, "feature_name").agg(F.max("value").alias("value"))
-    entry = "IF(feature_name IS NULL, NULL, struct(feature_name, value))"
-    lines = named.groupBy(*_LINE, LABEL).agg(F.expr(f"map_from_entries(sort_array(collect_list({entry}))) AS features"))
+def _prepared_cell(cell: Column, statistics: Column) -> Column:
+    """Fill and scale a cell by the statistics of its column, and add its ``feature_name`` and ``value``."""
+    name, numeric, deviation = cell["column_name"], cell["numeric"], statistics["deviation"]
+    number = F.coalesce(cell["number"], F.when(statistics["filled"], statistics["mean"]))
+    text = F.coalesce(cell["text"], statistics["mode"])
+    standardised = (number - statistics["mean"]) / F.when(deviation > 0, deviation).otherwise(1)
+    scaled = F.when(statistics["scaled"], standardised).otherwise(number)
+    return F.struct(
+        numeric.alias("numeric"),
+        name.alias("column_name"),
+        text.alias("text"),
+        F.when(numeric, name).otherwise(F.concat(name, F.lit("_"), text)).alias("feature_name"),
+        F.when(numeric, scaled).when(text.isNotNull(), 1.0).alias("value"),
+    )
+
+
+def _feature_maps(prepared: DataFrame, files: DataFrame) -> DataFrame:
+    """Return each line's label and its map of ``features``."""
+    entries = "transform(cells, cell -> struct(cell.feature_name AS name, cell.value AS value))"
+    lines = _merge_repeats(prepared.selectExpr(*_LINE, LABEL, f"{entries} AS entries"), files)
+    # An indicator may be spelled like another column, and a map holds each name once, with its largest value.
+    ordered = lines.withColumn("entries", F.sort_array("entries"))
+    last = "(entry, index) -> entry.name IS NOT NULL AND entry.name IS DISTINCT FROM get(entries, index + 1).name"
+    return ordered.selectExpr(*_LINE, LABEL, f"map_from_entries(filter(entries, {last})) AS features")
+
+
+def _merge_repeats(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Merge the ``entries`` of lines that come twice because their path does. No other line is shuffled."""
+    repeated = lookup(files.groupBy(*_FILE).count().where("count > 1").drop("count"))
+    if repeated.isEmpty():
+        return lines
+    entries = join_groups(lines, repeated, _FILE, "semi").repartition(*_LINE).select("*", F.inline_outer("entries"))
+    named = entries.groupBy(*_LINE, LABEL, "name").agg(F.max("value").alias("value"))
+    merged = named.groupBy(*_LINE, LABEL).agg(F.expr("collect_list(struct(name, value)) AS entries"))
+    return join_groups(lines, repeated, _FILE, "anti").unionByName(merged)
+
+
+def _store(store: Workspace, lines: DataFrame, kinds: DataFrame, vocabulary: DataFrame) -> None:
     numbers = kinds.where("numeric").selectExpr(*_COLUMN, "column_name AS feature_name", "bigint(NULL) AS indicator_no")
     store.table("upload_features").replace(
         numbers.union(vocabulary.selectExpr(*_COLUMN, "concat(column_name, '_', name)", "position"))

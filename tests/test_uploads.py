@@ -4,12 +4,14 @@ import csv
 import re
 
 import pandas as pd
+import pytest
 
 from tabloom.functions.parsing import MISSING_TOKENS
 from tabloom.operators import execution
 from tabloom.plans import uploads
 from tabloom.sources import uploads as upload_sources
-from tests.support import assert_same_rows, frame_rows, records, rows_of
+from tabloom.sources.workspace import Workspace
+from tests.support import assert_same_rows, frame_rows, plan_of, recorded_plans, records, rows_of
 
 NUMBER = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
 
@@ -40,6 +42,20 @@ def expected_cells(data_dir):
             yield from ((*line, problem, column, *cell) for line, cell in zip(rows, frame_rows(cells)))
 
 
+@pytest.fixture
+def odd_uploads(tmp_path):
+    # Made up for the test: clashing feature names, short and over-long lines, and repeated, empty and missing files.
+    clash = ("a.csv", "p", "c,c_red,none,y\nred,0,,1\nred,4,,\nblue\n1,2,3,4,5\n")
+    files = [
+        *(clash, ("b.csv", "p", "c_red,c_red\n2,9\n"), ("c.csv", "p", ""), ("d.csv", "p", None)),
+        *(("e.csv", None, "x\n1\n"), ("f.csv", "labels", "y\n1\n"), (None, "q", "x\n3\n")),
+        *[("g.csv", "twice", "x,y\n1,0\n3,1\n")] * 2,
+    ]
+    frame = pd.DataFrame(files, columns=["path", "problem", "content"]).assign(region="r", stage="raw")
+    frame.to_parquet(tmp_path / "csv_files.parquet")
+    return str(tmp_path)
+
+
 def test_cells_match_pandas_with_long_files_and_large_vocabularies(spark, data_dir, monkeypatch):
     monkeypatch.setattr(upload_sources, "BLOCK_LINES", 7)
     monkeypatch.setattr(execution, "SMALL_TABLE_ROWS", 20)
@@ -55,3 +71,26 @@ def test_a_stored_dataset_has_real_columns_for_the_chosen_steps(spark, tmp_path,
     assert table.columns == ["line_no", "y", "age", "colour_blue", "colour_red", "size"]
     expected = [(1, 1.0, -1.0, 0.0, 1.0, 1.0), (2, 0.0, None, 0.0, 0.0, 3.0), (3, None, 1.0, 1.0, 0.0, 2.0)]
     assert_same_rows(rows_of(table), expected)
+
+
+def test_lines_are_not_put_together_by_a_shuffle(spark, data_dir):
+    with recorded_plans() as plans:
+        result = uploads.prepare_uploaded_datasets(spark, data_dir)
+    assert not any(re.search(r"Exchange hashpartitioning\([^)]*line_no", plan) for plan in [*plans, plan_of(result)])
+
+
+@pytest.mark.parametrize("small_rows", [execution.SMALL_TABLE_ROWS, 0], ids=["broadcast", "shuffled"])
+def test_odd_uploads_keep_their_cells_and_stored_lines(spark, odd_uploads, workspace, monkeypatch, small_rows):
+    monkeypatch.setattr(execution, "SMALL_TABLE_ROWS", small_rows)
+    cells = uploads.prepare_uploaded_datasets(spark, odd_uploads, workspace)
+    assert_same_rows(rows_of(cells.groupBy("problem").count()), [("p", 12), ("q", 1), ("twice", 4)])
+    expected = [
+        ("a.csv", 1, "p", 1.0, [("c_red", 1.0), ("none", None)]),
+        ("a.csv", 2, "p", None, [("c_red", pytest.approx(2**0.5)), ("none", None)]),
+        ("a.csv", 3, "p", None, [("c_blue", 1.0), ("c_red", 0.0), ("none", None)]),
+        ("b.csv", 1, "p", None, [("c_red", 1.0), ("none", None)]),
+        (None, 1, "q", None, [("x", 0.0)]),
+        ("g.csv", 1, "twice", 0.0, [("x", -1.0)]),
+        ("g.csv", 2, "twice", 1.0, [("x", 1.0)]),
+    ]
+    assert_same_rows(rows_of(Workspace(spark, workspace).table("prepared_uploads").read()), expected)
